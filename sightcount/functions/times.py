@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import zoneinfo
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from sightcount.functions.numbers import parse_long
@@ -60,15 +60,15 @@ def week_start(date: Column) -> Column:
     return F.date_sub(date, F.weekday(date))
 
 
-def zone_or_utc(name: Column) -> Column:
-    """``name`` if it is an IANA zone that Spark has rules for, else ``UTC``.
+def zone_or_utc(spark: SparkSession, name: Column) -> Column:
+    """``name`` if it is an IANA zone that the JVM has rules for, else ``UTC``.
 
     Spark alone would also take offsets and ambiguous abbreviations such as ``CST``.
     """
-    iana_names = F.split(F.lit(" ".join(sorted(zoneinfo.available_timezones()))), " ")
-    some_time = [F.lit(part) for part in (2000, 1, 1, 0, 0, 0)]
-    has_rules = F.try_make_timestamp(*some_time, name).isNotNull()
-    return F.when(F.array_contains(iana_names, name) & has_rules, name).otherwise("UTC")
+    java = spark._jvm.java
+    with_rules = java.lang.String.join(" ", java.util.TimeZone.getAvailableIDs()).split()
+    zones = " ".join(sorted(zoneinfo.available_timezones().intersection(with_rules)))
+    return F.when(F.array_contains(F.split(F.lit(zones), " "), name), name).otherwise("UTC")
 
 
 def arrival_seconds() -> Column:

@@ -81,9 +81,13 @@ def plan_starts(held: DataFrame, entries: DataFrame, checked: bool = True) -> Da
 
 
 def from_starts(messages: DataFrame, starts: DataFrame) -> DataFrame:
-    """The messages from one group's planned starts on, and all of any partition added since."""
-    limits = starts.select(*PARTITION, "start_offset", F.lit(True).alias("_planned"))
-    wanted = F.col("_planned").isNull() | (F.col("msg_offset") >= F.col("start_offset"))
+    """The messages that one group reads under its planned ``starts``.
+
+    A partition that starts from its beginning, or was added since, has no lower limit at all.
+    """
+    limited = starts.where(F.col("start_offset").eqNullSafe(F.col("saved_offset")))
+    limits = limited.select(*PARTITION, "start_offset", F.lit(True).alias("_limited"))
+    wanted = F.col("_limited").isNull() | (F.col("msg_offset") >= F.col("start_offset"))
     return join_lookup(messages, limits, PARTITION, "left").where(wanted).select(*messages.columns)
 
 

@@ -17,5 +17,6 @@ def with_owner(rows: DataFrame, registry: DataFrame) -> DataFrame:
 
 def with_time_zone(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """Add the device's ``time_zone``, UTC if it has no valid one or isn't registered."""
-    zones = registry.select("device_id", zone_or_utc(F.col("time_zone")).alias("time_zone"))
+    zone = zone_or_utc(registry.sparkSession, F.col("time_zone"))
+    zones = registry.select("device_id", zone.alias("time_zone"))
     return join_lookup(rows, zones, ["device_id"], "left").fillna({"time_zone": "UTC"})

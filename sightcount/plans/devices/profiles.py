@@ -4,19 +4,17 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightcount.functions.times import hour_of
-from sightcount.sinks.files import empty_table
 from sightcount.sources.captures import read_dated_archive
 from sightcount.workspace import materialize, run_together
 
 _HOURS = range(24)
 _RESTARTS = 6
-_RESULT = "device_id string, captures bigint, peak_hour int, cluster_no int, distance double"
 
 
 def device_profile_clusters(
@@ -27,11 +25,7 @@ def device_profile_clusters(
     ``distance`` is how far a device's profile lies from the mean profile of its group.
     """
     profiles = materialize(_profiles(read_dated_archive(spark, data_dir), least_captures), "profiles")
-    if profiles.isEmpty():
-        return empty_table(spark, _RESULT)
-
-    points = profiles.withColumn("features", array_to_vector("profile"))
-    assigned = _best_model(points, groups).transform(points)
+    assigned = _with_cluster_no(profiles, groups)
     means = assigned.groupBy("cluster_no").agg(
         F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS)).alias("mean")
     )
@@ -60,10 +54,14 @@ def _profiles(captures: DataFrame, least_captures: int) -> DataFrame:
     )
 
 
-def _best_model(points: DataFrame, groups: int) -> KMeansModel:
+def _with_cluster_no(profiles: DataFrame, groups: int) -> DataFrame:
     """K-means ends in a local optimum, so several starts run side by side and the tightest wins."""
+    if profiles.select("profile").distinct().limit(2).count() < 2:
+        return profiles.withColumn("cluster_no", F.lit(0))
+    points = profiles.withColumn("features", array_to_vector("profile"))
     starts = [
-        KMeans(k=groups, seed=seed, maxIter=50, predictionCol="cluster_no") for seed in range(_RESTARTS)
+        partial(KMeans(k=groups, seed=seed, maxIter=50, predictionCol="cluster_no").fit, points)
+        for seed in range(_RESTARTS)
     ]
-    models = run_together(points.sparkSession, [partial(start.fit, points) for start in starts])
-    return min(models, key=lambda model: model.summary.trainingCost)
+    models = run_together(points.sparkSession, starts)
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points)

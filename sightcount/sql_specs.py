@@ -16,6 +16,10 @@ def with_shared_views(query: str) -> str:
     return f"{_SHARED_VIEWS.read_text(encoding='utf-8')}SELECT * FROM (\n{query})"
 
 
+def has_sql(name: str) -> bool:
+    return any(_PACKAGE.rglob(f"{name}.sql"))
+
+
 def sql_for(name: str) -> str:
     """The complete statement in ``<name>.sql``, over views named after the input tables."""
     (path,) = _PACKAGE.rglob(f"{name}.sql")

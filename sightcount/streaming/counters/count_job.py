@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import partial
@@ -22,11 +23,14 @@ from sightcount.sinks.offset_store import OffsetStore
 from sightcount.sources.feed import BACKLOG, Feed
 from sightcount.sources.kafka import Broker, messages_from_records
 from sightcount.sources.tables import MESSAGES, PARTITION, POSITION
+from sightcount.streaming.counters.progress import BatchProgress
 from sightcount.streaming.runner import start_batches, wait_for
 from sightcount.workspace import Folder, cached, run_together
 
 log = logging.getLogger(__name__)
 
+SaveOffsets = Callable[[str, DataFrame], None]
+
 
 @dataclass(frozen=True)
 class CountSettings:
@@ -46,6 +50,8 @@ class CountSettings:
         counts the last batch again.
     ``check_offsets``
         Read a partition from its beginning if its saved offset is missing or no longer held.
+    ``offset_store``
+        The folder of an offset store that several jobs may share; by default the job has its own.
     ``strict``
         Fail at a JSON object that can't be counted in full, instead of setting it aside.
     ``report_faces``, ``write_lines``
@@ -60,6 +66,7 @@ class CountSettings:
     max_batches: int | None = None
     save_batch_start: bool = False
     check_offsets: bool = True
+    offset_store: str | None = None
     strict: bool = False
     report_faces: bool = False
     write_lines: bool = False
@@ -99,12 +106,11 @@ class CountJob:
         self.spark = spark
         self.settings = settings
         self.out = out
-        self.store = store or OffsetStore(spark, f"{out}/offsets")
+        self.store = store or OffsetStore(spark, settings.offset_store or f"{out}/offsets")
         self.run_name = run_name
         self.reached_limit = False
         self._checkpoint = Folder(spark, f"{out}/checkpoint/{run_name}")
-        self._passes = Folder(spark, f"{out}/passes/{run_name}")
-        self._next_batch: int | None = None
+        self._progress = BatchProgress(spark, f"{out}/progress/{run_name}")
 
     def start(self, data_dir: str, feed: Feed = BACKLOG) -> StreamingQuery:
         if feed.broker is not None:
@@ -112,10 +118,11 @@ class CountJob:
         else:
             # Files need not come in offset order, so a later trigger may end at a lower offset.
             messages, save = self._table_messages(data_dir, feed), self.store.advance
-        self._save_offsets = partial(save, self.settings.group_id)
-        self._next_batch, self.reached_limit = None, False
+        self.reached_limit = False
+        self._progress.load()
         paced = replace(feed, interval=self.settings.batch_interval)
-        return start_batches(messages, self._count_trigger, self._checkpoint.path, paced)
+        count = partial(self._count_trigger, save)
+        return start_batches(messages, count, self._checkpoint.path, paced)
 
     def run(self, data_dir: str, feed: Feed = BACKLOG) -> None:
         """Start the stream and wait until the feed ends or ``max_batches`` is reached."""
@@ -171,40 +178,30 @@ class CountJob:
             ahead = starts.where(F.col("status") == offsets.AHEAD)
             self.store.save(group_id, ahead.withColumn("saved_offset", F.col("start_offset")))
 
-    def _count_trigger(self, messages: DataFrame, trigger_id: int) -> None:
+    def _count_trigger(self, save: SaveOffsets, messages: DataFrame, trigger_id: int) -> None:
         """Cut a trigger's messages into capped batches, and count those not yet saved."""
-        first, unsaved = self._batch_numbers(trigger_id)
-        limit = self.settings.max_batches
+        settings = self.settings
         with cached(offsets.held_ranges(messages)) as held:
             widest = offsets.widest_range(held)
             if widest == 0:
                 return
-            cap = self.settings.intake_cap or widest
+            first, unsaved, cap = self._progress.begin(trigger_id, settings.intake_cap or widest)
             end = first + (widest + cap - 1) // cap
-            end = min(end, limit or end)
-            step = self.settings.batches_per_pass or max(end - first, 1)
+            end = min(end, settings.max_batches or end)
+            step = settings.batches_per_pass or max(end - unsaved, 1)
             batched = offsets.with_batch_no(messages, held, cap, first)
 
             for low in range(unsaved, end, step):
                 high = min(low + step, end)
                 self._write_pass(batched.where(F.col("batch_no").between(low, high - 1)), low)
-                done = high - first - (1 if self.settings.save_batch_start else 0)
+                done = high - first - (1 if settings.save_batch_start else 0)
                 position = offsets.offset_after_batches(F.lit(done), cap)
-                self._save_offsets(held.withColumn("saved_offset", position))
-                Folder(self.spark, f"{self._passes.path}/{trigger_id}-{high}").create()
+                save(settings.group_id, held.withColumn("saved_offset", position))
+                self._progress.mark(trigger_id, cap, high)
 
-        self._next_batch = end
-        if end == limit:
+        if end == settings.max_batches:
             self.reached_limit = True
-            raise BatchLimitReached(f"{self.settings.group_id} stops after {limit} batches")
-
-    def _batch_numbers(self, trigger_id: int) -> tuple[int, int]:
-        """The trigger's first batch, and its first unsaved one; they differ only in a replay."""
-        if self._next_batch is not None:
-            return self._next_batch, self._next_batch
-        passes = [tuple(map(int, name.split("-"))) for name in self._passes.names()]
-        first = max((end for trigger, end in passes if trigger < trigger_id), default=0)
-        return first, max((end for _, end in passes), default=0)
+            raise BatchLimitReached(f"{settings.group_id} stops after {end} batches")
 
     def _decode(self, messages: DataFrame) -> DataFrame:
         decoded = decode(messages, self.settings.fields)
