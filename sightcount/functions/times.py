@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import zoneinfo
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sightcount.functions.numbers import parse_long
@@ -20,6 +20,9 @@ LAST_DATED_SECOND = 4_102_444_799
 # Larger times don't fit a timestamp, so they count as not numeric.
 LARGEST_SECOND = 9 * 10**12 - 1
 
+# IANA zones that Spark converts to, although its timestamp parser doesn't know their names.
+_FIXED_OFFSET_ZONES = ["EST", "HST", "MST"]
+
 
 def parse_seconds(text: Column) -> Column:
     """A time text as epoch seconds, or null if it isn't numeric."""
@@ -60,15 +63,15 @@ def week_start(date: Column) -> Column:
     return F.date_sub(date, F.weekday(date))
 
 
-def zone_or_utc(spark: SparkSession, name: Column) -> Column:
-    """``name`` if it is an IANA zone that the JVM has rules for, else ``UTC``.
+def zone_or_utc(name: Column) -> Column:
+    """``name`` if it is an IANA zone that Spark has rules for, else ``UTC``.
 
     Spark alone would also take offsets and ambiguous abbreviations such as ``CST``.
     """
-    java = spark._jvm.java
-    with_rules = java.lang.String.join(" ", java.util.TimeZone.getAvailableIDs()).split()
-    zones = " ".join(sorted(zoneinfo.available_timezones().intersection(with_rules)))
-    return F.when(F.array_contains(F.split(F.lit(zones), " "), name), name).otherwise("UTC")
+    iana_names = F.split(F.lit(" ".join(sorted(zoneinfo.available_timezones()))), " ")
+    parses = F.try_to_timestamp(F.concat(F.lit("2000 "), name), F.lit("yyyy VV")).isNotNull()
+    has_rules = parses | name.isin(_FIXED_OFFSET_ZONES)
+    return F.when(F.array_contains(iana_names, name) & has_rules, name).otherwise("UTC")
 
 
 def arrival_seconds() -> Column:

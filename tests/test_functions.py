@@ -67,7 +67,7 @@ def test_weeks_start_on_monday(spark):
 def test_only_iana_names_count_as_zones(spark):
     names = ["Europe/Berlin", "Etc/GMT+8", "Japan", "EST"]
     others = [None, "", "europe/berlin", "+08:00", "GMT+8", "CST", "Local/Unset", "localtime"]
-    zones = evaluate(spark, lambda name: zone_or_utc(spark, name), names + others, "string")
+    zones = evaluate(spark, zone_or_utc, names + others, "string")
     assert zones == names + ["UTC"] * len(others)
 
 
