@@ -101,4 +101,6 @@ BATCH_JOBS: tuple[Job, ...] = (
     unseen.approx_unseen_entities,
 )
 
-JOBS: dict[str, Job] = {job.__name__: job for job in (*STREAMS, *DRILLS, *BATCH_JOBS)}
+JOBS: dict[str, Job] = {
+    job.__name__: job for job in (jobs.live_count_job, *STREAMS, *DRILLS, *BATCH_JOBS)
+}

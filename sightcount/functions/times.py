@@ -7,6 +7,7 @@ import zoneinfo
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sightcount.functions.binding import let
 from sightcount.functions.numbers import parse_long
 
 MICROS_PER_SECOND = 1_000_000
@@ -26,8 +27,11 @@ _FIXED_OFFSET_ZONES = ["EST", "HST", "MST"]
 
 def parse_seconds(text: Column) -> Column:
     """A time text as epoch seconds, or null if it isn't numeric."""
-    seconds = parse_long(text)
-    return F.when(seconds.between(-LARGEST_SECOND, LARGEST_SECOND), seconds)
+
+    def in_range(seconds: Column) -> Column:
+        return F.when(seconds.between(-LARGEST_SECOND, LARGEST_SECOND), seconds)
+
+    return let(parse_long(text), in_range)
 
 
 def is_dated(seconds: Column) -> Column:

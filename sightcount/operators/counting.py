@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightcount.functions.keys import CountKey, result_line
-from sightcount.functions.times import month_day, parse_seconds
+from sightcount.functions.times import month_day
 from sightcount.operators.decode import (
     BAD_ARRAY,
     BLANK,
@@ -39,7 +39,7 @@ def reject_reason(key: CountKey) -> Column:
         reason = reason.when(F.col("org_text").isNull(), NULL_HEADER)
     reason = reason.when(status == BAD_ARRAY, BAD_ARRAY)
     if key.by_day:
-        no_time = parse_seconds(F.col("event_time")).isNull()
+        no_time = F.col("event_seconds").isNull()
         reason = reason.when(F.col("faces").isNotNull() & no_time, BAD_TIME)
     return reason
 
@@ -49,7 +49,7 @@ def undated_reason() -> Column:
     return (
         F.when(F.col("capture_time").isNotNull() | (F.col("status") == BLANK), None)
         .when(~is_readable(), F.col("status"))
-        .when(parse_seconds(F.col("event_time")).isNull(), BAD_TIME)
+        .when(F.col("event_seconds").isNull(), BAD_TIME)
         .otherwise(TIME_OUT_OF_RANGE)
     )
 
@@ -71,14 +71,16 @@ def is_countable(key: CountKey) -> Column:
     if key.with_orgs:
         countable &= F.col("org_text").isNotNull()
     if key.by_day:
-        countable &= parse_seconds(F.col("event_time")).isNotNull()
+        countable &= F.col("event_seconds").isNotNull()
     return countable
 
 
 def essentials(decoded: DataFrame, key: CountKey, per: Sequence[str] = ()) -> DataFrame:
     """The columns worth caching for a count and its reports: a payload only if it is rejected."""
     payload = F.when(reject_reason(key).isNotNull(), F.col("payload")).alias("payload")
-    header = ["status", "device_id", "event_time", "org_text"]
+    header = ["status", "device_id", "event_seconds" if key.by_day else "event_time"]
+    if key.with_orgs:
+        header.append("org_text")
     return decoded.select(*per, *POSITION, *header, "faces", "face_defects", payload)
 
 
@@ -103,8 +105,7 @@ def keyed_sightings(decoded: DataFrame, key: CountKey, time_zone: str = "UTC") -
     """The sightings that a count by ``key`` accepts, with all of the key's columns."""
     countable = decoded.where(is_countable(key))
     if key.by_day:
-        seconds = F.col("event_time").try_cast("bigint")
-        countable = countable.withColumn("month_day", month_day(seconds, time_zone))
+        countable = countable.withColumn("month_day", month_day(F.col("event_seconds"), time_zone))
     return sightings(countable)
 
 

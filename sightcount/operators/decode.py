@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from sightcount.functions.numbers import parse_long
-from sightcount.functions.times import date_of, is_dated
+from sightcount.functions.binding import let
+from sightcount.functions.times import date_of, is_dated, parse_seconds
 
 # A payload's status: the first of these that fits.
 BLANK = "blank"
@@ -47,6 +49,12 @@ class PayloadFields:
 CAPTURE_FIELDS = PayloadFields()
 
 
+class _HeaderField(NamedTuple):
+    column: str
+    name: str
+    default: str
+
+
 def decode_bytes(wire: DataFrame) -> DataFrame:
     """Read ``key_bytes`` and ``payload_bytes`` as UTF-8 into ``msg_key`` and ``payload``.
 
@@ -62,77 +70,27 @@ def decode_bytes(wire: DataFrame) -> DataFrame:
     return wire.withColumns(texts).drop("key_bytes", "payload_bytes")
 
 
-def decode(messages: DataFrame, fields: PayloadFields = CAPTURE_FIELDS) -> DataFrame:
+def decode(
+    messages: DataFrame, with_orgs: bool = False, fields: PayloadFields = CAPTURE_FIELDS
+) -> DataFrame:
     """Parse ``payload``, keeping every row and column, and add:
 
     ``status``
         One of the statuses above.
     ``device_id``, ``event_time``, ``org_text``
         The header's texts: the default if a field is absent, null if it is JSON null or the
-        payload is no JSON object.
-    ``has_time``, ``faces_ok``
-        Whether the time field is there, and whether the faces field has a usable form.
+        payload is no JSON object. The organisations take a quarter of the parsing time, so they
+        are read only ``with_orgs``.
+    ``event_seconds``
+        ``event_time`` as epoch seconds, null if it isn't numeric.
+    ``is_object``, ``has_time``, ``faces_ok``
+        Whether the payload is a JSON object, has the time field, and has usable faces or none.
     ``faces``, ``face_defects``
         Per face its ids, and why it has none. Both are null if the payload lists no faces.
-
-    Most payloads fit a typed schema and are parsed once. That parse can't tell an absent field
-    from a null one or say what didn't fit, so the other payloads are parsed again, field by field.
     """
-    kept = messages.columns
-    typed, loose = F.col("_typed"), F.col("_loose")
-    headers = {
-        "device_id": (fields.device, DEFAULT_DEVICE),
-        "event_time": (fields.time, DEFAULT_TIME),
-        "org_text": (fields.orgs, DEFAULT_ORGS),
-    }
-    regular = typed[_MISFIT].isNull()
-    for field, _ in headers.values():
-        regular &= typed[field].isNotNull()
-
-    faces_type = _faces_type(fields, ArrayType(StringType()))
-    typed_schema = StructType(
-        [StructField(name, StringType()) for name in (fields.device, fields.time, fields.orgs)]
-        + [StructField(fields.faces, faces_type), StructField(_MISFIT, StringType())]
-    )
-    parsed = (
-        messages.withColumn("_typed", F.from_json("payload", typed_schema, _JSON_OPTIONS))
-        .withColumn("_regular", regular)
-        .withColumn("_loose", F.when(~F.col("_regular"), field_texts(F.col("payload"))))
-        .withColumn("_faces_text", _last_value(loose, fields.faces))
-    )
-
-    regular, faces_text = F.col("_regular"), F.col("_faces_text")
-    resolved = parsed.select(
-        *kept,
-        *(
-            F.when(regular, typed[field]).otherwise(_last_value(loose, field, default)).alias(name)
-            for name, (field, default) in headers.items()
-        ),
-        (regular | F.map_contains_key(loose, fields.time)).alias("has_time"),
-        (regular | loose.isNotNull()).alias("_is_object"),
-        F.when(regular, typed[fields.faces])
-        .otherwise(F.from_json(faces_text, faces_type, _JSON_OPTIONS))
-        .alias("_faces"),
-        faces_text,
-    )
-
-    faces_ok = faces_text.isNull() | F.col("_faces").isNotNull()
-    id_texts = F.from_json(faces_text, _faces_type(fields, StringType()), _JSON_OPTIONS)[fields.ids]
-    capture = F.struct(
-        _status(faces_ok).alias("status"),
-        *headers,
-        "has_time",
-        faces_ok.alias("faces_ok"),
-        "_faces",
-        id_texts.alias("_id_texts"),
-    )
     # Catalyst pushes a filter below a projection by copying the projected expressions into it,
     # which would repeat the parse per condition. It pushes none below the generator it reads from.
-    return (
-        resolved.select(*kept, F.inline_outer(F.array(capture)))
-        .withColumns({"faces": _id_lists(fields), "face_defects": _face_defects(fields)})
-        .drop("_faces", "_id_texts")
-    )
+    return messages.select("*", F.inline_outer(F.array(_capture(fields, with_orgs))))
 
 
 def field_texts(json_text: Column) -> Column:
@@ -145,8 +103,9 @@ def named_organisations(fields: PayloadFields = CAPTURE_FIELDS) -> Column:
     text = F.col("org_text")
     # Only the payload can tell an array from a string that looks like one.
     schema = StructType([StructField(fields.orgs, ArrayType(StringType()))])
-    elements = F.when(text.startswith("["), F.from_json("payload", schema, _JSON_OPTIONS)[fields.orgs])
-    return F.array_except(F.coalesce(elements, F.split(text, ",")), F.array(F.lit(""), F.lit(None)))
+    listed = F.from_json("payload", schema, _JSON_OPTIONS)[fields.orgs]
+    names = F.coalesce(F.when(text.startswith("["), listed), F.split(text, ","))
+    return F.array_except(names, F.array(F.lit(""), F.lit(None)))
 
 
 def payload_digest() -> Column:
@@ -167,9 +126,9 @@ def with_capture_date(decoded: DataFrame) -> DataFrame:
 
     A row is dated if it is readable and its time, as epoch seconds, lies in 2000 to 2099.
     """
-    seconds = parse_long(F.col("event_time"))
-    timed = decoded.withColumn("capture_time", F.when(is_readable() & is_dated(seconds), seconds))
-    return timed.withColumn("capture_date", date_of(F.col("capture_time")))
+    seconds = F.col("event_seconds")
+    time = F.when(is_readable() & is_dated(seconds), seconds)
+    return decoded.withColumns({"capture_time": time, "capture_date": date_of(time)})
 
 
 def dated(decoded: DataFrame) -> DataFrame:
@@ -177,6 +136,92 @@ def dated(decoded: DataFrame) -> DataFrame:
     return with_capture_date(decoded).where(F.col("capture_time").isNotNull())
 
 
+@cache
+def _capture(fields: PayloadFields, with_orgs: bool) -> Column:
+    """A struct of the columns that ``decode`` adds.
+
+    Most payloads fit a typed schema and are parsed once. That parse can't tell an absent field
+    from a null one or say what didn't fit, so the other payloads are parsed again, field by field.
+    """
+    header = [
+        _HeaderField("device_id", fields.device, DEFAULT_DEVICE),
+        _HeaderField("event_time", fields.time, DEFAULT_TIME),
+    ]
+    if with_orgs:
+        header.append(_HeaderField("org_text", fields.orgs, DEFAULT_ORGS))
+    schema = StructType([StructField(field.name, StringType()) for field in header])
+    schema.add(fields.faces, _faces_type(fields, ArrayType(StringType())))
+    schema.add(_MISFIT, StringType())
+
+    def read(typed: Column) -> Column:
+        fits = typed[_MISFIT].isNull()
+        for field in header:
+            fits &= typed[field.name].isNotNull()
+        return F.when(fits, _read_typed(typed, header, fields)).otherwise(
+            let(field_texts(F.col("payload")), lambda texts: _read_texts(texts, header, fields))
+        )
+
+    def judge(parts: Column) -> Column:
+        seconds = parse_seconds(parts["event_time"])
+        return parts.withField("event_seconds", seconds).withField("status", _status(parts))
+
+    return let(let(F.from_json("payload", schema, _JSON_OPTIONS), read), judge)
+
+
+def _read_typed(typed: Column, header: list[_HeaderField], fields: PayloadFields) -> Column:
+    """The parts of a payload that has every header field, and faces of the expected types."""
+
+    def defect(face: Column) -> Column:
+        return F.when(face.isNull(), NULL_FACE).when(face[fields.ids].isNull(), NO_IDS)
+
+    return F.struct(
+        *(typed[field.name].alias(field.column) for field in header),
+        *(F.lit(True).alias(flag) for flag in ("is_object", "has_time", "faces_ok")),
+        typed[fields.faces][fields.ids].alias("faces"),
+        F.transform(typed[fields.faces], defect).alias("face_defects"),
+    )
+
+
+def _read_texts(texts: Column, header: list[_HeaderField], fields: PayloadFields) -> Column:
+    """The same parts of any other payload, from the texts of its fields."""
+    faces_text = _last_value(texts, fields.faces)
+
+    def parts(faces: Column) -> Column:
+        return F.struct(
+            *(_last_value(texts, name, default).alias(column) for column, name, default in header),
+            texts.isNotNull().alias("is_object"),
+            F.map_contains_key(texts, fields.time).alias("has_time"),
+            (faces_text.isNull() | faces.isNotNull()).alias("faces_ok"),
+            faces["ids"].alias("faces"),
+            faces["defect"].alias("face_defects"),
+        )
+
+    return let(_checked_faces(faces_text, fields), parts)
+
+
+def _checked_faces(faces_text: Column, fields: PayloadFields) -> Column:
+    """Each face's ``ids`` or else its ``defect``; null if the text is no face or list of faces.
+
+    The ids are read both as a list and as text. The text tells a value of another type from a
+    missing one, also where a face repeats the field and only an earlier value is a list.
+    """
+
+    def check(face: Column, text: Column) -> Column:
+        ids = F.when(text.startswith("["), face[fields.ids])
+        defect = (
+            F.when(face.isNull(), NULL_FACE)
+            .when(text.isNull(), NO_IDS)
+            .when(ids.isNull(), IDS_NOT_ARRAY)
+        )
+        return F.struct(ids.alias("ids"), defect.alias("defect"))
+
+    with_lists, with_texts = (
+        F.from_json(faces_text, _faces_type(fields, ids_type), _JSON_OPTIONS)
+        for ids_type in (ArrayType(StringType()), StringType())
+    )
+    return F.zip_with(with_lists, with_texts[fields.ids], check)
+
+
 def _faces_type(fields: PayloadFields, ids_type: DataType) -> ArrayType:
     return ArrayType(StructType([StructField(fields.ids, ids_type)]))
 
@@ -188,30 +233,11 @@ def _last_value(texts: Column, field: str, default: str | None = None) -> Column
     return F.when(from_end > 0, value).when(from_end == 0, F.lit(default))
 
 
-def _status(faces_ok: Column) -> Column:
+def _status(parts: Column) -> Column:
     blank = F.col("payload").isNull() | F.col("payload").rlike(_BLANK_TEXT)
     return (
-        F.when(~F.col("_is_object"), F.when(blank, BLANK).otherwise(MALFORMED))
-        .when(F.col("device_id").isNull() | F.col("event_time").isNull(), NULL_HEADER)
-        .when(~faces_ok, BAD_ARRAY)
+        F.when(~parts["is_object"], F.when(blank, BLANK).otherwise(MALFORMED))
+        .when(parts["device_id"].isNull() | parts["event_time"].isNull(), NULL_HEADER)
+        .when(~parts["faces_ok"], BAD_ARRAY)
         .otherwise(READABLE)
     )
-
-
-def _id_lists(fields: PayloadFields) -> Column:
-    """Each face's ids. A list doesn't count if the face repeats the field with another type."""
-    lists, texts = F.col("_faces")[fields.ids], F.col("_id_texts")
-    checked = F.zip_with(lists, texts, lambda ids, text: F.when(text.startswith("["), ids))
-    return F.when(texts.isNull(), lists).otherwise(checked)
-
-
-def _face_defects(fields: PayloadFields) -> Column:
-    def defect(face: Column, place: Column) -> Column:
-        no_list, text = face[fields.ids].isNull(), F.get("_id_texts", place)
-        return (
-            F.when(face.isNull(), NULL_FACE)
-            .when(no_list & text.isNull(), NO_IDS)
-            .when(no_list | ~text.startswith("["), IDS_NOT_ARRAY)
-        )
-
-    return F.transform("_faces", defect)

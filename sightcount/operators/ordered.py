@@ -15,34 +15,41 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_BITS = 20
+BLOCK_BITS = 16
 
 
 def block_of(number: str) -> Column:
-    """Blocks of about a million consecutive values of a whole-number column."""
+    """Blocks of 65,536 consecutive values of a whole-number column."""
     return F.shiftright(number, BLOCK_BITS)
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    columns: Sequence[str],
 ) -> DataFrame:
     """Add ``previous``, a struct of ``columns`` from the key's row before; null in its first row.
 
-    ``order`` is a whole-number column that is unique within a key.
+    The ``order`` columns must be unique within a key.
     """
     current = F.struct(*columns)
-    in_block = Window.partitionBy(*keys, block_of(order)).orderBy(order)
-    linked = rows.withColumns(
-        {"previous": F.lag(current).over(in_block), "_last": F.lead(order).over(in_block).isNull()}
+    in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
+    across_blocks = Window.partitionBy(*keys).orderBy(*order)
+    linked = rows.withColumn("_block", block).select(
+        *rows.columns,
+        F.lag(current).over(in_block).alias("previous"),
+        F.lead("_block").over(in_block).isNull().alias("_closes_block"),
     )
     opens_block = F.col("previous").isNull()
     block_starts = (
-        linked.where(opens_block | F.col("_last"))
-        .withColumn("_across", F.lag(current).over(Window.partitionBy(*keys).orderBy(order)))
+        linked.where(opens_block | F.col("_closes_block"))
+        .withColumn("_across", F.lag(current).over(across_blocks))
         .where(opens_block)
         .select(*rows.columns, F.col("_across").alias("previous"))
     )
-    return linked.where(~opens_block).drop("_last").unionByName(block_starts)
+    return linked.where(~opens_block).drop("_closes_block").unionByName(block_starts)
 
 
 def with_running_sums(
@@ -126,10 +133,7 @@ def range_sums(
 
 def signed_bounds(lower: str, upper: str) -> Column:
     """Generate two rows of ``bound`` and ``sign``: the lower bound with -1, the upper with 1."""
-    ends = ((lower, -1), (upper, 1))
-    return F.inline(
-        F.array(*(F.struct(F.col(end).alias("bound"), F.lit(sign).alias("sign")) for end, sign in ends))
-    )
+    return F.stack(F.lit(2), lower, F.lit(-1), upper, F.lit(1)).alias("bound", "sign")
 
 
 def lower_medians(histogram: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:

@@ -23,7 +23,7 @@ def day_key_counts(spark: SparkSession, data_dir: str, time_zone: str = "UTC") -
 
 def raw_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the sightings by raw key in one pass, to check a stream's output or stand in for it."""
-    keyed = counting.keyed_sightings(read_decoded(spark, data_dir), RAW_KEY)
+    keyed = counting.keyed_sightings(read_decoded(spark, data_dir, with_orgs=True), RAW_KEY)
     return keyed.groupBy(RAW_KEY.text().alias("k")).agg(F.count("*").alias("num"))
 
 
@@ -39,7 +39,8 @@ def org_day_key_count_job(
     Rejected messages go to ``quarantine``, or with ``strict`` fail the job before it writes.
     """
     out = output_folder(spark, out_dir, "recount")
-    with cached(counting.essentials(read_decoded(spark, data_dir), ORG_DAY_KEY)) as decoded:
+    messages = read_decoded(spark, data_dir, with_orgs=True)
+    with cached(counting.essentials(messages, ORG_DAY_KEY)) as decoded:
         if strict:
             counting.fail_on_poison(decoded, ORG_DAY_KEY)
         replace_table(counting.rejected(decoded, ORG_DAY_KEY), f"{out}/quarantine")

@@ -20,7 +20,7 @@ def result_lines_export(
 ) -> DataFrame:
     """Write the lines that the raw-key job logs while it catches up, in a folder per batch."""
     held = materialize(held_ranges(MESSAGES.read(spark, data_dir)), "held")
-    batched = with_batch_no(read_decoded(spark, data_dir), held, intake_cap)
+    batched = with_batch_no(read_decoded(spark, data_dir, with_orgs=True), held, intake_cap)
     sightings = keyed_sightings(batched, RAW_KEY).withColumn("num", F.lit(1))
     # Values may hold line breaks, so the rows can't be read back from the text files.
     lines = materialize(result_lines(sightings, RAW_KEY, ["batch_no"]), "lines")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sightcount.functions.faces import sighting_count
 from sightcount.functions.numbers import floor_div
-from sightcount.functions.times import arrival_date, arrival_seconds, parse_seconds
+from sightcount.functions.times import arrival_date, arrival_seconds
 from sightcount.operators.decode import dated, readable
 from sightcount.operators.joins import join_lookup
 from sightcount.operators.ordered import lower_medians
@@ -35,7 +35,7 @@ def device_silences(spark: SparkSession, data_dir: str, longer_than: int = 21_60
             *POSITION,
             "device_id",
             arrival_seconds().alias("arrival"),
-            parse_seconds(F.col("event_time")).alias("stated"),
+            F.col("event_seconds").alias("stated"),
         ),
         "arrivals",
     )

@@ -9,7 +9,7 @@ from sightcount.functions.faces import sighting_count
 from sightcount.functions.numbers import excess
 from sightcount.operators.decode import is_readable
 from sightcount.operators.offsets import ENTRY, valid_commits
-from sightcount.operators.ordered import range_sums, with_previous
+from sightcount.operators.ordered import block_of, range_sums, with_previous
 from sightcount.sources.captures import read_decoded
 from sightcount.sources.tables import COMMITS, PARTITION, POSITION
 from sightcount.workspace import materialize
@@ -17,9 +17,9 @@ from sightcount.workspace import materialize
 
 def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the commits that set an offset back, and what they left open to being counted twice."""
-    commits = valid_commits(COMMITS.read(spark, data_dir)).drop("committed_at")
+    commits = valid_commits(COMMITS.read(spark, data_dir))
     rewinds = (
-        with_previous(commits, ENTRY, "commit_id", ["offset"])
+        _with_previous_commit(commits, ENTRY)
         .where(F.col("offset") < F.col("previous.offset"))
         .select(
             "commit_id",
@@ -50,7 +50,7 @@ def shared_offset_conflicts(
     commits = valid_commits(COMMITS.read(spark, data_dir)).where(F.col("group_id").isin(*groups))
     own, overwritten = F.col("offset"), F.col("previous.offset")
     return (
-        with_previous(commits.drop("committed_at"), PARTITION, "commit_id", ["group_id", "offset"])
+        _with_previous_commit(commits, PARTITION)
         .where(F.col("group_id") != F.col("previous.group_id"))
         .groupBy(*PARTITION, F.col("previous.group_id").alias("victim_group"))
         .agg(
@@ -61,3 +61,9 @@ def shared_offset_conflicts(
             F.max(excess(overwritten, own)).alias("max_replay"),
         )
     )
+
+
+def _with_previous_commit(commits: DataFrame, entry: list[str]) -> DataFrame:
+    """Add the group and offset of the ``previous`` write to the same ``entry``."""
+    order = "commit_id"
+    return with_previous(commits, entry, [order], block_of(order), ["group_id", "offset"])

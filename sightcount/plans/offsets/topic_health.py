@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sightcount.functions.offset_bits import offset_mask, word_of
 from sightcount.functions.times import arrival_date, arrival_seconds
 from sightcount.operators.decode import payload_digest
-from sightcount.operators.ordered import with_previous
+from sightcount.operators.ordered import block_of, with_previous
 from sightcount.sources.captures import spread_if_small
 from sightcount.sources.tables import MESSAGES, PARTITION, POSITION
 
@@ -17,8 +17,9 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the holes in each partition's offsets, with the arrival times on either side."""
     held = MESSAGES.read(spark, data_dir).select(*POSITION, arrival_seconds().alias("time"))
     first_missing, next_held = F.col("previous.msg_offset") + 1, F.col("msg_offset")
+    block = block_of("msg_offset")
     return (
-        with_previous(held.distinct(), PARTITION, "msg_offset", ["msg_offset", "time"])
+        with_previous(held.distinct(), PARTITION, ["msg_offset"], block, ["msg_offset", "time"])
         .where(next_held > first_missing)
         .select(
             *PARTITION,

@@ -41,8 +41,7 @@ def face_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each device's messages by the form of their time; only ``seconds`` dates them right."""
-    text = F.col("event_time")
-    number = text.try_cast("bigint")
+    text, number = F.col("event_time"), F.col("event_seconds")
     form = (
         F.when(~F.col("has_time"), "absent")
         .when(~is_integer_text(text), "not_integer")
@@ -97,7 +96,7 @@ def _json_type(marked_text: Column) -> Column:
 
 def day_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the day keys that mix up several years, or several pairs whose values hold tabs."""
-    year = F.year(date_of(F.col("event_time").try_cast("bigint")))
+    year = F.year(date_of(F.col("event_seconds")))
     # Within one key text, the length of the entity id settles where the device id begins.
     split = F.length("entity_id")
     variants = keyed_sightings(read_decoded(spark, data_dir), DAY_KEY).select(

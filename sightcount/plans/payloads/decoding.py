@@ -22,7 +22,7 @@ def decode_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     values = {name: F.col(name) for name in ("device_id", "event_time", "org_text")}
     values["faces"] = F.array_size("faces")
     shown = [F.when(is_readable(), value).alias(name) for name, value in values.items()]
-    return read_decoded(spark, data_dir).select(*POSITION, "status", *shown)
+    return read_decoded(spark, data_dir, with_orgs=True).select(*POSITION, "status", *shown)
 
 
 def unnest_sightings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ from sightcount.functions.faces import sighting_count
 from sightcount.functions.keys import DAY_KEY, RAW_KEY
 from sightcount.functions.numbers import floor_div
 from sightcount.functions.offset_bits import count_from, offset_mask, word_of
-from sightcount.functions.times import arrival_seconds, is_dated, is_dated_millis, parse_seconds
+from sightcount.functions.times import arrival_seconds, is_dated, is_dated_millis
 from sightcount.operators.counting import fatal_reason, reject_reason, undated_reason
-from sightcount.operators.decode import MALFORMED, with_capture_date
+from sightcount.operators.decode import with_capture_date
 from sightcount.operators.joins import join_lookup
 from sightcount.sinks.files import replace_table
 from sightcount.sources.captures import read_decoded
@@ -25,7 +25,7 @@ def rejected_messages(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write the messages that either counting job rejects, with each job's reason."""
     reasons = {f"{key.name}_reason": reject_reason(key) for key in _JOB_KEYS}
     rejected = (
-        read_decoded(spark, data_dir)
+        read_decoded(spark, data_dir, with_orgs=True)
         .withColumns(reasons)
         .dropna(how="all", subset=list(reasons))
         .select(*POSITION, *reasons, "payload")
@@ -47,7 +47,7 @@ def strict_mode_check(spark: SparkSession, data_dir: str) -> DataFrame:
         for job in fatal
     ]
     words = materialize(
-        read_decoded(spark, data_dir)
+        read_decoded(spark, data_dir, with_orgs=True)
         .withColumns(fatal)
         .groupBy(*PARTITION, word_of(offset).alias("word"))
         .agg(offset_mask(offset).alias("held"), F.array(*per_job).alias("jobs"))
@@ -77,7 +77,7 @@ def quarantine_repair(spark: SparkSession, data_dir: str, out_dir: str | None =
     payloads, and what is beyond repair goes to ``quarantine``.
     """
     out = output_folder(spark, out_dir, "repair")
-    stated = parse_seconds(F.col("event_time"))
+    stated = F.col("event_seconds")
     in_seconds, in_millis = is_dated(stated), is_dated_millis(stated)
     repairs = {
         "device_id": F.coalesce("device_id", "msg_key"),
@@ -87,7 +87,7 @@ def quarantine_repair(spark: SparkSession, data_dir: str, out_dir: str | None =
         "time_source": F.when(in_seconds, "payload").when(in_millis, "millis").otherwise("arrival"),
         "sightings": sighting_count(),
     }
-    usable = (F.col("status") != MALFORMED) & F.col("faces_ok") & F.col("device_id").isNotNull()
+    usable = F.col("is_object") & F.col("faces_ok") & F.col("device_id").isNotNull()
     undated = (
         with_capture_date(read_decoded(spark, data_dir))
         .withColumn("reason", undated_reason())

@@ -4,17 +4,15 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightcount.functions.numbers import floor_div
+from sightcount.operators.ordered import with_previous
 from sightcount.operators.similarity import similar_sets
 from sightcount.operators.unnest import identified_sightings
 from sightcount.sources.captures import read_archive, read_dated_archive
 
-# An entity's time line is ordered in blocks of this many times the longest move.
-_MOVES_PER_BLOCK = 8
-
 
 def device_overlap(
     spark: SparkSession, data_dir: str, threshold: Fraction = Fraction(1, 10)
@@ -40,20 +38,21 @@ def device_overlap(
 def device_flows(spark: SparkSession, data_dir: str, longest_move: int = 1_800) -> DataFrame:
     """Count the moves from one device to the next within half an hour, and their mean duration.
 
-    Each entity's time line is cut into blocks, so that a frequent one isn't sorted in one task.
-    The end of a block is copied into the next, where it serves only as the start of a move.
+    Each entity's time line is ordered minute by minute, so that an id which is stuck on many
+    devices isn't sorted in one task.
     """
-    time, width = F.col("capture_time"), _MOVES_PER_BLOCK * longest_move
-    own_block = floor_div(time, width)
-    in_block = Window.partitionBy("entity_id", "block").orderBy(time, "to_device")
+    stop = ["capture_time", "device_id"]
+    captures = read_dated_archive(spark, data_dir).where(F.col("device_id") != "")
+    stops = identified_sightings(captures).select("entity_id", *stop).distinct()
+    minute = floor_div(F.col("capture_time"), 60)
     return (
-        identified_sightings(read_dated_archive(spark, data_dir).where(F.col("device_id") != ""))
-        .select("entity_id", time, F.col("device_id").alias("to_device"))
-        .distinct()
-        .withColumn("block", F.explode(F.sequence(own_block, floor_div(time + longest_move, width))))
-        .withColumn("from_device", F.lag("to_device").over(in_block))
-        .withColumn("seconds", time - F.lag(time).over(in_block))
-        .where(F.col("block") == own_block)
+        with_previous(stops, ["entity_id"], stop, minute, stop)
+        .select(
+            "entity_id",
+            F.col("previous.device_id").alias("from_device"),
+            F.col("device_id").alias("to_device"),
+            (F.col("capture_time") - F.col("previous.capture_time")).alias("seconds"),
+        )
         .where((F.col("from_device") != F.col("to_device")) & (F.col("seconds") <= longest_move))
         .groupBy("from_device", "to_device")
         .agg(

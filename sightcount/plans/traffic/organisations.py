@@ -21,7 +21,7 @@ ANY = "*"
 
 def org_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per day for each single organisation that a message names, or under ``""`` if none."""
-    captures = dated(read_decoded(spark, data_dir)).withColumn(
+    captures = dated(read_decoded(spark, data_dir, with_orgs=True)).withColumn(
         "org_id", F.explode_outer(named_organisations())
     )
     return (

@@ -5,31 +5,44 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sightcount.operators.joins import join_lookup
+from sightcount.functions.numbers import sums
 from sightcount.sinks.files import empty_table, laid_out_by
 from sightcount.workspace import Folder, OwnFolder, cached
 
 DELETED = "_deleted"
 
-# A write makes a new snapshot once readers would have to combine more folders than this.
+# A write takes in earlier ones once readers would have to combine more folders than this.
 MOST_FOLDERS = 16
 
-_FOLDER_NAME = re.compile(r"(\d{12})-(snapshot|changes)")
+_FOLDER_NAME = re.compile(r"(\d{12})-(\d{12})")
+
+# A folder counts as written by its _SUCCESS file, whatever the session's own settings are.
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
+
+class _Versions(NamedTuple):
+    """The writes whose rows one folder holds. From version 0 on, that is the whole table."""
+
+    first: int
+    last: int
 
 
 class KeyedTable:
     """A table with one row per key, changed in numbered, all-or-nothing writes by one writer.
 
     Each write goes to a folder of its own and counts once Spark has marked it complete. It holds
-    only the changed rows, so its cost follows the batch and not the table; every so often it is
-    a full snapshot instead. A write whose ``version`` is already there is skipped, so a stream
-    that passes its batch id applies a replayed batch once. Such a table must therefore be kept
-    or dropped together with the stream's checkpoint.
+    only the changed rows, so its cost follows the batch and not the table. A write whose
+    ``version`` is already there is skipped, so a stream that passes its batch id applies a
+    replayed batch once. Such a table must be kept or dropped together with the stream's checkpoint.
     """
 
     def __init__(
@@ -47,100 +60,109 @@ class KeyedTable:
         self.keys = list(keys)
         self.date_column = date_column
         self._stored_schema = f"{schema}, {DELETED} boolean"
-        self._own_folders: dict[str, OwnFolder] = {}
+        self._own_folders: dict[_Versions, OwnFolder] = {}
 
     @property
     def version(self) -> int:
         """The number of the last complete write, -1 before the first."""
-        folders = self._current_folders()
-        return int(_FOLDER_NAME.fullmatch(folders[0])[1]) if folders else -1
+        return max((folder.last for folder in self._current()), default=-1)
 
     def read(self) -> DataFrame:
-        return self._newest_rows(self._layers())
+        return self._visible_rows(self._layers(self._current()))
 
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``wanted``, whose columns are some of the keys."""
-        layers = self._layers()
+        layers = self._layers(self._current())
         if layers and self.date_column in wanted.columns:
             dates = wanted.agg(F.collect_set(self.date_column)).first()[0]
             layers = [layer.where(F.col(self.date_column).isin(dates)) for layer in layers]
-        return self._newest_rows(layers, wanted)
+        return self._visible_rows([rows.join(wanted, wanted.columns, "semi") for rows in layers])
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the table's whole content."""
         if version > self.version:
-            self._write_snapshot(rows, version)
+            self._write(self._stored_form(rows), _Versions(0, version))
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Insert or replace one row per key. A row whose ``DELETED`` is true removes its key."""
-        if version <= self.version:
-            return
-        if 0 < len(self._current_folders()) < MOST_FOLDERS:
-            self._write(changes, f"{version:012d}-changes")
-        else:
-            layers = [self._stored_form(changes), *self._layers()]
-            self._write_snapshot(self._newest_rows(layers), version)
-
-    def merge(self, increments: DataFrame, version: int, *combined: Column) -> None:
-        """Upsert one row per key, folding it into a stored one with the ``combined`` aggregates."""
+        first = self.version + 1
+        if version >= first:
+            taken_in = self._to_take_in()
+            rows = self._newest([self._stored_form(changes), *self._layers(taken_in)])
+            self._write(rows, _Versions(taken_in[-1].first if taken_in else first, version))
+
+    def add(self, increments: DataFrame, version: int) -> None:
+        """Upsert one row per key, adding its other columns to those of a stored row."""
         if self.version < 0:
             self.replace(increments, version)
         elif version > self.version:
+            counts = [name for name in self.schema.names if name not in self.keys]
             with cached(increments):
                 both = self.matching(increments.select(*self.keys)).unionByName(increments)
-                self.upsert(both.groupBy(*self.keys).agg(*combined), version)
-
-    def _current_folders(self) -> list[str]:
-        """The complete writes back to the last snapshot, newest first."""
-        folders = []
-        for name in reversed(Folder(self.spark, self.path).names()):
-            if _FOLDER_NAME.fullmatch(name) and self._folder(name).is_complete():
-                folders.append(name)
-                if name.endswith("snapshot"):
-                    break
-        return folders
-
-    def _folder(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
-
-    def _layers(self) -> list[DataFrame]:
+                self.upsert(both.groupBy(*self.keys).agg(*sums(*counts)), version)
+
+    def _current(self) -> list[_Versions]:
+        """The complete folders that no later one has taken in, newest first."""
+        names = map(_FOLDER_NAME.fullmatch, Folder(self.spark, self.path).names())
+        found = [_Versions(int(name[1]), int(name[2])) for name in names if name]
+        current: list[_Versions] = []
+        for versions in sorted(found, key=lambda versions: -versions.last):
+            is_older = not current or versions.last < current[-1].first
+            if is_older and self._folder(versions).is_complete():
+                current.append(versions)
+        return current
+
+    def _to_take_in(self) -> list[_Versions]:
+        """The newest folders of a full table, up to one that is far larger than they are together.
+
+        A large folder is thus rewritten only once the changes since make up a good part of it.
+        """
+        current = self._current()
+        if len(current) < MOST_FOLDERS:
+            return []
+        together = 0
+        for place, versions in enumerate(current):
+            size = self._folder(versions).size()
+            if place > 0 and size > 2 * together:
+                return current[:place]
+            together += size
+        return current
+
+    def _folder(self, versions: _Versions) -> Folder:
+        return Folder(self.spark, f"{self.path}/{versions.first:012d}-{versions.last:012d}")
+
+    def _layers(self, folders: list[_Versions]) -> list[DataFrame]:
         reader = self.spark.read.schema(self._stored_schema)
-        return [reader.parquet(f"{self.path}/{name}") for name in self._current_folders()]
+        return [reader.parquet(self._folder(versions).path) for versions in folders]
 
-    def _newest_rows(self, layers: list[DataFrame], wanted: DataFrame | None = None) -> DataFrame:
+    def _newest(self, layers: list[DataFrame]) -> DataFrame:
+        """Each key's row, or its deletion, from the first layer that has one."""
+        if len(layers) == 1:
+            return layers[0]
+        aged = [layer.withColumn("_age", F.lit(age)) for age, layer in enumerate(layers)]
+        place = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_age"))
+        ranked = reduce(DataFrame.unionByName, aged).withColumn("_place", place)
+        return ranked.where(F.col("_place") == 1).drop("_age", "_place")
+
+    def _visible_rows(self, layers: list[DataFrame]) -> DataFrame:
         if not layers:
             return empty_table(self.spark, self.schema)
-        aged = [layer.withColumn("_age", F.lit(age)) for age, layer in enumerate(layers)]
-        rows = reduce(DataFrame.unionByName, aged)
-        if wanted is not None:
-            rows = join_lookup(rows, wanted, wanted.columns, "left_semi")
-        if len(layers) > 1:
-            place = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_age"))
-            rows = rows.withColumn("_place", place).where(F.col("_place") == 1)
-        return rows.where(~F.col(DELETED)).select(*self.schema.names)
+        return self._newest(layers).where(~F.col(DELETED)).select(*self.schema.names)
 
     def _stored_form(self, rows: DataFrame) -> DataFrame:
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         return rows.select(*columns, deleted.alias(DELETED))
 
-    def _write_snapshot(self, rows: DataFrame, version: int) -> None:
-        """Write a snapshot, and remove this run's folders from before the previous one."""
-        still_read = set(self._current_folders())
-        outdated = [name for name in self._own_folders if name not in still_read]
-        self._write(rows, f"{version:012d}-snapshot")
-        for name in outdated:
-            self._own_folders.pop(name).remove()
-
-    def _write(self, rows: DataFrame, name: str) -> None:
-        folder = self._folder(name)
+    def _write(self, rows: DataFrame, versions: _Versions) -> None:
+        """Write a folder, and remove those of this run that were already outdated before it."""
+        folder = self._folder(versions)
+        outdated = self._own_folders.keys() - {versions, *self._current()}
         if not folder.exists():
-            self._own_folders[name] = OwnFolder(self.spark, folder.path)
-        rows = self._stored_form(rows)
+            self._own_folders[versions] = OwnFolder(self.spark, folder.path)
+        if versions.first == 0:
+            rows = rows.where(~F.col(DELETED))
         writer = laid_out_by(rows, self.date_column) if self.date_column else rows.write
-        writer.mode("overwrite").options(
-            **{
-                "partitionOverwriteMode": "static",
-                "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-            }
-        ).parquet(folder.path)
+        writer.mode("overwrite").options(**_WRITE_OPTIONS).parquet(folder.path)
+        for old in outdated:
+            self._own_folders.pop(old).remove()

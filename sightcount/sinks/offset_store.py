@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,6 @@ from sightcount.sources.tables import PARTITION
 from sightcount.workspace import Folder
 
 _SCHEMA = "group_id string, topic string, partition_id bigint, saved_offset bigint"
-_GROUP_PREFIX = "group-"
 
 
 class OffsetStore:
@@ -38,16 +36,10 @@ class OffsetStore:
     def is_empty(self) -> bool:
         return not Folder(self.spark, self.path).names()
 
-    def entries(self) -> DataFrame:
-        """All entries. ``saved_offset`` is null in one that was unreadable when imported."""
-        groups = [
-            self.saved_by(unquote(name.removeprefix(_GROUP_PREFIX)))
-            for name in Folder(self.spark, self.path).names()
-            if name.startswith(_GROUP_PREFIX)
-        ]
-        if not groups:
-            return self._imported.read()
-        return _overlay(self._imported.read(), reduce(DataFrame.unionByName, groups))
+    def entries(self, group_id: str) -> DataFrame:
+        """A group's entries. ``saved_offset`` is null in one that was unreadable when imported."""
+        imported = self._imported.read().where(F.col("group_id") == group_id)
+        return _overlay(imported, self.saved_by(group_id))
 
     def saved_by(self, group_id: str) -> DataFrame:
         """The entries that a group has written since the import."""
@@ -67,7 +59,7 @@ class OffsetStore:
 
     def _group(self, group_id: str) -> KeyedTable:
         if group_id not in self._groups:
-            path = f"{self.path}/{_GROUP_PREFIX}{quote(group_id, safe='')}"
+            path = f"{self.path}/group-{quote(group_id, safe='')}"
             self._groups[group_id] = KeyedTable(self.spark, path, _SCHEMA, ENTRY)
         return self._groups[group_id]
 

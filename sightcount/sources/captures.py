@@ -18,9 +18,9 @@ def spread_if_small(messages: DataFrame, data_dir: str) -> DataFrame:
     return messages
 
 
-def read_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_decoded(spark: SparkSession, data_dir: str, with_orgs: bool = False) -> DataFrame:
     """Every message with its payload decoded."""
-    return decode(spread_if_small(MESSAGES.read(spark, data_dir), data_dir))
+    return decode(spread_if_small(MESSAGES.read(spark, data_dir), data_dir), with_orgs)
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:

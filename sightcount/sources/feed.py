@@ -22,7 +22,8 @@ class Feed:
     """By default: read the files that the table has now, then stop.
 
     ``follow``
-        Keep running, and look for new input every ``interval``.
+        Keep running, and look for new input every ``interval``: without end, or ``until_idle``,
+        that is until a look finds nothing new.
     ``max_files``, ``max_bytes``
         Bound what one trigger takes from a table.
     ``broker``
@@ -30,6 +31,7 @@ class Feed:
     """
 
     follow: bool = False
+    until_idle: bool = False
     interval: timedelta = timedelta(seconds=10)
     max_files: int | None = None
     max_bytes: int | None = None
@@ -51,8 +53,9 @@ class Feed:
             return messages_from_records(self.broker.records(spark, self.broker.source_options()))
         return spread_if_small(self.table(spark, data_dir, MESSAGES), data_dir)
 
-    def decoded(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return decode(self.messages(spark, data_dir))
+    def decoded(self, spark: SparkSession, data_dir: str, with_orgs: bool = False) -> DataFrame:
+        return decode(self.messages(spark, data_dir), with_orgs)
 
 
 BACKLOG = Feed()
+LIVE = Feed(follow=True)

@@ -26,6 +26,9 @@ class Table:
     def path(self, data_dir: str) -> str:
         return f"{data_dir.rstrip('/')}/{self.name}.parquet"
 
+    def exists(self, spark: SparkSession, data_dir: str) -> bool:
+        return Folder(spark, self.path(data_dir)).exists()
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
@@ -62,8 +65,15 @@ ARCHIVE = Table(
     "capture_id bigint, camera_id string, capture_time bigint, org_ids array<string>,"
     " capture_faces array<struct<vids: array<string>>>",
 )
-REGISTRY = Table("device_registry", "device_id string, org_id string, model string, time_zone string")
-ORG_UNITS = Table("org_units", "org_id string, parent_org_id string, org_name string")
+REGISTRY = Table(
+    "device_registry",
+    "device_id string, org_id string, model string, time_zone string",
+)
+ORG_UNITS = Table(
+    "org_units",
+    "org_id string, parent_org_id string, org_name string",
+)
 INSPECTIONS = Table(
-    "device_inspections", "inspection_id bigint, device_id string, inspected_on date, faulty boolean"
+    "device_inspections",
+    "inspection_id bigint, device_id string, inspected_on date, faulty boolean",
 )

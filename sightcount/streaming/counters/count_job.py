@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, replace
-from datetime import timedelta
+from dataclasses import replace
 from functools import partial
 
 from pyspark.errors import StreamingQueryException
@@ -14,16 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sightcount.functions.faces import face_count, sighting_count
-from sightcount.functions.keys import DAY_KEY, RAW_KEY, CountKey
 from sightcount.operators import counting, offsets
-from sightcount.operators.decode import CAPTURE_FIELDS, PayloadFields, decode
+from sightcount.operators.decode import decode
 from sightcount.operators.unnest import defective_faces
-from sightcount.sinks.files import empty_table, read_table, replace_batch_lines, replace_table
+from sightcount.sinks.files import empty_table, replace_batch_lines, replace_table
 from sightcount.sinks.offset_store import OffsetStore
 from sightcount.sources.feed import BACKLOG, Feed
 from sightcount.sources.kafka import Broker, messages_from_records
 from sightcount.sources.tables import MESSAGES, PARTITION, POSITION
 from sightcount.streaming.counters.progress import BatchProgress
+from sightcount.streaming.counters.settings import CountSettings
 from sightcount.streaming.runner import start_batches, wait_for
 from sightcount.workspace import Folder, cached, run_together
 
@@ -31,56 +30,7 @@ log = logging.getLogger(__name__)
 
 SaveOffsets = Callable[[str, DataFrame], None]
 
-
-@dataclass(frozen=True)
-class CountSettings:
-    """What a counting job counts, and at what pace.
-
-    ``batch_interval``
-        How often a job that follows its feed looks for new messages.
-    ``intake_cap``
-        The most offsets that one batch takes from one partition; ``None`` for no cap.
-    ``batches_per_pass``
-        A backlog makes many capped batches. Each is counted alone, but by default all that a
-        trigger brings share one pass over the data; 1 writes and saves them one by one.
-    ``max_batches``
-        Stop after this many batches.
-    ``save_batch_start``
-        Save where a batch began instead of where it ended. A start from the saved offsets then
-        counts the last batch again.
-    ``check_offsets``
-        Read a partition from its beginning if its saved offset is missing or no longer held.
-    ``offset_store``
-        The folder of an offset store that several jobs may share; by default the job has its own.
-    ``strict``
-        Fail at a JSON object that can't be counted in full, instead of setting it aside.
-    ``report_faces``, ``write_lines``
-        Also write the reports on faces, and the counts as lines of text.
-    """
-
-    group_id: str
-    key: CountKey
-    batch_interval: timedelta
-    intake_cap: int | None
-    batches_per_pass: int | None = None
-    max_batches: int | None = None
-    save_batch_start: bool = False
-    check_offsets: bool = True
-    offset_store: str | None = None
-    strict: bool = False
-    report_faces: bool = False
-    write_lines: bool = False
-    time_zone: str = "UTC"
-    fields: PayloadFields = CAPTURE_FIELDS
-
-    def __post_init__(self) -> None:
-        for name in ("intake_cap", "batches_per_pass", "max_batches"):
-            if (value := getattr(self, name)) is not None and value < 1:
-                raise ValueError(f"{name} must be at least 1, not {value}")
-
-
-RAW_COUNTER = CountSettings("raw_counter", RAW_KEY, timedelta(seconds=10), 500, report_faces=True)
-DAY_COUNTER = CountSettings("day_counter", DAY_KEY, timedelta(milliseconds=10), 5)
+_PER_BATCH = ["batch_no"]
 
 
 class BatchLimitReached(Exception):
@@ -110,24 +60,29 @@ class CountJob:
         self.run_name = run_name
         self.reached_limit = False
         self._checkpoint = Folder(spark, f"{out}/checkpoint/{run_name}")
-        self._progress = BatchProgress(spark, f"{out}/progress/{run_name}")
 
     def start(self, data_dir: str, feed: Feed = BACKLOG) -> StreamingQuery:
+        """Start the stream and return at once."""
         if feed.broker is not None:
-            messages, save = self._broker_messages(feed.broker), self.store.save
+            messages, starts, save = self._broker_messages(feed.broker), None, self.store.save
         else:
+            messages, starts = feed.messages(self.spark, data_dir), self._start_positions(data_dir)
             # Files need not come in offset order, so a later trigger may end at a lower offset.
-            messages, save = self._table_messages(data_dir, feed), self.store.advance
+            save = self.store.advance
+        progress = BatchProgress(self.spark, f"{self.out}/progress/{self.run_name}")
+
+        def count(trigger: DataFrame, trigger_id: int) -> None:
+            unread = trigger if starts is None else offsets.from_starts(trigger, starts)
+            self._count_trigger(unread, trigger_id, progress, save)
+
         self.reached_limit = False
-        self._progress.load()
-        paced = replace(feed, interval=self.settings.batch_interval)
-        count = partial(self._count_trigger, save)
+        paced = replace(feed, interval=self.settings.trigger_interval)
         return start_batches(messages, count, self._checkpoint.path, paced)
 
     def run(self, data_dir: str, feed: Feed = BACKLOG) -> None:
         """Start the stream and wait until the feed ends or ``max_batches`` is reached."""
         try:
-            wait_for(self.start(data_dir, feed))
+            wait_for([self.start(data_dir, feed)], feed)
         except StreamingQueryException:
             if not self.reached_limit:
                 raise
@@ -138,54 +93,51 @@ class CountJob:
         if Folder(self.spark, path).exists():
             return self.spark.read.parquet(path)
         nothing = empty_table(self.spark, f"{MESSAGES.schema}, batch_no bigint")
-        schema = self._outputs(self._decode(nothing))[table].schema
-        return read_table(self.spark, path, schema).withColumn("run", F.lit(self.run_name))
+        return self._outputs(self._decode(nothing))[table].withColumn("run", F.lit(self.run_name))
 
     def totals(self) -> DataFrame:
         """The written counts of all batches, added up by key text."""
         return counting.totals_by_key_text(self.read("counts"), self.settings.key)
 
-    def _own_entries(self) -> DataFrame:
-        return self.store.entries().where(F.col("group_id") == self.settings.group_id)
-
     def _broker_messages(self, broker: Broker) -> DataFrame:
-        entries = self._own_entries().where(F.col("topic").isin(*broker.topics))
+        settings = self.settings
+        entries = self.store.entries(settings.group_id).where(F.col("topic").isin(*broker.topics))
         # The connector takes its start as one option, with a number per partition.
         saved = {(row.topic, row.partition_id): row.saved_offset for row in entries.collect()}
-        options = broker.source_options(saved, self.settings.intake_cap, self.settings.check_offsets)
+        options = broker.source_options(saved, settings.trigger_cap, settings.check_offsets)
         return messages_from_records(broker.records(self.spark, options))
 
-    def _table_messages(self, data_dir: str, feed: Feed) -> DataFrame:
-        """The table's stream from the run's start positions, which are fixed at its first start."""
+    def _start_positions(self, data_dir: str) -> DataFrame | None:
+        """Where the run began, as fixed at its first start; ``None`` if that was the beginning."""
         starts = Folder(self.spark, f"{self.out}/start_positions/run={self.run_name}")
         if not self._checkpoint.exists() and not self.store.is_empty():
             self._write_start_positions(data_dir, starts.path)
-        messages = feed.messages(self.spark, data_dir)
-        if not starts.exists():
-            return messages
-        return offsets.from_starts(messages, self.spark.read.parquet(starts.path))
+        return self.spark.read.parquet(starts.path) if starts.exists() else None
 
     def _write_start_positions(self, data_dir: str, path: str) -> None:
         group_id, checked = self.settings.group_id, self.settings.check_offsets
         held = offsets.held_ranges(MESSAGES.read(self.spark, data_dir))
         wanted = held.withColumn("group_id", F.lit(group_id))
-        starts = replace_table(offsets.plan_starts(wanted, self._own_entries(), checked), path)
+        planned = offsets.plan_starts(wanted, self.store.entries(group_id), checked)
+        starts = replace_table(planned, path)
 
-        partitions = dict(starts.groupBy("status").count().collect())
-        for status in partitions.keys() - {offsets.FIRST_RUN, offsets.RESUME}:
-            log.warning("%s: %d partition(s) %s, see %s", group_id, partitions[status], status, path)
-        if checked and offsets.AHEAD in partitions:
+        by_status = dict(starts.groupBy("status").count().collect())
+        for status in by_status.keys() - {offsets.FIRST_RUN, offsets.RESUME}:
+            log.warning("%s: %d partition(s) %s, see %s", group_id, by_status[status], status, path)
+        if checked and offsets.AHEAD in by_status:
             ahead = starts.where(F.col("status") == offsets.AHEAD)
             self.store.save(group_id, ahead.withColumn("saved_offset", F.col("start_offset")))
 
-    def _count_trigger(self, save: SaveOffsets, messages: DataFrame, trigger_id: int) -> None:
+    def _count_trigger(
+        self, messages: DataFrame, trigger_id: int, progress: BatchProgress, save: SaveOffsets
+    ) -> None:
         """Cut a trigger's messages into capped batches, and count those not yet saved."""
         settings = self.settings
         with cached(offsets.held_ranges(messages)) as held:
             widest = offsets.widest_range(held)
             if widest == 0:
                 return
-            first, unsaved, cap = self._progress.begin(trigger_id, settings.intake_cap or widest)
+            _, unsaved, first, cap = progress.begin(trigger_id, settings.intake_cap or widest)
             end = first + (widest + cap - 1) // cap
             end = min(end, settings.max_batches or end)
             step = settings.batches_per_pass or max(end - unsaved, 1)
@@ -197,35 +149,37 @@ class CountJob:
                 done = high - first - (1 if settings.save_batch_start else 0)
                 position = offsets.offset_after_batches(F.lit(done), cap)
                 save(settings.group_id, held.withColumn("saved_offset", position))
-                self._progress.mark(trigger_id, cap, high)
+                progress.advance(high)
 
         if end == settings.max_batches:
             self.reached_limit = True
             raise BatchLimitReached(f"{settings.group_id} stops after {end} batches")
 
     def _decode(self, messages: DataFrame) -> DataFrame:
-        decoded = decode(messages, self.settings.fields)
-        return counting.essentials(decoded, self.settings.key, ["batch_no"])
+        key = self.settings.key
+        decoded = decode(messages, key.with_orgs, self.settings.fields)
+        return counting.essentials(decoded, key, _PER_BATCH)
 
     def _outputs(self, decoded: DataFrame) -> dict[str, DataFrame]:
-        key, per = self.settings.key, ["batch_no"]
+        key = self.settings.key
         countable = counting.is_countable(key)
         tables = {
-            "ranges": decoded.groupBy(*per, *PARTITION).agg(
+            "ranges": decoded.groupBy(*_PER_BATCH, *PARTITION).agg(
                 F.min("msg_offset").alias("from_offset"),
                 (F.max("msg_offset") + 1).alias("until_offset"),
                 F.count("*").alias("messages"),
                 F.sum(F.when(countable, sighting_count()).otherwise(0)).alias("sightings"),
             ),
-            "counts": counting.count_sightings(decoded, key, per, self.settings.time_zone),
-            "quarantine": counting.rejected(decoded, key, per),
+            "counts": counting.count_sightings(decoded, key, _PER_BATCH, self.settings.time_zone),
+            "quarantine": counting.rejected(decoded, key, _PER_BATCH),
         }
         if self.settings.report_faces:
             counted = decoded.where(countable & F.col("faces").isNotNull())
-            by_size = counted.groupBy(*per, face_count().alias("faces"))
+            by_size = counted.groupBy(*_PER_BATCH, face_count().alias("faces"))
             tables["face_counts"] = by_size.agg(F.count("*").alias("messages"))
-            defects = defective_faces(counted)
-            tables["faces_without_ids"] = defects.select(*per, *POSITION, "face_no", "defect")
+            tables["faces_without_ids"] = defective_faces(counted).select(
+                *_PER_BATCH, *POSITION, "face_no", "defect"
+            )
         return tables
 
     def _write_pass(self, messages: DataFrame, first_batch: int) -> None:
@@ -240,7 +194,7 @@ class CountJob:
                 partial(replace_table, rows, f"{self.out}/{name}/{place}")
                 for name, rows in tables.items()
             ]
-            written = dict(zip(tables, run_together(self.spark, writes)))
+            written = dict(zip(tables, run_together(self.spark, writes), strict=True))
         if self.settings.write_lines:
-            lines = counting.result_lines(written["counts"], self.settings.key, ["batch_no"])
+            lines = counting.result_lines(written["counts"], self.settings.key, _PER_BATCH)
             replace_batch_lines(lines, f"{self.out}/lines/run={self.run_name}")

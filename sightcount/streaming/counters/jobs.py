@@ -12,15 +12,10 @@ from sightcount.functions.numbers import floor_to
 from sightcount.functions.times import arrival_seconds
 from sightcount.operators.counting import keyed_sightings
 from sightcount.sinks.files import read_table, replace_table
-from sightcount.sinks.offset_store import OffsetStore
-from sightcount.sources.feed import BACKLOG, Feed
+from sightcount.sources.feed import BACKLOG, LIVE, Feed
 from sightcount.sources.tables import COMMITS
-from sightcount.streaming.counters.count_job import (
-    DAY_COUNTER,
-    RAW_COUNTER,
-    CountJob,
-    CountSettings,
-)
+from sightcount.streaming.counters.count_job import CountJob
+from sightcount.streaming.counters.settings import COUNTERS, DAY_COUNTER, RAW_COUNTER, CountSettings
 from sightcount.streaming.runner import run_batches, wait_for
 from sightcount.workspace import output_folder
 
@@ -85,6 +80,27 @@ def day_key_job_checked_resume(
     return _count(spark, data_dir, out_dir, feed, settings, COMMITS.read(spark, data_dir))
 
 
+def live_count_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    feed: Feed = LIVE,
+    counter: str = DAY_COUNTER.group_id,
+    offset_store: str | None = None,
+) -> DataFrame:
+    """Run ``raw_counter`` or ``day_counter`` without end against a broker, at its own pace.
+
+    The offsets are kept in ``offset_store``, so the job can be set up anew in another folder and
+    still go on where it was. If ``data_dir`` has a log of commits from an earlier system, the
+    store takes over its entries on the first start.
+    """
+    if feed.broker is None:
+        raise ValueError("A live count needs a feed with a broker.")
+    settings = replace(COUNTERS[counter], offset_store=offset_store)
+    commits = COMMITS.read(spark, data_dir) if COMMITS.exists(spark, data_dir) else None
+    return _count(spark, data_dir, out_dir, feed, settings, commits)
+
+
 def _count(
     spark: SparkSession,
     data_dir: str,
@@ -95,7 +111,7 @@ def _count(
 ) -> DataFrame:
     job = CountJob(spark, settings, output_folder(spark, out_dir, "counter"))
     if commits is not None:
-        job.store.import_commits(commits.where(F.col("group_id") == settings.group_id))
+        job.store.import_commits(commits)
     job.run(data_dir, feed)
     return job.totals()
 
@@ -112,7 +128,7 @@ def both_jobs_side_by_side(
         CountJob(spark, settings, f"{out}/{settings.group_id}")
         for settings in (RAW_COUNTER, DAY_COUNTER)
     )
-    wait_for(raw.start(data_dir, feed), day.start(data_dir, feed))
+    wait_for([raw.start(data_dir, feed), day.start(data_dir, feed)], feed)
 
     raw_counts = raw.read("counts").selectExpr("device_id", "num AS raw_num", "0 AS day_num")
     day_counts = day.read("counts").selectExpr("device_id", "0 AS raw_num", "num AS day_num")

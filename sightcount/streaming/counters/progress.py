@@ -6,12 +6,15 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from sightcount.workspace import Folder
+from sightcount.workspace import Folder, OwnFolder
 
 
-class _Mark(NamedTuple):
+class Mark(NamedTuple):
+    """A trigger, its first unsaved batch, its first batch, and the cap that cuts it."""
+
     trigger_id: int
     next_batch: int
+    first_batch: int
     cap: int
 
 
@@ -24,27 +27,23 @@ class BatchProgress:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._latest_trigger: list[_Mark] = []
-
-    def load(self) -> None:
-        names = Folder(self.spark, self.path).names()
-        marks = sorted(_Mark(*map(int, name.split("-"))) for name in names)
-        self._latest_trigger = [mark for mark in marks if mark.trigger_id == marks[-1].trigger_id]
-
-    def begin(self, trigger_id: int, cap: int) -> tuple[int, int, int]:
-        """The trigger's first batch, its first unsaved batch, and the cap to cut it by.
-
-        A replayed trigger keeps the cap that it began with, even if the setting has changed.
-        """
-        marks = self._latest_trigger
-        if not marks or marks[-1].trigger_id != trigger_id:
-            self._latest_trigger = []
-            self.mark(trigger_id, cap, marks[-1].next_batch if marks else 0)
-        first, last = self._latest_trigger[0], self._latest_trigger[-1]
-        return first.next_batch, last.next_batch, first.cap
-
-    def mark(self, trigger_id: int, cap: int, next_batch: int) -> None:
+        marks = (Mark(*map(int, name.split("-"))) for name in Folder(spark, path).names())
+        self._latest = max(marks, default=Mark(-1, 0, 0, 0))
+        self._own_folder: OwnFolder | None = None
+
+    def begin(self, trigger_id: int, cap: int) -> Mark:
+        """Where to go on. A replayed trigger keeps its cap, even if the setting has changed."""
+        if trigger_id != self._latest.trigger_id:
+            self._store(Mark(trigger_id, self._latest.next_batch, self._latest.next_batch, cap))
+        return self._latest
+
+    def advance(self, next_batch: int) -> None:
         """Record that all batches before ``next_batch`` are written and their offsets saved."""
-        mark = _Mark(trigger_id, next_batch, cap)
-        Folder(self.spark, f"{self.path}/{'-'.join(map(str, mark))}").create()
-        self._latest_trigger.append(mark)
+        self._store(self._latest._replace(next_batch=next_batch))
+
+    def _store(self, mark: Mark) -> None:
+        outdated = self._own_folder
+        self._own_folder = OwnFolder(self.spark, f"{self.path}/{'-'.join(map(str, mark))}")
+        self._latest = mark
+        if outdated is not None:
+            outdated.remove()

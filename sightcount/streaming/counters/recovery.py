@@ -8,12 +8,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightcount.functions.numbers import LONG_MAX
+from sightcount.functions.numbers import LONG_MAX, sums
 from sightcount.operators.offsets import held_ranges, widest_range
 from sightcount.sinks.offset_store import OffsetStore
 from sightcount.sources.feed import BACKLOG, Feed
 from sightcount.sources.tables import MESSAGES, PARTITION
-from sightcount.streaming.counters.count_job import DAY_COUNTER, RAW_COUNTER, CountJob
+from sightcount.streaming.counters.count_job import CountJob
+from sightcount.streaming.counters.settings import DAY_COUNTER, RAW_COUNTER
 from sightcount.workspace import output_folder
 
 # Batches line up with a partition's lowest offset only if one trigger sees all of the files.
@@ -47,13 +48,23 @@ def restart_with_replay(
     shares = {
         "before_stop": first_run,
         "after_restart": ~first_run,
-        "replayed": first_run & (F.col("batch_no") == two_batches.max_batches - 1),
+        "replayed": first_run & (F.col("batch_no") >= _first_batch_read_again(stopped, restarted)),
     }
-    sums = [
-        F.sum(F.when(share, F.col("num")).otherwise(0)).alias(name)
-        for name, share in shares.items()
-    ]
-    return restarted.read("counts").groupBy("device_id").agg(*sums)
+    parts = {name: F.when(share, F.col("num")).otherwise(0) for name, share in shares.items()}
+    return restarted.read("counts").withColumns(parts).groupBy("device_id").agg(*sums(*parts))
+
+
+def _first_batch_read_again(earlier: CountJob, later: CountJob) -> int | None:
+    """The earlier run's first batch whose written offset ranges the later run has written too."""
+    ranges = later.read("ranges")
+    restart = (
+        ranges.where(F.col("run") == later.run_name)
+        .groupBy(*PARTITION)
+        .agg(F.min("from_offset").alias("restart_offset"))
+    )
+    overlapping = ranges.where(F.col("run") == earlier.run_name).join(restart, PARTITION)
+    overlapping = overlapping.where(F.col("until_offset") > F.col("restart_offset"))
+    return overlapping.agg(F.min("batch_no")).first()[0]
 
 
 class _StoreWithOutage(OffsetStore):
@@ -108,7 +119,6 @@ def restart_exactly_once(
         .agg(
             F.min("from_offset").alias("from_offset"),
             F.max("until_offset").alias("until_offset"),
-            F.sum("messages").alias("messages"),
-            F.sum("sightings").alias("sightings"),
+            *sums("messages", "sightings"),
         )
     )

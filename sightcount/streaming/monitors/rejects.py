@@ -21,7 +21,7 @@ _BOARD = (
     f"msg_key string, last struct<place: {_PLACE}, status: string>,"
     f" last_good struct<place: {_PLACE}, event_time: string>, messages bigint, bad_since bigint"
 )
-_STREAKS = f"msg_key string, place {_PLACE}, messages bigint"
+_STREAKS = f"msg_key string, place {_PLACE}, batch_id bigint, messages bigint"
 
 
 def stream_device_status(
@@ -34,17 +34,21 @@ def stream_device_status(
     """
     out = output_folder(spark, out_dir, "device-status")
     board = KeyedTable(spark, f"{out}/board", _BOARD, ["msg_key"])
-    streaks = KeyedTable(spark, f"{out}/streaks", _STREAKS, ["msg_key", "place"])
+    streaks = KeyedTable(spark, f"{out}/streaks", _STREAKS, ["msg_key", "place", "batch_id"])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), cached(_latest_messages(board, batch)) as senders:
-            bad = batch.where(~is_readable()).select("msg_key", "place", F.lit(1).alias("messages"))
-            with cached(_after_last_good(streaks.read().unionByName(bad), senders)) as current:
-                lengths = current.groupBy("msg_key").agg(F.sum("messages").alias("bad_since"))
-                changed = senders.join(lengths, "msg_key", "left").fillna({"bad_since": 0})
-                # The board goes first: it can't be worked out again from the new streaks.
-                board.upsert(changed, batch_id)
-                streaks.replace(current, batch_id)
+        with (
+            cached(batch),
+            cached(_latest_messages(board, batch)) as senders,
+            cached(_streak_changes(streaks.read(), batch, batch_id, senders)) as changes,
+        ):
+            signed = F.when(F.col(DELETED), -F.col("messages")).otherwise(F.col("messages"))
+            growth = changes.groupBy("msg_key").agg(F.sum(signed).alias("growth"))
+            bad_since = F.zeroifnull("bad_since") + F.zeroifnull("growth")
+            rows = senders.join(growth, "msg_key", "left").withColumn("bad_since", bad_since)
+            # The board goes first: it can't be worked out again from the new streaks.
+            board.upsert(rows, batch_id)
+            streaks.upsert(changes, batch_id)
 
     place = F.struct(F.unix_micros("arrived_at").alias("arrived"), *POSITION)
     messages = feed.decoded(spark, data_dir).where(F.col("msg_key").isNotNull())
@@ -63,28 +67,34 @@ def stream_device_status(
 
 
 def _latest_messages(board: KeyedTable, batch: DataFrame) -> DataFrame:
-    """For each sender in the batch: its last message, its last good one and its total so far."""
+    """For each sender in the batch: its last message, its last good one and its counts so far."""
     new = batch.select(
         "msg_key",
         F.struct("place", "status").alias("last"),
         F.when(is_readable(), F.struct("place", "event_time")).alias("last_good"),
         F.lit(1).alias("messages"),
     )
-    known = board.matching(batch.select("msg_key").distinct()).drop("bad_since")
+    latest = [F.max(name).alias(name) for name in ("last", "last_good")]
     return (
-        known.unionByName(new)
+        board.matching(batch.select("msg_key").distinct())
+        .unionByName(new, allowMissingColumns=True)
         .groupBy("msg_key")
-        .agg(F.max("last").alias("last"), F.max("last_good").alias("last_good"), *sums("messages"))
+        .agg(*latest, *sums("messages", "bad_since"))
     )
 
 
-def _after_last_good(bad: DataFrame, senders: DataFrame) -> DataFrame:
+def _streak_changes(
+    streaks: DataFrame, batch: DataFrame, batch_id: int, senders: DataFrame
+) -> DataFrame:
+    """The batch's bad messages that no good one follows, and deletions where now one does."""
+    bad = batch.where(~is_readable()).groupBy("msg_key", "place")
+    new = bad.agg(F.count("*").alias("messages"), F.lit(batch_id).alias("batch_id"))
     cuts = senders.select("msg_key", F.col("last_good.place").alias("cut"))
+    ended, is_new = F.col(DELETED), F.col("batch_id") == batch_id
     return (
-        join_lookup(bad, cuts, ["msg_key"], "left")
-        .where(F.col("cut").isNull() | (F.col("place") > F.col("cut")))
-        .groupBy("msg_key", "place")
-        .agg(*sums("messages"))
+        join_lookup(streaks.unionByName(new), cuts, ["msg_key"])
+        .withColumn(DELETED, F.coalesce(F.col("place") < F.col("cut"), F.lit(False)))
+        .where((is_new & ~ended) | (ended & ~is_new))
     )
 
 

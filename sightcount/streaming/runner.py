@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.errors import StreamingQueryException
@@ -42,13 +42,16 @@ def start_batches(
         return writer.start()
 
 
-def wait_for(*queries: StreamingQuery) -> None:
+def wait_for(queries: Sequence[StreamingQuery], feed: Feed) -> None:
     """Wait until all streams have ended. One's failure is raised only then, and stops no other."""
     failures = []
     try:
         for query in queries:
             try:
-                query.awaitTermination()
+                if feed.follow and feed.until_idle:
+                    query.processAllAvailable()
+                else:
+                    query.awaitTermination()
             except StreamingQueryException as failure:
                 failures.append(failure)
     finally:
@@ -60,27 +63,32 @@ def wait_for(*queries: StreamingQuery) -> None:
 
 def run_batches(stream: DataFrame, handle: BatchHandler, out: str, feed: Feed) -> None:
     """Run a stream to its end, with its checkpoint in the job's folder ``out``."""
-    wait_for(start_batches(stream, handle, f"{out}/checkpoint", feed))
+    wait_for([start_batches(stream, handle, f"{out}/checkpoint", feed)], feed)
 
 
-def run_upserts(aggregates: DataFrame, table: KeyedTable, out: str, feed: Feed) -> DataFrame:
-    """Run a streaming aggregation, upsert each batch's changed rows, and return the table."""
+def run_upserts(
+    aggregates: DataFrame,
+    table: KeyedTable,
+    out: str,
+    feed: Feed,
+    write: BatchHandler | None = None,
+) -> DataFrame:
+    """Run a streaming aggregation into ``table``, and return the table.
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
+    Each batch's changed rows are upserted as they are, unless ``write`` does so in another way.
+    """
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
         if batch_id > table.version:
-            table.upsert(changed, batch_id)
+            (write or table.upsert)(changed, batch_id)
         else:
-            update_state_only(changed)
+            # This replayed batch is stored already, but Spark saves its state only if it is run.
+            changed.write.format("noop").mode("overwrite").save()
 
-    run_batches(aggregates, upsert, out, feed)
+    run_batches(aggregates, handle, out, feed)
     return table.read()
 
 
-def update_state_only(batch: DataFrame) -> None:
-    """Compute a replayed batch whose output is already stored; Spark saves its state only then."""
-    batch.write.format("noop").mode("overwrite").save()
-
-
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in what the session leaves unset, for as long as a new stream takes to copy it."""

@@ -39,7 +39,10 @@ def daily_counts_upsert(
 
     is_dated = F.col("capture_date").isNotNull()
     messages = with_capture_date(feed.decoded(spark, data_dir)).select(
-        *(*POSITION, "capture_date", "device_id", "faces"),
+        *POSITION,
+        "capture_date",
+        "device_id",
+        "faces",
         undated_reason().alias("reason"),
         F.when(~is_dated, F.col("payload")).alias("payload"),
     )
@@ -47,7 +50,7 @@ def daily_counts_upsert(
     def merge(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             counts = daily_counts(batch.where(is_dated)).withColumn("archived", F.lit(0))
-            table.merge(counts, batch_id + 1, *sums("num", "archived"))
+            table.add(counts, batch_id + 1)
             unusable = batch.dropna(subset="reason").select(*POSITION, "reason", "payload")
             replace_table(unusable, f"{out}/quarantine/batch_id={batch_id}")
 
@@ -75,16 +78,24 @@ def stream_deduplicated_counts(
 ) -> DataFrame:
     """Count captures and sightings per device and date, each payload once however often it comes.
 
-    The stream remembers a digest of every payload that it has seen, without a time limit.
+    The stream remembers a digest of every payload that it has seen, without a time limit. It does
+    so by aggregating, which folds copies before the shuffle; ``dropDuplicates`` would send a flood
+    of one payload to a single task.
     """
     out = output_folder(spark, out_dir, "deduplicated")
     keys = ["device_id", "capture_date"]
     schema = "device_id string, capture_date date, captures bigint, sightings bigint"
-    table = KeyedTable(spark, f"{out}/counts", schema, keys)
-    first_copies = (
+    table = KeyedTable(spark, f"{out}/counts", schema, keys, date_column="capture_date")
+    # In a stream the current time is fixed per batch, and a replayed batch gets the same again.
+    payloads = (
         dated(feed.decoded(spark, data_dir))
-        .select(*keys, sighting_count().alias("sightings"), payload_digest().alias("digest"))
-        .dropDuplicates(["digest"])
+        .withColumns({"sightings": sighting_count(), "batch_time": F.current_timestamp()})
+        .groupBy(*keys, "sightings", payload_digest())
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
-    counts = first_copies.groupBy(*keys).agg(F.count("*").alias("captures"), *sums("sightings"))
-    return run_upserts(counts, table, out, feed)
+
+    def add_new(batch: DataFrame, batch_id: int) -> None:
+        by_day = batch.where("is_new").groupBy(*keys)
+        table.add(by_day.agg(F.count("*").alias("captures"), *sums("sightings")), batch_id)
+
+    return run_upserts(payloads, table, out, feed, add_new)

@@ -37,7 +37,7 @@ def land_captures(
     envelope = [*POSITION, "arrived_micros"]
     rejection = ["reason", "payload", "arrival_date"]
 
-    typed = with_capture_date(feed.decoded(spark, data_dir)).withColumns(
+    typed = with_capture_date(feed.decoded(spark, data_dir, with_orgs=True)).withColumns(
         {
             "arrived_micros": F.unix_micros("arrived_at"),
             "arrival_date": arrival_date(),

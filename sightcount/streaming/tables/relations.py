@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightcount.functions.numbers import floor_div
+from sightcount.functions.times import date_of
 from sightcount.operators.decode import dated
 from sightcount.operators.unnest import identified_sightings, sightings
 from sightcount.sinks.keyed_table import DELETED, KeyedTable
 from sightcount.sources.feed import BACKLOG, Feed
-from sightcount.streaming.runner import run_batches
+from sightcount.streaming.runner import run_batches, run_upserts
 from sightcount.workspace import cached, output_folder
 
 PAIR = ["entity_id", "device_id"]
@@ -22,30 +23,17 @@ def entity_device_relation_upsert(
 ) -> DataFrame:
     """Keep, per entity and device, the first and last capture time, sightings and active days.
 
-    The table stores each pair's dates, so that one which comes in several batches counts once.
+    A pair's state holds its dates, so that one which comes in several batches counts once. The
+    century of dated captures bounds their number.
     """
     out = output_folder(spark, out_dir, "relations")
-    table = KeyedTable(spark, f"{out}/relations", f"{_SPAN}, dates array<date>", PAIR)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        seen = batch.groupBy(*PAIR).agg(
-            F.min("capture_time").alias("first_time"),
-            F.max("capture_time").alias("last_time"),
-            F.count("*").alias("num"),
-            F.collect_set("capture_date").alias("dates"),
-        )
-        table.merge(
-            seen,
-            batch_id,
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("last_time"),
-            F.sum("num").alias("num"),
-            F.array_distinct(F.flatten(F.collect_list("dates"))).alias("dates"),
-        )
-
-    stream = sightings(dated(feed.decoded(spark, data_dir)))
-    run_batches(stream.select(*PAIR, "capture_time", "capture_date"), upsert, out, feed)
-    return table.read().withColumn("active_days", F.size("dates").cast("bigint")).drop("dates")
+    table = KeyedTable(spark, f"{out}/relations", f"{_SPAN}, active_days bigint", PAIR)
+    relations = (
+        sightings(dated(feed.decoded(spark, data_dir)))
+        .groupBy(*PAIR)
+        .agg(*_span(), F.size(F.collect_set("capture_date")).alias("active_days"))
+    )
+    return run_upserts(relations, table, out, feed)
 
 
 def stream_visits(
@@ -58,49 +46,66 @@ def stream_visits(
     """Fold an entity's sightings at a device into visits, which a pause of over five minutes ends.
 
     A late sighting can extend a stored visit or join two, so the table is the state; a session
-    window would need a watermark and drop it.
+    window would need a watermark and drop it. A visit is filed under each ``day`` that it touches,
+    so that a batch reads only the days around its own sightings.
     """
     out = output_folder(spark, out_dir, "visits")
-    table = KeyedTable(spark, f"{out}/visits", _SPAN, [*PAIR, "first_time"])
+    keys = ["day", *PAIR, "first_time"]
+    table = KeyedTable(spark, f"{out}/visits", f"{_SPAN}, day date", keys, date_column="day")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # Sightings within one gap's length are one visit for certain. Folding them first leaves
         # even the busiest pair no more spans than the calendar has such lengths.
-        spans = batch.groupBy(*PAIR, floor_div(F.col("capture_time"), gap_seconds).alias("cell")).agg(
-            F.min("capture_time").alias("first_time"),
-            F.max("capture_time").alias("last_time"),
-            F.count("*").alias("num"),
-        )
-        with cached(spans.drop("cell")) as new:
-            stored = table.matching(new.select(*PAIR).distinct())
-            table.upsert(_changed_visits(stored, new, gap_seconds), batch_id)
+        cell = floor_div(F.col("capture_time"), gap_seconds).alias("cell")
+        with cached(batch.groupBy(*PAIR, cell).agg(*_span()).drop("cell")) as new:
+            nearby = new.select(*PAIR, _days_touched(margin=gap_seconds)).distinct()
+            stored = table.matching(nearby).drop("day").distinct()
+            changes = _changed_visits(stored, new, gap_seconds)
+            table.upsert(changes.select("*", _days_touched()), batch_id)
 
     stream = identified_sightings(dated(feed.decoded(spark, data_dir)))
     run_batches(stream.select(*PAIR, "capture_time"), upsert, out, feed)
-    return table.read()
+    return table.read().where(F.col("day") == date_of(F.col("first_time"))).drop("day")
+
+
+def _span() -> list[Column]:
+    """Aggregates: from when to when a group of sightings lasts, and how many they are."""
+    return [
+        F.min("capture_time").alias("first_time"),
+        F.max("capture_time").alias("last_time"),
+        F.count("*").alias("num"),
+    ]
+
+
+def _days_touched(margin: int = 0) -> Column:
+    """Generate a row for each ``day`` of a span that is widened by ``margin`` seconds."""
+    first, last = date_of(F.col("first_time") - margin), date_of(F.col("last_time") + margin)
+    return F.explode(F.sequence(first, last)).alias("day")
 
 
 def _changed_visits(stored: DataFrame, new: DataFrame, gap_seconds: int) -> DataFrame:
     """The visits that new spans make or change, and deletions for stored ones that they absorb."""
-    in_order = Window.partitionBy(*PAIR).orderBy("first_time")
+    first_time, visit_start = F.col("first_time"), F.col("visit_start")
+    in_order = Window.partitionBy(*PAIR).orderBy(first_time)
     reach = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens_visit = F.coalesce(F.col("first_time") - reach > gap_seconds, F.lit(True))
-    absorbed = ~F.col("is_new") & (F.col("first_time") != F.col("visit_start"))
+    opens_visit = F.coalesce(first_time - reach > gap_seconds, F.lit(True))
+    absorbed = ~F.col("is_new") & (first_time != visit_start)
     visits = (
         stored.withColumn("is_new", F.lit(False))
         .unionByName(new.withColumn("is_new", F.lit(True)))
-        .withColumn("opening", F.when(opens_visit, F.col("first_time")))
+        .withColumn("opening", F.when(opens_visit, first_time))
         .withColumn("visit_start", F.max("opening").over(in_order))
-        .groupBy(*PAIR, "visit_start")
+        .groupBy(*PAIR, visit_start)
         .agg(
             F.max("last_time").alias("last_time"),
             F.sum("num").alias("num"),
             F.bool_or("is_new").alias("changed"),
-            F.collect_list(F.when(absorbed, F.col("first_time"))).alias("absorbed"),
+            F.collect_list(F.when(absorbed, F.struct(first_time, "last_time"))).alias("absorbed"),
         )
     )
+    whole = F.struct(visit_start.alias("first_time"), "last_time")
     return (
         visits.where("changed")
-        .withColumn("first_time", F.explode(F.array_append("absorbed", F.col("visit_start"))))
-        .withColumn(DELETED, F.col("first_time") != F.col("visit_start"))
+        .select(*PAIR, visit_start, "num", F.inline(F.concat("absorbed", F.array(whole))))
+        .withColumn(DELETED, first_time != visit_start)
     )

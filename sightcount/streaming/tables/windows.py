@@ -1,4 +1,4 @@
-"""Counts in windows of capture time."""
+"""Counts in windows of capture time. The tables are laid out by the ``day`` of a window's start."""
 
 from __future__ import annotations
 
@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from sightcount.functions.faces import sighting_count
 from sightcount.functions.numbers import floor_to, sums
-from sightcount.functions.times import HOUR, arrival_seconds
+from sightcount.functions.times import HOUR, arrival_seconds, date_of
 from sightcount.operators.decode import dated
 from sightcount.operators.registry import with_owner
 from sightcount.sinks.files import replace_table
 from sightcount.sinks.keyed_table import KeyedTable
 from sightcount.sources.feed import BACKLOG, Feed
 from sightcount.sources.tables import POSITION, REGISTRY
-from sightcount.streaming.runner import run_batches, run_upserts
+from sightcount.streaming.runner import run_batches
 from sightcount.workspace import cached, output_folder
 
+_QUARTER = HOUR // 4
+
 
 def stream_on_time_hourly_counts(
     spark: SparkSession,
@@ -32,24 +34,23 @@ def stream_on_time_hourly_counts(
     are also written to ``late_messages``.
     """
     out = output_folder(spark, out_dir, "hourly-counts")
-    keys = ["device_id", "hour_start"]
+    keys = ["day", "device_id", "hour_start"]
     table = KeyedTable(
         spark,
         f"{out}/hourly_counts",
         "device_id string, hour_start bigint, messages bigint, sightings bigint,"
-        " late_messages bigint, late_sightings bigint",
+        " late_messages bigint, late_sightings bigint, day date",
         keys,
+        date_column="day",
     )
     late, listed = F.col("late"), F.col("sightings")
     messages = (
         dated(feed.decoded(spark, data_dir))
+        .withColumnRenamed("capture_date", "day")
         .withColumn("hour_start", floor_to(F.col("capture_time"), HOUR))
         .withColumn("late", arrival_seconds() >= F.col("hour_start") + HOUR + allowance_seconds)
-        .select(
-            *(*POSITION, *keys, late),
-            sighting_count().alias("sightings"),
-            F.when(late, F.col("payload")).alias("payload"),
-        )
+        .withColumns({"sightings": sighting_count(), "payload": F.when(late, F.col("payload"))})
+        .select(*POSITION, *keys, late, listed, "payload")
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -60,29 +61,43 @@ def stream_on_time_hourly_counts(
                 F.count_if(late).alias("late_messages"),
                 F.sum(F.when(late, listed).otherwise(0)).alias("late_sightings"),
             )
-            table.merge(counts, batch_id, *sums(*counts.columns[len(keys) :]))
-            replace_table(batch.where(late).drop("late"), f"{out}/late_messages/batch_id={batch_id}")
+            table.add(counts, batch_id)
+            side_output = batch.where(late).drop("late")
+            replace_table(side_output, f"{out}/late_messages/batch_id={batch_id}")
 
     run_batches(messages, write, out, feed)
-    return table.read()
+    return table.read().drop("day")
 
 
 def stream_sliding_org_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = BACKLOG
 ) -> DataFrame:
-    """Keep each device owner's messages and sightings per hour, sliding by a quarter of an hour."""
+    """Keep each device owner's messages and sightings per hour, sliding by a quarter of an hour.
+
+    A batch is first added up per device and quarter. Only these totals are looked up in the
+    registry, as it is at that moment, and copied into their four windows.
+    """
     out = output_folder(spark, out_dir, "owner-load")
-    keys = ["org_id", "window_start"]
-    schema = "org_id string, window_start bigint, messages bigint, sightings bigint"
-    table = KeyedTable(spark, f"{out}/windows", schema, keys)
+    keys = ["day", "org_id", "window_start"]
+    schema = "org_id string, window_start bigint, messages bigint, sightings bigint, day date"
+    table = KeyedTable(spark, f"{out}/windows", schema, keys, date_column="day")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        quarters = batch.groupBy("device_id", "quarter").agg(
+            F.count("*").alias("messages"), *sums("sightings")
+        )
+        load = (
+            with_owner(quarters, REGISTRY.read(spark, data_dir))
+            .withColumn("window", F.window("quarter", "1 hour", f"{_QUARTER} seconds"))
+            .withColumn("window_start", F.unix_seconds("window.start"))
+            .withColumn("day", date_of(F.col("window_start")))
+        )
+        table.add(load.groupBy(*keys).agg(*sums("messages", "sightings")), batch_id)
 
     captures = dated(feed.decoded(spark, data_dir)).select(
-        "device_id", "capture_time", sighting_count().alias("sightings")
-    )
-    load = (
-        with_owner(captures, REGISTRY.read(spark, data_dir))
-        .withColumn("window", F.window(F.timestamp_seconds("capture_time"), "1 hour", "15 minutes"))
-        .groupBy("org_id", F.unix_seconds("window.start").alias("window_start"))
-        .agg(F.count("*").alias("messages"), *sums("sightings"))
+        "device_id",
+        F.timestamp_seconds(floor_to(F.col("capture_time"), _QUARTER)).alias("quarter"),
+        sighting_count().alias("sightings"),
     )
-    return run_upserts(load, table, out, feed)
+    run_batches(captures, write, out, feed)
+    return table.read().drop("day")

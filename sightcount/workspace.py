@@ -39,8 +39,12 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes in all files below this path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def is_smaller_than(self, size: int) -> bool:
-        """Whether the files below this path hold under ``size`` bytes; lists no more than needed."""
+        """Like ``size() < size``, but lists no more files than it takes to tell."""
         files = self._fs.listFiles(self._path, True)
         while size > 0 and files.hasNext():
             size -= files.next().getLen()

@@ -12,7 +12,8 @@ from sightcount.functions.keys import ORG_DAY_KEY
 from sightcount.sinks.offset_store import OffsetStore
 from sightcount.sources.feed import Feed
 from sightcount.streaming.counters import jobs, recovery
-from sightcount.streaming.counters.count_job import DAY_COUNTER, RAW_COUNTER, CountJob
+from sightcount.streaming.counters.count_job import CountJob
+from sightcount.streaming.counters.settings import DAY_COUNTER, RAW_COUNTER
 from tests.support import START, at, message, payload, rows_of, write_tables
 
 ONE_SIGHTING = payload(["v"])
@@ -22,8 +23,8 @@ def sightings_at(offsets, partition=0):
     return [message(offset, ONE_SIGHTING, partition) for offset in offsets]
 
 
-def saved(store):
-    return dict(rows_of(store.entries().select("partition_id", "saved_offset")))
+def saved(store, group_id="day_counter"):
+    return dict(rows_of(store.entries(group_id).select("partition_id", "saved_offset")))
 
 
 @pytest.mark.parametrize("batches_per_pass", [None, 1, 2])
@@ -157,7 +158,8 @@ def test_resuming_reports_unusable_offsets_and_saves_new_ones(spark, tmp_path):
     out = f"{tmp_path}/unchecked"
     assert rows_of(jobs.raw_key_job_resume(spark, data_dir, out).select("num")) == [(4,)]
     assert starts(out) == list(zip(statuses, [12, 3, 99, None, None]))
-    assert saved(OffsetStore(spark, f"{out}/offsets")) == {0: 13, 1: 13, 2: 99, 3: None}
+    store = OffsetStore(spark, f"{out}/offsets")
+    assert saved(store, "raw_counter") == {0: 13, 1: 13, 2: 99, 3: None}
 
 
 def test_one_of_two_jobs_can_run_ahead_alone(spark, tmp_path):

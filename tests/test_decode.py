@@ -69,7 +69,8 @@ CASES = {
 
 def decoded(spark, payloads, *columns, fields=PayloadFields()):
     messages = spark.createDataFrame(list(enumerate(payloads)), "no int, payload string")
-    return [row[1:] for row in rows_of(decode(messages, fields).select("no", *columns))]
+    captures = decode(messages, with_orgs=True, fields=fields)
+    return [row[1:] for row in rows_of(captures.select("no", *columns))]
 
 
 def test_every_form_of_payload(spark):

@@ -8,7 +8,8 @@ from dataclasses import replace
 from sightcount.sources.feed import Feed
 from sightcount.sources.kafka import Broker
 from sightcount.sources.tables import WIRE_MESSAGES
-from sightcount.streaming.counters.count_job import DAY_COUNTER, CountJob
+from sightcount.streaming.counters.count_job import CountJob
+from sightcount.streaming.counters.settings import DAY_COUNTER
 from tests.support import START, at, payload, rows_of, write_tables
 
 # The address is made up for the tests.

@@ -38,7 +38,7 @@ def values(key, low, high):
 
 
 def test_previous_row(rows):
-    result = ordered.with_previous(rows, ["key"], "place", ["place"])
+    result = ordered.with_previous(rows, ["key"], ["place"], ordered.block_of("place"), ["place"])
     expected = [
         (key, place, max((p for k, p, _ in ROWS if k == key and p < place), default=None))
         for key, place, _ in ROWS

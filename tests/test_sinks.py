@@ -10,7 +10,6 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from sightcount import workspace
-from sightcount.functions.numbers import sums
 from sightcount.sinks import keyed_table
 from sightcount.sinks.keyed_table import DELETED, KeyedTable
 from sightcount.sinks.offset_store import OffsetStore
@@ -42,9 +41,9 @@ def test_upserts_insert_replace_and_delete(table, rows):
     assert rows_of(table.matching(rows(b=0, c=0, x=0).select("key"))) == [("b", 20)]
 
 
-def test_a_replayed_merge_is_applied_once(table, rows):
+def test_a_replayed_addition_is_applied_once(table, rows):
     for version in (0, 0, 1, 1):
-        table.merge(rows(a=1, **{f"new{version}": 5}), version, *sums("num"))
+        table.add(rows(a=1, **{f"new{version}": 5}), version)
     assert rows_of(table.read()) == [("a", 2), ("new0", 5), ("new1", 5)]
 
 
@@ -58,7 +57,11 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, rows):
     assert rows_of(table.read()) == [("a", 1), ("b", 3)]
 
 
-def test_snapshots_bound_the_folders_and_spare_those_of_other_runs(
+def versions_in(path):
+    return sorted(tuple(map(int, folder.name.split("-"))) for folder in path.iterdir())
+
+
+def test_the_folders_stay_few_and_those_of_other_runs_are_spared(
     spark, table, rows, tmp_path, monkeypatch
 ):
     monkeypatch.setattr(keyed_table, "MOST_FOLDERS", 2)
@@ -66,7 +69,17 @@ def test_snapshots_bound_the_folders_and_spare_those_of_other_runs(
     for version in range(1, 7):
         table.upsert(rows(last=version), version)
     assert rows_of(table.read()) == [("first", 0), ("last", 6)]
-    assert sorted(int(path.name.split("-")[0]) for path in tmp_path.iterdir()) == [0, 4, 5, 6]
+    assert versions_in(tmp_path) == [(0, 0), (0, 4), (0, 6), (5, 5)]
+
+
+def test_small_changes_never_rewrite_a_large_table(spark, table, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MOST_FOLDERS", 3)
+    table.upsert(spark.range(20_000).select(F.expr("'k' || id AS key"), F.lit(1).alias("num")), 0)
+    table.upsert(rows(k0=0).withColumn(DELETED, F.lit(True)), 1)
+    for version in range(2, 5):
+        table.upsert(rows(k1=version), version)
+    assert versions_in(tmp_path) == [(0, 0), (1, 3), (4, 4)]
+    assert rows_of(table.matching(rows(k0=0, k1=0, k2=0).select("key"))) == [("k1", 4), ("k2", 1)]
 
 
 def test_groups_share_a_store_without_touching_each_other(spark, tmp_path):
@@ -82,10 +95,9 @@ def test_groups_share_a_store_without_touching_each_other(spark, tmp_path):
     store.save("a/b", offsets(3, 9))
     store.advance("a/b", offsets(5, 8))
     OffsetStore(spark, store.path).save("third", offsets(1))
-    assert rows_of(store.entries().drop("topic")) == [
-        *(("a/b", 0, 5), ("a/b", 1, 9)),
-        *(("other", 0, None), ("third", 0, 1)),
-    ]
+    expected = {"a/b": [(0, 5), (1, 9)], "other": [(0, None)], "third": [(0, 1)]}
+    for group_id, saved in expected.items():
+        assert rows_of(store.entries(group_id).select("partition_id", "saved_offset")) == saved
 
 
 def test_scratch_space_lies_under_the_shared_root(spark):
