@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from sightcount.plans.counts import history, recount, result_log
 from sightcount.plans.devices import faults, forecast, health, profiles
 from sightcount.plans.identity import clusters, unseen
-from sightcount.plans.offsets import batches, commits, lag, positions, topic_health
+from sightcount.plans.offsets import batches, capacity, commits, lag, positions, topic_health
 from sightcount.plans.payloads import audits, decoding, quarantine
 from sightcount.plans.traffic import between_devices, daily, organisations, reach
 from sightcount.streaming.counters import jobs, recovery
@@ -40,6 +40,8 @@ STREAMS: tuple[Job, ...] = (
     sketches.approx_heavy_pairs,
 )
 
+BYTE_STREAMS: tuple[Job, ...] = (jobs.live_count_job, jobs.wire_topic_count_job)
+
 DRILLS: tuple[Job, ...] = (recovery.restart_with_replay, recovery.restart_exactly_once)
 
 BATCH_JOBS: tuple[Job, ...] = (
@@ -56,8 +58,10 @@ BATCH_JOBS: tuple[Job, ...] = (
     decoding.unnest_sightings,
     decoding.faces_without_ids,
     quarantine.rejected_messages,
+    quarantine.message_accounting,
     quarantine.strict_mode_check,
     quarantine.quarantine_repair,
+    quarantine.encoding_repair,
     audits.face_count_distribution,
     audits.capture_time_audit,
     audits.payload_field_profile,
@@ -67,8 +71,11 @@ BATCH_JOBS: tuple[Job, ...] = (
     positions.next_batch_messages,
     positions.offset_store_upsert,
     batches.batch_offset_ranges,
-    batches.rate_cap_wait,
+    batches.rewind_offsets_by_hour,
     batches.replay_ranges_by_date,
+    capacity.rate_cap_wait,
+    capacity.intake_cap_sizing,
+    capacity.partition_rebalance_plan,
     commits.commit_rewinds,
     commits.shared_offset_conflicts,
     lag.consumer_lag,
@@ -102,5 +109,5 @@ BATCH_JOBS: tuple[Job, ...] = (
 )
 
 JOBS: dict[str, Job] = {
-    job.__name__: job for job in (jobs.live_count_job, *STREAMS, *DRILLS, *BATCH_JOBS)
+    job.__name__: job for job in (*STREAMS, *BYTE_STREAMS, *DRILLS, *BATCH_JOBS)
 }

@@ -15,7 +15,7 @@ from sightcount.catalog import JOBS, Job
 from sightcount.functions.keys import DAY_KEY, ORG_DAY_KEY, RAW_KEY, CountKey
 from sightcount.session import build_session
 from sightcount.sinks.files import replace_table
-from sightcount.sources.feed import Feed
+from sightcount.sources.feed import BACKLOG, Feed
 from sightcount.sources.kafka import Broker
 
 
@@ -87,14 +87,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if "brokers" in args and "topic" not in args:
         parser.error("--brokers needs at least one --topic")
-    if getattr(args, "follow", False) and args.out is None:
-        parser.error("--follow needs --out, or the stream's progress would be lost when it ends")
+    job = JOBS[args.job]
+    options = job_options(job, args)
+    if options.get("feed", BACKLOG).follow and args.out is None:
+        parser.error("following a feed needs --out, or the progress would be lost at the end")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("sightcount").setLevel(logging.INFO)
     spark = build_session(f"sightcount {args.job}", args.master, args.shuffle_partitions)
-    job = JOBS[args.job]
-    result = job(spark, args.data, **job_options(job, args))
+    result = job(spark, args.data, **options)
     if args.out is None:
         result.show(truncate=60)
     else:

@@ -33,4 +33,9 @@ def listed_ids() -> Column:
 
 
 def sighting_count() -> Column:
-    return F.array_size(listed_ids()).cast("bigint")
+    """How many ids a capture lists, nulls and repeats included."""
+
+    def add(total: Column, ids: Column) -> Column:
+        return total + F.zeroifnull(F.array_size(ids))
+
+    return F.zeroifnull(F.aggregate("faces", F.lit(0).cast("bigint"), add))

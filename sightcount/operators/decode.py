@@ -161,15 +161,11 @@ def _capture(fields: PayloadFields, with_orgs: bool) -> Column:
             let(field_texts(F.col("payload")), lambda texts: _read_texts(texts, header, fields))
         )
 
-    def judge(parts: Column) -> Column:
-        seconds = parse_seconds(parts["event_time"])
-        return parts.withField("event_seconds", seconds).withField("status", _status(parts))
-
-    return let(let(F.from_json("payload", schema, _JSON_OPTIONS), read), judge)
+    return let(F.from_json("payload", schema, _JSON_OPTIONS), read)
 
 
 def _read_typed(typed: Column, header: list[_HeaderField], fields: PayloadFields) -> Column:
-    """The parts of a payload that has every header field, and faces of the expected types."""
+    """The capture in a payload that has every header field, and faces of the expected types."""
 
     def defect(face: Column) -> Column:
         return F.when(face.isNull(), NULL_FACE).when(face[fields.ids].isNull(), NO_IDS)
@@ -179,31 +175,38 @@ def _read_typed(typed: Column, header: list[_HeaderField], fields: PayloadFields
         *(F.lit(True).alias(flag) for flag in ("is_object", "has_time", "faces_ok")),
         typed[fields.faces][fields.ids].alias("faces"),
         F.transform(typed[fields.faces], defect).alias("face_defects"),
+        parse_seconds(typed[fields.time]).alias("event_seconds"),
+        F.lit(READABLE).alias("status"),
     )
 
 
 def _read_texts(texts: Column, header: list[_HeaderField], fields: PayloadFields) -> Column:
-    """The same parts of any other payload, from the texts of its fields."""
+    """The same struct for any other payload, from the texts of its fields."""
     faces_text = _last_value(texts, fields.faces)
 
-    def parts(faces: Column) -> Column:
+    def gather(faces: Column) -> Column:
         return F.struct(
             *(_last_value(texts, name, default).alias(column) for column, name, default in header),
             texts.isNotNull().alias("is_object"),
             F.map_contains_key(texts, fields.time).alias("has_time"),
-            (faces_text.isNull() | faces.isNotNull()).alias("faces_ok"),
+            (faces.isNotNull() | faces_text.isNull()).alias("faces_ok"),
             faces["ids"].alias("faces"),
             faces["defect"].alias("face_defects"),
         )
 
-    return let(_checked_faces(faces_text, fields), parts)
+    def judge(parts: Column) -> Column:
+        seconds = parse_seconds(parts["event_time"])
+        return parts.withField("event_seconds", seconds).withField("status", _status(parts))
+
+    return let(let(_checked_faces(faces_text, fields), gather), judge)
 
 
 def _checked_faces(faces_text: Column, fields: PayloadFields) -> Column:
     """Each face's ``ids`` or else its ``defect``; null if the text is no face or list of faces.
 
     The ids are read both as a list and as text. The text tells a value of another type from a
-    missing one, also where a face repeats the field and only an earlier value is a list.
+    missing one, also where a face repeats the field and only an earlier value is a list. Spark
+    passes over broken JSON in a field that it reads, so a parse of no fields checks the syntax.
     """
 
     def check(face: Column, text: Column) -> Column:
@@ -219,7 +222,8 @@ def _checked_faces(faces_text: Column, fields: PayloadFields) -> Column:
         F.from_json(faces_text, _faces_type(fields, ids_type), _JSON_OPTIONS)
         for ids_type in (ArrayType(StringType()), StringType())
     )
-    return F.zip_with(with_lists, with_texts[fields.ids], check)
+    well_formed = F.from_json(faces_text, ArrayType(StructType()), _JSON_OPTIONS).isNotNull()
+    return F.when(well_formed, F.zip_with(with_lists, with_texts[fields.ids], check))
 
 
 def _faces_type(fields: PayloadFields, ids_type: DataType) -> ArrayType:
@@ -228,9 +232,8 @@ def _faces_type(fields: PayloadFields, ids_type: DataType) -> ArrayType:
 
 def _last_value(texts: Column, field: str, default: str | None = None) -> Column:
     """The last value of a field. A map lookup would find the first of a repeated name."""
-    from_end = F.array_position(F.reverse(F.map_keys(texts)), field).cast("int")
-    value = F.element_at(F.map_values(texts), -from_end)
-    return F.when(from_end > 0, value).when(from_end == 0, F.lit(default))
+    values = F.filter(F.map_entries(texts), lambda entry: entry["key"] == field)["value"]
+    return F.element_at(F.concat(F.array(F.lit(default)), values), -1)
 
 
 def _status(parts: Column) -> Column:

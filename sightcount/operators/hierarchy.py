@@ -14,8 +14,8 @@ def ancestors(units: DataFrame, unit: str, parent: str) -> DataFrame:
     A parent that is no unit ends the chain, and the units of a cycle are each other's ancestors.
     Every pass makes the known paths four times as long, until one finds nothing new.
     """
-    known = units.select(F.col(unit).alias("ancestor"))
-    links = units.select(F.col(unit).alias("unit"), F.explode(F.array(unit, parent)).alias("ancestor"))
+    known = units.select(unit).toDF("ancestor")
+    links = units.select(unit, F.explode(F.array(unit, parent))).toDF("unit", "ancestor")
     paths, size = links.join(known, "ancestor", "left_semi"), None
     while True:
         paths = materialize(_doubled(_doubled(paths)), "ancestors")
@@ -25,5 +25,6 @@ def ancestors(units: DataFrame, unit: str, parent: str) -> DataFrame:
 
 
 def _doubled(paths: DataFrame) -> DataFrame:
-    lower, upper = paths.withColumnRenamed("ancestor", "via"), paths.withColumnRenamed("unit", "via")
+    lower = paths.withColumnRenamed("ancestor", "via")
+    upper = paths.withColumnRenamed("unit", "via")
     return lower.join(upper, "via").select("unit", "ancestor").distinct()

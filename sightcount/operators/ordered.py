@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+BLOCK = "_block"
 BLOCK_BITS = 16
 
 
@@ -23,6 +24,13 @@ def block_of(number: str) -> Column:
     return F.shiftright(number, BLOCK_BITS)
 
 
+def with_block(rows: DataFrame, block: Column) -> DataFrame:
+    """Add the column ``BLOCK``."""
+    # A join on the block would add this filter to one side only. Stated here, it leaves both sides
+    # with the same plan, and Spark runs their shuffles once.
+    return rows.withColumn(BLOCK, block).where(F.col(BLOCK).isNotNull())
+
+
 def with_previous(
     rows: DataFrame,
     keys: Sequence[str],
@@ -35,12 +43,12 @@ def with_previous(
     The ``order`` columns must be unique within a key.
     """
     current = F.struct(*columns)
-    in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
+    in_block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
     across_blocks = Window.partitionBy(*keys).orderBy(*order)
-    linked = rows.withColumn("_block", block).select(
+    linked = with_block(rows, block).select(
         *rows.columns,
         F.lag(current).over(in_block).alias("previous"),
-        F.lead("_block").over(in_block).isNull().alias("_closes_block"),
+        F.lead(BLOCK).over(in_block).isNull().alias("_closes_block"),
     )
     opens_block = F.col("previous").isNull()
     block_starts = (
@@ -79,10 +87,10 @@ def _with_running(
     aggregate: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    block_keys = [*keys, "_block"]
-    blocked = rows.withColumn("_block", block)
+    block_keys = [*keys, BLOCK]
+    blocked = with_block(rows, block)
     earlier_blocks = (
-        Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = (
         blocked.groupBy(*block_keys)
@@ -93,7 +101,7 @@ def _with_running(
         )
     )
     in_block = Window.partitionBy(*block_keys).orderBy(order)
-    return blocked.join(carried, block_keys).select(
+    return blocked.join(carried.hint("merge"), block_keys).select(
         *rows.columns,
         *(
             combine(F.col(f"_earlier_{name}"), aggregate(name).over(in_block)).alias(
@@ -142,11 +150,11 @@ def lower_medians(histogram: DataFrame, keys: Sequence[str], value: str, count:
     Of two middle values it is the lower. Block totals tell which block holds it, and only that
     block is sorted.
     """
-    block_keys = [*keys, "_block"]
-    blocked = histogram.withColumn("_block", block_of(value))
+    block_keys = [*keys, BLOCK]
+    blocked = with_block(histogram, block_of(value))
     size, all_blocks = F.col("_size"), Window.partitionBy(*keys)
     middle = F.shiftright(F.sum(size).over(all_blocks) + 1, 1)
-    before = F.sum(size).over(all_blocks.orderBy("_block")) - size
+    before = F.sum(size).over(all_blocks.orderBy(BLOCK)) - size
     middle_blocks = (
         blocked.groupBy(*block_keys)
         .agg(F.sum(count).alias("_size"))
@@ -154,7 +162,7 @@ def lower_medians(histogram: DataFrame, keys: Sequence[str], value: str, count:
         .where(F.col("_place").between(1, size))
     )
     return (
-        blocked.join(middle_blocks, block_keys)
+        blocked.join(middle_blocks.hint("merge"), block_keys)
         .withColumn("_reached", F.sum(count).over(Window.partitionBy(*block_keys).orderBy(value)))
         .where(F.col("_reached") >= F.col("_place"))
         .groupBy(*keys)

@@ -7,12 +7,17 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sightcount.functions.numbers import sums
 from sightcount.operators.joins import join_lookup
 from sightcount.workspace import materialize
 
 # An element in more sets than this is frequent, and its sets are not paired with each other.
 RARE_UP_TO = 32
 
+# The matching of a frequent element is split into one lane per this many sets, up to a limit.
+SETS_PER_LANE = 256
+_MOST_LANES = 1_024
+
 _PAIR = ["set_a", "set_b", "size_a", "size_b"]
 
 
@@ -26,56 +31,71 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     all sets, so they propose a pair only through the prefix filter of Xiao et al. (2008), which
     can't miss one. They are then counted just for the pairs that may still reach the threshold.
     """
-    members = materialize(members, "members")
-    frequent = materialize(
-        members.groupBy("element").agg(F.count("*").alias("sets")).where(F.col("sets") > RARE_UP_TO),
-        "frequent-elements",
-    )
-    members = join_lookup(members, frequent, ["element"], "left")
-    sizes = members.groupBy("set").agg(F.count("*").alias("size"), F.count("sets").alias("frequent"))
-    members = join_lookup(members, materialize(sizes, "set-sizes"), ["set"])
-    rare = members.where(F.col("sets").isNull())
-    common = materialize(members.where(F.col("sets").isNotNull()), "frequent-members")
+    members = _with_statistics(materialize(members, "members"))
+    rare = members.where(F.col("frequency").isNull())
+    common = materialize(members.where(F.col("frequency").isNotNull()), "frequent-members")
 
     def reaches(shared: Column) -> Column:
-        either = F.col("size_a") + F.col("size_b") - shared
-        return shared * threshold.denominator >= either * threshold.numerator
+        return _at_least(shared, threshold, F.col("size_a") + F.col("size_b") - shared)
 
-    proposed = _matches(rare, rare, threshold).withColumn("rare", F.lit(1))
-    proposed = proposed.unionByName(_prefix_matches(common, threshold).withColumn("rare", F.lit(0)))
+    counted = _matches(rare, rare, ["element"], threshold).withColumn("shared", F.lit(1))
+    proposed = _prefix_matches(common, threshold).withColumn("shared", F.lit(0))
     candidates = materialize(
-        proposed.groupBy(*_PAIR, "room")
-        .agg(F.sum("rare").alias("shared"))
+        counted.unionByName(proposed)
+        .groupBy(*_PAIR, "room")
+        .agg(*sums("shared"))
         .where(reaches(F.col("shared") + F.col("room"))),
         "candidate-pairs",
     )
 
-    of_a, of_b = (common.select(F.col("set").alias(side), "element") for side in ("set_a", "set_b"))
-    also_shared = candidates.join(of_a, "set_a").join(of_b, ["set_b", "element"], "left_semi")
+    in_a, in_b = (_side(common, side, ["element"], ["set"]) for side in "ab")
+    also_shared = candidates.join(in_a, "set_a").join(in_b, ["set_b", "element"], "left_semi")
     return (
         candidates.select(*_PAIR, "shared")
         .unionByName(also_shared.select(*_PAIR, F.lit(1).alias("shared")))
         .groupBy(*_PAIR)
-        .agg(F.sum("shared").alias("shared"))
+        .agg(*sums("shared"))
         .where(reaches(F.col("shared")))
     )
 
 
-def _matches(smaller: DataFrame, larger: DataFrame, threshold: Fraction) -> DataFrame:
+def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
+    """Whether ``part`` makes up ``share`` of ``whole``, without rounding."""
+    return part * share.denominator >= whole * share.numerator
+
+
+def _with_statistics(members: DataFrame) -> DataFrame:
+    """Add the set's ``size`` and number of ``frequent`` elements, and the element's ``frequency``.
+
+    The frequency is null for a rare element.
+    """
+    frequencies = members.groupBy("element").agg(F.count("*").alias("frequency"))
+    frequent = materialize(frequencies.where(F.col("frequency") > RARE_UP_TO), "frequent-elements")
+    marked = join_lookup(members, frequent, ["element"], "left")
+    sizes = marked.groupBy("set").agg(
+        F.count("*").alias("size"), F.count("frequency").alias("frequent")
+    )
+    return join_lookup(marked, materialize(sizes, "set-sizes"), ["set"])
+
+
+def _side(rows: DataFrame, side: str, keys: list[str], columns: list[str]) -> DataFrame:
+    return rows.select(*keys, *(F.col(name).alias(f"{name}_{side}") for name in columns))
+
+
+def _matches(
+    smaller: DataFrame, larger: DataFrame, keys: list[str], threshold: Fraction
+) -> DataFrame:
     """A row per shared element of two sets of comparable size.
 
     ``room`` is how many frequent elements the two can share at most.
     """
-    a, b = (
-        rows.select("element", *(F.col(name).alias(f"{name}_{side}") for name in ("set", "size", "frequent")))
-        for rows, side in ((smaller, "a"), (larger, "b"))
-    )
+    about_set = ["set", "size", "frequent"]
     size_a, size_b = F.col("size_a"), F.col("size_b")
     in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b")))
-    comparable = size_a * threshold.denominator >= size_b * threshold.numerator
     return (
-        a.join(b.hint("merge"), "element")
-        .where(in_order & comparable)
+        _side(smaller, "a", keys, about_set)
+        .join(_side(larger, "b", keys, about_set).hint("merge"), keys)
+        .where(in_order & _at_least(size_a, threshold, size_b))
         .select(*_PAIR, F.least("frequent_a", "frequent_b").alias("room"))
     )
 
@@ -86,15 +106,20 @@ def _prefix_matches(common: DataFrame, threshold: Fraction) -> DataFrame:
     All that such a pair shares is at least as frequent. So the elements from this frequency up
     must make up ``t`` of the larger set, and ``2t / (1 + t)`` of the smaller one.
     """
-    from_here_up = Window.partitionBy("set").orderBy(F.desc("sets"))
+    from_here_up = Window.partitionBy("set").orderBy(F.desc("frequency"))
     tails = (
-        common.groupBy("set", "sets")
+        common.groupBy("set", "frequency")
         .count()
-        .select("set", "sets", F.sum("count").over(from_here_up).alias("tail"))
+        .select("set", "frequency", F.sum("count").over(from_here_up).alias("tail"))
     )
-    ranked = common.join(tails, ["set", "sets"])
+    ranked = common.join(tails, ["set", "frequency"])
 
     def prefix(share: Fraction) -> DataFrame:
-        return ranked.where(F.col("tail") * share.denominator >= F.col("size") * share.numerator)
-
-    return _matches(prefix(2 * threshold / (1 + threshold)), prefix(threshold), threshold)
+        return ranked.where(_at_least(F.col("tail"), share, F.col("size")))
+
+    # Tiny sets are similar by one frequent element alone, so that element's pairs can be many.
+    lanes = F.least(F.ceil(F.col("frequency") / SETS_PER_LANE), F.lit(_MOST_LANES))
+    own_lane, every_lane = F.pmod(F.xxhash64("set"), lanes) + 1, F.sequence(F.lit(1), lanes)
+    smaller = prefix(2 * threshold / (1 + threshold)).withColumn("lane", own_lane)
+    larger = prefix(threshold).withColumn("lane", F.explode(every_lane))
+    return _matches(smaller, larger, ["element", "lane"], threshold)

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightcount.functions.numbers import sums
 from sightcount.functions.times import DAY, is_dated
 from sightcount.operators.counting import DAILY_KEY, daily_counts
 from sightcount.sinks.files import read_table, replace_partitions, replace_table
@@ -25,7 +26,7 @@ _EPOCH = date(1970, 1, 1)
 
 
 class DailyCountTables:
-    """``detail`` has a count per date, device and entity; ``summary`` keeps expired days' totals."""
+    """``detail`` counts per date, device and entity; ``summary`` keeps expired days' totals."""
 
     def __init__(self, spark: SparkSession, out: str):
         self.spark = spark
@@ -42,7 +43,9 @@ class DailyCountTables:
     def detail_dates(self) -> list[date]:
         return self._dates(self.detail_path)
 
-    def load(self, captures: DataFrame, first: date | None = None, last: date | None = None) -> None:
+    def load(
+        self, captures: DataFrame, first: date | None = None, last: date | None = None
+    ) -> None:
         """Count the dated ``captures`` from ``first`` to ``last``, replacing just their dates."""
         # Bounds on the time itself reach the Parquet scan, which can then skip row groups.
         if first is not None:
@@ -78,7 +81,7 @@ class DailyCountTables:
 
 
 def _device_totals(detail: DataFrame) -> DataFrame:
-    return detail.groupBy(*_DEVICE_DAY).agg(F.count("*").alias("entities"), F.sum("num").alias("num"))
+    return detail.groupBy(*_DEVICE_DAY).agg(F.count("*").alias("entities"), *sums("num"))
 
 
 def archive_backfill(
@@ -106,7 +109,10 @@ def archive_backfill(
 
 
 def count_table_expiry(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = date(2024, 11, 23)
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoff: date = date(2024, 11, 23),
 ) -> DataFrame:
     """Keep only each device's totals for the days before ``cutoff``, without any entity id.
 

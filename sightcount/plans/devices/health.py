@@ -60,9 +60,10 @@ def device_silences(spark: SparkSession, data_dir: str, longer_than: int = 21_60
     )
 
     # A cell touches at most two of a device's silences, so no message meets more than two.
-    covered = silences.withColumn("cell", F.explode(F.sequence(cell(silent_from), cell(silent_until))))
+    cells = F.explode(F.sequence(cell(silent_from), cell(silent_until)))
+    delayed = messages.where(stated < arrival).withColumn("cell", cell(stated))
     caught_up = (
-        join_lookup(messages.withColumn("cell", cell(stated)).dropna(), covered, ["device_id", "cell"])
+        join_lookup(delayed, silences.withColumn("cell", cells), ["device_id", "cell"])
         .where((stated > silent_from) & (stated < silent_until) & (arrival >= silent_until))
         .groupBy("device_id", silent_from)
         .agg(F.count_distinct(*POSITION).alias("caught_up"))
@@ -93,14 +94,14 @@ def device_clock_offsets(spark: SparkSession, data_dir: str, tolerance: int = 60
         F.sum("other_day").alias("other_day_messages"),
     )
     median = F.col("median")
-    verdict = F.when(median < -tolerance, "ahead").when(median > tolerance, "behind").otherwise("ok")
+    verdict = F.when(median < -tolerance, "ahead").when(median > tolerance, "behind")
     return totals.join(lower_medians(histogram, day, "delay", "rows"), day).select(
         *day,
         "messages",
         "min_delay",
         median.alias("median_delay"),
         "other_day_messages",
-        verdict.alias("verdict"),
+        verdict.otherwise("ok").alias("verdict"),
     )
 
 

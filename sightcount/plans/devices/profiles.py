@@ -24,21 +24,18 @@ def device_profile_clusters(
 
     ``distance`` is how far a device's profile lies from the mean profile of its group.
     """
-    profiles = materialize(_profiles(read_dated_archive(spark, data_dir), least_captures), "profiles")
-    assigned = _with_cluster_no(profiles, groups)
-    means = assigned.groupBy("cluster_no").agg(
-        F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS)).alias("mean")
-    )
-    squares = F.zip_with("profile", "mean", lambda own, mean: (own - mean) * (own - mean))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    # There is one mean per group.
-    return assigned.join(F.broadcast(means), "cluster_no").select(
-        "device_id", "captures", "peak_hour", "cluster_no", distance.alias("distance")
-    )
+    captures = read_dated_archive(spark, data_dir)
+    profiles = materialize(_profiles(captures, least_captures), "profiles")
+    if profiles.select("profile").distinct().limit(2).count() < 2:
+        grouped = profiles.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
+    else:
+        grouped = _with_distance(_with_cluster_no(profiles, groups))
+    return grouped.select("device_id", "captures", "peak_hour", "cluster_no", "distance")
 
 
 def _profiles(captures: DataFrame, least_captures: int) -> DataFrame:
     by_hour = [F.sum(F.when(F.col("hour") == hour, F.col("count")).otherwise(0)) for hour in _HOURS]
+    peak_hour = F.array_position("by_hour", F.array_max("by_hour")) - 1
     return (
         captures.groupBy("device_id", hour_of(F.col("capture_time")).alias("hour"))
         .agg(F.count_distinct("capture_id").alias("count"))
@@ -48,7 +45,7 @@ def _profiles(captures: DataFrame, least_captures: int) -> DataFrame:
         .select(
             "device_id",
             "captures",
-            (F.array_position("by_hour", F.array_max("by_hour")) - 1).cast("int").alias("peak_hour"),
+            peak_hour.cast("int").alias("peak_hour"),
             F.transform("by_hour", lambda count: count / F.col("captures")).alias("profile"),
         )
     )
@@ -56,8 +53,6 @@ def _profiles(captures: DataFrame, least_captures: int) -> DataFrame:
 
 def _with_cluster_no(profiles: DataFrame, groups: int) -> DataFrame:
     """K-means ends in a local optimum, so several starts run side by side and the tightest wins."""
-    if profiles.select("profile").distinct().limit(2).count() < 2:
-        return profiles.withColumn("cluster_no", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
     starts = [
         partial(KMeans(k=groups, seed=seed, maxIter=50, predictionCol="cluster_no").fit, points)
@@ -65,3 +60,13 @@ def _with_cluster_no(profiles: DataFrame, groups: int) -> DataFrame:
     ]
     models = run_together(points.sparkSession, starts)
     return min(models, key=lambda model: model.summary.trainingCost).transform(points)
+
+
+def _with_distance(grouped: DataFrame) -> DataFrame:
+    means = grouped.groupBy("cluster_no").agg(
+        F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS)).alias("mean")
+    )
+    squares = F.zip_with("profile", "mean", lambda own, mean: (own - mean) * (own - mean))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    # There is one mean per group.
+    return grouped.join(F.broadcast(means), "cluster_no").withColumn("distance", distance)

@@ -1,35 +1,22 @@
-"""How the intake cap cuts the topics into batches, and what a replay would have to read."""
+"""Ranges of offsets: those of the capped batches, and those that a replay would have to read."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sightcount.functions.numbers import floor_div
+from sightcount.functions.numbers import floor_to
 from sightcount.functions.offset_bits import count_from, offset_mask, word_of
+from sightcount.functions.times import HOUR, arrival_seconds
 from sightcount.operators.decode import with_capture_date
 from sightcount.operators.joins import join_lookup
 from sightcount.operators.offsets import held_ranges, offset_after_batches, with_batch_no
-from sightcount.operators.ordered import block_of, range_sums, signed_bounds
+from sightcount.operators.ordered import range_sums, signed_bounds
 from sightcount.sources.captures import read_decoded
 from sightcount.sources.tables import MESSAGES, PARTITION, POSITION
 from sightcount.workspace import materialize
 
 
-@dataclass(frozen=True)
-class Intake:
-    """A job's pace: at most ``cap`` messages per partition in each slot of ``slot_micros``."""
-
-    job: str
-    slot_micros: int
-    cap: int
-
-
-JOB_INTAKES = (Intake("raw", 10_000_000, 500), Intake("day", 10_000, 5))
-
-
 def batch_offset_ranges(spark: SparkSession, data_dir: str, intake_cap: int = 500) -> DataFrame:
     """Cut each partition into capped batches, and give each one's offset range and volume."""
     messages = MESSAGES.read(spark, data_dir)
@@ -48,69 +35,18 @@ def batch_offset_ranges(spark: SparkSession, data_dir: str, intake_cap: int = 50
     )
 
 
-def rate_cap_wait(
-    spark: SparkSession, data_dir: str, intakes: tuple[Intake, ...] = JOB_INTAKES
-) -> DataFrame:
-    """Measure for how many slots each job's intake cap would hold back the real arrivals.
+def rewind_offsets_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the offset to rewind a partition to for reading all that arrived from some hour on.
 
-    Number the seats of all slots in a row, ``cap`` to a slot. A message takes the first seat of
-    its arrival slot or the seat after the previous message's, whichever is later. Unrolled, the
-    seat of message i is i plus the highest (first seat of j) - j over all j up to i. That is a
-    running maximum, which blocks of offsets can work out apart and then pass on to each other.
+    This is what a group needs after it ran with a fault. Arrival times need not rise with the
+    offsets, so ``from_offset`` may belong to a message of a later hour.
     """
-    block = [*PARTITION, "block"]
-    in_block = Window.partitionBy(*block).orderBy("msg_offset")
-    before_in_block = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    earlier_blocks = (
-        Window.partitionBy(*PARTITION).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    place, ahead = F.col("place"), F.col("ahead")
-    slots = {intake: floor_div(F.col("micros"), intake.slot_micros) for intake in intakes}
-    leads = {intake.job: slots[intake] * intake.cap - place for intake in intakes}
-
-    queue = (
-        MESSAGES.read(spark, data_dir)
-        .select(*POSITION, F.unix_micros("arrived_at").alias("micros"))
-        .dropna()
-        .distinct()
-        .withColumn("block", block_of("msg_offset"))
-        .withColumn("place", F.row_number().over(in_block))
-    )
-    carried = (
-        queue.groupBy(*block)
-        .agg(F.count("*").alias("size"), *(F.max(lead).alias(job) for job, lead in leads.items()))
-        .withColumn("ahead", F.zeroifnull(F.sum("size").over(earlier_blocks)))
-        .select(
-            *block,
-            *((F.max(F.col(job) - ahead).over(earlier_blocks) + ahead).alias(job) for job in leads),
-        )
-    )
-
-    seats = [
-        F.struct(
-            F.lit(intake.job).alias("job"),
-            F.lit(intake.cap).alias("cap"),
-            slot.alias("arrival_slot"),
-            (
-                F.greatest(intake.job, F.max(leads[intake.job]).over(before_in_block)) + place - 1
-            ).alias("previous_seat"),
-        )
-        for intake, slot in slots.items()
-    ]
-    previous_seat, cap = F.col("previous_seat"), F.col("cap")
-    wait = F.col("slot") - F.col("arrival_slot")
+    from_then_on = Window.partitionBy(*PARTITION).orderBy(F.desc("hour_start"))
     return (
-        queue.join(carried, block)
-        .select(*PARTITION, F.array(*seats).alias("seats"))
-        .select(*PARTITION, F.inline_outer("seats"))
-        .withColumn("slot", F.greatest("arrival_slot", floor_div(previous_seat + 1, cap)))
-        .groupBy("job", *PARTITION)
-        .agg(
-            F.count("*").alias("messages"),
-            F.count_if(~F.col("slot").eqNullSafe(floor_div(previous_seat, cap))).alias("batches"),
-            F.count_if(wait > 0).alias("delayed_messages"),
-            F.max(wait).alias("max_wait"),
-        )
+        MESSAGES.read(spark, data_dir)
+        .groupBy(*PARTITION, floor_to(arrival_seconds(), HOUR).alias("hour_start"))
+        .agg(F.min("msg_offset").alias("lowest"))
+        .select(*PARTITION, "hour_start", F.min("lowest").over(from_then_on).alias("from_offset"))
     )
 
 
@@ -142,8 +78,11 @@ def replay_ranges_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_scanned_messages(ranges: DataFrame, words: DataFrame) -> DataFrame:
     """Count the offsets in each range: by whole words, corrected for the two that its ends cut."""
     words = words.select(*PARTITION, "word", "held", F.bit_count("held").alias("messages"))
-    bounds = {"from_word": word_of(F.col("from_offset")), "until_word": word_of(F.col("until_offset"))}
-    whole = range_sums(ranges.withColumns(bounds), words, PARTITION, "word", tuple(bounds), ["messages"])
+    in_words = ranges.withColumns(
+        {"from_word": word_of(F.col("from_offset")), "until_word": word_of(F.col("until_offset"))}
+    )
+    bounds = ("from_word", "until_word")
+    whole = range_sums(in_words, words, PARTITION, "word", bounds, ["messages"])
 
     ends = ranges.select("*", signed_bounds("from_offset", "until_offset"))
     below_end = F.col("messages") - count_from(F.col("word"), F.col("held"), F.col("bound"))

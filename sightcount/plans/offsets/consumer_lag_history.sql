@@ -1,4 +1,5 @@
-SELECT group_id, topic, partition_id, floor(epoch(committed_at) / 3600)::BIGINT * 3600 AS hour_start,
+SELECT group_id, topic, partition_id,
+    floor(epoch(committed_at) / 3600)::BIGINT * 3600 AS hour_start,
     count(*) AS commits, max(behind) AS max_lag, avg(behind) AS mean_lag,
     arg_max(behind, commit_id) AS last_lag
 FROM (

@@ -12,21 +12,17 @@ from sightcount.operators.joins import join_lookup
 from sightcount.operators.offsets import ENTRY, valid_commits
 from sightcount.operators.ordered import with_running_max
 from sightcount.plans.offsets.positions import usable_offsets
-from sightcount.sources.tables import COMMITS, MESSAGES, PARTITION, POSITION
+from sightcount.sources.captures import read_arrivals
+from sightcount.sources.tables import COMMITS, PARTITION
 from sightcount.workspace import materialize
 
 _BLOCK_MICROS = 600 * MICROS_PER_SECOND
 
 
-def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    messages = MESSAGES.read(spark, data_dir)
-    return messages.select(*POSITION, F.unix_micros("arrived_at").alias("micros"))
-
-
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each group is behind in each partition, and its oldest unread message's age."""
     offset = F.col("msg_offset")
-    arrivals, saved = _arrivals(spark, data_dir), usable_offsets(spark, data_dir)
+    arrivals, saved = read_arrivals(spark, data_dir), usable_offsets(spark, data_dir)
     ends = materialize(
         arrivals.groupBy(*PARTITION).agg(
             (F.max(offset) + 1).alias("log_end"), F.max("micros").alias("newest")
@@ -62,7 +58,7 @@ def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     Arrivals and commits are put on one time line, along which the log's end is a running maximum.
     """
     log_ends = (
-        _arrivals(spark, data_dir)
+        read_arrivals(spark, data_dir)
         .groupBy(*PARTITION, "micros")
         .agg((F.max("msg_offset") + 1).alias("log_end"))
     )

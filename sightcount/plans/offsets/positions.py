@@ -27,6 +27,7 @@ def usable_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide where each group must begin in each partition, and why if not at its saved offset."""
     entries = materialize(saved_offsets(spark, data_dir), "saved-offsets")
+    # The list of groups has one name per consuming application, however large the tables are.
     wanted = (
         held_ranges(MESSAGES.read(spark, data_dir))
         .withColumn("groups", entries.agg(F.collect_set("group_id")).scalar())
@@ -36,10 +37,19 @@ def start_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_batch_messages(spark: SparkSession, data_dir: str, intake_cap: int = 500) -> DataFrame:
-    """Fetch the messages that each group's next batch would take under the intake cap."""
+    """Fetch the messages that each group's next batch would take under the intake cap.
+
+    A batch lies within two neighbouring stretches of ``intake_cap`` offsets. Joining on these keeps
+    all other messages from meeting any group.
+    """
     offset, saved = F.col("msg_offset"), F.col("saved_offset")
+    own, first = (F.call_function("div", place, F.lit(intake_cap)) for place in (offset, saved))
+    messages = MESSAGES.read(spark, data_dir).withColumn("stretch", own)
+    wanted = usable_offsets(spark, data_dir).withColumn(
+        "stretch", F.explode(F.array(first, F.try_add(first, F.lit(1))))
+    )
     return (
-        join_lookup(MESSAGES.read(spark, data_dir), usable_offsets(spark, data_dir), PARTITION)
+        join_lookup(messages, wanted, [*PARTITION, "stretch"])
         .where((offset >= saved) & (excess(offset, saved) < intake_cap))
         .select("group_id", *POSITION, "payload")
         .distinct()

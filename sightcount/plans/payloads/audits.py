@@ -11,8 +11,10 @@ from sightcount.functions.numbers import is_integer_text
 from sightcount.functions.times import arrival_date, date_of, is_dated, is_dated_millis
 from sightcount.operators.counting import keyed_sightings
 from sightcount.operators.decode import field_texts, readable
+from sightcount.operators.joins import join_lookup
 from sightcount.sources.captures import read_decoded, spread_if_small
 from sightcount.sources.tables import MESSAGES
+from sightcount.workspace import materialize
 
 # A string literal in either kind of quotes: the opening quote, and the rest.
 _STRING_LITERAL = r"""(?s)(")((?:[^"\\]++|\\.)*+"?)|(')((?:[^'\\]++|\\.)*+'?)"""
@@ -67,31 +69,39 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     marked = F.regexp_replace("payload", _STRING_LITERAL, f"$1$3{_STRING_MARK}$2$4")
     # The extra null name makes one row per object, which gives the topic's total in the same pass.
     names = F.array_append(F.array_distinct("names"), F.lit(None).cast("string"))
-    last_text = F.get("texts", (F.array_position("names", F.col("name")) - 1).cast("int"))
-    objects = F.max(F.when(F.col("name").isNull(), F.col("messages")))
-    return (
+    name = F.col("name")
+    last_text = F.get("texts", (F.array_position("names", name) - 1).cast("int"))
+    profile = materialize(
         spread_if_small(MESSAGES.read(spark, data_dir), data_dir)
         .select("topic", arrival_date().alias("date"), field_texts(marked).alias("fields"))
         .withColumn("names", F.reverse(F.map_keys("fields")))
         .withColumn("texts", F.reverse(F.map_values("fields")))
         .withColumn("name", F.explode_outer(names))
-        .groupBy("topic", "name", _json_type(last_text).alias("json_type"))
+        .groupBy("topic", name, _json_type(last_text).alias("json_type"))
         .agg(
             F.count("names").alias("messages"),
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),
-        )
-        .withColumn("share", F.try_divide("messages", objects.over(Window.partitionBy("topic"))))
-        .where(F.col("name").isNotNull())
-        .withColumn("name", F.substr("name", F.lit(len(_STRING_MARK) + 1)))
-        .withColumnRenamed("name", "field_name")
+        ),
+        "field-profile",
+    )
+    totals = profile.where(name.isNull()).select("topic", F.col("messages").alias("objects"))
+    return join_lookup(profile.where(name.isNotNull()), totals, ["topic"]).select(
+        "topic",
+        F.substr(name, F.lit(len(_STRING_MARK) + 1)).alias("field_name"),
+        "json_type",
+        "messages",
+        "first_date",
+        "last_date",
+        (F.col("messages") / F.col("objects")).alias("share"),
     )
 
 
 def _json_type(marked_text: Column) -> Column:
-    types = F.create_map(*(F.lit(text) for pair in _TYPE_BY_FIRST_CHARACTER.items() for text in pair))
-    by_start = F.coalesce(F.try_element_at(types, F.substring(marked_text, 1, 1)), F.lit("number"))
-    return F.when(marked_text.isNull(), "null").otherwise(by_start)
+    json_type = F.when(marked_text.isNull(), "null")
+    for first_character, name in _TYPE_BY_FIRST_CHARACTER.items():
+        json_type = json_type.when(marked_text.startswith(first_character), name)
+    return json_type.otherwise("number")
 
 
 def day_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

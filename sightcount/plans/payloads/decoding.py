@@ -34,4 +34,5 @@ def unnest_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
 def faces_without_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the faces that came without a list of ids, and so are missing from every count."""
     faces = defective_faces(readable(read_decoded(spark, data_dir)))
-    return faces.select(*POSITION, "face_no", "device_id", F.col("defect").alias("reason")).distinct()
+    reason = F.col("defect").alias("reason")
+    return faces.select(*POSITION, "face_no", "device_id", reason).distinct()

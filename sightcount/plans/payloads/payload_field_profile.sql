@@ -1,6 +1,8 @@
 WITH fields AS (
     SELECT *, unnest(list_distinct(field_names)) AS field_name
-    FROM (SELECT *, count(*) OVER (PARTITION BY topic) AS objects FROM messages WHERE doc IS NOT NULL)
+    FROM (
+        SELECT *, count(*) OVER (PARTITION BY topic) AS objects FROM messages WHERE doc IS NOT NULL
+    )
 )
 SELECT topic, field_name,
     CASE

@@ -7,19 +7,24 @@ from pyspark.sql import functions as F
 
 from sightcount.functions.faces import sighting_count
 from sightcount.functions.keys import DAY_KEY, RAW_KEY
-from sightcount.functions.numbers import floor_div
+from sightcount.functions.numbers import floor_div, sums
 from sightcount.functions.offset_bits import count_from, offset_mask, word_of
-from sightcount.functions.times import arrival_seconds, is_dated, is_dated_millis
+from sightcount.functions.times import arrival_date, arrival_seconds, is_dated, is_dated_millis
 from sightcount.operators.counting import fatal_reason, reject_reason, undated_reason
-from sightcount.operators.decode import with_capture_date
+from sightcount.operators.decode import BLANK, decode, decode_bytes, readable, with_capture_date
 from sightcount.operators.joins import join_lookup
 from sightcount.sinks.files import replace_table
 from sightcount.sources.captures import read_decoded
-from sightcount.sources.tables import PARTITION, POSITION
+from sightcount.sources.tables import PARTITION, POSITION, WIRE_MESSAGES
 from sightcount.workspace import cached, materialize, output_folder
 
 _JOB_KEYS = (RAW_KEY, DAY_KEY)
 
+_BYTE_ORDER_MARK = "\ufeff"
+
+# What shows in bytes that are read as Latin-1 but aren't: control codes, or a UTF-8 sequence.
+_NOT_LATIN_1 = r"[\x80-\x9f]|[\xc2-\xf4][\x80-\xbf]"
+
 
 def rejected_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the messages that either counting job rejects, with each job's reason."""
@@ -34,6 +39,30 @@ def rejected_messages(spark: SparkSession, data_dir: str, out_dir: str | None =
     return replace_table(rejected, f"{output_folder(spark, out_dir, 'rejected')}/quarantine")
 
 
+def message_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every message in each counting job, per topic and arrival date.
+
+    ``outcome`` is ``counted``, ``no_sightings``, ``blank`` or the reason for a rejection. A job's
+    ``messages`` add up to the topic's rows, and its counted ``sightings`` to what it has written.
+    The other outcomes' sightings are those that it loses, as far as their faces can be read.
+    """
+    listed = F.col("sightings")
+    accepted = F.when(F.col("status") == BLANK, BLANK).when(listed > 0, "counted")
+    outcomes = {
+        key.name: F.coalesce(reject_reason(key), accepted.otherwise("no_sightings"))
+        for key in _JOB_KEYS
+    }
+    day = ["topic", "arrival_date"]
+    return (
+        read_decoded(spark, data_dir, with_orgs=True)
+        .withColumns({"sightings": sighting_count(), "arrival_date": arrival_date()})
+        .withColumns(outcomes)
+        .unpivot([*day, "sightings"], list(outcomes), "job", "outcome")
+        .groupBy("job", *day, "outcome")
+        .agg(F.count("*").alias("messages"), *sums("sightings"))
+    )
+
+
 def strict_mode_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the messages at which a strict job would fail, and how many are stuck behind them."""
     offset = F.col("msg_offset")
@@ -101,3 +130,25 @@ def quarantine_repair(spark: SparkSession, data_dir: str, out_dir: str | None =
         replace_table(hopeless, f"{out}/quarantine")
         repaired = undated.where("usable").select(*POSITION, *repairs, "payload")
         return replace_table(repaired, f"{out}/repaired").drop("payload")
+
+
+def encoding_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Win back raw messages that were sent as Latin-1 or with a byte-order mark.
+
+    Read as UTF-8, the first kind is counted under mangled names and the second not at all. Those
+    that are readable after the ``repair`` go to ``repaired``, each position once.
+    """
+    latin_1 = F.decode("original", "ISO-8859-1")
+    is_latin_1 = ~F.is_valid_utf8(F.col("original").cast("string")) & ~latin_1.rlike(_NOT_LATIN_1)
+    has_mark = F.col("payload").startswith(_BYTE_ORDER_MARK)
+    repairs = {
+        "repair": F.when(has_mark, "byte_order_mark").otherwise("latin_1"),
+        "payload": F.when(has_mark, F.substr("payload", F.lit(2))).otherwise(latin_1),
+    }
+    wire = WIRE_MESSAGES.read(spark, data_dir).withColumn("original", F.col("payload_bytes"))
+    mended = decode_bytes(wire).where(has_mark | is_latin_1).withColumns(repairs)
+    repaired = readable(decode(mended)).select(
+        *POSITION, "repair", "device_id", sighting_count().alias("sightings"), "payload"
+    )
+    out = output_folder(spark, out_dir, "encoding-repair")
+    return replace_table(repaired.distinct(), f"{out}/repaired")

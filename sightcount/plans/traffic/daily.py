@@ -57,7 +57,8 @@ def local_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("clock", wall_clock_seconds(F.col("capture_time"), F.col("time_zone")))
         .withColumns({"local_date": date_of(clock), "hour": hour_of(clock)})
     )
-    entities = sightings(captures).groupBy(*day).agg(F.count_distinct("entity_id").alias("entities"))
+    by_day = sightings(captures).groupBy(*day)
+    entities = by_day.agg(F.count_distinct("entity_id").alias("entities"))
     hours = (
         captures.groupBy(*day, "hour")
         .agg(F.sum(sighting_count()).alias("sightings"))
@@ -77,7 +78,7 @@ def top_entities_per_device(spark: SparkSession, data_dir: str, places: int = 10
         "week_start", week_start(F.col("capture_date"))
     )
     totals = captures.groupBy(*week).agg(F.sum(sighting_count()).alias("total"))
-    # Spark applies the limit in each task before it shuffles, so a busy device is never sorted whole.
+    # Spark applies the limit in each task before the shuffle, so no device is ever sorted whole.
     ranking = Window.partitionBy(*week).orderBy(F.desc("num"), "entity_id")
     return (
         sightings(captures)

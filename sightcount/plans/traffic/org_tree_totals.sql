@@ -8,7 +8,8 @@ totals AS (
         len(list_distinct(flatten(list(ids)))) AS entities
     FROM (
         SELECT DISTINCT org_id, capture_id, ids
-        FROM (SELECT capture_id, ids, unnest(org_ids) AS named FROM archive) JOIN covers USING (named)
+        FROM (SELECT capture_id, ids, unnest(org_ids) AS named FROM archive)
+        JOIN covers USING (named)
     )
     GROUP BY org_id
 )

@@ -38,22 +38,20 @@ def org_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give sightings and distinct entities per device, per owner and overall, by month and in all."""
+    """Give sightings and distinct entities per device, owner and overall, by month and in all."""
     org, device, month = levels = ["org_id", "device_id", "capture_month"]
     captures = read_dated_archive(spark, data_dir).withColumn(
         month, F.substring(F.col("capture_date").cast("string"), 1, len("yyyy-MM"))
     )
     # Counting at the finest grain first leaves far fewer rows to copy into the six groupings.
     counts = sightings(captures).groupBy(device, month, "entity_id").count()
-    groupings = [[*units, *period] for units in ([org, device], [org], []) for period in ([month], [])]
+    groupings = [unit + period for unit in ([org, device], [org], []) for period in ([month], [])]
+    grain = F.when(F.isnull(org), "all").when(F.isnull(device), "org").otherwise("device")
     return (
         with_owner(counts, REGISTRY.read(spark, data_dir))
         .groupingSets(groupings, *levels)
         .agg(F.sum("count").alias("sightings"), F.count_distinct("entity_id").alias("entities"))
-        .select(
-            F.when(F.isnull(org), "all").when(F.isnull(device), "org").otherwise("device").alias("grain"),
-            "*",
-        )
+        .select(grain.alias("grain"), "*")
         .fillna(ANY, levels)
     )
 

@@ -80,7 +80,9 @@ def rolling_week_reach(spark: SparkSession, data_dir: str, days: int = _WEEK) ->
     )
 
 
-def approx_reach_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_reach_rollup(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store a HyperLogLog per device and day, and estimate each owner's weekly reach from them."""
     summaries = (
         sightings(read_dated_archive(spark, data_dir))

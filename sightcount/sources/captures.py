@@ -23,6 +23,12 @@ def read_decoded(spark: SparkSession, data_dir: str, with_orgs: bool = False) ->
     return decode(spread_if_small(MESSAGES.read(spark, data_dir), data_dir), with_orgs)
 
 
+def read_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message's position, and its time of arrival in epoch ``micros``."""
+    messages = MESSAGES.read(spark, data_dir)
+    return messages.select(*POSITION, F.unix_micros("arrived_at").alias("micros"))
+
+
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived capture, with the column names of a decoded message."""
     return ARCHIVE.read(spark, data_dir).select(
@@ -36,5 +42,5 @@ def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_dated_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived captures from the years 2000 to 2099, with their UTC ``capture_date``."""
-    time = F.col("capture_time")
-    return read_archive(spark, data_dir).where(is_dated(time)).withColumn("capture_date", date_of(time))
+    captures, time = read_archive(spark, data_dir), F.col("capture_time")
+    return captures.where(is_dated(time)).withColumn("capture_date", date_of(time))

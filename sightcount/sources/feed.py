@@ -7,10 +7,10 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sightcount.operators.decode import decode
+from sightcount.operators.decode import decode, decode_bytes
 from sightcount.sources.captures import spread_if_small
 from sightcount.sources.kafka import Broker, messages_from_records
-from sightcount.sources.tables import MESSAGES, Table
+from sightcount.sources.tables import MESSAGES, WIRE_MESSAGES, Table
 
 # By default a trigger takes one file split per core, so a backlog is worked off in steps that
 # fit the cluster's memory, and a failure repeats only one of them.
@@ -26,8 +26,8 @@ class Feed:
         that is until a look finds nothing new.
     ``max_files``, ``max_bytes``
         Bound what one trigger takes from a table.
-    ``broker``
-        Take the messages from Kafka instead of the message table.
+    ``wire``, ``broker``
+        Take the messages from the table of raw bytes, or from Kafka, instead of the message table.
     """
 
     follow: bool = False
@@ -35,8 +35,13 @@ class Feed:
     interval: timedelta = timedelta(seconds=10)
     max_files: int | None = None
     max_bytes: int | None = None
+    wire: bool = False
     broker: Broker | None = None
 
+    @property
+    def message_table(self) -> Table:
+        return WIRE_MESSAGES if self.wire else MESSAGES
+
     def trigger(self) -> dict[str, str | bool]:
         if not self.follow:
             return {"availableNow": True}
@@ -51,11 +56,13 @@ class Feed:
     def messages(self, spark: SparkSession, data_dir: str) -> DataFrame:
         if self.broker is not None:
             return messages_from_records(self.broker.records(spark, self.broker.source_options()))
-        return spread_if_small(self.table(spark, data_dir, MESSAGES), data_dir)
+        rows = self.table(spark, data_dir, self.message_table)
+        return decode_bytes(rows) if self.wire else spread_if_small(rows, data_dir)
 
     def decoded(self, spark: SparkSession, data_dir: str, with_orgs: bool = False) -> DataFrame:
         return decode(self.messages(spark, data_dir), with_orgs)
 
 
 BACKLOG = Feed()
+WIRE_BACKLOG = Feed(wire=True)
 LIVE = Feed(follow=True)

@@ -66,7 +66,8 @@ class CountJob:
         if feed.broker is not None:
             messages, starts, save = self._broker_messages(feed.broker), None, self.store.save
         else:
-            messages, starts = feed.messages(self.spark, data_dir), self._start_positions(data_dir)
+            messages = feed.messages(self.spark, data_dir)
+            starts = self._start_positions(feed.message_table.read(self.spark, data_dir))
             # Files need not come in offset order, so a later trigger may end at a lower offset.
             save = self.store.advance
         progress = BatchProgress(self.spark, f"{self.out}/progress/{self.run_name}")
@@ -107,16 +108,15 @@ class CountJob:
         options = broker.source_options(saved, settings.trigger_cap, settings.check_offsets)
         return messages_from_records(broker.records(self.spark, options))
 
-    def _start_positions(self, data_dir: str) -> DataFrame | None:
+    def _start_positions(self, messages: DataFrame) -> DataFrame | None:
         """Where the run began, as fixed at its first start; ``None`` if that was the beginning."""
         starts = Folder(self.spark, f"{self.out}/start_positions/run={self.run_name}")
         if not self._checkpoint.exists() and not self.store.is_empty():
-            self._write_start_positions(data_dir, starts.path)
+            self._write_start_positions(offsets.held_ranges(messages), starts.path)
         return self.spark.read.parquet(starts.path) if starts.exists() else None
 
-    def _write_start_positions(self, data_dir: str, path: str) -> None:
+    def _write_start_positions(self, held: DataFrame, path: str) -> None:
         group_id, checked = self.settings.group_id, self.settings.check_offsets
-        held = offsets.held_ranges(MESSAGES.read(self.spark, data_dir))
         wanted = held.withColumn("group_id", F.lit(group_id))
         planned = offsets.plan_starts(wanted, self.store.entries(group_id), checked)
         starts = replace_table(planned, path)

@@ -12,7 +12,7 @@ from sightcount.functions.numbers import floor_to
 from sightcount.functions.times import arrival_seconds
 from sightcount.operators.counting import keyed_sightings
 from sightcount.sinks.files import read_table, replace_table
-from sightcount.sources.feed import BACKLOG, LIVE, Feed
+from sightcount.sources.feed import BACKLOG, LIVE, WIRE_BACKLOG, Feed
 from sightcount.sources.tables import COMMITS
 from sightcount.streaming.counters.count_job import CountJob
 from sightcount.streaming.counters.settings import COUNTERS, DAY_COUNTER, RAW_COUNTER, CountSettings
@@ -50,6 +50,20 @@ def day_key_count_job(
     return _count(spark, data_dir, out_dir, feed, settings)
 
 
+def wire_topic_count_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    feed: Feed = WIRE_BACKLOG,
+    settings: CountSettings = DAY_COUNTER,
+) -> DataFrame:
+    """Run the day-key job on a topic that is still in bytes, as a broker would deliver it.
+
+    Bytes that are no UTF-8 become U+FFFD, so a damaged message may be counted under a new name.
+    """
+    return _count(spark, data_dir, out_dir, feed, settings)
+
+
 def raw_key_job_resume(
     spark: SparkSession,
     data_dir: str,

@@ -25,7 +25,9 @@ from sightcount.sources.tables import COMMITS, PARTITION
 from sightcount.streaming.runner import run_batches
 from sightcount.workspace import cached, output_folder, run_together
 
-_EVENTS = "group_id string, topic string, partition_id bigint, offset bigint, micros bigint, day date"
+_EVENTS = (
+    "group_id string, topic string, partition_id bigint, offset bigint, micros bigint, day date"
+)
 
 
 def stream_commit_delay(

@@ -120,9 +120,7 @@ def stream_reject_rate_alerts(
         [*PARTITION, "hour_start"],
     )
     reasons = [BAD_ARRAY, MALFORMED, NULL_HEADER]
-    ranked = [
-        F.struct((-F.col(reason)).alias("rank"), F.lit(reason).alias("reason")) for reason in reasons
-    ]
+    ranked = [F.struct((-F.col(name)).alias("rank"), F.lit(name).alias("name")) for name in reasons]
     alerts = (
         feed.decoded(spark, data_dir)
         .groupBy(*PARTITION, floor_to(arrival_seconds(), HOUR).alias("hour_start"))
@@ -132,7 +130,7 @@ def stream_reject_rate_alerts(
         )
         .withColumn("rejected", sum(F.col(reason) for reason in reasons))
         .where(F.col("rejected") >= at_least)
-        .withColumn("top_reason", F.least(*ranked)["reason"])
+        .withColumn("top_reason", F.least(*ranked)["name"])
         .withColumn(DELETED, F.col("rejected") * one_in < F.col("messages"))
     )
     return run_upserts(alerts, table, out, feed)

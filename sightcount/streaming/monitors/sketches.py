@@ -67,9 +67,10 @@ def approx_heavy_pairs(
             .groupBy("part")
             .agg(top_k("accumulate", "pair").alias("summary"), F.count("*").alias("total"))
         )
-        both = parts.drop("part").unionByName(table.read())
+        # Without a grouping, a task that has no summaries would try to combine them too, and fail.
+        both = parts.drop("part").unionByName(table.read()).groupBy(F.lit("all"))
         merged = both.agg(top_k("combine", "summary").alias("summary"), *sums("total"))
-        table.replace(merged.where(F.col("total") > 0), batch_id)
+        table.replace(merged, batch_id)
 
     # The summary takes one text per item. A leading length keeps any two pairs apart.
     pair = F.concat_ws(":", F.length("entity_id"), F.concat("entity_id", "device_id"))

@@ -1,6 +1,7 @@
 WITH ordered AS (
     SELECT msg_key, arrival, status, event_time,
-        rank() OVER (PARTITION BY msg_key ORDER BY arrived_at, topic, partition_id, msg_offset) AS place
+        rank() OVER (PARTITION BY msg_key ORDER BY arrived_at, topic, partition_id, msg_offset)
+            AS place
     FROM messages
     WHERE msg_key IS NOT NULL
 )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -23,6 +24,9 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Streams start one at a time, since each borrows the session's settings to do so.
+_STARTING = threading.Lock()
+
 
 def start_batches(
     stream: DataFrame, handle: BatchHandler, checkpoint: str, feed: Feed
@@ -38,7 +42,7 @@ def start_batches(
         .option("checkpointLocation", checkpoint)
         .trigger(**feed.trigger())
     )
-    with _stream_defaults(stream.sparkSession):
+    with _STARTING, _stream_defaults(stream.sparkSession):
         return writer.start()
 
 

@@ -7,7 +7,8 @@ WITH marked AS (
 ),
 numbered AS (
     SELECT *,
-        count(*) FILTER (opens) OVER (PARTITION BY entity_id, device_id ORDER BY capture_time) AS visit
+        count(*) FILTER (opens)
+            OVER (PARTITION BY entity_id, device_id ORDER BY capture_time) AS visit
     FROM marked
 )
 SELECT entity_id, device_id, min(capture_time) AS first_time, max(capture_time) AS last_time,

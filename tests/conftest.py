@@ -2,6 +2,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from inspect import signature
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,16 +13,36 @@ from sightcount.session import build_session
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
+_OUTCOME = pytest.StashKey[Future]()
+
+
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Run all cases of a ``concurrent`` test with its first, as a small job leaves cores idle."""
+    if pyfuncitem.get_closest_marker("concurrent") is None:
+        return None
+    test = pyfuncitem.function
+    if _OUTCOME not in pyfuncitem.stash:
+        with ThreadPoolExecutor(max_workers=5) as pool:
+            for case in (item for item in pyfuncitem.session.items if item.function is test):
+                known = {**pyfuncitem.funcargs, **case.callspec.params}
+                arguments = [known[name] for name in signature(test).parameters]
+                case.stash[_OUTCOME] = pool.submit(test, *arguments)
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A session in a zone with daylight saving, so that any result which leans on it differs."""
+    """A session that tries a failed task once more, as a cluster would.
+
+    Its zone has daylight saving, so that any result which leans on the session's zone differs.
+    """
     conf = {
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("sightcount tests", "local[*]", shuffle_partitions=8, conf=conf)
+    session = build_session("sightcount tests", "local[*, 2]", shuffle_partitions=8, conf=conf)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -43,3 +66,9 @@ def large_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture
+def out(tmp_path: Path) -> str:
+    """A folder for a job's output that doesn't exist yet."""
+    return str(tmp_path / "out")

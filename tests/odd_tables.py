@@ -22,7 +22,7 @@ PARTITIONS = {
 }
 
 BROKEN_PAYLOADS = [None, "", " \n", "null", "123", '"text"', "[{}]", "{bad", '{"cameraId":"c', "{}"]
-ODD_TIMES = [None, "", "unset", " 5 ", "1.5", "+1734912000", -86_401, 2**63, 9 * 10**12, 946_684_800]
+ODD_TIMES = [None, "", "unset", " 5 ", "1.5", f"+{START}", -86_401, 2**63, 9 * 10**12, 946_684_800]
 ODD_FACES = [None, 3, "none", "", [3], [[]], [None], [{}], [{"vids": "v1"}], {"vids": ["v2"]}]
 ODD_OFFSETS = [None, "", " 5", "5.0", "-3", "+70", "9" * 20, str(2**63 - 1)]
 
@@ -94,7 +94,8 @@ def _messages(rng: random.Random) -> list[tuple]:
         clock = START
         for _ in range(count):
             clock += rng.choice([0] * 30 + [0.004, 1, 10, 150, 300, 301, 900, -40, 25_000])
-            text = rng.choice(rows)[4] if rows and rng.random() < 0.05 else _payload(rng, int(clock))
+            is_resent = rows and rng.random() < 0.05
+            text = rng.choice(rows)[4] if is_resent else _payload(rng, int(clock))
             row = (topic, partition, offset, rng.choice([*DEVICES, None]), text, at(clock))
             rows += [row] * rng.choice([1] * 15 + [2, 3])
             offset += rng.choice([1] * 200 + [2, 65, 700])

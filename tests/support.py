@@ -68,7 +68,11 @@ def payload(*faces: list, device: object = "cam", time: object = START, **fields
 
 
 def message(
-    offset: int, text: str | None, partition: int = 0, key: str | None = "cam", arrived: float = START
+    offset: int,
+    text: str | None,
+    partition: int = 0,
+    key: str | None = "cam",
+    arrived: float = START,
 ) -> tuple:
     return ("main", partition, offset, key, text, at(arrived))
 
@@ -112,11 +116,10 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 
 
 def assert_same_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
-    close = [
-        tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row)
-        for row in in_order(expected)
-    ]
-    assert rows_of(result) == close
+    def close(value: object) -> object:
+        return pytest.approx(value, rel=1e-9) if isinstance(value, float) else value
+
+    assert rows_of(result) == [tuple(map(close, row)) for row in in_order(expected)]
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:

@@ -11,11 +11,13 @@ from tests.support import assert_matches_sql
 EXACT = [name for name in JOBS if has_sql(name)]
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("name", EXACT)
 def test_sample_tables(spark, sample_dir, name):
     assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, name)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("name", [name for name in EXACT if JOBS[name] in BATCH_JOBS + DRILLS])
 def test_odd_tables(spark, odd_dir, name):
     """The streams meet the odd tables in the tests of their restarts."""

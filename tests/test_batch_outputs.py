@@ -25,10 +25,10 @@ def captures(*ids):
     return [(no, "cam", START + no * 86_400, None, faces) for no in range(len(DAYS))]
 
 
-def test_rebuilding_a_date_replaces_that_date_and_no_other(spark, tmp_path):
-    out = f"{tmp_path}/out"
+def test_rebuilding_a_date_replaces_that_date_and_no_other(spark, tmp_path, out):
     undated = (9, "cam", None, None, None)
-    archive_backfill(spark, write_tables(tmp_path / "a", capture_archive=[*captures("old"), undated]), out)
+    original = write_tables(tmp_path / "a", capture_archive=[*captures("old"), undated])
+    archive_backfill(spark, original, out)
     corrected = write_tables(tmp_path / "b", capture_archive=captures("new", "new"))
     table = archive_backfill(spark, corrected, out, DAYS[1], DAYS[1])
 
@@ -67,19 +67,20 @@ def test_expiry_stopped_halfway_keeps_every_total(spark, tmp_path, monkeypatch):
     assert tables.detail_dates() == DAYS[2:]
 
 
-def test_expiry_names_but_spares_the_folders_of_another_run(spark, tmp_path):
-    data_dir, out = write_tables(tmp_path / "data", capture_archive=captures("a")), f"{tmp_path}/out"
+def test_expiry_names_but_spares_the_folders_of_another_run(spark, tmp_path, out):
+    data_dir = write_tables(tmp_path / "data", capture_archive=captures("a"))
     archive_backfill(spark, data_dir, out)
     assert DailyCountTables(spark, out).expire(DAYS[1]) == [f"{out}/detail/capture_date={DAYS[0]}"]
     first_day = rows_of(count_table_expiry(spark, data_dir, out, DAYS[1]))[0]
     assert first_day == (DAYS[0], "cam", "summary", 1, 1, 1)
 
 
-def test_a_recount_replaces_its_tables_and_can_be_strict(spark, tmp_path):
+def test_a_recount_replaces_its_tables_and_can_be_strict(spark, tmp_path, out):
     rows = [message(0, payload(["v"])), message(1, payload([], time="unset"))]
-    data_dir, out = write_tables(tmp_path, capture_messages=rows), f"{tmp_path}/out"
+    data_dir = write_tables(tmp_path, capture_messages=rows)
     for _ in range(2):
-        assert rows_of(org_day_key_count_job(spark, data_dir, out)) == [("v", "cam", "o", "1223", 1)]
+        counts = org_day_key_count_job(spark, data_dir, out)
+        assert rows_of(counts) == [("v", "cam", "o", "1223", 1)]
     assert rows_of(spark.read.parquet(f"{out}/quarantine").select("reason")) == [("bad_time",)]
     with pytest.raises(PoisonMessageError, match="bad_time in topic main, partition 0, offset 1"):
         org_day_key_count_job(spark, data_dir, out, strict=True)
@@ -97,10 +98,10 @@ def test_what_cannot_be_repaired_stays_in_quarantine(spark, tmp_path):
     assert rows_of(hopeless) == [(1, "null_header"), (2, "malformed")]
 
 
-def test_exported_lines_add_up_to_the_counts_again(spark, tmp_path):
+def test_exported_lines_add_up_to_the_counts_again(spark, tmp_path, out):
     ids = ["did", "", "a:1", " é ", "--------------didx"]
     rows = [message(offset, payload(ids, time="12:30")) for offset in (0, 1, 500)]
-    data_dir, out = write_tables(tmp_path, capture_messages=rows), f"{tmp_path}/out"
+    data_dir = write_tables(tmp_path, capture_messages=rows)
     for _ in range(2):
         lines = result_lines_export(spark, data_dir, out)
 
@@ -111,7 +112,10 @@ def test_exported_lines_add_up_to_the_counts_again(spark, tmp_path):
 
 def test_other_log_lines_are_set_aside(spark, tmp_path):
     # A log made up for the test.
-    results = ["--------------didv\tc\t0101:2", "2024-01-01 00:00:00,000 > --------------didv\tc\t0101:3"]
+    results = [
+        "--------------didv\tc\t0101:2",
+        "2024-01-01 00:00:00,000 > --------------didv\tc\t0101:3",
+    ]
     others = ["", "started", "--------------didv\tc\t0101:", "--------------didv\tw\tc\t0101:1"]
     others += ["--------------didv\tc\tJan1:1", "--------------didv\tc\t0101:" + "9" * 30]
     (tmp_path / "log").mkdir()
@@ -119,4 +123,5 @@ def test_other_log_lines_are_set_aside(spark, tmp_path):
 
     totals = total_result_log(spark, f"{tmp_path}/log", f"{tmp_path}/out", DAY_KEY)
     assert rows_of(totals) == [("v", "c", "0101", 2, 5)]
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/other_lines"), [(line,) for line in others])
+    set_aside = spark.read.parquet(f"{tmp_path}/out/other_lines")
+    assert_same_rows(set_aside, [(line,) for line in others])

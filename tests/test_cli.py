@@ -12,7 +12,7 @@ from sightcount.catalog import JOBS
 from sightcount.functions.keys import ORG_DAY_KEY
 from sightcount.sources.feed import Feed
 from sightcount.sources.kafka import Broker
-from sightcount.streaming.counters.count_job import RAW_COUNTER
+from sightcount.streaming.counters.settings import RAW_COUNTER
 from tests.support import assert_matches_sql
 
 
@@ -48,7 +48,15 @@ def test_options_that_are_not_given_keep_the_jobs_defaults():
 
 
 @pytest.mark.parametrize(
-    "line", ["", "no_such_job", "stream_visits --follow", "stream_visits --brokers b", "offset_gaps --follow"]
+    "line",
+    [
+        "",
+        "no_such_job",
+        "stream_visits --follow",
+        "stream_visits --brokers b",
+        "offset_gaps --follow",
+        "live_count_job --brokers b --topic main=1",
+    ],
 )
 def test_bad_command_lines_are_refused(line):
     with pytest.raises(SystemExit, match="2"):

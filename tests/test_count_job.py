@@ -39,6 +39,7 @@ def test_each_capped_batch_is_counted_alone(spark, tmp_path, batches_per_pass):
     assert rows_of(ranges) == [(0, 0, 10, 13), (0, 2, 17, 18), (1, 0, 0, 3), (1, 1, 3, 4)]
     assert rows_of(job.totals()) == [("v\tcam\t1223", 9)]
     assert saved(job.store) == {0: 18, 1: 4}
+    assert len(list((tmp_path / "out/progress/main").iterdir())) == 1
 
 
 def test_side_outputs(spark, tmp_path):
@@ -63,8 +64,8 @@ def test_side_outputs(spark, tmp_path):
     assert rows_of(lines) == [(0, f"--------------didv\tcam\to\t{START}:1")]
 
 
-def test_a_restart_reads_only_new_messages_and_numbers_on(spark, tmp_path):
-    data_dir, out = write_tables(tmp_path, capture_messages=sightings_at(range(7))), f"{tmp_path}/out"
+def test_a_restart_reads_only_new_messages_and_numbers_on(spark, tmp_path, out):
+    data_dir = write_tables(tmp_path, capture_messages=sightings_at(range(7)))
     CountJob(spark, DAY_COUNTER, out).run(data_dir)
     write_tables(tmp_path, capture_messages=sightings_at([7]) + sightings_at([3], partition=5))
     job = CountJob(spark, DAY_COUNTER, out)
@@ -76,9 +77,9 @@ def test_a_restart_reads_only_new_messages_and_numbers_on(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("save_batch_start", "second_run"), [(False, 2), (True, 4)])
-def test_a_new_run_starts_from_the_saved_offsets(spark, tmp_path, save_batch_start, second_run):
+def test_a_new_run_starts_from_saved_offsets(spark, tmp_path, out, save_batch_start, second_run):
     settings = replace(DAY_COUNTER, save_batch_start=save_batch_start)
-    data_dir, out = write_tables(tmp_path, capture_messages=sightings_at(range(7))), f"{tmp_path}/out"
+    data_dir = write_tables(tmp_path, capture_messages=sightings_at(range(7)))
     CountJob(spark, settings, out, run_name="first").run(data_dir)
     write_tables(tmp_path, capture_messages=sightings_at([7, 8]))
     job = CountJob(spark, settings, out, run_name="second")
@@ -87,8 +88,8 @@ def test_a_new_run_starts_from_the_saved_offsets(spark, tmp_path, save_batch_sta
     assert rows_of(by_run) == [("first", 7), ("second", second_run)]
 
 
-def test_a_job_stopped_at_its_limit_goes_on_without_one(spark, tmp_path):
-    data_dir, out = write_tables(tmp_path, capture_messages=sightings_at(range(18))), f"{tmp_path}/out"
+def test_a_job_stopped_at_its_limit_goes_on_without_one(spark, tmp_path, out):
+    data_dir = write_tables(tmp_path, capture_messages=sightings_at(range(18)))
     limited = CountJob(spark, replace(DAY_COUNTER, max_batches=2), out)
     limited.run(data_dir)
     assert saved(limited.store) == {0: 10}
@@ -99,8 +100,8 @@ def test_a_job_stopped_at_its_limit_goes_on_without_one(spark, tmp_path):
 
 
 @pytest.mark.parametrize("new_cap", [2, 50, None])
-def test_the_cap_may_change_between_starts(spark, tmp_path, new_cap):
-    data_dir, out = write_tables(tmp_path, capture_messages=sightings_at(range(18))), f"{tmp_path}/out"
+def test_the_cap_may_change_between_starts(spark, tmp_path, out, new_cap):
+    data_dir = write_tables(tmp_path, capture_messages=sightings_at(range(18)))
     CountJob(spark, replace(DAY_COUNTER, max_batches=2), out).run(data_dir)
     job = CountJob(spark, replace(DAY_COUNTER, intake_cap=new_cap), out)
     job.run(data_dir)
@@ -108,9 +109,8 @@ def test_the_cap_may_change_between_starts(spark, tmp_path, new_cap):
 
 
 def test_following_picks_up_files_as_they_come(spark, tmp_path):
-    settings = replace(
-        RAW_COUNTER, key=ORG_DAY_KEY, batch_interval=timedelta(seconds=0.2), time_zone="America/Lima"
-    )
+    pace = timedelta(seconds=0.2)
+    settings = replace(RAW_COUNTER, key=ORG_DAY_KEY, batch_interval=pace, time_zone="America/Lima")
     data_dir = write_tables(tmp_path / "data", capture_messages=sightings_at([0]))
     write_tables(tmp_path / "later", capture_messages=sightings_at([1, 2]))
     job = CountJob(spark, settings, f"{tmp_path}/out")
@@ -128,7 +128,8 @@ def test_following_picks_up_files_as_they_come(spark, tmp_path):
 def test_a_strict_job_names_the_poison_message_and_saves_nothing_past_it(spark, tmp_path):
     rows = [*sightings_at(range(6)), message(6, "{cut"), message(7, payload("not a list"))]
     job = CountJob(spark, replace(DAY_COUNTER, strict=True, batches_per_pass=1), f"{tmp_path}/out")
-    with pytest.raises(StreamingQueryException, match="not_array in topic main, partition 0, offset 7"):
+    complaint = "not_array in topic main, partition 0, offset 7"
+    with pytest.raises(StreamingQueryException, match=complaint):
         job.run(write_tables(tmp_path, capture_messages=rows))
     assert saved(job.store) == {0: 5}
 
@@ -162,8 +163,8 @@ def test_resuming_reports_unusable_offsets_and_saves_new_ones(spark, tmp_path):
     assert saved(store, "raw_counter") == {0: 13, 1: 13, 2: 99, 3: None}
 
 
-def test_one_of_two_jobs_can_run_ahead_alone(spark, tmp_path):
-    data_dir, out = write_tables(tmp_path, capture_messages=sightings_at([0])), f"{tmp_path}/out"
+def test_one_of_two_jobs_can_run_ahead_alone(spark, tmp_path, out):
+    data_dir = write_tables(tmp_path, capture_messages=sightings_at([0]))
     jobs.day_key_count_job(spark, data_dir, f"{out}/day_counter")
     write_tables(tmp_path, capture_messages=[message(1, payload(["v", "v"], time="x"))])
     assert rows_of(jobs.both_jobs_side_by_side(spark, data_dir, out)) == [("cam", 3, 1, 2)]
@@ -180,9 +181,9 @@ def test_exactly_the_second_batch_is_replayed(spark, tmp_path, offsets, expected
 
 
 @pytest.mark.parametrize("stop_in_batch", [1, 3])
-def test_a_repeated_batch_stands_once_in_every_output(spark, tmp_path, stop_in_batch):
+def test_a_repeated_batch_stands_once_in_every_output(spark, tmp_path, out, stop_in_batch):
     rows = sightings_at(range(1, 10)) + [message(0, "{cut"), message(10, "{cut")]
-    data_dir, out = write_tables(tmp_path, capture_messages=rows), f"{tmp_path}/out"
+    data_dir = write_tables(tmp_path, capture_messages=rows)
     result = recovery.restart_exactly_once(spark, data_dir, out, stop_in_batch=stop_in_batch)
 
     job = CountJob(spark, DAY_COUNTER, out)

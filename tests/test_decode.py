@@ -1,17 +1,17 @@
-"""Decoding bytes and payloads. The broken texts and bytes are made up for the tests."""
+"""Decoding payloads. The broken texts are made up for the tests."""
 
 from __future__ import annotations
 
 import json
+import random
 
-import pyarrow.parquet as pq
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from sightcount.operators.decode import PayloadFields, decode, named_organisations
 from sightcount.plans.payloads.audits import payload_field_profile
-from sightcount.plans.payloads.decoding import decode_message_bytes
-from tests.support import START, assert_same_rows, at, message, rows_of, write_tables
+from sightcount.sources.captures import read_decoded
+from tests.support import assert_same_rows, message, rows_of, write_tables
 
 NO_OBJECT = (None, None, None, None)
 
@@ -26,7 +26,7 @@ CASES = {
     "123": ("malformed", *NO_OBJECT),
     '[{"cameraId":"q"}]': ("malformed", *NO_OBJECT),
     "{bad": ("malformed", *NO_OBJECT),
-    "﻿{}": ("malformed", *NO_OBJECT),
+    "\ufeff{}": ("malformed", *NO_OBJECT),
     '{"cameraId":NaN}': ("malformed", *NO_OBJECT),
     '{"cameraId":007}': ("malformed", *NO_OBJECT),
     '{"cameraId":"c",}': ("malformed", *NO_OBJECT),
@@ -64,6 +64,7 @@ CASES = {
     '{"captureFaces":[[]]}': ("bad_array", "", "0", "", None),
     '{"captureFaces":""}': ("bad_array", "", "0", "", None),
     '{"captureFaces":"null"}': ("bad_array", "", "0", "", None),
+    '{"captureFaces":"[{\\"vids\\":[nul]}]"}': ("bad_array", "", "0", "", None),
 }
 
 
@@ -107,13 +108,22 @@ def text_of(value):
     return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
 
 
+def leading_json(text):
+    try:
+        return json.JSONDecoder().raw_decode(text.lstrip(" \t\r\n"))[0]
+    except ValueError:
+        return None
+
+
 def decode_in_python(body):
+    if not isinstance(body, dict):
+        return ("malformed", *NO_OBJECT)
     device = text_of(body.get("cameraId", ""))
     time = text_of(body.get("captureTime", "0"))
     listed = body.get("captureFaces")
     faces = listed
     if isinstance(listed, str):
-        faces = json.loads(listed) if listed[:1] in ("[", "{") else listed
+        faces = leading_json(listed)
     if isinstance(faces, dict):
         faces = [faces]
     usable = isinstance(faces, list) and all(isinstance(face, dict | None) for face in faces)
@@ -157,33 +167,34 @@ def test_agrees_with_a_plain_python_decoder(spark, bodies, indent):
     assert rows == [decode_in_python(body) for body in bodies]
 
 
+def test_damaged_payloads_agree_with_a_plain_python_decoder(spark):
+    rng = random.Random(5)
+
+    def damage(text):
+        place = rng.randrange(1, len(text))
+        patch = rng.choice([*'{}[]",:\\ \tx', "", "null"])
+        return text[:place] + patch + text[place + rng.choice([0, 1, 3, 200]) :]
+
+    faces = [{"vids": ["a", None, [True]], "q": [7]}, None, {"q": {}, "vids": "b"}]
+    header = {"cameraId": "c", "captureTime": 17, "orgIds": ["o"]}
+    texts = [damage(json.dumps({**header, "captureFaces": faces})) for _ in range(3_000)]
+    texts += [json.dumps({**header, "captureFaces": damage(json.dumps(faces))}) for _ in texts]
+    rows = decoded(spark, texts, "status", "device_id", "event_time", "org_text", "faces")
+    assert rows == [decode_in_python(leading_json(text)) for text in texts]
+
+
+def test_leaving_out_the_organisations_changes_nothing_else(spark, odd_dir):
+    complete = read_decoded(spark, odd_dir, with_orgs=True).drop("org_text")
+    assert complete.exceptAll(read_decoded(spark, odd_dir)).isEmpty()
+
+
 def test_field_types_are_told_apart_in_any_quoting(spark, tmp_path):
     text = """{'a':'7', "b":7, "it's":"[1]", 'q"':[1], "":"\\\\", "n":null, "n":false} "x":{"""
     long_text = json.dumps({"a": '\\"' * 50_000})
     rows = [message(0, text), message(1, long_text), message(2, long_text[:-2]), message(3, "{}")]
     profile = payload_field_profile(spark, write_tables(tmp_path, capture_messages=rows))
-    expected = [("", "string"), ("b", "number"), ("it's", "string"), ("n", "boolean"), ('q"', "array")]
+    expected = {"": "string", "b": "number", "it's": "string", "n": "boolean", 'q"': "array"}
     assert_same_rows(
         profile.select("field_name", "json_type", "share"),
-        [("a", "string", 2 / 3), *((*field, 1 / 3) for field in expected)],
+        [("a", "string", 2 / 3), *((*field, 1 / 3) for field in expected.items())],
     )
-
-
-def bytes_in_python(row):
-    texts = [None if raw is None else raw.decode("utf-8", "replace") for raw in row[3:5]]
-    damaged = any(raw is not None and text.encode() != raw for raw, text in zip(row[3:5], texts))
-    return (*row[:3], *texts, damaged)
-
-
-def test_broken_bytes_become_replacement_characters(spark, tmp_path):
-    values = [None, b"", b"ok", "﻿東�".encode(), b"caf\xe9", b"\xe6\x9d", b"\xe6\x9dx"]
-    values += [b"\x80\xbf", b"\xc0\xaf", b"\xf0\x9f\x98", b"\xf4\x90\x80\x80", b"\xe0\x80a", b"\xff"]
-    rows = [("edge", 0, 0, key, value, at(START)) for key in values for value in values]
-    result = decode_message_bytes(spark, write_tables(tmp_path, wire_messages=rows))
-    assert_same_rows(result, map(bytes_in_python, rows))
-
-
-def test_sample_bytes_agree_with_python(spark, sample_dir):
-    table = pq.read_table(f"{sample_dir}/wire_messages.parquet")
-    expected = [bytes_in_python(tuple(row.values())) for row in table.to_pylist()]
-    assert_same_rows(decode_message_bytes(spark, sample_dir), expected)

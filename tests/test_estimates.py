@@ -69,8 +69,8 @@ def test_weekly_reach_per_owner(spark, data_dir, tmp_path):
 @pytest.mark.parametrize("tables", ["sample_dir", "crowd_dir"])
 def test_heavy_pairs(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    counts = query(data_dir, "SELECT entity_id, device_id, count(*) FROM message_sightings GROUP BY ALL")
-    exact = {(entity, device): count for entity, device, count in counts}
+    counts = "SELECT entity_id, device_id, count(*) FROM message_sightings GROUP BY ALL"
+    exact = {(entity, device): count for entity, device, count in query(data_dir, counts)}
     total = sum(exact.values())
 
     rows = rows_of(approx_heavy_pairs(spark, data_dir, feed=Feed(max_files=1)))
@@ -104,7 +104,8 @@ def test_unseen_entities(spark, sample_dir):
             AND entity_id NOT IN (SELECT entity_id FROM archive_sightings)
         GROUP BY ALL
     """
-    unseen, found = set(query(sample_dir, exact)), rows_of(approx_unseen_entities(spark, sample_dir))
+    unseen = set(query(sample_dir, exact))
+    found = rows_of(approx_unseen_entities(spark, sample_dir))
     assert unseen.issuperset(found)
     assert len(found) >= 0.98 * len(unseen)
 

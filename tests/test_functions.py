@@ -39,9 +39,8 @@ def test_division_rounds_down_exactly(spark):
 
 def test_excess_is_never_negative_and_never_overflows(spark):
     lows = [3, 5, 9, -(2**63), None]
-    assert evaluate(spark, lambda low: excess(F.lit(5), low), lows, "bigint") == [
-        *(2, 0, 0, LONG_MAX, None)
-    ]
+    distances = evaluate(spark, lambda low: excess(F.lit(5), low), lows, "bigint")
+    assert distances == [2, 0, 0, LONG_MAX, None]
 
 
 @pytest.mark.parametrize("zone", ["UTC", "Asia/Shanghai", "America/New_York", "Pacific/Apia"])
@@ -81,6 +80,7 @@ def test_result_line(spark):
 def test_masks_count_distinct_offsets(spark, start):
     offsets = [-65, -1, 0, 0, 5, 63, 63, 64, 127, 2**40]
     offset = F.col("offset")
-    words = spark.range(1).select(F.explode(F.lit(offsets)).alias("offset")).groupBy(word_of(offset))
-    counts = words.agg(count_from(word_of(offset), offset_mask(offset), F.lit(start)).alias("count"))
+    word = word_of(offset)
+    words = spark.range(1).select(F.explode(F.lit(offsets)).alias("offset")).groupBy(word)
+    counts = words.agg(count_from(word, offset_mask(offset), F.lit(start)).alias("count"))
     assert counts.agg(F.sum("count")).first()[0] == len({o for o in offsets if o >= start})

@@ -52,8 +52,9 @@ def live_faces(data_dir):
 @pytest.fixture(scope="module")
 def linked_dir(tmp_path_factory):
     archived = [["b", "c"], ["c", "d", None], ["x", "y"], ["lone", "lone"], ["", "null", "m"], None]
-    archived += [["￿", "😀"], ["q", "r"]]
-    live = [payload(["d", "x"], ["new"]), payload(["a", "q", "q"], time="unset"), payload(["r", ""])]
+    archived += [["\uffff", "😀"], ["q", "r"]]
+    undated = payload(["a", "q", "q"], time="unset")
+    live = [payload(["d", "x"], ["new"]), undated, payload(["r", ""])]
     return write_tables(
         tmp_path_factory.mktemp("linked"),
         capture_archive=[(1, None, None, None, [{"vids": ids} for ids in archived])] * 2,
@@ -85,7 +86,8 @@ def test_update_merges_the_changes_once(spark, data_dir, tmp_path):
     assert_same_rows(id_cluster_update(spark, data_dir, str(tmp_path)), changes)
     assert id_cluster_update(spark, data_dir, str(tmp_path)).count() == 0
     schema = "entity_id string, cluster_id string"
-    assert_same_rows(KeyedTable(spark, f"{tmp_path}/mapping", schema, ["entity_id"]).read(), new.items())
+    stored = KeyedTable(spark, f"{tmp_path}/mapping", schema, ["entity_id"])
+    assert_same_rows(stored.read(), new.items())
 
 
 def test_counts_by_cluster(spark, data_dir):
@@ -128,6 +130,7 @@ def test_similar_sets_are_found_whatever_counts_as_frequent(
     spark, monkeypatch, rare_up_to, threshold
 ):
     monkeypatch.setattr(similarity, "RARE_UP_TO", rare_up_to)
+    monkeypatch.setattr(similarity, "SETS_PER_LANE", 8)
     rng = random.Random(3)
     sets = {
         name: {int(rng.paretovariate(0.4)) for _ in range(rng.choice([1, 2, 5, 6, 11, 40]))}
@@ -147,5 +150,5 @@ def test_similar_sets_are_found_whatever_counts_as_frequent(
 def test_an_element_in_every_set_pairs_none_of_them(spark):
     """Pairing these 100,000 sets would take five billion comparisons."""
     element = F.when(F.col("id") % 6 == 0, -1).otherwise(F.col("id"))
-    members = spark.range(600_000).select(F.floor(F.col("id") / 6).alias("set"), element.alias("element"))
+    members = spark.range(600_000).select(F.floor(F.col("id") / 6), element).toDF("set", "element")
     assert rows_of(similarity.similar_sets(members, Fraction(1, 10))) == []

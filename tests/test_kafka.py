@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import json
 from dataclasses import replace
+from functools import partial
+
+import pytest
 
 from sightcount.sources.feed import Feed
 from sightcount.sources.kafka import Broker
 from sightcount.sources.tables import WIRE_MESSAGES
-from sightcount.streaming.counters.count_job import CountJob
-from sightcount.streaming.counters.settings import DAY_COUNTER
+from sightcount.streaming.counters.jobs import live_count_job
+from sightcount.streaming.counters.settings import COUNTERS
 from tests.support import START, at, payload, rows_of, write_tables
 
 # The address is made up for the tests.
@@ -39,23 +42,39 @@ def test_an_unchecked_start_leaves_them_out():
     assert (options["failOnDataLoss"], options["maxOffsetsPerTrigger"]) == ("true", "10")
 
 
-def test_a_job_counts_records_and_hands_its_offsets_to_the_next_start(spark, tmp_path):
+def test_a_live_job_counts_records_and_hands_its_offsets_to_the_next_start(spark, tmp_path):
     wire = [("main", 2, offset, b"\xff", payload(["é"]).encode(), at(START)) for offset in (4, 5)]
-    data_dir = write_tables(tmp_path, wire_messages=wire)
+    commits = [(1, "raw_counter", "main", 1, "30", at(START))]
+    data_dir = write_tables(tmp_path, wire_messages=wire, offset_commits=commits)
     requests = []
 
     class FilesAsBroker(Broker):
         def records(self, spark, options):
-            requests.append(options["startingOffsets"])
+            requests.append((options["startingOffsets"], options["maxOffsetsPerTrigger"]))
             return WIRE_MESSAGES.stream(spark, data_dir).toDF(
                 "topic", "partition", "offset", "key", "value", "timestamp"
             )
 
     feed = Feed(broker=FilesAsBroker(BROKER.servers, {"main": 3}))
-    settings = replace(DAY_COUNTER, offset_store=f"{tmp_path}/store")
-    job = CountJob(spark, settings, f"{tmp_path}/first")
-    job.run("", feed)
-    CountJob(spark, settings, f"{tmp_path}/second").run("", feed)
+    run = partial(live_count_job, spark, data_dir, offset_store=f"{tmp_path}/store")
+    totals = run(feed=replace(feed, follow=True, until_idle=True))
+    run(feed=feed)
+    run(feed=feed, counter="raw_counter")
+
+    assert rows_of(totals) == [("é\tcam\t1223", 2)]
+    assert requests == [
+        ("earliest", "7500"),
+        ('{"main": {"0": -2, "1": -2, "2": 6}}', "7500"),
+        ('{"main": {"0": -2, "1": 30, "2": -2}}', "1500"),
+    ]
+
+
+@pytest.mark.parametrize(("counter", "per_second"), [("raw_counter", 50), ("day_counter", 500)])
+def test_a_trigger_keeps_the_counters_rate_per_partition(counter, per_second):
+    settings = COUNTERS[counter]
+    assert settings.trigger_cap / settings.trigger_interval.total_seconds() == per_second
+
 
-    assert rows_of(job.totals()) == [("é\tcam\t1223", 2)]
-    assert requests == ["earliest", '{"main": {"0": -2, "1": -2, "2": 6}}']
+def test_a_live_job_needs_a_broker(spark, tmp_path):
+    with pytest.raises(ValueError, match="broker"):
+        live_count_job(spark, str(tmp_path))

@@ -6,6 +6,7 @@ from datetime import date
 
 from sightcount.streaming.monitors.commit_delay import stream_commit_delay
 from sightcount.streaming.monitors.rejects import stream_device_status, stream_reject_rate_alerts
+from sightcount.streaming.tables.daily_totals import stream_deduplicated_counts
 from sightcount.streaming.tables.landing import land_captures
 from sightcount.streaming.tables.relations import stream_visits
 from sightcount.streaming.tables.windows import stream_on_time_hourly_counts
@@ -38,6 +39,25 @@ def test_it_joins_two_visits(spark, tmp_path):
     ]
 
 
+def test_it_finds_a_visit_that_began_days_before(spark, tmp_path):
+    def seen(*times):
+        return [message(time + 300, payload(["v"], time=START + time)) for time in times]
+
+    feed, end = feeding(spark, stream_visits, tmp_path), 3 * 86_400
+    assert len(feed(capture_messages=seen(*range(0, end, 300), end + 300))) == 2
+    assert feed(capture_messages=seen(end)) == [("v", "cam", START, START + end + 300, 866)]
+    assert feed(capture_messages=seen(-300)) == [("v", "cam", START - 300, START + end + 300, 867)]
+    assert feed(capture_messages=seen(99_000))[0][2:] == (START - 300, START + end + 300, 868)
+
+
+def test_a_copy_is_known_after_a_restart(spark, tmp_path):
+    feed, day = feeding(spark, stream_deduplicated_counts, tmp_path), date(2024, 12, 23)
+    text = payload(["v", "v"])
+    assert feed(capture_messages=[message(0, text), message(1, text)]) == [("cam", day, 1, 2)]
+    assert feed(capture_messages=[message(0, text, partition=1)]) == [("cam", day, 1, 2)]
+    assert feed(capture_messages=[message(2, text), message(3, f" {text}")]) == [("cam", day, 2, 4)]
+
+
 def test_it_splits_a_streak_of_bad_messages(spark, tmp_path):
     feed = feeding(spark, stream_device_status, tmp_path)
     bad = [message(offset, CUT_OFF) for offset in (0, 1, 3, 3)]
@@ -82,4 +102,5 @@ def test_lateness_begins_ten_minutes_after_the_hour(spark, tmp_path):
     rows = [message(no, payload(["v", "v"]), arrived=time) for no, time in enumerate(arrivals)]
     feed = feeding(spark, stream_on_time_hourly_counts, tmp_path)
     assert feed(capture_messages=rows) == [("cam", START, 2, 4, 1, 2)]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/out/late_messages").select("msg_offset")) == [(2,)]
+    late = spark.read.parquet(f"{tmp_path}/out/late_messages")
+    assert rows_of(late.select("msg_offset")) == [(2,)]

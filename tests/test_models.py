@@ -38,7 +38,8 @@ def test_forecast_beats_repeating_last_week(spark, request, tables, tmp_path):
 def test_forecast_ignores_the_week_it_predicts(spark, odd_dir, tmp_path):
     history = [row for row in odd_tables()["capture_archive"] if (row[2] or 0) < START - 7 * 86_400]
     blind = device_traffic_forecast(spark, write_tables(tmp_path, capture_archive=history))
-    assert rows_of(blind.drop("actual")) == rows_of(device_traffic_forecast(spark, odd_dir).drop("actual"))
+    informed = device_traffic_forecast(spark, odd_dir)
+    assert rows_of(blind.drop("actual")) == rows_of(informed.drop("actual"))
 
 
 def squared_distances(points, means):
@@ -69,7 +70,8 @@ def test_profile_clusters_are_as_tight_as_kmeans(spark, request, tables):
     points = counts / counts.sum(axis=1, keepdims=True)
 
     rows = rows_of(device_profile_clusters(spark, data_dir))
-    assert [row[:3] for row in rows] == list(zip(devices, counts.sum(axis=1), counts.argmax(axis=1)))
+    facts = zip(devices, counts.sum(axis=1), counts.argmax(axis=1))
+    assert [row[:3] for row in rows] == list(facts)
     numbers, groups = np.unique([row[3] for row in rows], return_inverse=True)
     assert set(numbers) <= set(range(8))
 
@@ -119,10 +121,8 @@ def test_later_verdicts_and_messages_move_no_score(spark, odd_dir, tmp_path):
         ],
     )
     on_the_day = {row[0] for row in tables["device_inspections"] if row[2] == cut}
-    scores = [
-        [row[4] for row in rows_of(device_fault_scores(spark, folder, score_from=cut)) if row[0] in on_the_day]
-        for folder in (odd_dir, data_dir)
-    ]
+    results = [device_fault_scores(spark, folder, score_from=cut) for folder in (odd_dir, data_dir)]
+    scores = [[row[4] for row in rows_of(result) if row[0] in on_the_day] for result in results]
     assert scores[0]
     assert scores[0] == pytest.approx(scores[1])
 
@@ -132,7 +132,10 @@ def test_fault_scores_with_little_to_learn_from(spark, tmp_path, verdict):
     data_dir = write_tables(
         tmp_path,
         capture_messages=[message(0, payload(["v"]))],
-        device_inspections=[(1, "cam", date(2024, 12, 23), verdict), (2, "x", date(2025, 1, 1), None)],
+        device_inspections=[
+            (1, "cam", date(2024, 12, 23), verdict),
+            (2, "x", date(2025, 1, 1), None),
+        ],
     )
     [(*inspection, score)] = rows_of(device_fault_scores(spark, data_dir))
     assert inspection == [2, "x", None, 0]

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from sightcount.operators import ordered
 from sightcount.operators.confirmation import first_above
-from sightcount.plans.offsets.batches import Intake, rate_cap_wait
+from sightcount.plans.offsets.capacity import Intake, rate_cap_wait
 from tests.support import START, assert_same_rows, message, write_tables
 
 RNG = random.Random(1)

@@ -37,9 +37,10 @@ def run_with_crash(spark: SparkSession, job: Job, folder: Path) -> tuple[DataFra
     return job(spark, str(data), str(out), FILE_BY_FILE), str(data)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("job", [job for job in STREAMS if has_sql(job.__name__)])
 def test_exact_results(spark, tmp_path, job):
-    result, data_dir = run_with_crash(spark, job, tmp_path)
+    result, data_dir = run_with_crash(spark, job, tmp_path / job.__name__)
     assert_matches_sql(result, data_dir, job.__name__)
 
 
