@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sightcount.operators.joins import join_lookup
-
 _WORDS = ["word_0", "word_1", "word_2", "word_3"]
 
 # Two bytes per value, which let fewer than one in 500 other values pass as members.
@@ -29,7 +27,7 @@ def build_filter(rows: DataFrame, column: str) -> DataFrame:
 
 
 def surely_absent(rows: DataFrame, column: str, stored_filter: DataFrame) -> DataFrame:
-    """The rows whose value is certainly not in the filter. A few absent values are missed."""
+    """Of one row per value, those whose value is certainly not in the filter; a few are missed."""
     shape = stored_filter.select("blocks").first()
     if shape is None:
         return rows
@@ -37,7 +35,7 @@ def surely_absent(rows: DataFrame, column: str, stored_filter: DataFrame) -> Dat
     for word, mask in _masks(column).items():
         present &= F.col(word).bitwiseAND(mask).eqNullSafe(mask)
     probes = rows.withColumn("block", _block(column, shape.blocks))
-    tested = join_lookup(probes, stored_filter.drop("blocks"), ["block"], "left")
+    tested = probes.join(stored_filter.drop("blocks"), "block", "left")
     return tested.where(~present).select(*rows.columns)
 
 

@@ -8,11 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightcount.functions.numbers import floor_div, sums
 from sightcount.functions.times import HOUR, MICROS_PER_SECOND
+from sightcount.operators.offsets import ENTRY
 from sightcount.operators.ordered import block_of
 from sightcount.sources.tables import PARTITION
 
@@ -22,6 +23,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 HOUR_MICROS = HOUR * MICROS_PER_SECOND
 ARRIVAL_HOUR = [*PARTITION, "hour"]
 
+_CELL = [*PARTITION, "day_no", "block"]
+_SLICE_MICROS = 10 * MICROS_PER_SECOND
+
 DELAYS_SCHEMA = (
     "group_id string, topic string, partition_id bigint, hour bigint, confirmed bigint,"
     " total_delay double, max_delay double"
@@ -46,24 +50,54 @@ def confirmation_delays(messages: DataFrame, commits: DataFrame) -> DataFrame:
     ``group_id``. A commit confirms the messages below its offset that arrived at or before it.
 
     A join would pair each message with an hour's worth of commits. Instead, a task gets a cell:
-    one day's part of one block of a partition's offsets. It also gets the partition's commits
-    from the hours around these arrivals, and finds each message's commit by binary search.
+    one day's part of one block of a partition's offsets. It also gets the commits that can be the
+    first to confirm one of these messages, and finds each message's commit by binary search.
     """
-    cell = [*PARTITION, "day_no", "block"]
     placed = with_arrival_hour(messages).withColumns(
-        {"day_no": floor_div(F.col("hour"), 24), "block": block_of("offset")}
+        {"day_no": floor_div(F.col("hour"), 24), "block": block_of("offset"), "slice": _slice()}
     )
-    cell_hours = placed.select(*cell, "hour").distinct().toDF(*cell, "hour")
-    candidates = with_confirmable_hours(commits).join(cell_hours, ARRIVAL_HOUR)
-    by_cell = placed.select(*cell, "offset", "micros").distinct().groupBy(*cell)
+    sliced = commits.withColumn("slice", _slice())
+    candidates = sliced.join(_deciding_slices(placed, commits), [*ENTRY, "slice"])
+    by_cell = placed.select(*_CELL, "offset", "micros").distinct().groupBy(*_CELL)
     return (
-        by_cell.cogroup(candidates.select(*cell, "group_id", "offset", "micros").groupBy(*cell))
+        by_cell.cogroup(candidates.select(*_CELL, "group_id", "offset", "micros").groupBy(*_CELL))
         .applyInArrow(_delays_in_cell, DELAYS_SCHEMA)
         .groupBy("group_id", *ARRIVAL_HOUR)
         .agg(*sums("confirmed", "total_delay"), F.max("max_delay").alias("max_delay"))
     )
 
 
+def _slice() -> Column:
+    return floor_div(F.col("micros"), _SLICE_MICROS)
+
+
+def _deciding_slices(placed: DataFrame, commits: DataFrame) -> DataFrame:
+    """For each cell and group, the slices of time whose commits it needs, judged by their peaks.
+
+    Once an hour's messages have all arrived, a slice matters only if its highest offset reaches
+    further into them than any slice since has. A busy partition's cells thus need a few each.
+    """
+    peak, reached, own = F.col("peak"), F.col("reached"), F.col("slice")
+    arrivals = placed.groupBy(*_CELL, "hour").agg(
+        F.min(own).alias("first_slice"),
+        F.max(own).alias("last_slice"),
+        F.min("offset").alias("lowest"),
+        F.max("offset").alias("highest"),
+    )
+    by_slice = with_confirmable_hours(commits).groupBy(*ENTRY, "hour", _slice().alias("slice"))
+    earlier = Window.partitionBy("group_id", *_CELL, "hour").orderBy(own)
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        by_slice.agg(F.max("offset").alias("peak"))
+        .join(arrivals, ARRIVAL_HOUR)
+        .where((own >= F.col("first_slice")) & (peak > F.col("lowest")))
+        .withColumn("reached", F.max(F.when(own > F.col("last_slice"), peak)).over(earlier))
+        .where(reached.isNull() | ((reached < peak) & (reached <= F.col("highest"))))
+        .select(*(F.col(name).alias(name) for name in ("group_id", *_CELL, "slice")))
+        .distinct()
+    )
+
+
 def first_above(values: np.ndarray, starts: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """For each start and limit, the first index from the start on whose value exceeds the limit.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sightcount.functions.numbers import sums
 from sightcount.functions.times import DAY, is_dated
 from sightcount.operators.counting import DAILY_KEY, daily_counts
-from sightcount.sinks.files import read_table, replace_partitions, replace_table
+from sightcount.sinks.files import laid_out_by, read_table, replace_partitions, replace_table
 from sightcount.sources.captures import read_dated_archive
 from sightcount.sources.tables import ARCHIVE
 from sightcount.workspace import Folder, OwnFolder, output_folder
@@ -43,17 +43,18 @@ class DailyCountTables:
     def detail_dates(self) -> list[date]:
         return self._dates(self.detail_path)
 
-    def load(
-        self, captures: DataFrame, first: date | None = None, last: date | None = None
-    ) -> None:
+    def load(self, captures: DataFrame) -> None:
+        """Make the counts of the dated ``captures`` the whole detail table."""
+        counts = laid_out_by(daily_counts(captures), "capture_date")
+        self._own_detail = OwnFolder(self.spark, self.detail_path, counts)
+
+    def rebuild(self, captures: DataFrame, first: date | None, last: date | None) -> None:
         """Count the dated ``captures`` from ``first`` to ``last``, replacing just their dates."""
         # Bounds on the time itself reach the Parquet scan, which can then skip row groups.
         if first is not None:
             captures = captures.where(F.col("capture_time") >= (first - _EPOCH).days * DAY)
         if last is not None:
             captures = captures.where(F.col("capture_time") < ((last - _EPOCH).days + 1) * DAY)
-        if not Folder(self.spark, self.detail_path).exists():
-            self._own_detail = OwnFolder(self.spark, self.detail_path)
         replace_partitions(daily_counts(captures), self.detail_path, "capture_date")
 
     def expire(self, cutoff: date) -> list[str]:
@@ -97,14 +98,17 @@ def archive_backfill(
     latest date once more, since that is the date to which the archive may have added meanwhile.
     """
     out = output_folder(spark, out_dir, "backfill")
-    tables = DailyCountTables(spark, out)
-    tables.load(read_dated_archive(spark, data_dir), first_date, last_date)
-    if first_date is None and last_date is None:
-        time = F.col("capture_time")
-        undated = ARCHIVE.read(spark, data_dir).where(time.isNull() | ~is_dated(time))
-        replace_table(undated, f"{out}/undated")
-        if latest := max(tables.detail_dates(), default=None):
-            tables.load(read_dated_archive(spark, data_dir), latest, latest)
+    tables, captures = DailyCountTables(spark, out), read_dated_archive(spark, data_dir)
+    if first_date or last_date:
+        tables.rebuild(captures, first_date, last_date)
+        return tables.detail()
+
+    tables.load(captures)
+    time = F.col("capture_time")
+    undated = ARCHIVE.read(spark, data_dir).where(time.isNull() | ~is_dated(time))
+    replace_table(undated, f"{out}/undated")
+    if latest := max(tables.detail_dates(), default=None):
+        tables.rebuild(read_dated_archive(spark, data_dir), latest, latest)
     return tables.detail()
 
 
@@ -113,14 +117,16 @@ def count_table_expiry(
     data_dir: str,
     out_dir: str | None = None,
     cutoff: date = date(2024, 11, 23),
+    load: bool = True,
 ) -> DataFrame:
     """Keep only each device's totals for the days before ``cutoff``, without any entity id.
 
-    The detail table is loaded from the archive unless ``out_dir`` already has one. Returns every
-    device and date with the ``tier`` that holds its totals.
+    The detail table is first loaded from the archive. Without ``load`` the one in ``out_dir`` is
+    used, and its expired folders are logged for its owner to remove. Returns every device and date
+    with the ``tier`` that holds its totals.
     """
     tables = DailyCountTables(spark, output_folder(spark, out_dir, "expiry"))
-    if not tables.detail_dates():
+    if load:
         tables.load(read_dated_archive(spark, data_dir))
     if left := tables.expire(cutoff):
         log.warning("Summarised, and left for the table's owner to remove: %s", " ".join(left))

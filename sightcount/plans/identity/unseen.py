@@ -25,8 +25,7 @@ def approx_unseen_entities(
     known = replace_table(build_filter(archived, "entity_id"), path)
 
     live = identified_sightings(readable(read_decoded(spark, data_dir)))
-    return (
-        surely_absent(live.select("entity_id", "device_id"), "entity_id", known)
-        .groupBy("entity_id")
-        .agg(F.count("*").alias("num"), F.count_distinct("device_id").alias("devices"))
+    per_id = live.groupBy("entity_id").agg(
+        F.count("*").alias("num"), F.count_distinct("device_id").alias("devices")
     )
+    return surely_absent(per_id, "entity_id", known)

@@ -16,7 +16,8 @@ from sightcount.sources.captures import read_arrivals
 from sightcount.sources.tables import COMMITS, PARTITION
 from sightcount.workspace import materialize
 
-_BLOCK_MICROS = 600 * MICROS_PER_SECOND
+# Short blocks spread even a burst of arrivals over many tasks.
+_BLOCK_MICROS = 10 * MICROS_PER_SECOND
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:

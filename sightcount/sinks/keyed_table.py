@@ -22,12 +22,6 @@ MOST_FOLDERS = 16
 
 _FOLDER_NAME = re.compile(r"(\d{12})-(\d{12})")
 
-# A folder counts as written by its _SUCCESS file, whatever the session's own settings are.
-_WRITE_OPTIONS = {
-    "partitionOverwriteMode": "static",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-}
-
 
 class _Versions(NamedTuple):
     """The writes whose rows one folder holds. From version 0 on, that is the whole table."""
@@ -156,13 +150,10 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, versions: _Versions) -> None:
         """Write a folder, and remove those of this run that were already outdated before it."""
-        folder = self._folder(versions)
-        outdated = self._own_folders.keys() - {versions, *self._current()}
-        if not folder.exists():
-            self._own_folders[versions] = OwnFolder(self.spark, folder.path)
+        outdated = self._own_folders.keys() - set(self._current())
         if versions.first == 0:
             rows = rows.where(~F.col(DELETED))
         writer = laid_out_by(rows, self.date_column) if self.date_column else rows.write
-        writer.mode("overwrite").options(**_WRITE_OPTIONS).parquet(folder.path)
+        self._own_folders[versions] = OwnFolder(self.spark, self._folder(versions).path, writer)
         for old in outdated:
             self._own_folders.pop(old).remove()

@@ -14,7 +14,7 @@ def spread_if_small(messages: DataFrame, data_dir: str) -> DataFrame:
     """Share the parsing of a small message table among all cores. A large one is left alone."""
     spark = messages.sparkSession
     if MESSAGES.leaves_cores_idle(spark, data_dir):
-        return messages.repartition(spark.sparkContext.defaultParallelism, *POSITION)
+        return messages.repartition(spark.sparkContext.defaultParallelism)
     return messages
 
 

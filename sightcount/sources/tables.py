@@ -15,6 +15,9 @@ POSITION = [*PARTITION, "msg_offset"]
 # Spark cuts no file split smaller than this.
 _SMALLEST_SPLIT = 4 * 2**20
 
+# By default a stream skips a file that is moved in with a time stamp more than a week old.
+_ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -37,7 +40,8 @@ class Table:
         if Folder(spark, path).is_file():
             # The file source takes a folder or a pattern, but not the name of one file.
             path = re.sub(r"t\Z", "[t]", path)
-        return spark.readStream.schema(self.schema).options(**options).parquet(path)
+        reader = spark.readStream.schema(self.schema)
+        return reader.options(maxFileAge=_ANY_FILE_AGE, **options).parquet(path)
 
     def leaves_cores_idle(self, spark: SparkSession, data_dir: str) -> bool:
         """Whether the table is too small to give each core a file split."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import replace
 from functools import partial
 
@@ -74,7 +75,9 @@ class CountJob:
 
         def count(trigger: DataFrame, trigger_id: int) -> None:
             unread = trigger if starts is None else offsets.from_starts(trigger, starts)
-            self._count_trigger(unread, trigger_id, progress, save)
+            # Scanning files twice is cheaper than caching them; fetching from a broker isn't.
+            with cached(unread) if feed.broker else nullcontext():
+                self._count_trigger(unread, trigger_id, progress, save)
 
         self.reached_limit = False
         paced = replace(feed, interval=self.settings.trigger_interval)

@@ -12,6 +12,7 @@ from sightcount.functions.times import HOUR, date_of
 from sightcount.operators.confirmation import (
     ARRIVAL_HOUR,
     DELAYS_SCHEMA,
+    HOUR_MICROS,
     confirmation_delays,
     with_arrival_hour,
     with_confirmable_hours,
@@ -42,24 +43,21 @@ def stream_commit_delay(
     arrivals = DatedLog(spark, f"{out}/arrivals", _EVENTS, "day")
     commits = DatedLog(spark, f"{out}/commits", _EVENTS, "day")
     delays = KeyedTable(spark, f"{out}/delays", DELAYS_SCHEMA, ["group_id", *ARRIVAL_HOUR])
-    arrival_date = date_of(F.col("hour") * HOUR)
+    arrival_date, hour_start = date_of(F.col("hour") * HOUR), F.col("hour") * HOUR_MICROS
 
     def match(batch: DataFrame, batch_id: int) -> None:
         new_arrivals = batch.where(F.col("group_id").isNull())
         new_commits = batch.where(F.col("group_id").isNotNull())
         touched = with_arrival_hour(new_arrivals).unionByName(with_confirmable_hours(new_commits))
         with cached(batch), cached(touched.select(*ARRIVAL_HOUR).distinct()) as hours:
-            days = hours.agg(F.collect_set(arrival_date)).first()[0]
-            run_together(
-                spark,
-                [
-                    partial(arrivals.append, new_arrivals, batch_id),
-                    partial(commits.append, new_commits, batch_id),
-                ],
-            )
-            waiting = join_lookup(
-                with_arrival_hour(arrivals.read_dates(days)), hours, ARRIVAL_HOUR, "left_semi"
-            )
+            days, first, last = hours.agg(
+                F.collect_set(arrival_date), F.min(hour_start), F.max(hour_start) + HOUR_MICROS
+            ).first()
+            appends = [(arrivals, new_arrivals), (commits, new_commits)]
+            run_together(spark, [partial(log.append, rows, batch_id) for log, rows in appends])
+            # The bounds on the time reach the scan, which then skips most of a day's files.
+            recent = arrivals.read_dates(days).where(F.col("micros").between(first, last))
+            waiting = join_lookup(with_arrival_hour(recent), hours, ARRIVAL_HOUR, "left_semi")
             nearby = commits.read_dates([*days, *(day + timedelta(days=1) for day in days)])
             delays.upsert(confirmation_delays(waiting, nearby), batch_id)
 

@@ -15,8 +15,10 @@ from sightcount.sources.feed import Feed
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# No message is too late for these jobs, so their state is kept on disk instead of the heap.
-_STATE_STORE = {
+_STREAM_DEFAULTS = {
+    # Lets Spark keep a batch's small cached results in a few partitions.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # No message is too late for these jobs, so their state is kept on disk instead of the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -98,7 +100,7 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in what the session leaves unset, for as long as a new stream takes to copy it."""
     # A stream's state keeps its first number of partitions, and Spark never coalesces them.
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    defaults = {**_STATE_STORE, **partitions}
+    defaults = {**_STREAM_DEFAULTS, **partitions}
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])

@@ -86,13 +86,14 @@ def stream_sliding_org_load(
         quarters = batch.groupBy("device_id", "quarter").agg(
             F.count("*").alias("messages"), *sums("sightings")
         )
-        load = (
-            with_owner(quarters, REGISTRY.read(spark, data_dir))
-            .withColumn("window", F.window("quarter", "1 hour", f"{_QUARTER} seconds"))
-            .withColumn("window_start", F.unix_seconds("window.start"))
-            .withColumn("day", date_of(F.col("window_start")))
-        )
-        table.add(load.groupBy(*keys).agg(*sums("messages", "sightings")), batch_id)
+        with cached(quarters):
+            load = (
+                with_owner(quarters, REGISTRY.read(spark, data_dir))
+                .withColumn("window", F.window("quarter", "1 hour", f"{_QUARTER} seconds"))
+                .withColumn("window_start", F.unix_seconds("window.start"))
+                .withColumn("day", date_of(F.col("window_start")))
+            )
+            table.add(load.groupBy(*keys).agg(*sums("messages", "sightings")), batch_id)
 
     captures = dated(feed.decoded(spark, data_dir)).select(
         "device_id",

@@ -10,10 +10,16 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 T = TypeVar("T")
 
+# Write all partitions of a table and then its _SUCCESS file, whatever the session's settings are.
+_WHOLE_AND_MARKED = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 class Folder:
     """A path on any file system that Spark can reach."""
@@ -50,18 +56,19 @@ class Folder:
             size -= files.next().getLen()
         return size > 0
 
-    def create(self) -> None:
-        self._fs.mkdirs(self._path)
-
 
 class OwnFolder(Folder):
     """A folder that this process has just made: the only kind that the library ever removes."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, table: DataFrameWriter | None = None):
+        """Make an empty folder where there is none, or write ``table`` in place of an old one."""
         super().__init__(spark, path)
-        if self.exists():
+        if table is not None:
+            table.mode("overwrite").options(**_WHOLE_AND_MARKED).parquet(path)
+        elif self.exists():
             raise FileExistsError(path)
-        self.create()
+        else:
+            self._fs.mkdirs(self._path)
 
     def remove(self, entry: str | None = None) -> None:
         """Remove one of the folder's entries, or the whole folder."""

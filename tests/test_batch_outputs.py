@@ -62,16 +62,18 @@ def test_expiry_stopped_halfway_keeps_every_total(spark, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(OwnFolder, "remove", stop_after_the_files)
         tables.expire(DAYS[2])
+    count_table_expiry(spark, data_dir, f"{tmp_path}/out", DAYS[2], load=False)
+    count_table_expiry(spark, data_dir, f"{tmp_path}/out", DAYS[2])
+    assert tables.detail_dates() == DAYS[2:]
     assert tables.expire(DAYS[2]) == []
     assert rows_of(tables.summary()) == [("cam", 2, 3, day) for day in DAYS[:2]]
-    assert tables.detail_dates() == DAYS[2:]
 
 
 def test_expiry_names_but_spares_the_folders_of_another_run(spark, tmp_path, out):
     data_dir = write_tables(tmp_path / "data", capture_archive=captures("a"))
     archive_backfill(spark, data_dir, out)
     assert DailyCountTables(spark, out).expire(DAYS[1]) == [f"{out}/detail/capture_date={DAYS[0]}"]
-    first_day = rows_of(count_table_expiry(spark, data_dir, out, DAYS[1]))[0]
+    first_day = rows_of(count_table_expiry(spark, data_dir, out, DAYS[1], load=False))[0]
     assert first_day == (DAYS[0], "cam", "summary", 1, 1, 1)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import replace
 from datetime import timedelta
 
@@ -76,6 +77,14 @@ def test_a_restart_reads_only_new_messages_and_numbers_on(spark, tmp_path, out):
     assert saved(job.store) == {0: 8, 5: 4}
 
 
+def test_a_file_with_an_old_time_stamp_is_counted(spark, tmp_path, out):
+    data_dir = write_tables(tmp_path, capture_messages=sightings_at([7]))
+    jobs.day_key_count_job(spark, data_dir, out)
+    write_tables(tmp_path, capture_messages=sightings_at([1, 2]))
+    os.utime(tmp_path / "capture_messages.parquet/part-1.parquet", (1, 1))
+    assert rows_of(jobs.day_key_count_job(spark, data_dir, out)) == [("v\tcam\t1223", 3)]
+
+
 @pytest.mark.parametrize(("save_batch_start", "second_run"), [(False, 2), (True, 4)])
 def test_a_new_run_starts_from_saved_offsets(spark, tmp_path, out, save_batch_start, second_run):
     settings = replace(DAY_COUNTER, save_batch_start=save_batch_start)

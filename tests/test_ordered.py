@@ -13,7 +13,8 @@ from hypothesis import strategies as st
 from sightcount.operators import ordered
 from sightcount.operators.confirmation import first_above
 from sightcount.plans.offsets.capacity import Intake, rate_cap_wait
-from tests.support import START, assert_same_rows, message, write_tables
+from sightcount.streaming.monitors.commit_delay import stream_commit_delay
+from tests.support import START, assert_matches_sql, assert_same_rows, at, message, write_tables
 
 RNG = random.Random(1)
 ROWS = [
@@ -106,6 +107,23 @@ def test_waits_agree_with_queueing_the_messages_one_by_one(spark, tmp_path):
     assert_same_rows(rate_cap_wait(spark, data_dir, intakes), expected)
 
 
+@pytest.mark.parametrize("seconds", [40, 9_000])
+def test_commit_delays_agree_with_trying_every_commit(spark, tmp_path, seconds):
+    """Offsets rise with time, but loosely: messages overtake each other, and commits go back."""
+    rng = random.Random(seconds)
+
+    def time_near(offset):
+        return START + round(seconds * (offset / 300 - 0.5 + rng.gauss(0, 0.1)))
+
+    commits = [
+        (no, rng.choice("ab"), "main", 0, str(offset), at(time_near(offset) + rng.choice([0, 25])))
+        for no, offset in enumerate(rng.choices(range(-5, 320), k=400))
+    ]
+    messages = [message(offset, None, arrived=time_near(offset)) for offset in range(300)]
+    data_dir = write_tables(tmp_path, capture_messages=messages, offset_commits=commits)
+    assert_matches_sql(stream_commit_delay(spark, data_dir), data_dir, "stream_commit_delay")
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 9), min_size=1, max_size=40))
 def test_first_value_above_a_limit(numbers):
