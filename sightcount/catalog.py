@@ -12,7 +12,7 @@ from sightcount.plans.identity import clusters, unseen
 from sightcount.plans.offsets import batches, capacity, commits, lag, positions, topic_health
 from sightcount.plans.payloads import audits, decoding, quarantine
 from sightcount.plans.traffic import between_devices, daily, organisations, reach
-from sightcount.streaming.counters import jobs, recovery
+from sightcount.streaming.counters import audit, jobs, recovery
 from sightcount.streaming.monitors import commit_delay, rejects, sketches
 from sightcount.streaming.tables import daily_totals, landing, relations, windows
 
@@ -42,7 +42,11 @@ STREAMS: tuple[Job, ...] = (
 
 BYTE_STREAMS: tuple[Job, ...] = (jobs.live_count_job, jobs.wire_topic_count_job)
 
-DRILLS: tuple[Job, ...] = (recovery.restart_with_replay, recovery.restart_exactly_once)
+DRILLS: tuple[Job, ...] = (
+    recovery.restart_with_replay,
+    recovery.restart_exactly_once,
+    audit.count_audit,
+)
 
 BATCH_JOBS: tuple[Job, ...] = (
     recount.day_key_counts,

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sightcount.functions.faces import sighting_count
 from sightcount.functions.keys import CountKey, result_line
 from sightcount.functions.times import month_day
 from sightcount.operators.decode import (
@@ -75,6 +76,12 @@ def is_countable(key: CountKey) -> Column:
     return countable
 
 
+def volume(key: CountKey) -> list[Column]:
+    """Aggregates: all ``messages``, and the ``sightings`` that a count by ``key`` accepts."""
+    accepted = F.when(is_countable(key), sighting_count()).otherwise(0)
+    return [F.count("*").alias("messages"), F.sum(accepted).alias("sightings")]
+
+
 def essentials(decoded: DataFrame, key: CountKey, per: Sequence[str] = ()) -> DataFrame:
     """The columns worth caching for a count and its reports: a payload only if it is rejected."""
     payload = F.when(reject_reason(key).isNotNull(), F.col("payload")).alias("payload")

@@ -10,7 +10,7 @@ from sightcount.operators.counting import keyed_sightings, result_lines
 from sightcount.operators.decode import decode
 from sightcount.operators.offsets import held_ranges, with_batch_no
 from sightcount.sinks.files import replace_batch_lines, replace_table
-from sightcount.sources.captures import spread_if_small
+from sightcount.sources.captures import read_messages
 from sightcount.sources.result_log import parse_result_lines, read_log
 from sightcount.sources.tables import MESSAGES
 from sightcount.workspace import materialize, output_folder
@@ -20,9 +20,9 @@ def result_lines_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, intake_cap: int = 500
 ) -> DataFrame:
     """Write the lines that the raw-key job logs while it catches up, in a folder per batch."""
-    messages = MESSAGES.read(spark, data_dir)
-    batched = with_batch_no(messages, materialize(held_ranges(messages), "held"), intake_cap)
-    decoded = decode(spread_if_small(batched, data_dir), with_orgs=True)
+    held = materialize(held_ranges(MESSAGES.read(spark, data_dir)), "held")
+    batched = with_batch_no(read_messages(spark, data_dir), held, intake_cap)
+    decoded = decode(batched, with_orgs=True)
     sightings = keyed_sightings(decoded, RAW_KEY).withColumn("num", F.lit(1))
     # Values may hold line breaks, so the rows can't be read back from the text files.
     lines = materialize(result_lines(sightings, RAW_KEY, ["batch_no"]), "lines")

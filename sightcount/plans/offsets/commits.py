@@ -6,19 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightcount.functions.faces import sighting_count
-from sightcount.functions.numbers import excess
-from sightcount.operators.decode import is_readable
+from sightcount.functions.numbers import excess, sums
+from sightcount.operators.decode import decode, is_readable
+from sightcount.operators.joins import fits_broadcast
 from sightcount.operators.offsets import ENTRY, valid_commits
-from sightcount.operators.ordered import block_of, range_sums, with_previous
-from sightcount.sources.captures import read_decoded
-from sightcount.sources.tables import COMMITS, PARTITION, POSITION
+from sightcount.operators.ordered import block_of, range_sums, with_previous, with_running_sums
+from sightcount.sources.captures import spread_if_small
+from sightcount.sources.tables import COMMITS, MESSAGES, PARTITION, POSITION
 from sightcount.workspace import materialize
 
+_STRETCH_BITS = 8
+
 
 def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the commits that set an offset back, and what they left open to being counted twice."""
     commits = valid_commits(COMMITS.read(spark, data_dir))
-    rewinds = (
+    rewinds = materialize(
         _with_previous_commit(commits, ENTRY)
         .where(F.col("offset") < F.col("previous.offset"))
         .select(
@@ -26,21 +29,39 @@ def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
             *ENTRY,
             F.col("offset").alias("from_offset"),
             F.col("previous.offset").alias("until_offset"),
-        )
+        ),
+        "rewinds",
     )
     weights = {
         "replayed_messages": F.lit(1),
         "replayed_sightings": F.when(is_readable(), sighting_count()).otherwise(0),
     }
-    messages = read_decoded(spark, data_dir).withColumns(weights).select(*POSITION, *weights)
-    return range_sums(
-        materialize(rewinds, "rewinds"),
-        materialize(messages.distinct(), "message-weights"),
-        PARTITION,
-        "msg_offset",
-        ("from_offset", "until_offset"),
-        list(weights),
+    nearby = spread_if_small(_near_rewinds(MESSAGES.read(spark, data_dir), rewinds), data_dir)
+    weighted = decode(nearby).withColumns(weights).select(*POSITION, *weights).distinct()
+    messages, bounds = materialize(weighted, "message-weights"), ("from_offset", "until_offset")
+    return range_sums(rewinds, messages, PARTITION, "msg_offset", bounds, list(weights))
+
+
+def _near_rewinds(messages: DataFrame, rewinds: DataFrame) -> DataFrame:
+    """Leave out the stretches of offsets that no rewind touches, so that they aren't parsed.
+
+    If too many are touched to broadcast their list, parsing all is cheaper than a shuffle.
+    """
+    keys = [*PARTITION, "stretch"]
+    placed = messages.withColumn("stretch", F.shiftright("msg_offset", _STRETCH_BITS))
+    first, last = (F.shiftright(end, _STRETCH_BITS) for end in ("from_offset", "until_offset"))
+    opening_and_closing = F.stack(F.lit(2), first, F.lit(1), last + 1, F.lit(-1))
+    steps = (
+        placed.select(*keys, F.lit(0).alias("rewinds"))
+        .union(rewinds.select(*PARTITION, opening_and_closing))
+        .groupBy(*keys)
+        .agg(*sums("rewinds"))
     )
+    running = with_running_sums(steps, PARTITION, "stretch", block_of("stretch"), ["rewinds"])
+    touched = materialize(running.where(F.col("running_rewinds") > 0).select(*keys), "stretches")
+    if not fits_broadcast(touched):
+        return messages
+    return placed.join(F.broadcast(touched), keys, "left_semi")
 
 
 def shared_offset_conflicts(

@@ -9,7 +9,7 @@ from sightcount.functions.offset_bits import offset_mask, word_of
 from sightcount.functions.times import arrival_date, arrival_seconds
 from sightcount.operators.decode import payload_digest
 from sightcount.operators.ordered import block_of, with_previous
-from sightcount.sources.captures import spread_if_small
+from sightcount.sources.captures import read_messages
 from sightcount.sources.tables import MESSAGES, PARTITION, POSITION
 
 
@@ -34,10 +34,10 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each partition's daily intake into originals, redeliveries and the senders' resends."""
-    messages, offset = MESSAGES.read(spark, data_dir), F.col("msg_offset")
-    day = [*PARTITION, "arrival_date"]
+    day, offset = [*PARTITION, "arrival_date"], F.col("msg_offset")
     intake = (
-        messages.withColumn("arrival_date", arrival_date())
+        MESSAGES.read(spark, data_dir)
+        .withColumn("arrival_date", arrival_date())
         .groupBy(*day, word_of(offset))
         .agg(F.count("*").alias("rows"), F.bit_count(offset_mask(offset)).alias("offsets"))
         .groupBy(*day)
@@ -46,7 +46,7 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     # A null payload equals no other, so its position stands in for its content.
     content = F.coalesce(payload_digest(), F.concat_ws(" ", "partition_id", offset).cast("binary"))
     firsts = (
-        spread_if_small(messages, data_dir)
+        read_messages(spark, data_dir)
         .groupBy("topic", content)
         .agg(F.min(F.struct("arrived_at", "partition_id")).alias("first"))
         .select("topic", "first.*")

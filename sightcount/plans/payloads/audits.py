@@ -12,8 +12,7 @@ from sightcount.functions.times import arrival_date, date_of, is_dated, is_dated
 from sightcount.operators.counting import keyed_sightings
 from sightcount.operators.decode import field_texts, readable
 from sightcount.operators.joins import join_lookup
-from sightcount.sources.captures import read_decoded, spread_if_small
-from sightcount.sources.tables import MESSAGES
+from sightcount.sources.captures import read_decoded, read_messages
 from sightcount.workspace import materialize
 
 # A string literal in either kind of quotes: the opening quote, and the rest.
@@ -72,7 +71,7 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     name = F.col("name")
     last_text = F.get("texts", (F.array_position("names", name) - 1).cast("int"))
     profile = materialize(
-        spread_if_small(MESSAGES.read(spark, data_dir), data_dir)
+        read_messages(spark, data_dir)
         .select("topic", arrival_date().alias("date"), field_texts(marked).alias("fields"))
         .withColumn("names", F.reverse(F.map_keys("fields")))
         .withColumn("texts", F.reverse(F.map_values("fields")))

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightcount.sinks.files import empty_table, read_table, replace_partitions
+from sightcount.sinks.files import read_dates, read_table, replace_partitions
 from sightcount.workspace import Folder
 
 
@@ -32,10 +32,4 @@ class DatedLog:
         return read_table(self.spark, self.path, self.schema)
 
     def read_dates(self, dates: Iterable[date]) -> DataFrame:
-        """The rows of some dates, without so much as listing the files of the others."""
-        wanted = {f"{self.date_column}={day}" for day in dates}
-        names = wanted.intersection(Folder(self.spark, self.path).names())
-        if not names:
-            return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{name}" for name in sorted(names)))
+        return read_dates(self.spark, self.path, self.schema, self.date_column, dates)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,6 +26,18 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
     return spark.read.schema(schema).parquet(path)
 
 
+def read_dates(
+    spark: SparkSession, path: str, schema: str, date_column: str, dates: Iterable[date]
+) -> DataFrame:
+    """Some dates of a table that is laid out by date, without listing the files of the others."""
+    wanted = {f"{date_column}={day}" for day in dates}
+    names = wanted.intersection(Folder(spark, path).names())
+    if not names:
+        return empty_table(spark, schema)
+    reader = spark.read.schema(schema).option("basePath", path)
+    return reader.parquet(*(f"{path}/{name}" for name in sorted(names)))
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` in place of the table at ``path``, and return what was written."""
     rows.write.mode("overwrite").parquet(path)

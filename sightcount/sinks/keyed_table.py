@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sightcount.functions.numbers import sums
-from sightcount.sinks.files import empty_table, laid_out_by
+from sightcount.sinks.files import empty_table, laid_out_by, read_dates
 from sightcount.workspace import Folder, OwnFolder, cached
 
 DELETED = "_deleted"
@@ -66,10 +66,15 @@ class KeyedTable:
 
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``wanted``, whose columns are some of the keys."""
-        layers = self._layers(self._current())
-        if layers and self.date_column in wanted.columns:
+        current = self._current()
+        if current and self.date_column in wanted.columns:
             dates = wanted.agg(F.collect_set(self.date_column)).first()[0]
-            layers = [layer.where(F.col(self.date_column).isin(dates)) for layer in layers]
+            layers = [
+                read_dates(self.spark, folder.path, self._stored_schema, self.date_column, dates)
+                for folder in map(self._folder, current)
+            ]
+        else:
+            layers = self._layers(current)
         return self._visible_rows([rows.join(wanted, wanted.columns, "semi") for rows in layers])
 
     def replace(self, rows: DataFrame, version: int) -> None:

@@ -29,10 +29,15 @@ class OffsetStore:
         self._groups: dict[str, KeyedTable] = {}
 
     def import_commits(self, commits: DataFrame) -> DataFrame:
-        """Take over another store's entries from its log of commits, once, and return them."""
+        """Take over all of another store's entries from its commits, once, and return them."""
         self._imported.replace(current_entries(commits), version=0)
         return self._imported.read()
 
+    def import_group(self, group_id: str, commits: DataFrame) -> None:
+        """Take over one group's entries unless it has saved here. Jobs may do so side by side."""
+        own = commits.where(F.col("group_id") == group_id)
+        self._group(group_id).replace(current_entries(own), version=0)
+
     def is_empty(self) -> bool:
         return not Folder(self.spark, self.path).names()
 
@@ -42,7 +47,7 @@ class OffsetStore:
         return _overlay(imported, self.saved_by(group_id))
 
     def saved_by(self, group_id: str) -> DataFrame:
-        """The entries that a group has written since the import."""
+        """The entries that a group has written itself."""
         return self._group(group_id).read()
 
     def save(self, group_id: str, offsets: DataFrame) -> None:

@@ -18,9 +18,14 @@ def spread_if_small(messages: DataFrame, data_dir: str) -> DataFrame:
     return messages
 
 
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message, for work on its payload."""
+    return spread_if_small(MESSAGES.read(spark, data_dir), data_dir)
+
+
 def read_decoded(spark: SparkSession, data_dir: str, with_orgs: bool = False) -> DataFrame:
     """Every message with its payload decoded."""
-    return decode(spread_if_small(MESSAGES.read(spark, data_dir), data_dir), with_orgs)
+    return decode(read_messages(spark, data_dir), with_orgs)
 
 
 def read_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

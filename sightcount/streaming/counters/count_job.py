@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sightcount.functions.faces import face_count, sighting_count
+from sightcount.functions.faces import face_count
 from sightcount.operators import counting, offsets
 from sightcount.operators.decode import decode
 from sightcount.operators.unnest import defective_faces
@@ -165,19 +165,17 @@ class CountJob:
 
     def _outputs(self, decoded: DataFrame) -> dict[str, DataFrame]:
         key = self.settings.key
-        countable = counting.is_countable(key)
         tables = {
             "ranges": decoded.groupBy(*_PER_BATCH, *PARTITION).agg(
                 F.min("msg_offset").alias("from_offset"),
                 (F.max("msg_offset") + 1).alias("until_offset"),
-                F.count("*").alias("messages"),
-                F.sum(F.when(countable, sighting_count()).otherwise(0)).alias("sightings"),
+                *counting.volume(key),
             ),
             "counts": counting.count_sightings(decoded, key, _PER_BATCH, self.settings.time_zone),
             "quarantine": counting.rejected(decoded, key, _PER_BATCH),
         }
         if self.settings.report_faces:
-            counted = decoded.where(countable & F.col("faces").isNotNull())
+            counted = decoded.where(counting.is_countable(key) & F.col("faces").isNotNull())
             by_size = counted.groupBy(*_PER_BATCH, face_count().alias("faces"))
             tables["face_counts"] = by_size.agg(F.count("*").alias("messages"))
             tables["faces_without_ids"] = defective_faces(counted).select(
@@ -186,18 +184,19 @@ class CountJob:
         return tables
 
     def _write_pass(self, messages: DataFrame, first_batch: int) -> None:
-        place = f"run={self.run_name}/first_batch={first_batch}"
+        settings, place = self.settings, f"run={self.run_name}/first_batch={first_batch}"
         with cached(self._decode(messages)) as decoded:
-            # Counting fills the cache, so that the writes below don't each parse the payloads.
-            log.info("%s: %d messages in %s", self.settings.group_id, decoded.count(), place)
-            if self.settings.strict:
-                counting.fail_on_poison(decoded, self.settings.key)
+            # The tally fills the cache, so that the writes below don't each parse the payloads.
+            tally = decoded.agg(F.count("*"), F.count(counting.reject_reason(settings.key))).first()
+            log.info("%s, %s: %d messages, %d rejected", settings.group_id, place, *tally)
+            if settings.strict:
+                counting.fail_on_poison(decoded, settings.key)
             tables = self._outputs(decoded)
             writes = [
                 partial(replace_table, rows, f"{self.out}/{name}/{place}")
                 for name, rows in tables.items()
             ]
             written = dict(zip(tables, run_together(self.spark, writes), strict=True))
-        if self.settings.write_lines:
-            lines = counting.result_lines(written["counts"], self.settings.key, _PER_BATCH)
+        if settings.write_lines:
+            lines = counting.result_lines(written["counts"], settings.key, _PER_BATCH)
             replace_batch_lines(lines, f"{self.out}/lines/run={self.run_name}")

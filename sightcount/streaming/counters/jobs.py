@@ -106,7 +106,7 @@ def live_count_job(
 
     The offsets are kept in ``offset_store``, so the job can be set up anew in another folder and
     still go on where it was. If ``data_dir`` has a log of commits from an earlier system, the
-    store takes over its entries on the first start.
+    store takes over the group's entries on the first start.
     """
     if feed.broker is None:
         raise ValueError("A live count needs a feed with a broker.")
@@ -125,7 +125,7 @@ def _count(
 ) -> DataFrame:
     job = CountJob(spark, settings, output_folder(spark, out_dir, "counter"))
     if commits is not None:
-        job.store.import_commits(commits)
+        job.store.import_group(settings.group_id, commits)
     job.run(data_dir, feed)
     return job.totals()
 
@@ -142,7 +142,7 @@ def both_jobs_side_by_side(
         CountJob(spark, settings, f"{out}/{settings.group_id}")
         for settings in (RAW_COUNTER, DAY_COUNTER)
     )
-    wait_for([raw.start(data_dir, feed), day.start(data_dir, feed)], feed)
+    wait_for((job.start(data_dir, feed) for job in (raw, day)), feed)
 
     raw_counts = raw.read("counts").selectExpr("device_id", "num AS raw_num", "0 AS day_num")
     day_counts = day.read("counts").selectExpr("device_id", "0 AS raw_num", "num AS day_num")

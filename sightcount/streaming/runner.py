@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.errors import StreamingQueryException
@@ -48,10 +48,14 @@ def start_batches(
         return writer.start()
 
 
-def wait_for(queries: Sequence[StreamingQuery], feed: Feed) -> None:
-    """Wait until all streams have ended. One's failure is raised only then, and stops no other."""
-    failures = []
+def wait_for(starting: Iterable[StreamingQuery], feed: Feed) -> None:
+    """Wait until all streams have ended. One's failure is raised only then, and stops no other.
+
+    If one can't even start, those before it are stopped.
+    """
+    queries, failures = [], []
     try:
+        queries.extend(starting)
         for query in queries:
             try:
                 if feed.follow and feed.until_idle:

@@ -13,6 +13,7 @@ from sightcount.functions.keys import ORG_DAY_KEY
 from sightcount.sinks.offset_store import OffsetStore
 from sightcount.sources.feed import Feed
 from sightcount.streaming.counters import jobs, recovery
+from sightcount.streaming.counters.audit import count_audit
 from sightcount.streaming.counters.count_job import CountJob
 from sightcount.streaming.counters.settings import DAY_COUNTER, RAW_COUNTER
 from tests.support import START, at, message, payload, rows_of, write_tables
@@ -202,6 +203,19 @@ def test_a_repeated_batch_stands_once_in_every_output(spark, tmp_path, out, stop
     assert saved(job.store) == {0: 11}
 
 
+def test_the_audit_finds_doubled_and_skipped_messages(spark, tmp_path, out):
+    rows = sightings_at(range(7)) + sightings_at([0], 1) + sightings_at([0, 1], 2)
+    commits = [(1, "day_counter", "main", 2, "1", at(START))]
+    data_dir = write_tables(tmp_path, capture_messages=rows, offset_commits=commits)
+    replaying = replace(DAY_COUNTER, save_batch_start=True)
+    jobs.day_key_job_checked_resume(spark, data_dir, out, settings=replaying)
+    CountJob(spark, DAY_COUNTER, out, run_name="second").run(data_dir)
+    write_tables(tmp_path, capture_messages=sightings_at([1], partition=1))
+
+    verdicts = count_audit(spark, data_dir, out).select("messages", "written_messages", "verdict")
+    assert rows_of(verdicts) == [(1, 1, "ok"), (2, 1, "short"), (7, 9, "surplus")]
+
+
 def test_settings_reject_a_cap_of_zero():
     with pytest.raises(ValueError, match="intake_cap"):
         replace(RAW_COUNTER, intake_cap=0)
