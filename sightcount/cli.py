@@ -1,4 +1,4 @@
-"""The command line: ``python -m sightcount <job> --data DIR [--out DIR] [the job's options]``."""
+"""The command line: ``python -m sightcount <job> --data DIR [options]``."""
 
 from __future__ import annotations
 
@@ -55,8 +55,8 @@ def build_parser() -> argparse.ArgumentParser:
             name, help=text.splitlines()[0], description=text, argument_default=argparse.SUPPRESS
         )
         command.add_argument("--data", default=".", help="the folder of the input tables")
-        command.add_argument("--out", default=None, help="a folder for this job's output alone")
-        command.add_argument("--master", default=None)
+        command.add_argument("--result", default=None, help="write the returned rows to this table")
+        command.add_argument("--master", default=None, help="unless spark-submit sets it")
         command.add_argument("--shuffle-partitions", type=int, default=None)
         _add_job_options(command, job)
     return parser
@@ -66,9 +66,7 @@ def job_options(job: Job, args: argparse.Namespace) -> dict[str, Any]:
     """The keyword arguments that a parsed command line gives to its job."""
     given, options = vars(args), {}
     for name, parameter in _own_parameters(job).items():
-        if name == "out_dir":
-            options[name] = args.out
-        elif name in given:
+        if name in given:
             options[name] = given[name]
         elif name in ("feed", "settings"):
             names = {field.name for field in dataclasses.fields(parameter.default)}
@@ -82,24 +80,24 @@ def job_options(job: Job, args: argparse.Namespace) -> dict[str, Any]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run a job, and write its result to ``<out>/result`` or else show its first rows."""
+    """Run a job, and write the rows that it returns or else show the first of them."""
     parser = build_parser()
     args = parser.parse_args(argv)
     if "brokers" in args and "topic" not in args:
         parser.error("--brokers needs at least one --topic")
     job = JOBS[args.job]
     options = job_options(job, args)
-    if options.get("feed", BACKLOG).follow and args.out is None:
+    if options.get("feed", BACKLOG).follow and "out_dir" not in options:
         parser.error("following a feed needs --out, or the progress would be lost at the end")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("sightcount").setLevel(logging.INFO)
     spark = build_session(f"sightcount {args.job}", args.master, args.shuffle_partitions)
     result = job(spark, args.data, **options)
-    if args.out is None:
+    if args.result is None:
         result.show(truncate=60)
     else:
-        replace_table(result, f"{args.out}/result")
+        replace_table(result, args.result)
 
 
 def _own_parameters(job: Job) -> dict[str, inspect.Parameter]:
@@ -116,7 +114,9 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
                 if field.name != "interval" or "settings" not in parameters:
                     default = getattr(parameter.default, field.name)
                     _add_option(command, field.name, field.type, default)
-        elif name != "out_dir":
+        elif name == "out_dir":
+            command.add_argument("--out", dest=name, help="where the job keeps tables and progress")
+        else:
             _add_option(command, name, parameter.annotation, parameter.default)
         if isinstance(parameter.default, Feed):
             repeated = {"type": assignment, "action": "append"}

@@ -25,38 +25,38 @@ FINISH_EDGES = 500_000
 def connected_components(edges: DataFrame) -> DataFrame:
     """Name each component of an undirected graph after its smallest node.
 
-    ``edges`` has the text columns ``a`` and ``b``. Returns a stored table of ``node`` and
-    ``label`` for the nodes that have an edge to another.
+    ``edges`` has the text columns ``a`` and ``b``; a lone node is an edge to itself. Returns each
+    ``node`` with its component's ``label`` and ``size``.
 
     The graph is shrunk by randomised contraction (Bögeholz et al., 2020): in each pass every node
     merges into the neighbour with the lowest hash. That removes a constant share of the nodes on
     average, even from a long chain, so the passes are few and their cost falls geometrically.
     """
-    merges = []
-    edges = materialize(_simple(edges), "edges")
-    while edges.count() > FINISH_EDGES:
+    edges, merges = materialize(edges.distinct(), "edges"), []
+    while not merges or edges.count() > FINISH_EDGES:
         merge = materialize(_lowest_neighbours(edges, seed=len(merges)), "merges")
+        edges = materialize(_simple(relabel(relabel(edges, "a", merge), "b", merge)), "edges")
         merges.append(merge)
-        half_moved = materialize(relabel(edges, "a", merge), "edges")
-        edges = materialize(_simple(relabel(half_moved, "b", merge)), "edges")
 
     labels = edges.repartition(1).mapInArrow(_label_remainder, "node string, label string")
-    labels = materialize(labels, "labels")
-    if not merges:
-        return labels
     for merge in reversed(merges):
-        labels = materialize(relabel(merge, "label", labels), "labels")
-    smallest = labels.groupBy("label").agg(F.min("node")).toDF("node", "label")
-    return materialize(relabel(labels, "label", materialize(smallest, "names")), "labels")
+        labels = relabel(merge, "label", materialize(labels, "labels"))
+    return _named_after_smallest(materialize(labels, "labels"))
 
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace each value of ``column`` that is a ``node`` in ``labels`` by its ``label``."""
-    lookup = labels.select(F.col("node").alias(column), F.col("label").alias("_label"))
-    labelled = join_lookup(rows, lookup, [column], "left")
+    """Replace each value of ``column`` that is a ``node`` in stored ``labels`` by its ``label``."""
+    moved = labels.where(F.col("node") != F.col("label")).select("node", "label")
+    labelled = join_lookup(rows, moved.toDF(column, "_label"), [column], "left")
     return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
+def _named_after_smallest(labels: DataFrame) -> DataFrame:
+    names = labels.groupBy("label").agg(F.min("node").alias("name"), F.count("*").alias("size"))
+    named = join_lookup(labels, materialize(names, "names"), ["label"])
+    return named.select("node", F.col("name").alias("label"), "size")
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return ordered.where(F.col("a") != F.col("b")).distinct()

@@ -33,6 +33,7 @@ class DailyCountTables:
         self.detail_path = f"{out}/detail"
         self.summary_path = f"{out}/summary"
         self._own_detail: OwnFolder | None = None
+        self._own_dates: set[date] = set()
 
     def detail(self) -> DataFrame:
         return read_table(self.spark, self.detail_path, _DETAIL).select(*DAILY_KEY, "num")
@@ -47,6 +48,7 @@ class DailyCountTables:
         """Make the counts of the dated ``captures`` the whole detail table."""
         counts = laid_out_by(daily_counts(captures), "capture_date")
         self._own_detail = OwnFolder(self.spark, self.detail_path, counts)
+        self._own_dates = set(self.detail_dates())
 
     def rebuild(self, captures: DataFrame, first: date | None, last: date | None) -> None:
         """Count the dated ``captures`` from ``first`` to ``last``, replacing just their dates."""
@@ -61,20 +63,18 @@ class DailyCountTables:
         """Move the totals of the dates before ``cutoff`` to the summary, and drop their detail.
 
         A date is summarised once and before any of it is dropped, so a rerun after a stop at any
-        point gives the same totals. Detail is dropped only from a table that this run has made.
-        For any other table the expired folders are returned, for its owner to remove.
+        point gives the same totals. Only dates that this run has loaded are dropped. The folders
+        of any others are returned, for the table's owner to remove.
         """
-        expired = [day for day in self.detail_dates() if day < cutoff]
-        if pending := set(expired).difference(self._dates(self.summary_path)):
+        expired = {day for day in self.detail_dates() if day < cutoff}
+        if pending := expired.difference(self._dates(self.summary_path)):
             rows = self.detail().where(F.col("capture_date").isin(pending))
             replace_partitions(_device_totals(rows), self.summary_path, "capture_date")
 
-        folders = [f"{_DATE_PREFIX}{day}" for day in expired]
-        if self._own_detail is None:
-            return [f"{self.detail_path}/{name}" for name in folders]
-        for name in folders:
-            self._own_detail.remove(name)
-        return []
+        for day in sorted(expired & self._own_dates):
+            self._own_detail.remove(f"{_DATE_PREFIX}{day}")
+        others = sorted(expired - self._own_dates)
+        return [f"{self.detail_path}/{_DATE_PREFIX}{day}" for day in others]
 
     def _dates(self, path: str) -> list[date]:
         names = [name for name in Folder(self.spark, path).names() if name.startswith(_DATE_PREFIX)]

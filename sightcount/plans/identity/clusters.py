@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from sightcount.operators.components import connected_components, relabel
 from sightcount.operators.decode import readable, with_capture_date
-from sightcount.operators.joins import join_lookup
 from sightcount.operators.unnest import identified_faces
 from sightcount.sinks.files import replace_table
 from sightcount.sinks.keyed_table import KeyedTable
@@ -20,10 +19,8 @@ from sightcount.workspace import materialize, output_folder
 
 def entity_id_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the mapping from each id in the archive to its cluster, with the cluster's size."""
-    mapping = materialize(cluster_ids(read_archive(spark, data_dir)), "clusters")
-    sizes = mapping.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    sized = join_lookup(mapping, sizes, ["cluster_id"]).select(*mapping.columns, "cluster_size")
-    return replace_table(sized, f"{output_folder(spark, out_dir, 'clusters')}/clusters")
+    mapping = cluster_ids(read_archive(spark, data_dir))
+    return replace_table(mapping, f"{output_folder(spark, out_dir, 'clusters')}/clusters")
 
 
 def id_cluster_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -49,10 +46,10 @@ def merged_entity_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = materialize(
         _listed_ids(captures).select(*day, "anchor", "entity_id", "leads_face"), "listed-ids"
     )
-    labels = connected_components(listed.select("anchor", "entity_id").toDF("a", "b"))
+    labels = connected_components(_links(listed))
     counted = listed.dropna(subset="capture_date").withColumnRenamed("anchor", "cluster_id")
     return (
-        relabel(counted, "cluster_id", labels)
+        relabel(counted, "cluster_id", materialize(labels, "clusters"))
         .groupBy("cluster_id", *day)
         .agg(
             F.count_if("leads_face").alias("faces"),
@@ -63,10 +60,9 @@ def merged_entity_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_ids(captures: DataFrame) -> DataFrame:
-    """Each distinct ``entity_id`` in the captures, with its ``cluster_id``."""
-    links = _links(captures)
-    ids = links.select("entity_id").distinct().withColumn("cluster_id", F.col("entity_id"))
-    return relabel(ids, "cluster_id", connected_components(links.toDF("a", "b")))
+    """Each distinct ``entity_id`` in the captures, with its ``cluster_id`` and ``cluster_size``."""
+    components = connected_components(_links(_listed_ids(captures)))
+    return components.toDF("entity_id", "cluster_id", "cluster_size")
 
 
 def cluster_changes(mapping: DataFrame, captures: DataFrame) -> DataFrame:
@@ -74,15 +70,17 @@ def cluster_changes(mapping: DataFrame, captures: DataFrame) -> DataFrame:
 
     Each stored cluster enters the graph as a single node, so the old links aren't needed again.
     """
-    links, stored = _links(captures), mapping.toDF("node", "label")
-    edges = relabel(relabel(links, "anchor", stored), "entity_id", stored)
-    new_ids = links.select("entity_id").distinct().join(mapping, "entity_id", "left_anti")
+    links = materialize(_links(_listed_ids(captures)).distinct(), "links")
+    stored = mapping.toDF("node", "label")
+    merged = connected_components(relabel(relabel(links, "a", stored), "b", stored))
+    listed = links.select(F.col("b").alias("entity_id")).distinct()
+    new_ids = listed.join(mapping, "entity_id", "left_anti")
     ids = mapping.unionByName(new_ids, allowMissingColumns=True).select(
         "entity_id",
         F.col("cluster_id").alias("old_cluster_id"),
         F.coalesce("cluster_id", "entity_id").alias("new_cluster_id"),
     )
-    moved = relabel(ids, "new_cluster_id", connected_components(edges.toDF("a", "b")))
+    moved = relabel(ids, "new_cluster_id", materialize(merged, "clusters"))
     return moved.where(~F.col("new_cluster_id").eqNullSafe(F.col("old_cluster_id")))
 
 
@@ -96,5 +94,5 @@ def _listed_ids(captures: DataFrame) -> DataFrame:
     )
 
 
-def _links(captures: DataFrame) -> DataFrame:
-    return materialize(_listed_ids(captures).select("anchor", "entity_id").distinct(), "links")
+def _links(listed_ids: DataFrame) -> DataFrame:
+    return listed_ids.select("anchor", "entity_id").toDF("a", "b")

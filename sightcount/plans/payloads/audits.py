@@ -66,19 +66,16 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the top-level fields of each topic's payloads by JSON type, known fields or not."""
     # Parsed to text, "7" and 7 look alike. A mark at the start of every string tells them apart.
     marked = F.regexp_replace("payload", _STRING_LITERAL, f"$1$3{_STRING_MARK}$2$4")
-    # The extra null name makes one row per object, which gives the topic's total in the same pass.
-    names = F.array_append(F.array_distinct("names"), F.lit(None).cast("string"))
+    # The extra null entry makes one row per object, which gives the topic's total in the same pass.
+    entries = F.concat(_last_of_each_name(F.col("fields")), F.array(F.lit(None)))
     name = F.col("name")
-    last_text = F.get("texts", (F.array_position("names", name) - 1).cast("int"))
     profile = materialize(
         read_messages(spark, data_dir)
         .select("topic", arrival_date().alias("date"), field_texts(marked).alias("fields"))
-        .withColumn("names", F.reverse(F.map_keys("fields")))
-        .withColumn("texts", F.reverse(F.map_values("fields")))
-        .withColumn("name", F.explode_outer(names))
-        .groupBy("topic", name, _json_type(last_text).alias("json_type"))
+        .select("topic", "date", F.inline(entries).alias("name", "text"))
+        .groupBy("topic", name, _json_type(F.col("text")).alias("json_type"))
         .agg(
-            F.count("names").alias("messages"),
+            F.count("*").alias("messages"),
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),
         ),
@@ -96,6 +93,18 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _last_of_each_name(fields: Column) -> Column:
+    """The entries of a parsed object, without those that a later one of the same name overrides."""
+    names, entries = F.map_keys(fields), F.map_entries(fields)
+    size = F.array_size(names)
+
+    def is_last(entry: Column, place: Column) -> Column:
+        return ~F.array_contains(F.slice(names, place + 2, size), entry["key"])
+
+    has_repeats = F.array_size(F.array_distinct(names)) < size
+    return F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
+
+
 def _json_type(marked_text: Column) -> Column:
     json_type = F.when(marked_text.isNull(), "null")
     for first_character, name in _TYPE_BY_FIRST_CHARACTER.items():

@@ -11,6 +11,7 @@ from sightcount.operators.decode import decode, decode_bytes
 from sightcount.sources.captures import spread_if_small
 from sightcount.sources.kafka import Broker, messages_from_records
 from sightcount.sources.tables import MESSAGES, WIRE_MESSAGES, Table
+from sightcount.workspace import expected_cores
 
 # By default a trigger takes one file split per core, so a backlog is worked off in steps that
 # fit the cluster's memory, and a failure repeats only one of them.
@@ -50,7 +51,7 @@ class Feed:
     def table(self, spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
         if self.max_files is not None:
             return table.stream(spark, data_dir, maxFilesPerTrigger=self.max_files)
-        size = self.max_bytes or spark.sparkContext.defaultParallelism * _TRIGGER_BYTES_PER_CORE
+        size = self.max_bytes or expected_cores(spark) * _TRIGGER_BYTES_PER_CORE
         return table.stream(spark, data_dir, maxBytesPerTrigger=size)
 
     def messages(self, spark: SparkSession, data_dir: str) -> DataFrame:

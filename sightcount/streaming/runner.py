@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sightcount.sinks.keyed_table import KeyedTable
 from sightcount.sources.feed import Feed
+from sightcount.workspace import expected_cores
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -103,7 +104,7 @@ def run_upserts(
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in what the session leaves unset, for as long as a new stream takes to copy it."""
     # A stream's state keeps its first number of partitions, and Spark never coalesces them.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    partitions = {"spark.sql.shuffle.partitions": str(expected_cores(spark))}
     defaults = {**_STREAM_DEFAULTS, **partitions}
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 T = TypeVar("T")
 
+_LEAST_CLUSTER_CORES = 200
+
 # Write all partitions of a table and then its _SUCCESS file, whatever the session's settings are.
 _WHOLE_AND_MARKED = {
     "partitionOverwriteMode": "static",
@@ -78,13 +80,23 @@ class OwnFolder(Folder):
         self._fs.deleteOnExit(self._path)
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def expected_cores(spark: SparkSession) -> int:
+    """The cores to plan a long run for. A cluster's executors may still be starting."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, _LEAST_CLUSTER_CORES)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors share, named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not _is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="sightcount-"))
     return context.getCheckpointDir()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -44,7 +45,7 @@ def test_options_of_a_live_count():
 
 def test_options_that_are_not_given_keep_the_jobs_defaults():
     line = "archive_backfill --first-date 2024-10-01"
-    assert options(line) == {"out_dir": None, "first_date": date(2024, 10, 1)}
+    assert options(line) == {"first_date": date(2024, 10, 1)}
 
 
 @pytest.mark.parametrize(
@@ -55,6 +56,7 @@ def test_options_that_are_not_given_keep_the_jobs_defaults():
         "stream_visits --follow",
         "stream_visits --brokers b",
         "offset_gaps --follow",
+        "offset_gaps --out o",
         "live_count_job --brokers b --topic main=1",
     ],
 )
@@ -65,7 +67,12 @@ def test_bad_command_lines_are_refused(line):
 
 def test_a_result_is_written_or_shown(spark, small_dir, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda *_: spark)
-    cli.main(["saved_offsets", "--data", small_dir, "--out", str(tmp_path)])
+    cli.main(["saved_offsets", "--data", small_dir, "--result", f"{tmp_path}/result"])
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), small_dir, "saved_offsets")
     cli.main(["saved_offsets", "--data", small_dir])
     assert "invalid_commits" in capsys.readouterr().out
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []

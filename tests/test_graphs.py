@@ -109,9 +109,12 @@ def test_contraction_of_chains_and_stars(spark, monkeypatch, finish_edges, broad
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     edges = [(f"chain-{no:03}", f"chain-{no + 1:03}") for no in range(300)]
     edges += [("zhub", f"leaf-{no}") for no in range(300)]
-    edges += [(f"pair-{no}", f"pair-{no}b") for no in range(30)] + [("leaf-7", "leaf-7")]
+    edges += [(f"pair-{no}", f"pair-{no}b") for no in range(30)]
+    edges += [("leaf-7", "leaf-7"), ("lone", "lone"), ("pair-0b", "pair-0")]
     result = components.connected_components(spark.createDataFrame(edges, "a string, b string"))
-    assert_same_rows(result, clusters_of(edges).items())
+    names = clusters_of(edges)
+    sizes = Counter(names.values())
+    assert_same_rows(result, [(node, name, sizes[name]) for node, name in names.items()])
 
 
 def test_ancestors_to_any_depth_and_around_cycles(spark):
