@@ -45,14 +45,23 @@ _PARSERS: dict[str, Callable[[str], Any]] = {
     "CountKey": count_key,
 }
 
+# These parameters are dataclasses, whose fields become options in their place.
+_BUNDLES = ("feed", "settings")
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sightcount", description="Run a job or a report.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for name, job in JOBS.items():
-        text = inspect.getdoc(job)
+        text, parameters = inspect.getdoc(job), _own_parameters(job)
+        bundles = [parameters[name].default for name in _BUNDLES if name in parameters]
         command = commands.add_parser(
-            name, help=text.splitlines()[0], description=text, argument_default=argparse.SUPPRESS
+            name,
+            help=text.splitlines()[0],
+            description=text,
+            epilog="\n\n".join(map(inspect.getdoc, bundles)),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+            argument_default=argparse.SUPPRESS,
         )
         command.add_argument("--data", default=".", help="the folder of the input tables")
         command.add_argument("--result", default=None, help="write the returned rows to this table")
@@ -68,7 +77,7 @@ def job_options(job: Job, args: argparse.Namespace) -> dict[str, Any]:
     for name, parameter in _own_parameters(job).items():
         if name in given:
             options[name] = given[name]
-        elif name in ("feed", "settings"):
+        elif name in _BUNDLES:
             names = {field.name for field in dataclasses.fields(parameter.default)}
             changes = {field: given[field] for field in names.intersection(given)}
             options[name] = dataclasses.replace(parameter.default, **changes)
@@ -108,7 +117,7 @@ def _own_parameters(job: Job) -> dict[str, inspect.Parameter]:
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     parameters = _own_parameters(job)
     for name, parameter in parameters.items():
-        if name in ("feed", "settings"):
+        if name in _BUNDLES:
             for field in dataclasses.fields(parameter.default):
                 # A counting job's own batch interval takes the place of the feed's.
                 if field.name != "interval" or "settings" not in parameters:

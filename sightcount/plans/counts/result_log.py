@@ -9,6 +9,7 @@ from sightcount.functions.keys import DAY_KEY, RAW_KEY, CountKey
 from sightcount.operators.counting import keyed_sightings, result_lines
 from sightcount.operators.decode import decode
 from sightcount.operators.offsets import held_ranges, with_batch_no
+from sightcount.settings import RAW_COUNTER
 from sightcount.sinks.files import replace_batch_lines, replace_table
 from sightcount.sources.captures import read_messages
 from sightcount.sources.result_log import parse_result_lines, read_log
@@ -17,7 +18,10 @@ from sightcount.workspace import materialize, output_folder
 
 
 def result_lines_export(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, intake_cap: int = 500
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    intake_cap: int = RAW_COUNTER.intake_cap,
 ) -> DataFrame:
     """Write the lines that the raw-key job logs while it catches up, in a folder per batch."""
     held = materialize(held_ranges(MESSAGES.read(spark, data_dir)), "held")

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightcount.functions.numbers import sums
 from sightcount.operators.components import connected_components, relabel
 from sightcount.operators.decode import readable, with_capture_date
 from sightcount.operators.unnest import identified_faces
@@ -43,19 +44,19 @@ def merged_entity_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per cluster, device and day, so that a face counts once and not once per id."""
     day = ["device_id", "capture_date"]
     captures = with_capture_date(readable(read_decoded(spark, data_dir)))
+    # A face is counted with its first id.
     listed = materialize(
-        _listed_ids(captures).select(*day, "anchor", "entity_id", "leads_face"), "listed-ids"
+        _listed_ids(captures)
+        .groupBy(*day, "anchor", "entity_id")
+        .agg(F.count_if(F.col("place") == 0).alias("faces"), F.count("*").alias("sightings")),
+        "listed-ids",
     )
-    labels = connected_components(_links(listed))
+    labels = materialize(connected_components(_links(listed)), "clusters")
     counted = listed.dropna(subset="capture_date").withColumnRenamed("anchor", "cluster_id")
     return (
-        relabel(counted, "cluster_id", materialize(labels, "clusters"))
+        relabel(counted, "cluster_id", labels)
         .groupBy("cluster_id", *day)
-        .agg(
-            F.count_if("leads_face").alias("faces"),
-            F.count("*").alias("sightings"),
-            F.count_distinct("entity_id").alias("ids"),
-        )
+        .agg(*sums("faces", "sightings"), F.count_distinct("entity_id").alias("ids"))
     )
 
 
@@ -90,7 +91,6 @@ def _listed_ids(captures: DataFrame) -> DataFrame:
         identified_faces(captures)
         .withColumn("anchor", F.array_min("ids"))
         .select("*", F.posexplode("ids").alias("place", "entity_id"))
-        .withColumn("leads_face", F.col("place") == 0)
     )
 
 

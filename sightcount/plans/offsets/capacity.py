@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from sightcount.functions.numbers import floor_div
 from sightcount.operators.joins import join_lookup
 from sightcount.operators.ordered import BLOCK, block_of, with_block, with_running_sums
+from sightcount.settings import COUNTERS
 from sightcount.sources.captures import read_arrivals
 from sightcount.sources.tables import MESSAGES, PARTITION
 from sightcount.workspace import materialize
@@ -37,7 +39,10 @@ class Intake:
         ]
 
 
-JOB_INTAKES = (Intake("raw", 10_000_000, 500), Intake("day", 10_000, 5))
+JOB_INTAKES = tuple(
+    Intake(job.key.name, job.batch_interval // timedelta(microseconds=1), job.intake_cap)
+    for job in COUNTERS.values()
+)
 
 
 def rate_cap_wait(

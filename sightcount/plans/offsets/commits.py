@@ -11,6 +11,7 @@ from sightcount.operators.decode import decode, is_readable
 from sightcount.operators.joins import fits_broadcast
 from sightcount.operators.offsets import ENTRY, valid_commits
 from sightcount.operators.ordered import block_of, range_sums, with_previous, with_running_sums
+from sightcount.settings import COUNTERS
 from sightcount.sources.captures import spread_if_small
 from sightcount.sources.tables import COMMITS, MESSAGES, PARTITION, POSITION
 from sightcount.workspace import materialize
@@ -65,7 +66,7 @@ def _near_rewinds(messages: DataFrame, rewinds: DataFrame) -> DataFrame:
 
 
 def shared_offset_conflicts(
-    spark: SparkSession, data_dir: str, groups: tuple[str, ...] = ("raw_counter", "day_counter")
+    spark: SparkSession, data_dir: str, groups: tuple[str, ...] = tuple(COUNTERS)
 ) -> DataFrame:
     """Show how far each job would skip or replay if the groups saved to one shared entry."""
     commits = valid_commits(COMMITS.read(spark, data_dir)).where(F.col("group_id").isin(*groups))

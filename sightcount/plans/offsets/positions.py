@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from sightcount.functions.numbers import excess
 from sightcount.operators.joins import join_lookup
 from sightcount.operators.offsets import ENTRY, current_entries, held_ranges, plan_starts
+from sightcount.settings import RAW_COUNTER
 from sightcount.sinks.offset_store import OffsetStore
 from sightcount.sources.tables import COMMITS, MESSAGES, PARTITION, POSITION
 from sightcount.workspace import materialize, output_folder
 
+_GROUP_LANES = 16
+
 
 def saved_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each group's current offset per partition, null where its last commit is unreadable."""
@@ -27,16 +30,17 @@ def usable_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide where each group must begin in each partition, and why if not at its saved offset."""
     entries = materialize(saved_offsets(spark, data_dir), "saved-offsets")
-    # The list of groups has one name per consuming application, however large the tables are.
-    wanted = (
-        held_ranges(MESSAGES.read(spark, data_dir))
-        .withColumn("groups", entries.agg(F.collect_set("group_id")).scalar())
-        .withColumn("group_id", F.explode("groups"))
-    )
-    return plan_starts(wanted, entries)
+    # Every group gets a row for every partition. The groups are shared out among lanes for that.
+    own_lane = F.pmod(F.hash("group_id"), F.lit(_GROUP_LANES))
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(_GROUP_LANES - 1)))
+    groups = entries.select("group_id").distinct().withColumn("lane", own_lane)
+    held = held_ranges(MESSAGES.read(spark, data_dir)).withColumn("lane", every_lane)
+    return plan_starts(held.join(groups, "lane"), entries)
 
 
-def next_batch_messages(spark: SparkSession, data_dir: str, intake_cap: int = 500) -> DataFrame:
+def next_batch_messages(
+    spark: SparkSession, data_dir: str, intake_cap: int = RAW_COUNTER.intake_cap
+) -> DataFrame:
     """Fetch the messages that each group's next batch would take under the intake cap.
 
     A batch lies within two neighbouring stretches of ``intake_cap`` offsets. Joining on these keeps
@@ -57,7 +61,10 @@ def next_batch_messages(spark: SparkSession, data_dir: str, intake_cap: int = 50
 
 
 def offset_store_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, group_id: str = "raw_counter"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    group_id: str = RAW_COUNTER.group_id,
 ) -> DataFrame:
     """Record in the offset store that a group has read everything, and show each entry's change."""
     store = OffsetStore(spark, f"{output_folder(spark, out_dir, 'offset-store')}/offsets")

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from sightcount.operators.decode import decode_bytes
 from sightcount.sources.tables import POSITION
+from sightcount.workspace import expected_cores
 
 # The connector's code for the oldest offset that a partition still holds.
 _EARLIEST = -2
 
+_RECORDS_PER_TASK = 500_000
+
 SavedOffsets = Mapping[tuple[str, int], int | None]
 
 
@@ -64,8 +67,16 @@ class Broker:
         return {**options, **self.options}
 
     def records(self, spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
-        """The stream of Kafka records, still in bytes."""
-        return spark.readStream.format("kafka").options(**options).load()
+        """The stream of Kafka records, still in bytes.
+
+        Unless ``options`` say otherwise, a backlog comes in triggers of one task per core, and a
+        busy partition is shared among several tasks.
+        """
+        reader = spark.readStream.format("kafka").options(
+            maxOffsetsPerTrigger=expected_cores(spark) * _RECORDS_PER_TASK,
+            maxRecordsPerPartition=_RECORDS_PER_TASK,
+        )
+        return reader.options(**options).load()
 
 
 def messages_from_records(records: DataFrame) -> DataFrame:

@@ -9,10 +9,10 @@ from sightcount.functions.numbers import sums
 from sightcount.operators.counting import volume
 from sightcount.operators.decode import decode
 from sightcount.operators.joins import join_lookup
+from sightcount.settings import DAY_COUNTER, CountSettings
 from sightcount.sources.captures import read_messages
 from sightcount.sources.tables import PARTITION
 from sightcount.streaming.counters.count_job import CountJob
-from sightcount.streaming.counters.settings import DAY_COUNTER, CountSettings
 from sightcount.workspace import output_folder
 
 _VOLUMES = ["messages", "sightings", "written_messages", "written_sightings"]

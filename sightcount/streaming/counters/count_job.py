@@ -17,13 +17,13 @@ from sightcount.functions.faces import face_count
 from sightcount.operators import counting, offsets
 from sightcount.operators.decode import decode
 from sightcount.operators.unnest import defective_faces
+from sightcount.settings import CountSettings
 from sightcount.sinks.files import empty_table, replace_batch_lines, replace_table
 from sightcount.sinks.offset_store import OffsetStore
 from sightcount.sources.feed import BACKLOG, Feed
 from sightcount.sources.kafka import Broker, messages_from_records
 from sightcount.sources.tables import MESSAGES, PARTITION, POSITION
 from sightcount.streaming.counters.progress import BatchProgress
-from sightcount.streaming.counters.settings import CountSettings
 from sightcount.streaming.runner import start_batches, wait_for
 from sightcount.workspace import Folder, cached, run_together
 

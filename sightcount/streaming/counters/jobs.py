@@ -11,11 +11,11 @@ from sightcount.functions.keys import DAY_KEY
 from sightcount.functions.numbers import floor_to
 from sightcount.functions.times import arrival_seconds
 from sightcount.operators.counting import keyed_sightings
+from sightcount.settings import COUNTERS, DAY_COUNTER, RAW_COUNTER, CountSettings
 from sightcount.sinks.files import read_table, replace_table
 from sightcount.sources.feed import BACKLOG, LIVE, WIRE_BACKLOG, Feed
 from sightcount.sources.tables import COMMITS
 from sightcount.streaming.counters.count_job import CountJob
-from sightcount.streaming.counters.settings import COUNTERS, DAY_COUNTER, RAW_COUNTER, CountSettings
 from sightcount.streaming.runner import run_batches, wait_for
 from sightcount.workspace import output_folder
 

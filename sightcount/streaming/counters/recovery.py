@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from sightcount.functions.numbers import LONG_MAX, sums
 from sightcount.operators.offsets import held_ranges, widest_range
+from sightcount.settings import DAY_COUNTER, RAW_COUNTER
 from sightcount.sinks.offset_store import OffsetStore
 from sightcount.sources.feed import BACKLOG, Feed
 from sightcount.sources.tables import MESSAGES, PARTITION
 from sightcount.streaming.counters.count_job import CountJob
-from sightcount.streaming.counters.settings import DAY_COUNTER, RAW_COUNTER
 from sightcount.workspace import output_folder
 
 # Batches line up with a partition's lowest offset only if one trigger sees all of the files.

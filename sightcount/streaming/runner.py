@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sightcount.sinks.keyed_table import KeyedTable
 from sightcount.sources.feed import Feed
-from sightcount.workspace import expected_cores
+from sightcount.workspace import Folder, OwnFolder, expected_cores
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -37,16 +37,24 @@ def start_batches(
     """Call ``handle`` with the new or changed rows of each micro-batch, and its id.
 
     After a failure a batch comes again with the same rows and id, so ``handle`` must be
-    idempotent.
+    idempotent. A stream that has lost its checkpoint is refused: it would use its ids anew, and
+    new batches would pass for replayed ones.
     """
+    spark = stream.sparkSession
+    started = Folder(spark, f"{checkpoint}-started")
+    if started.exists() and not Folder(spark, checkpoint).exists():
+        raise FileNotFoundError(f"{checkpoint} is gone. Start the job anew in another folder.")
     writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(**feed.trigger())
     )
-    with _STARTING, _stream_defaults(stream.sparkSession):
-        return writer.start()
+    with _STARTING, _stream_defaults(spark):
+        query = writer.start()
+    if not started.exists():
+        OwnFolder(spark, started.path)
+    return query
 
 
 def wait_for(starting: Iterable[StreamingQuery], feed: Feed) -> None:

@@ -11,9 +11,9 @@ import pytest
 from sightcount import cli
 from sightcount.catalog import JOBS
 from sightcount.functions.keys import ORG_DAY_KEY
+from sightcount.settings import RAW_COUNTER
 from sightcount.sources.feed import Feed
 from sightcount.sources.kafka import Broker
-from sightcount.streaming.counters.settings import RAW_COUNTER
 from tests.support import assert_matches_sql
 
 

@@ -10,12 +10,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sightcount.functions.keys import ORG_DAY_KEY
+from sightcount.settings import DAY_COUNTER, RAW_COUNTER
 from sightcount.sinks.offset_store import OffsetStore
 from sightcount.sources.feed import Feed
 from sightcount.streaming.counters import jobs, recovery
 from sightcount.streaming.counters.audit import count_audit
 from sightcount.streaming.counters.count_job import CountJob
-from sightcount.streaming.counters.settings import DAY_COUNTER, RAW_COUNTER
 from tests.support import START, at, message, payload, rows_of, write_tables
 
 ONE_SIGHTING = payload(["v"])

@@ -8,11 +8,11 @@ from functools import partial
 
 import pytest
 
+from sightcount.settings import COUNTERS
 from sightcount.sources.feed import Feed
 from sightcount.sources.kafka import Broker
 from sightcount.sources.tables import WIRE_MESSAGES
 from sightcount.streaming.counters.jobs import live_count_job
-from sightcount.streaming.counters.settings import COUNTERS
 from tests.support import START, at, payload, rows_of, write_tables
 
 # The address is made up for the tests.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -16,6 +17,8 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     forget_last_commit,
+    message,
+    payload,
     query,
     write_tables,
 )
@@ -44,6 +47,14 @@ def test_exact_results(spark, tmp_path, job):
     assert_matches_sql(result, data_dir, job.__name__)
 
 
+def test_a_stream_without_its_checkpoint_is_refused(spark, tmp_path, out):
+    data_dir = write_tables(tmp_path, capture_messages=[message(0, payload(["v"]))])
+    approx_daily_reach(spark, data_dir, out)
+    copy = shutil.copytree(out, tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(FileNotFoundError, match="another folder"):
+        approx_daily_reach(spark, data_dir, str(copy))
+
+
 def test_reach_estimates_are_exact_for_few_ids(spark, tmp_path):
     result, data_dir = run_with_crash(spark, approx_daily_reach, tmp_path)
     exact = """
