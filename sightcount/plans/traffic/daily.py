@@ -49,26 +49,27 @@ def device_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def local_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count by each device's own calendar day, and give that day's busiest local hour."""
+    """Count by each device's own calendar day, and give that day's first busiest hour."""
     day = ["device_id", "local_date", "time_zone"]
-    clock = F.col("clock")
+    clock, hour = F.col("clock"), F.col("hour")
     captures = (
         with_time_zone(read_dated_archive(spark, data_dir), REGISTRY.read(spark, data_dir))
         .withColumn("clock", wall_clock_seconds(F.col("capture_time"), F.col("time_zone")))
         .withColumns({"local_date": date_of(clock), "hour": hour_of(clock)})
     )
-    by_day = sightings(captures).groupBy(*day)
-    entities = by_day.agg(F.count_distinct("entity_id").alias("entities"))
-    hours = (
-        captures.groupBy(*day, "hour")
-        .agg(F.sum(sighting_count()).alias("sightings"))
+    # One pass counts each day by entity and by hour. A row of either kind lacks the other column.
+    in_hour = F.when(hour.isNotNull(), F.col("count"))
+    return (
+        sightings(captures)
+        .groupingSets([[*day, "entity_id"], [*day, "hour"]], *day, "entity_id", "hour")
+        .count()
         .groupBy(*day)
         .agg(
-            *sums("sightings"),
-            F.max_by("hour", F.struct("sightings", -F.col("hour"))).alias("peak_hour"),
+            F.sum(in_hour).alias("sightings"),
+            F.count("entity_id").alias("entities"),
+            F.max_by(hour, in_hour * 24 - hour).alias("peak_hour"),
         )
     )
-    return entities.join(hours, day).select(*day, "sightings", "entities", "peak_hour")
 
 
 def top_entities_per_device(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sightcount.functions.numbers import floor_div
+from sightcount.functions.numbers import floor_div, sums
 from sightcount.functions.times import date_of
 from sightcount.operators.decode import dated
 from sightcount.operators.unnest import identified_sightings, sightings
@@ -89,23 +89,16 @@ def _changed_visits(stored: DataFrame, new: DataFrame, gap_seconds: int) -> Data
     in_order = Window.partitionBy(*PAIR).orderBy(first_time)
     reach = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens_visit = F.coalesce(first_time - reach > gap_seconds, F.lit(True))
+    # Every span counts towards its visit. An absorbed one also stands for itself, to be deleted.
     absorbed = ~F.col("is_new") & (first_time != visit_start)
-    visits = (
+    parts = F.when(absorbed, F.array(visit_start, first_time)).otherwise(F.array(visit_start))
+    return (
         stored.withColumn("is_new", F.lit(False))
         .unionByName(new.withColumn("is_new", F.lit(True)))
         .withColumn("opening", F.when(opens_visit, first_time))
         .withColumn("visit_start", F.max("opening").over(in_order))
-        .groupBy(*PAIR, visit_start)
-        .agg(
-            F.max("last_time").alias("last_time"),
-            F.sum("num").alias("num"),
-            F.bool_or("is_new").alias("changed"),
-            F.collect_list(F.when(absorbed, F.struct(first_time, "last_time"))).alias("absorbed"),
-        )
-    )
-    whole = F.struct(visit_start.alias("first_time"), "last_time")
-    return (
-        visits.where("changed")
-        .select(*PAIR, visit_start, "num", F.inline(F.concat("absorbed", F.array(whole))))
-        .withColumn(DELETED, first_time != visit_start)
+        .withColumn("first_time", F.explode(parts))
+        .groupBy(*PAIR, first_time, (first_time != visit_start).alias(DELETED))
+        .agg(F.max("last_time").alias("last_time"), *sums("num"), F.bool_or("is_new").alias("grew"))
+        .where(F.col("grew") | F.col(DELETED))
     )
