@@ -93,6 +93,7 @@ def _deciding_slices(placed: DataFrame, commits: DataFrame) -> DataFrame:
         .where((own >= F.col("first_slice")) & (peak > F.col("lowest")))
         .withColumn("reached", F.max(F.when(own > F.col("last_slice"), peak)).over(earlier))
         .where(reached.isNull() | ((reached < peak) & (reached <= F.col("highest"))))
+        # A cogroup can't tell its sides' columns apart if they are the very same, so make new ones.
         .select(*(F.col(name).alias(name) for name in ("group_id", *_CELL, "slice")))
         .distinct()
     )

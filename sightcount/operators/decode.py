@@ -194,11 +194,11 @@ def _read_texts(texts: Column, header: list[_HeaderField], fields: PayloadFields
             faces["defect"].alias("face_defects"),
         )
 
-    def judge(parts: Column) -> Column:
+    def complete(parts: Column) -> Column:
         seconds = parse_seconds(parts["event_time"])
         return parts.withField("event_seconds", seconds).withField("status", _status(parts))
 
-    return let(let(_checked_faces(faces_text, fields), gather), judge)
+    return let(let(_checked_faces(faces_text, fields), gather), complete)
 
 
 def _checked_faces(faces_text: Column, fields: PayloadFields) -> Column:
