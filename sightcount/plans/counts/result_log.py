@@ -37,7 +37,11 @@ def result_lines_export(
 def total_result_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, key: CountKey = DAY_KEY
 ) -> DataFrame:
-    """Add up the result lines in a folder of log files; other lines go to ``other_lines``."""
+    """Add up the result lines in a folder of log files; other lines go to ``other_lines``.
+
+    The line format escapes nothing, so a result whose values hold tabs or line breaks can't be
+    read back and ends up there too.
+    """
     return total_result_lines(read_log(spark, data_dir), output_folder(spark, out_dir, "log"), key)
 
 

@@ -47,7 +47,7 @@ class KeyedTable:
         keys: Sequence[str],
         date_column: str | None = None,
     ):
-        """``date_column`` is a key to lay the files out by, so that lookups skip other dates."""
+        """No key may be null. ``date_column`` is one to lay the files out by, for lookups."""
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
@@ -146,7 +146,12 @@ class KeyedTable:
     def _visible_rows(self, layers: list[DataFrame]) -> DataFrame:
         if not layers:
             return empty_table(self.spark, self.schema)
-        return self._newest(layers).where(~F.col(DELETED)).select(*self.schema.names)
+        *later, rows = layers
+        if later:
+            # The oldest layer is most of the table. Against few changes it needs no shuffle.
+            changed = reduce(DataFrame.unionByName, later).select(*self.keys)
+            rows = rows.join(changed, self.keys, "anti").unionByName(self._newest(later))
+        return rows.where(~F.col(DELETED)).select(*self.schema.names)
 
     def _stored_form(self, rows: DataFrame) -> DataFrame:
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
