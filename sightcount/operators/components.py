@@ -2,59 +2,52 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightcount.operators.joins import join_lookup
-from sightcount.workspace import materialize
-
-# The task code below travels with the job, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Contraction ends when the remaining edges, counted first, are few enough for one task.
-FINISH_EDGES = 500_000
+from sightcount.operators.joins import fits_broadcast, join_lookup, join_salted
+from sightcount.workspace import materialize, scratch_tables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Name each component of an undirected graph after its smallest node.
 
-    ``edges`` has the text columns ``a`` and ``b``; a lone node is an edge to itself. Returns each
-    ``node`` with its component's ``label`` and ``size``.
+    ``edges`` has the columns ``a`` and ``b``, of one type; a lone node is an edge to itself.
+    Returns each ``node`` with its component's ``label`` and ``size``.
 
-    The graph is shrunk by randomised contraction (Bögeholz et al., 2020): in each pass every node
-    merges into the neighbour with the lowest hash. That removes a constant share of the nodes on
-    average, even from a long chain, so the passes are few and their cost falls geometrically.
+    The graph is shrunk by randomised contraction (Bögeholz et al., 2020) until no edge is left: in
+    each pass every node merges into the neighbour with the lowest hash. That removes a constant
+    share of the nodes on average, even from a long chain, so the passes are few and their cost
+    falls geometrically.
     """
-    edges, merges = materialize(edges.distinct(), "edges"), []
-    while not merges or edges.count() > FINISH_EDGES:
-        merge = materialize(_lowest_neighbours(edges, seed=len(merges)), "merges")
-        edges = materialize(_simple(relabel(relabel(edges, "a", merge), "b", merge)), "edges")
-        merges.append(merge)
-
-    labels = edges.repartition(1).mapInArrow(_label_remainder, "node string, label string")
-    for merge in reversed(merges):
-        labels = relabel(merge, "label", materialize(labels, "labels"))
-    return _named_after_smallest(materialize(labels, "labels"))
-
-
-def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace each value of ``column`` that is a ``node`` in stored ``labels`` by its ``label``."""
+    with scratch_tables(edges.sparkSession, "components") as store:
+        edges, merges = store(edges.distinct()), []
+        while not merges or not edges.isEmpty():
+            merges.append(store(_lowest_neighbours(edges, seed=len(merges))))
+            edges = store(_simple(relabel(edges, ["a", "b"], merges[-1])))
+
+        labels = merges.pop()
+        for merge in reversed(merges):
+            labels = store(relabel(merge, ["label"], labels))
+        names = labels.groupBy("label").agg(F.min("node").alias("name"), F.count("*").alias("size"))
+        named = join_lookup(labels, store(names), ["label"])
+        return materialize(named.select("node", F.col("name").alias("label"), "size"), "components")
+
+
+def relabel(rows: DataFrame, columns: Sequence[str], labels: DataFrame) -> DataFrame:
+    """Replace each value in ``columns`` that is a ``node`` in stored ``labels`` by its ``label``."""
     moved = labels.where(F.col("node") != F.col("label")).select("node", "label")
-    labelled = join_lookup(rows, moved.toDF(column, "_label"), [column], "left")
-    return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
-
-
-def _named_after_smallest(labels: DataFrame) -> DataFrame:
-    names = labels.groupBy("label").agg(F.min("node").alias("name"), F.count("*").alias("size"))
-    named = join_lookup(labels, materialize(names, "names"), ["label"])
-    return named.select("node", F.col("name").alias("label"), "size")
+    is_small = fits_broadcast(moved)
+    for column in columns:
+        lookup = moved.toDF(column, "_label")
+        if is_small:
+            labelled = rows.join(F.broadcast(lookup), column, "left")
+        else:
+            labelled = join_salted(rows, lookup, [column], "left")
+        rows = labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+    return rows
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -67,21 +60,3 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
     ranked = F.struct(F.xxhash64(F.lit(seed), "choice"), "choice")
     return choices.groupBy("node").agg(F.min(ranked)["choice"].alias("label"))
-
-
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label a small graph: hook each root to its lowest neighbouring root, then flatten."""
-    if not (parts := list(batches)):
-        return
-    edges = pa.Table.from_batches(parts)
-    nodes = pc.unique(pa.chunked_array(edges["a"].chunks + edges["b"].chunks)).sort()
-    a, b = (pc.index_in(edges[end], nodes).to_numpy() for end in "ab")
-
-    root = np.arange(len(nodes))
-    while len(a):
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(root, above := root[root]):
-            root = above
-        apart = root[a] != root[b]
-        a, b = root[a[apart]], root[b[apart]]
-    yield pa.record_batch({"node": nodes, "label": nodes.take(root)})

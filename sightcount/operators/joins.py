@@ -3,23 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sightcount.workspace import Folder
+
 BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_VALUE = 16
 
 # Hot keys are found in a sample. The sample only steers the salting; every row is joined.
 _SAMPLE_FRACTION = 0.01
-_MOST_HOT_KEYS = 1_000
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows``, and tell whether they stay within ``BROADCAST_BYTES``."""
+def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
+    """Tell whether stored or cached ``rows`` stay within ``limit``, by default ``BROADCAST_BYTES``.
+
+    Rows whose files alone are larger aren't read; all others are measured.
+    """
+    limit = BROADCAST_BYTES if limit is None else limit
+    sizes = (Folder(rows.sparkSession, unquote(uri)).size() for uri in rows.inputFiles())
+    if any(stored > limit for stored in accumulate(sizes)):
+        return False
     text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
     size = rows.agg(F.sum(F.octet_length(text) + _BYTES_PER_VALUE * len(rows.columns))).first()[0]
-    return (size or 0) <= BROADCAST_BYTES
+    return (size or 0) <= limit
 
 
 def join_lookup(
@@ -27,15 +37,28 @@ def join_lookup(
 ) -> DataFrame:
     """Join without sending all rows of one key to one task. ``how`` is inner or any left join.
 
-    ``lookup`` is measured first, so it should be stored or cached. If it is small it is broadcast.
-    Otherwise the rows of each hot key are spread over several tasks, in proportion to the key's
-    share, and only those keys' lookup rows are copied.
+    ``lookup`` is measured first, so it should be stored or cached. If it is small it is broadcast,
+    and otherwise the join is salted.
     """
-    keys = list(keys)
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_salted(rows, lookup, keys, how)
+
 
-    spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """Shuffle both sides, spreading each hot key's rows over tasks in proportion to its share.
+
+    Only the hot keys' lookup rows are copied. A row's task follows from its input partition and
+    the columns ``spread_by``, by default all.
+    """
+    keys = list(keys)
+    spread = F.xxhash64(F.spark_partition_id(), *(rows.columns if spread_by is None else spread_by))
     hot = F.broadcast(_hot_keys(rows, keys))
     rows, lookup = rows.join(hot, keys, "left"), lookup.join(hot, keys, "left")
     salts = F.coalesce("_salts", F.lit(1))
@@ -49,14 +72,15 @@ def _with_salt(rows: DataFrame, salt: Column) -> DataFrame:
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that would fill more than one task, with the number of tasks as ``_salts``.
+    """The keys that would fill more than half a task, with a number of ``_salts`` for each.
 
-    They are fetched and sent back as fixed values, so that both sides of the join, and any
-    retried task, see the same ones.
+    There are fewer of them than twice the shuffle partitions. They are fetched and sent back as
+    fixed values, so that both sides of the join, and any retried task, see the same ones.
     """
     spark = rows.sparkSession
     tasks = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(*keys).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     hot = counts.select(*keys, F.ceil(share * tasks).alias("_salts")).where(F.col("_salts") > 1)
-    return spark.createDataFrame(hot.orderBy(F.desc("_salts")).limit(_MOST_HOT_KEYS).toArrow())
+    fixed = spark._jsparkSession.createDataFrame(hot._jdf.collectAsList(), hot._jdf.schema())
+    return DataFrame(fixed, spark)

@@ -51,10 +51,10 @@ def merged_entity_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count_if(F.col("place") == 0).alias("faces"), F.count("*").alias("sightings")),
         "listed-ids",
     )
-    labels = materialize(connected_components(_links(listed)), "clusters")
+    labels = connected_components(_links(listed))
     counted = listed.dropna(subset="capture_date").withColumnRenamed("anchor", "cluster_id")
     return (
-        relabel(counted, "cluster_id", labels)
+        relabel(counted, ["cluster_id"], labels)
         .groupBy("cluster_id", *day)
         .agg(*sums("faces", "sightings"), F.count_distinct("entity_id").alias("ids"))
     )
@@ -73,7 +73,7 @@ def cluster_changes(mapping: DataFrame, captures: DataFrame) -> DataFrame:
     """
     links = materialize(_links(_listed_ids(captures)).distinct(), "links")
     stored = mapping.toDF("node", "label")
-    merged = connected_components(relabel(relabel(links, "a", stored), "b", stored))
+    merged = connected_components(relabel(links, ["a", "b"], stored))
     listed = links.select(F.col("b").alias("entity_id")).distinct()
     new_ids = listed.join(mapping, "entity_id", "left_anti")
     ids = mapping.unionByName(new_ids, allowMissingColumns=True).select(
@@ -81,7 +81,7 @@ def cluster_changes(mapping: DataFrame, captures: DataFrame) -> DataFrame:
         F.col("cluster_id").alias("old_cluster_id"),
         F.coalesce("cluster_id", "entity_id").alias("new_cluster_id"),
     )
-    moved = relabel(ids, "new_cluster_id", materialize(merged, "clusters"))
+    moved = relabel(ids, ["new_cluster_id"], merged)
     return moved.where(~F.col("new_cluster_id").eqNullSafe(F.col("old_cluster_id")))
 
 

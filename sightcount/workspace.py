@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -13,8 +14,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 T = TypeVar("T")
+Store = Callable[[DataFrame], DataFrame]
 
 _LEAST_CLUSTER_CORES = 200
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Write all partitions of a table and then its _SUCCESS file, whatever the session's settings are.
 _WHOLE_AND_MARKED = {
@@ -102,9 +105,13 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _new_folder(spark: SparkSession, name: str) -> OwnFolder:
+    return OwnFolder(spark, f"{shared_root(spark)}/sightcount-{name}-{uuid.uuid4().hex}")
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """Make a new folder under the shared root that lasts as long as the application."""
-    folder = OwnFolder(spark, f"{shared_root(spark)}/sightcount-{name}-{uuid.uuid4().hex}")
+    folder = _new_folder(spark, name)
     folder.remove_at_exit()
     return folder.path
 
@@ -116,7 +123,34 @@ def output_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute ``rows`` once into shared scratch space, which outlives any executor."""
-    path = f"{scratch_folder(rows.sparkSession, name)}/rows"
+    return _written(rows, f"{scratch_folder(rows.sparkSession, name)}/rows")
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, name: str) -> Iterator[Store]:
+    """A ``materialize`` for the steps of one block, whose tables are removed at its end.
+
+    A step's shuffle files go as soon as its table is written, so a job of many steps needs the
+    disk of its largest one. What is to outlast the block must be materialized inside it.
+    """
+    folder, steps = _new_folder(spark, name), itertools.count()
+
+    def store(rows: DataFrame) -> DataFrame:
+        before = spark.conf.get(_DROP_SHUFFLE_FILES)
+        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+        try:
+            return _written(rows, f"{folder.path}/{next(steps)}")
+        finally:
+            if before != "true":
+                spark.conf.set(_DROP_SHUFFLE_FILES, before)
+
+    try:
+        yield store
+    finally:
+        folder.remove()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -103,11 +103,10 @@ def test_counts_by_cluster(spark, data_dir):
     assert_same_rows(merged_entity_day_counts(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize(("finish_edges", "broadcast_bytes"), [(20, 2**20), (400, -1)])
-def test_contraction_of_chains_and_stars(spark, monkeypatch, finish_edges, broadcast_bytes):
-    monkeypatch.setattr(components, "FINISH_EDGES", finish_edges)
+@pytest.mark.parametrize(("links", "broadcast_bytes"), [(5_000, joins.BROADCAST_BYTES), (12, -1)])
+def test_contraction_of_chains_and_stars(spark, monkeypatch, links, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
-    edges = [(f"chain-{no:03}", f"chain-{no + 1:03}") for no in range(300)]
+    edges = [(f"chain-{no:04}", f"chain-{no + 1:04}") for no in range(links)]
     edges += [("zhub", f"leaf-{no}") for no in range(300)]
     edges += [(f"pair-{no}", f"pair-{no}b") for no in range(30)]
     edges += [("leaf-7", "leaf-7"), ("lone", "lone"), ("pair-0b", "pair-0")]
