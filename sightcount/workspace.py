@@ -37,6 +37,13 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def qualified(self) -> str:
+        """The absolute path with its file system, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toString()
+
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
@@ -73,7 +80,7 @@ class OwnFolder(Folder):
         elif self.exists():
             raise FileExistsError(path)
         else:
-            self._fs.mkdirs(self._path)
+            self.create()
 
     def remove(self, entry: str | None = None) -> None:
         """Remove one of the folder's entries, or the whole folder."""
