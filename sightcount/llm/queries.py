@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightcount.llm.decontamination import flag_contamination
+from sightcount.llm.jaccard_join import jaccard_components
 from sightcount.llm.language import identify_language, train_language_model
+from sightcount.llm.licences import scan_licences, train_licence_model
 from sightcount.llm.line_dedup import drop_repeated_lines
+from sightcount.llm.mixing import mix_to_targets, with_tokens_and_topic
 from sightcount.llm.quality import score_quality, train_quality_model
 from sightcount.llm.substring_dedup import remove_repeated_substrings
 from sightcount.llm.tables import is_held_out, read_table
+from sightcount.llm.top_k import top_k_by_inner_product
+from sightcount.llm.warc import read_warc, write_warc
+from sightcount.workspace import materialize, scratch_folder
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +54,51 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, named after the least id in it."""
+    return jaccard_components(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and which one it covers best."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return flag_contamination(docs, benchmark).select(
+        "doc_id", "contaminated", "n_items", "item_id", "coverage"
+    )
+
+
+def balanced_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance in a mixture balanced by source, language and topic, and its draw."""
+    profiles = with_tokens_and_topic(read_table(spark, data_dir, "documents"))
+    profiles = profiles.select("doc_id", "source", "lang", "topic", "n_tokens")
+    return mix_to_targets(materialize(profiles, "profiles"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages, with revisits for equal payloads, and list the records as read back."""
+    folder = scratch_folder(spark, "archives")
+    write_warc(read_table(spark, data_dir, "pages"), folder)
+    return read_warc(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence, with the numbers of its proposed and its confirmed notices."""
+    docs = read_table(spark, data_dir, "documents")
+    return scan_licences(docs, train_licence_model(docs)).select(
+        "doc_id",
+        "family",
+        "licence",
+        "probability",
+        F.size("findings").alias("n_notices"),
+        F.size(F.array_remove("findings.confirmed", False)).alias("n_confirmed"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches among all vectors for each vector whose id is divisible by 50."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return top_k_by_inner_product(vectors.where(F.col("vec_id") % 50 == 0), vectors)
