@@ -30,6 +30,11 @@ def uniform(seed: int, *columns: str | Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(2**53)
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, before any are coalesced."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def look_up(
     rows: DataFrame,
     lookup: DataFrame,

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightcount.functions.binding import let
-from sightcount.llm.frames import attach, unwrap, whole_text
+from sightcount.llm.frames import attach, shuffle_width, unwrap, whole_text
 from sightcount.workspace import materialize, scratch_tables
 
 _LINE_HASH = ["hash_high", "hash_low"]
@@ -66,7 +66,7 @@ def _surplus_lines(lines: DataFrame, min_docs: int) -> DataFrame:
     Documents are dealt into lanes, and a key's verdict is sent to each lane that holds the key. So
     a line that is in every document is counted and joined by all tasks, not by one.
     """
-    lanes = 4 * int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = 4 * shuffle_width(lines)
     doc_id = F.col("key.doc_id")
     lines = lines.withColumn("lane", F.pmod(F.xxhash64(doc_id), F.lit(lanes)).cast("int"))
     repeated = (
