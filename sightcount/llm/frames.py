@@ -64,10 +64,9 @@ def attach(docs: DataFrame, key: Column, results: DataFrame, id_column: str = "d
 def unwrap(rows: DataFrame, **added: Column) -> DataFrame:
     """The fields of the struct ``doc``, and the ``added`` columns in place of any so named."""
     names = [name for name in rows.schema["doc"].dataType.names if name.lower() not in added]
-    return rows.select(
-        *(F.col("doc")[name].alias(name) for name in names),
-        *(column.alias(name) for name, column in added.items()),
-    )
+    results = F.struct(*(column.alias(name) for name, column in added.items())).alias("added")
+    fields = (F.col("doc")[name].alias(name) for name in names)
+    return rows.select("doc", results).select(*fields, "added.*")
 
 
 def class_sizes(rows: DataFrame, column: str, most_classes: int) -> dict:
