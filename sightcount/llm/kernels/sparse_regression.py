@@ -23,6 +23,15 @@ class Features(NamedTuple):
     columns: np.ndarray
     texts: int
 
+    def without(self, other: Features) -> Features:
+        kept = ~np.isin(self.rows << 32 | self.columns, other.rows << 32 | other.columns)
+        return Features(self.rows[kept], self.columns[kept], self.texts)
+
+    def row_means(self, values: np.ndarray) -> np.ndarray:
+        """The mean value of each row's columns, 0 for a row without any."""
+        sums = np.bincount(self.rows, values[self.columns], self.texts)
+        return sums / np.maximum(np.bincount(self.rows, minlength=self.texts), 1)
+
 
 class Vocabulary:
     """The word n-grams of some texts. Any other n-gram is no feature."""

@@ -130,6 +130,7 @@ GRANTS = (
     "Use of this source code is governed by the {}.",
     "Content is provided under {}.",
     "under the {}",
+    "under a {}",
     "License: {}",
     "SPDX-License-Identifier: {}",
 )

@@ -50,7 +50,8 @@ class LicenceModel:
 
         vocabulary = Vocabulary(pa.array([*self.templates, *self._mentions(), *LOOK_ALIKES]))
         self.classifier = Classifier(vocabulary, len(self.families))
-        self._parts = [vocabulary.features(pa.array(part)) for part in (self.templates, self.names)]
+        whole, named = (vocabulary.features(pa.array(of)) for of in (self.templates, self.names))
+        self._parts = named, whole.without(named)
 
     def train(self, prose: list[str]) -> None:
         """Learn from varied templates and from the paragraphs of ``prose`` that match none."""
@@ -85,11 +86,10 @@ class LicenceModel:
         return pa.array(findings, pa.list_(_FINDING))
 
     def _similarities(self, features: Features, row: int) -> np.ndarray:
-        """The share of each template's n-grams in a paragraph, or that of its name's if lower."""
-        present = np.zeros(len(self.classifier.weights))
-        present[features.columns[slice(*np.searchsorted(features.rows, [row, row + 1]))]] = 1
-        shares = (np.bincount(rows, present[cols]) / np.bincount(rows) for rows, cols, _ in self._parts)
-        return np.minimum(*shares)
+        """The share of a template's n-grams in a paragraph: of the name's or the rest's, if less."""
+        absent = np.ones(len(self.classifier.weights))
+        absent[features.columns[slice(*np.searchsorted(features.rows, [row, row + 1]))]] = 0
+        return 1 - np.maximum(*(part.row_means(absent) for part in self._parts))
 
     def _mentions(self) -> list[str]:
         names = dict.fromkeys(name for licence in self.licences for name in licence.names)
