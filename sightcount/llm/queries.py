@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ from sightcount.llm.warc import read_warc, write_warc
 from sightcount.workspace import materialize, scratch_folder
 
 
+def sql_for(query: str) -> str:
+    """What the query of this name returns, stated in plain DuckDB SQL for small tables."""
+    return Path(__file__).with_name(f"{query}.sql").read_text(encoding="utf-8")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, as learned from the documents that aren't held out."""
     docs = read_table(spark, data_dir, "documents")
