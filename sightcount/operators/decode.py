@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from sightcount.functions.binding import let
 from sightcount.functions.times import date_of, is_dated, parse_seconds
@@ -32,6 +32,7 @@ DEFAULT_ORGS = ""
 
 _MISFIT = "_misfit"
 _JSON_OPTIONS = {"allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _MISFIT}
+_SURROGATE_PAIR = r"\\uD[89AB][0-9A-F]{2}\\uD[C-F][0-9A-F]{2}"
 _BLANK_TEXT = r"\A[ \t\r\n]*+(null[ \t\r\n]*+)?\z"
 
 
@@ -108,6 +109,17 @@ def named_organisations(fields: PayloadFields = CAPTURE_FIELDS) -> Column:
     return F.array_except(names, F.array(F.lit(""), F.lit(None)))
 
 
+def face_texts(fields: PayloadFields = CAPTURE_FIELDS) -> Column:
+    """Each face of a readable ``payload`` as compact JSON, with all of its fields."""
+
+    def listed(faces: Column) -> Column:
+        as_list = F.when(faces.rlike(r"\A\s*\{"), F.concat(F.lit("["), faces, F.lit("]")))
+        return F.from_json(F.coalesce(as_list, faces), "array<string>", _JSON_OPTIONS)
+
+    texts = let(_last_value(field_texts(F.col("payload")), fields.faces), listed)
+    return F.transform(texts, _with_plain_characters)
+
+
 def payload_digest() -> Column:
     """The payload's SHA-256, which stands in for the whole text where payloads are compared."""
     return F.unhex(F.sha2("payload", 256))
@@ -161,7 +173,37 @@ def _capture(fields: PayloadFields, with_orgs: bool) -> Column:
             let(field_texts(F.col("payload")), lambda texts: _read_texts(texts, header, fields))
         )
 
-    return let(F.from_json("payload", schema, _JSON_OPTIONS), read)
+    def restore(capture: Column) -> Column:
+        plain = capture
+        for field in header:
+            plain = plain.withField(field.column, _with_plain_characters(capture[field.column]))
+        faces = F.transform(capture["faces"], lambda ids: F.transform(ids, _with_plain_characters))
+        return F.when(_may_hold_surrogates(), plain.withField("faces", faces)).otherwise(capture)
+
+    return let(let(F.from_json("payload", schema, _JSON_OPTIONS), read), restore)
+
+
+def _may_hold_surrogates() -> Column:
+    """A cheap test that no payload with a character beyond U+FFFF fails, escaped or not."""
+    payload = F.col("payload")
+    is_wide = F.octet_length(payload) - F.char_length(payload) >= 3
+    return is_wide | payload.contains("\\u")
+
+
+def _with_plain_characters(text: Column) -> Column:
+    """Undo the escaping of characters beyond U+FFFF in Spark's text of an array or object.
+
+    An escape that the payload itself escapes is the content of a string, and stays.
+    """
+
+    def plain(token: Column) -> Column:
+        is_content = F.col("payload").contains(F.replace(token, F.lit("\\"), F.lit("\\\\")))
+        character = F.decode(F.unhex(F.replace(token, F.lit("\\u"))), "UTF-16BE")
+        return F.when(token.rlike(_SURROGATE_PAIR) & ~is_content, character).otherwise(token)
+
+    tokens = F.regexp_extract_all(text, F.lit(rf"(?s){_SURROGATE_PAIR}|\\.?|[^\\]++"), 0)
+    is_affected = text.contains("\\uD") & (text.startswith("[") | text.startswith("{"))
+    return F.when(is_affected, F.array_join(F.transform(tokens, plain), "")).otherwise(text)
 
 
 def _read_typed(typed: Column, header: list[_HeaderField], fields: PayloadFields) -> Column:
@@ -204,13 +246,15 @@ def _read_texts(texts: Column, header: list[_HeaderField], fields: PayloadFields
 def _checked_faces(faces_text: Column, fields: PayloadFields) -> Column:
     """Each face's ``ids`` or else its ``defect``; null if the text is no face or list of faces.
 
-    The ids are read both as a list and as text. The text tells a value of another type from a
-    missing one, also where a face repeats the field and only an earlier value is a list. Spark
-    passes over broken JSON in a field that it reads, so a parse of no fields checks the syntax.
+    The ids are read as a list, as text and as a variant. The last two tell a value of another type
+    from a missing one, also where a face repeats the field and only an earlier value is a list.
+    Spark passes over broken JSON in a field that it reads, so a parse of none checks the syntax.
     """
 
-    def check(face: Column, text: Column) -> Column:
-        ids = F.when(text.startswith("["), face[fields.ids])
+    def check(forms: Column) -> Column:
+        face, text = forms["list"], forms["text"][fields.ids]
+        is_string = F.schema_of_variant(forms["variant"][fields.ids]).eqNullSafe("STRING")
+        ids = F.when(text.startswith("[") & ~is_string, face[fields.ids])
         defect = (
             F.when(face.isNull(), NULL_FACE)
             .when(text.isNull(), NO_IDS)
@@ -218,12 +262,13 @@ def _checked_faces(faces_text: Column, fields: PayloadFields) -> Column:
         )
         return F.struct(ids.alias("ids"), defect.alias("defect"))
 
-    with_lists, with_texts = (
-        F.from_json(faces_text, _faces_type(fields, ids_type), _JSON_OPTIONS)
-        for ids_type in (ArrayType(StringType()), StringType())
+    types = {"list": ArrayType(StringType()), "text": StringType(), "variant": VariantType()}
+    forms = (
+        F.from_json(faces_text, _faces_type(fields, ids_type), _JSON_OPTIONS).alias(name)
+        for name, ids_type in types.items()
     )
     well_formed = F.from_json(faces_text, ArrayType(StructType()), _JSON_OPTIONS).isNotNull()
-    return F.when(well_formed, F.zip_with(with_lists, with_texts[fields.ids], check))
+    return F.when(well_formed, F.transform(F.arrays_zip(*forms), check))
 
 
 def _faces_type(fields: PayloadFields, ids_type: DataType) -> ArrayType:

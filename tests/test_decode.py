@@ -58,6 +58,16 @@ CASES = {
         *("readable", "", "0", ""),
         [None, ["b"], None],
     ),
+    '{"captureFaces":[{"vids":["a"],"vids":"[x"},{"vids":["a"],"vids":"[\\"a\\"]"}]}': (
+        *("readable", "", "0", ""),
+        [None, None],
+    ),
+    '{"cameraId":"😀","captureTime":1,"orgIds":["a😀"],"captureFaces":[{"vids":[{"𝄞":1}]}]}': (
+        *("readable", "😀", "1", '["a😀"]'),
+        [['{"𝄞":1}']],
+    ),
+    r'{"orgIds":["\\\ud83d\ude00\n"]}': ("readable", "", "0", r'["\\😀\n"]', None),
+    r'{"orgIds":"[\"\\uD83D\\uDE00\"]"}': ("readable", "", "0", r'["\uD83D\uDE00"]', None),
     '{"captureFaces":3,"captureFaces":[]}': ("readable", "", "0", "", []),
     '{"captureFaces":[],"captureFaces":3}': ("bad_array", "", "0", "", None),
     '{"captureFaces":[3,{"vids":["k"]}]}': ("bad_array", "", "0", "", None),
@@ -138,7 +148,7 @@ def decode_in_python(body):
     return status, device, time, text_of(body.get("orgIds", "")), id_lists
 
 
-SCALARS = st.none() | st.booleans() | st.integers() | st.text("a \t\"'\\é東", max_size=3)
+SCALARS = st.none() | st.booleans() | st.integers() | st.text("a \t\"'\\é東😀", max_size=3)
 VALUES = SCALARS | st.lists(SCALARS, max_size=3) | st.dictionaries(st.just("vids"), SCALARS)
 FACE = st.fixed_dictionaries({}, optional={"vids": st.lists(VALUES, max_size=3) | VALUES})
 FACES = st.lists(FACE | st.none(), max_size=3) | FACE
