@@ -23,6 +23,8 @@ STREAMS: tuple[Job, ...] = (
     jobs.day_key_count_job,
     jobs.raw_key_job_resume,
     jobs.day_key_job_checked_resume,
+    jobs.server_day_lines_job,
+    jobs.message_log_job,
     jobs.both_jobs_side_by_side,
     jobs.ten_second_batch_counts,
     landing.land_captures,

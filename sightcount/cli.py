@@ -9,12 +9,15 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from fractions import Fraction
+from functools import partial
 from typing import Any
 
 from sightcount.catalog import JOBS, Job
 from sightcount.functions.keys import DAY_KEY, ORG_DAY_KEY, RAW_KEY, CountKey
 from sightcount.session import build_session
+from sightcount.settings import PRESETS
 from sightcount.sinks.files import replace_table
+from sightcount.sources.captures import PARSE_TASKS
 from sightcount.sources.feed import BACKLOG, Feed
 from sightcount.sources.kafka import Broker
 
@@ -35,6 +38,11 @@ def assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
+def topic(text: str) -> tuple[str, int | None]:
+    name, _, partitions = text.partition("=")
+    return name, int(partitions) if partitions else None
+
+
 # A job's parameter becomes an option if it has one of these types.
 _PARSERS: dict[str, Callable[[str], Any]] = {
     "int": int,
@@ -67,6 +75,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--result", default=None, help="write the returned rows to this table")
         command.add_argument("--master", default=None, help="unless spark-submit sets it")
         command.add_argument("--shuffle-partitions", type=int, default=None)
+        command.add_argument("--parse-tasks", type=int, help="for a table with few row groups")
         _add_job_options(command, job)
     return parser
 
@@ -80,9 +89,10 @@ def job_options(job: Job, args: argparse.Namespace) -> dict[str, Any]:
         elif name in _BUNDLES:
             names = {field.name for field in dataclasses.fields(parameter.default)}
             changes = {field: given[field] for field in names.intersection(given)}
-            options[name] = dataclasses.replace(parameter.default, **changes)
+            preset = PRESETS.get(given.get("preset")) if name == "settings" else None
+            options[name] = dataclasses.replace(preset or parameter.default, **changes)
     if "brokers" in given:
-        topics = {topic: int(partitions) for topic, partitions in given.get("topic", [])}
+        topics = dict(given.get("topic", []))
         broker = Broker(args.brokers, topics, dict(given.get("kafka_option", [])))
         options["feed"] = dataclasses.replace(options["feed"], broker=broker)
     return options
@@ -101,7 +111,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("sightcount").setLevel(logging.INFO)
-    spark = build_session(f"sightcount {args.job}", args.master, args.shuffle_partitions)
+    conf = {PARSE_TASKS: str(args.parse_tasks)} if "parse_tasks" in args else {}
+    spark = build_session(f"sightcount {args.job}", args.master, args.shuffle_partitions, conf)
     result = job(spark, args.data, **options)
     if args.result is None:
         result.show(truncate=60)
@@ -127,11 +138,13 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument("--out", dest=name, help="where the job keeps tables and progress")
         else:
             _add_option(command, name, parameter.annotation, parameter.default)
+        if name == "settings":
+            command.add_argument("--preset", choices=PRESETS, help="start from these settings")
         if isinstance(parameter.default, Feed):
-            repeated = {"type": assignment, "action": "append"}
+            add_many = partial(command.add_argument, action="append")
             command.add_argument("--brokers", help="read the messages from these Kafka servers")
-            command.add_argument("--topic", metavar="NAME=PARTITIONS", **repeated)
-            command.add_argument("--kafka-option", metavar="NAME=VALUE", **repeated)
+            add_many("--topic", metavar="NAME[=PARTITIONS]", type=topic)
+            add_many("--kafka-option", metavar="NAME=VALUE", type=assignment)
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, annotation: str, default: Any) -> None:

@@ -82,13 +82,14 @@ def volume(key: CountKey) -> list[Column]:
     return [F.count("*").alias("messages"), F.sum(accepted).alias("sightings")]
 
 
-def essentials(decoded: DataFrame, key: CountKey, per: Sequence[str] = ()) -> DataFrame:
-    """The columns worth caching for a count and its reports: a payload only if it is rejected."""
-    payload = F.when(reject_reason(key).isNotNull(), F.col("payload")).alias("payload")
+def essentials(decoded: DataFrame, key: CountKey) -> DataFrame:
+    """The columns worth caching for a count and its reports: a payload only if one quotes it."""
+    has_defect = F.size(F.array_compact("face_defects")) > 0
+    payload = F.when(reject_reason(key).isNotNull() | has_defect, F.col("payload")).alias("payload")
     header = ["status", "device_id", "event_seconds" if key.by_day else "event_time"]
     if key.with_orgs:
         header.append("org_text")
-    return decoded.select(*per, *POSITION, *header, "faces", "face_defects", payload)
+    return decoded.select(*POSITION, *header, "faces", "face_defects", payload)
 
 
 def fail_on_poison(decoded: DataFrame, key: CountKey) -> None:
@@ -102,9 +103,9 @@ def fail_on_poison(decoded: DataFrame, key: CountKey) -> None:
         )
 
 
-def rejected(decoded: DataFrame, key: CountKey, per: Sequence[str] = ()) -> DataFrame:
+def rejected(decoded: DataFrame, key: CountKey) -> DataFrame:
     """The quarantine rows of a count: each rejected position once, with reason and payload."""
-    reasons = decoded.select(*per, *POSITION, reject_reason(key).alias("reason"), "payload")
+    reasons = decoded.select(*POSITION, reject_reason(key).alias("reason"), "payload")
     return reasons.where(F.col("reason").isNotNull()).distinct()
 
 

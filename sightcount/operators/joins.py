@@ -9,7 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sightcount.workspace import Folder
+from sightcount.workspace import Folder, fixed
 
 BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_VALUE = 16
@@ -77,10 +77,8 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     There are fewer of them than twice the shuffle partitions. They are fetched and sent back as
     fixed values, so that both sides of the join, and any retried task, see the same ones.
     """
-    spark = rows.sparkSession
-    tasks = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(*keys).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     hot = counts.select(*keys, F.ceil(share * tasks).alias("_salts")).where(F.col("_salts") > 1)
-    fixed = spark._jsparkSession.createDataFrame(hot._jdf.collectAsList(), hot._jdf.schema())
-    return DataFrame(fixed, spark)
+    return fixed(hot)

@@ -83,11 +83,12 @@ def plan_starts(held: DataFrame, entries: DataFrame, checked: bool = True) -> Da
 def from_starts(messages: DataFrame, starts: DataFrame) -> DataFrame:
     """The messages that one group reads under its planned ``starts``.
 
-    A partition that starts from its beginning, or was added since, has no lower limit at all.
+    A partition that starts from its beginning, or was added since, has no lower limit at all. In
+    any other, what lies below ``read_from`` is unread too.
     """
     limited = starts.where(F.col("start_offset").eqNullSafe(F.col("saved_offset")))
-    limits = limited.select(*PARTITION, "start_offset", F.lit(True).alias("_limited"))
-    wanted = F.col("_limited").isNull() | (F.col("msg_offset") >= F.col("start_offset"))
+    limits = limited.select(*PARTITION, "start_offset", "read_from", F.lit(True).alias("_limited"))
+    wanted = "_limited IS NULL OR msg_offset >= start_offset OR msg_offset < read_from"
     return join_lookup(messages, limits, PARTITION, "left").where(wanted).select(*messages.columns)
 
 

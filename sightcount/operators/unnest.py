@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightcount.functions.faces import entity_id, is_real_id
+from sightcount.operators.decode import PayloadFields, face_texts
 
 
 def sightings(captures: DataFrame) -> DataFrame:
@@ -37,3 +38,12 @@ def defective_faces(decoded: DataFrame) -> DataFrame:
     """One row per face that has no list of ids, with its ``face_no`` and ``defect``."""
     faces = decoded.select("*", F.posexplode_outer("face_defects").alias("face_no", "defect"))
     return faces.where(F.col("defect").isNotNull()).drop("faces", "face_defects")
+
+
+def quoted_defective_faces(decoded: DataFrame, fields: PayloadFields) -> DataFrame:
+    """Like ``defective_faces``, with each ``face`` as compact JSON in place of the payload."""
+    affected = decoded.where(F.size(F.array_compact("face_defects")) > 0)
+    pairs = F.arrays_zip(F.col("face_defects").alias("defect"), face_texts(fields).alias("face"))
+    faces = affected.select("*", F.posexplode_outer(pairs).alias("face_no", "_pair"))
+    faces = faces.select("*", "_pair.*").drop("_pair", "payload", "faces", "face_defects")
+    return faces.where(F.col("defect").isNotNull())

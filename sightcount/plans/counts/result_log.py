@@ -6,31 +6,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightcount.functions.keys import DAY_KEY, RAW_KEY, CountKey
+from sightcount.functions.numbers import floor_to
 from sightcount.operators.counting import keyed_sightings, result_lines
 from sightcount.operators.decode import decode
 from sightcount.operators.offsets import held_ranges, with_batch_no
-from sightcount.settings import RAW_COUNTER
-from sightcount.sinks.files import replace_batch_lines, replace_table
+from sightcount.settings import PACED_RAW_COUNTER
+from sightcount.sinks.files import replace_lines, replace_table
 from sightcount.sources.captures import read_messages
 from sightcount.sources.result_log import parse_result_lines, read_log
 from sightcount.sources.tables import MESSAGES
 from sightcount.workspace import materialize, output_folder
 
+_BATCHES_PER_FOLDER = 1_000
+
 
 def result_lines_export(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    intake_cap: int = RAW_COUNTER.intake_cap,
+    intake_cap: int = PACED_RAW_COUNTER.intake_cap,
+    keep_rows: bool = True,
 ) -> DataFrame:
-    """Write the lines that the raw-key job logs while it catches up, in a folder per batch."""
+    """Write the lines that the raw-key job logs while it catches up, in place of an earlier export.
+
+    Each batch has a folder, below one for each thousand batches. Values may hold line breaks, so
+    the returned rows can't be read back from the text. Unless they are wanted, turn off
+    ``keep_rows``: they are then not stored a second time, but counted again if read.
+    """
     held = materialize(held_ranges(MESSAGES.read(spark, data_dir)), "held")
     batched = with_batch_no(read_messages(spark, data_dir), held, intake_cap)
     decoded = decode(batched, with_orgs=True)
     sightings = keyed_sightings(decoded, RAW_KEY).withColumn("num", F.lit(1))
-    # Values may hold line breaks, so the rows can't be read back from the text files.
-    lines = materialize(result_lines(sightings, RAW_KEY, ["batch_no"]), "lines")
-    replace_batch_lines(lines, f"{output_folder(spark, out_dir, 'export')}/lines")
+    lines = result_lines(sightings, RAW_KEY, ["batch_no"])
+    if keep_rows:
+        lines = materialize(lines, "lines")
+    placed = lines.withColumn("batches_from", floor_to(F.col("batch_no"), _BATCHES_PER_FOLDER))
+    path = f"{output_folder(spark, out_dir, 'export')}/lines"
+    replace_lines(placed, path, "batches_from", "batch_no")
     return lines
 
 

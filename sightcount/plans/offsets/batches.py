@@ -12,14 +12,14 @@ from sightcount.operators.decode import with_capture_date
 from sightcount.operators.joins import join_lookup
 from sightcount.operators.offsets import held_ranges, offset_after_batches, with_batch_no
 from sightcount.operators.ordered import range_sums, signed_bounds
-from sightcount.settings import RAW_COUNTER
+from sightcount.settings import PACED_RAW_COUNTER
 from sightcount.sources.captures import read_decoded
 from sightcount.sources.tables import MESSAGES, PARTITION, POSITION
 from sightcount.workspace import materialize
 
 
 def batch_offset_ranges(
-    spark: SparkSession, data_dir: str, intake_cap: int = RAW_COUNTER.intake_cap
+    spark: SparkSession, data_dir: str, intake_cap: int = PACED_RAW_COUNTER.intake_cap
 ) -> DataFrame:
     """Cut each partition into capped batches, and give each one's offset range and volume."""
     messages = MESSAGES.read(spark, data_dir)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sightcount.functions.numbers import floor_div
 from sightcount.operators.joins import join_lookup
 from sightcount.operators.ordered import BLOCK, block_of, with_block, with_running_sums
-from sightcount.settings import COUNTERS
+from sightcount.settings import PACED_COUNTERS
 from sightcount.sources.captures import read_arrivals
 from sightcount.sources.tables import MESSAGES, PARTITION
 from sightcount.workspace import materialize
@@ -41,7 +41,7 @@ class Intake:
 
 JOB_INTAKES = tuple(
     Intake(job.key.name, job.batch_interval // timedelta(microseconds=1), job.intake_cap)
-    for job in COUNTERS.values()
+    for job in PACED_COUNTERS.values()
 )
 
 

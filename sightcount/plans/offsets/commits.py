@@ -11,8 +11,8 @@ from sightcount.operators.decode import decode, is_readable
 from sightcount.operators.joins import fits_broadcast
 from sightcount.operators.offsets import ENTRY, valid_commits
 from sightcount.operators.ordered import block_of, range_sums, with_previous, with_running_sums
-from sightcount.settings import COUNTERS
-from sightcount.sources.captures import spread_if_small
+from sightcount.settings import PACED_COUNTERS
+from sightcount.sources.captures import for_parsing
 from sightcount.sources.tables import COMMITS, MESSAGES, PARTITION, POSITION
 from sightcount.workspace import materialize
 
@@ -37,7 +37,7 @@ def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
         "replayed_messages": F.lit(1),
         "replayed_sightings": F.when(is_readable(), sighting_count()).otherwise(0),
     }
-    nearby = spread_if_small(_near_rewinds(MESSAGES.read(spark, data_dir), rewinds), data_dir)
+    nearby = for_parsing(_near_rewinds(MESSAGES.read(spark, data_dir), rewinds))
     weighted = decode(nearby).withColumns(weights).select(*POSITION, *weights).distinct()
     messages, bounds = materialize(weighted, "message-weights"), ("from_offset", "until_offset")
     return range_sums(rewinds, messages, PARTITION, "msg_offset", bounds, list(weights))
@@ -66,7 +66,7 @@ def _near_rewinds(messages: DataFrame, rewinds: DataFrame) -> DataFrame:
 
 
 def shared_offset_conflicts(
-    spark: SparkSession, data_dir: str, groups: tuple[str, ...] = tuple(COUNTERS)
+    spark: SparkSession, data_dir: str, groups: tuple[str, ...] = tuple(PACED_COUNTERS)
 ) -> DataFrame:
     """Show how far each job would skip or replay if the groups saved to one shared entry."""
     commits = valid_commits(COMMITS.read(spark, data_dir)).where(F.col("group_id").isin(*groups))

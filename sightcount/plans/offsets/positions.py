@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sightcount.functions.numbers import excess
 from sightcount.operators.joins import join_lookup
 from sightcount.operators.offsets import ENTRY, current_entries, held_ranges, plan_starts
-from sightcount.settings import RAW_COUNTER
+from sightcount.settings import PACED_RAW_COUNTER
 from sightcount.sinks.offset_store import OffsetStore
 from sightcount.sources.tables import COMMITS, MESSAGES, PARTITION, POSITION
 from sightcount.workspace import materialize, output_folder
@@ -39,7 +39,7 @@ def start_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_batch_messages(
-    spark: SparkSession, data_dir: str, intake_cap: int = RAW_COUNTER.intake_cap
+    spark: SparkSession, data_dir: str, intake_cap: int = PACED_RAW_COUNTER.intake_cap
 ) -> DataFrame:
     """Fetch the messages that each group's next batch would take under the intake cap.
 
@@ -64,7 +64,7 @@ def offset_store_upsert(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    group_id: str = RAW_COUNTER.group_id,
+    group_id: str = PACED_RAW_COUNTER.group_id,
 ) -> DataFrame:
     """Record in the offset store that a group has read everything, and show each entry's change."""
     store = OffsetStore(spark, f"{output_folder(spark, out_dir, 'offset-store')}/offsets")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from sightcount.functions.keys import DAY_KEY, RAW_KEY, CountKey
@@ -13,15 +13,12 @@ from sightcount.operators.decode import CAPTURE_FIELDS, PayloadFields
 class CountSettings:
     """The settings of one consumer group's counting job.
 
-    ``batch_interval``, ``intake_cap``
-        The pace: one batch per interval, of at most this many offsets from each partition.
-        Without a cap, all that a trigger brings is one batch.
-    ``batches_per_trigger``
-        A trigger has a fixed cost of seconds. With a shorter interval, a job that follows its feed
-        keeps up its pace by taking this many batches at once, this many intervals apart.
-    ``batches_per_pass``
-        Each batch is counted alone, but by default all of a trigger's batches share one pass over
-        the data, one write and one save of offsets; 1 writes and saves them one by one.
+    ``batch_interval``
+        How often a job that follows its feed looks for new messages.
+    ``intake_cap``
+        A batch takes at most this many offsets from each partition, and is counted, written and
+        saved before the next. That costs a second or so however small it is, so the default is
+        large. Without a cap, all that is waiting is one batch.
     ``max_batches``
         Stop after this many batches.
     ``save_batch_start``
@@ -33,47 +30,47 @@ class CountSettings:
         The folder of an offset store that several jobs may share; by default the job has its own.
     ``strict``
         Fail at a JSON object that can't be counted in full, instead of setting it aside.
-    ``report_faces``, ``write_lines``
-        Also write the reports on faces, and the counts as lines of text.
+    ``report_faces``, ``write_log``
+        Also write the reports on faces, and the log of broken payloads and faces.
+    ``write_lines``, ``lines_dir``
+        Also write the counts as lines of text, in the job's folder unless another is named.
     ``time_zone``
         The zone whose calendar gives a key its month and day.
     """
 
     group_id: str
     key: CountKey
-    batch_interval: timedelta
-    intake_cap: int | None
-    batches_per_trigger: int = 1
-    batches_per_pass: int | None = None
+    batch_interval: timedelta = timedelta(seconds=10)
+    intake_cap: int | None = 1_000_000
     max_batches: int | None = None
     save_batch_start: bool = False
     check_offsets: bool = True
     offset_store: str | None = None
     strict: bool = False
     report_faces: bool = False
+    write_log: bool = False
     write_lines: bool = False
+    lines_dir: str | None = None
     time_zone: str = "UTC"
     fields: PayloadFields = CAPTURE_FIELDS
 
     def __post_init__(self) -> None:
-        for name in ("intake_cap", "batches_per_trigger", "batches_per_pass", "max_batches"):
+        for name in ("intake_cap", "max_batches"):
             if (value := getattr(self, name)) is not None and value < 1:
                 raise ValueError(f"{name} must be at least 1, not {value}")
 
-    @property
-    def trigger_interval(self) -> timedelta:
-        return self.batch_interval * self.batches_per_trigger
 
-    @property
-    def trigger_cap(self) -> int | None:
-        """How many offsets per partition one trigger may take from a broker."""
-        return None if self.intake_cap is None else self.intake_cap * self.batches_per_trigger
+RAW_COUNTER = CountSettings("raw_counter", RAW_KEY, report_faces=True)
+DAY_COUNTER = CountSettings("day_counter", DAY_KEY)
 
+# The same jobs in small batches: 50 and 500 messages per partition and second.
+PACED_RAW_COUNTER = replace(RAW_COUNTER, intake_cap=500)
+PACED_DAY_COUNTER = replace(DAY_COUNTER, intake_cap=5, batch_interval=timedelta(milliseconds=10))
+PACED_COUNTERS = {paced.group_id: paced for paced in (PACED_RAW_COUNTER, PACED_DAY_COUNTER)}
 
-RAW_COUNTER = CountSettings(
-    "raw_counter", RAW_KEY, timedelta(seconds=10), intake_cap=500, report_faces=True
-)
-DAY_COUNTER = CountSettings(
-    "day_counter", DAY_KEY, timedelta(milliseconds=10), intake_cap=5, batches_per_trigger=500
-)
-COUNTERS = {settings.group_id: settings for settings in (RAW_COUNTER, DAY_COUNTER)}
+PRESETS = {
+    "raw_counter": RAW_COUNTER,
+    "day_counter": DAY_COUNTER,
+    "paced_raw_counter": PACED_RAW_COUNTER,
+    "paced_day_counter": PACED_DAY_COUNTER,
+}

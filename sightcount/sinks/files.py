@@ -46,19 +46,17 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
 
 def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace those partitions of a table that ``rows`` has rows for, and no others."""
-    _partition_writer(rows, *partition_by).parquet(path)
+    writer = laid_out_by(rows, *partition_by).mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
-def replace_batch_lines(lines: DataFrame, path: str) -> None:
-    """Write each ``line`` as UTF-8 text, replacing the folder of its ``batch_no``."""
-    _partition_writer(lines.select("batch_no", "line"), "batch_no").text(path)
+def replace_lines(lines: DataFrame, path: str, *partition_by: str) -> None:
+    """Write each ``line`` as UTF-8 text, in place of all lines at ``path``."""
+    lines = lines.select(*partition_by, "line")
+    writer = laid_out_by(lines, *partition_by) if partition_by else lines.write
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").text(path)
 
 
 def laid_out_by(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
     """A writer that makes few files per partition, but still shares a large one among tasks."""
     return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-
-
-def _partition_writer(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
-    writer = laid_out_by(rows, *partition_by)
-    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")

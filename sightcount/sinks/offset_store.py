@@ -12,7 +12,9 @@ from sightcount.sinks.keyed_table import KeyedTable
 from sightcount.sources.tables import PARTITION
 from sightcount.workspace import Folder
 
-_SCHEMA = "group_id string, topic string, partition_id bigint, saved_offset bigint"
+_SCHEMA = (
+    "group_id string, topic string, partition_id bigint, saved_offset bigint, read_from bigint"
+)
 
 
 class OffsetStore:
@@ -20,6 +22,9 @@ class OffsetStore:
 
     Each group writes to a folder of its own, so jobs can share a store without overwriting each
     other's progress. A save takes effect for all of its partitions or for none.
+
+    Where a group began a partition here, ``read_from`` is the lowest offset that it has read. A
+    file with lower ones that turns up later is thus known to be unread.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -30,13 +35,13 @@ class OffsetStore:
 
     def import_commits(self, commits: DataFrame) -> DataFrame:
         """Take over all of another store's entries from its commits, once, and return them."""
-        self._imported.replace(current_entries(commits), version=0)
+        self._imported.replace(_from_the_beginning(current_entries(commits)), version=0)
         return self._imported.read()
 
     def import_group(self, group_id: str, commits: DataFrame) -> None:
         """Take over one group's entries unless it has saved here. Jobs may do so side by side."""
         own = commits.where(F.col("group_id") == group_id)
-        self._group(group_id).replace(current_entries(own), version=0)
+        self._group(group_id).replace(_from_the_beginning(current_entries(own)), version=0)
 
     def is_empty(self) -> bool:
         return not Folder(self.spark, self.path).names()
@@ -52,15 +57,26 @@ class OffsetStore:
 
     def save(self, group_id: str, offsets: DataFrame) -> None:
         """Set the group's ``saved_offset`` for the partitions in ``offsets``, even backwards."""
-        table = self._group(group_id)
-        table.replace(_overlay(table.read(), _as_entries(group_id, offsets)), table.version + 1)
-
-    def advance(self, group_id: str, offsets: DataFrame) -> None:
-        """Like ``save``, but never go back behind an offset that the group has saved here."""
-        table = self._group(group_id)
-        both = table.read().unionByName(_as_entries(group_id, offsets))
-        furthest = both.groupBy(*ENTRY).agg(F.max("saved_offset").alias("saved_offset"))
-        table.replace(furthest, table.version + 1)
+        self._put(group_id, _from_the_beginning(offsets))
+
+    def advance(self, group_id: str, held: DataFrame) -> None:
+        """Note that each of the ``held`` ranges is read up to its ``saved_offset``.
+
+        The range that an entry claims only widens, and never over a part that is still unread.
+        """
+        old = self.entries(group_id).selectExpr(*PARTITION, "read_from", "saved_offset AS before")
+        joins_up = F.col("saved_offset") >= F.least("read_from", "log_end")
+        widens = F.col("before").isNull() | (joins_up & (F.col("log_start") < F.col("read_from")))
+        claimed = {
+            "read_from": F.when(widens, F.col("log_start")).otherwise(F.col("read_from")),
+            "saved_offset": F.greatest("saved_offset", "before"),
+        }
+        self._put(group_id, held.join(old, PARTITION, "left").withColumns(claimed))
+
+    def _put(self, group_id: str, offsets: DataFrame) -> None:
+        table, group = self._group(group_id), F.lit(group_id).alias("group_id")
+        entries = offsets.select(group, *PARTITION, "saved_offset", "read_from")
+        table.replace(_overlay(table.read(), entries).coalesce(1), table.version + 1)
 
     def _group(self, group_id: str) -> KeyedTable:
         if group_id not in self._groups:
@@ -69,8 +85,8 @@ class OffsetStore:
         return self._groups[group_id]
 
 
-def _as_entries(group_id: str, offsets: DataFrame) -> DataFrame:
-    return offsets.select(F.lit(group_id).alias("group_id"), *PARTITION, "saved_offset")
+def _from_the_beginning(offsets: DataFrame) -> DataFrame:
+    return offsets.withColumn("read_from", F.lit(None).cast("bigint"))
 
 
 def _overlay(old: DataFrame, new: DataFrame) -> DataFrame:

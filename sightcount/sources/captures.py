@@ -9,18 +9,20 @@ from sightcount.functions.times import date_of, is_dated
 from sightcount.operators.decode import decode
 from sightcount.sources.tables import ARCHIVE, MESSAGES, POSITION
 
+# A session setting: shuffle the messages into this many tasks before parsing them. That pays only
+# where a table has fewer row groups than the cluster has cores, so by default it isn't done.
+PARSE_TASKS = "spark.sightcount.parseTasks"
 
-def spread_if_small(messages: DataFrame, data_dir: str) -> DataFrame:
-    """Share the parsing of a small message table among all cores. A large one is left alone."""
-    spark = messages.sparkSession
-    if MESSAGES.leaves_cores_idle(spark, data_dir):
-        return messages.repartition(spark.sparkContext.defaultParallelism)
-    return messages
+
+def for_parsing(messages: DataFrame) -> DataFrame:
+    """The messages in as many tasks as ``PARSE_TASKS`` asks for, if it is set."""
+    tasks = messages.sparkSession.conf.get(PARSE_TASKS, None)
+    return messages if tasks is None else messages.repartition(int(tasks))
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message, for work on its payload."""
-    return spread_if_small(MESSAGES.read(spark, data_dir), data_dir)
+    return for_parsing(MESSAGES.read(spark, data_dir))
 
 
 def read_decoded(spark: SparkSession, data_dir: str, with_orgs: bool = False) -> DataFrame:

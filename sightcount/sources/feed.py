@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sightcount.operators.decode import decode, decode_bytes
-from sightcount.sources.captures import spread_if_small
+from sightcount.sources.captures import for_parsing
 from sightcount.sources.kafka import Broker, messages_from_records
-from sightcount.sources.tables import MESSAGES, WIRE_MESSAGES, Table
+from sightcount.sources.tables import MESSAGES, POSITION, WIRE_MESSAGES, Table
 from sightcount.workspace import expected_cores
 
 # By default a trigger takes one file split per core, so a backlog is worked off in steps that
@@ -26,7 +28,7 @@ class Feed:
         Keep running, and look for new input every ``interval``: without end, or ``until_idle``,
         that is until a look finds nothing new.
     ``max_files``, ``max_bytes``
-        Bound what one trigger takes from a table.
+        Bound what one trigger takes from a table. A counting job has its intake cap for that.
     ``wire``, ``broker``
         Take the messages from the table of raw bytes, or from Kafka, instead of the message table.
     """
@@ -57,12 +59,23 @@ class Feed:
     def messages(self, spark: SparkSession, data_dir: str) -> DataFrame:
         if self.broker is not None:
             return messages_from_records(self.broker.records(spark, self.broker.source_options()))
-        rows = self.table(spark, data_dir, self.message_table)
-        return decode_bytes(rows) if self.wire else spread_if_small(rows, data_dir)
+        return self._as_messages(self.table(spark, data_dir, self.message_table))
 
     def decoded(self, spark: SparkSession, data_dir: str, with_orgs: bool = False) -> DataFrame:
         return decode(self.messages(spark, data_dir), with_orgs)
 
+    def positions(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The stream of each message's position and ``file``. A trigger takes all new files."""
+        messages = self.message_table.stream(spark, data_dir)
+        return messages.select(*POSITION, F.col("_metadata.file_path").alias("file"))
+
+    def fetch(self, spark: SparkSession, data_dir: str, files: Sequence[str]) -> DataFrame:
+        """The messages in some of the files that ``positions`` has named."""
+        return self._as_messages(self.message_table.read_files(spark, data_dir, files))
+
+    def _as_messages(self, rows: DataFrame) -> DataFrame:
+        return decode_bytes(for_parsing(rows)) if self.wire else for_parsing(rows)
+
 
 BACKLOG = Feed()
 WIRE_BACKLOG = Feed(wire=True)

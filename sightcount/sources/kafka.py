@@ -25,11 +25,15 @@ SavedOffsets = Mapping[tuple[str, int], int | None]
 class Broker:
     """A Kafka cluster, and the topics to read with their numbers of partitions.
 
+    A number may be ``None``: a first start finds the partitions at the broker, and a later one
+    takes them from the saved offsets. The connector refuses a checked start that leaves one out, so
+    give the number after adding a topic or partitions, or if some have never had a message.
+
     ``options`` go to the connector as they are, for example for authentication.
     """
 
     servers: str
-    topics: Mapping[str, int]
+    topics: Mapping[str, int | None]
     options: Mapping[str, str] = field(default_factory=dict)
 
     def source_options(
@@ -42,28 +46,21 @@ class Broker:
         offsets, only the partitions that have one, and fails if it has expired.
         """
         saved = saved or {}
-        known_topics = {topic for topic, _ in saved}
-        starts: dict[str, dict[int, int]] = {}
-        for topic, partitions in self.topics.items():
-            for partition in range(partitions):
-                offset = saved.get((topic, partition))
-                if offset is not None:
-                    starts.setdefault(topic, {})[partition] = offset if offset >= 0 else _EARLIEST
-                elif checked or topic not in known_topics:
-                    starts.setdefault(topic, {})[partition] = _EARLIEST
+        starts = {topic: self._starts(topic, saved, checked) for topic in self.topics}
 
         options = {
             "kafka.bootstrap.servers": self.servers,
             "startingOffsets": json.dumps(starts) if saved else "earliest",
             "failOnDataLoss": json.dumps(not checked),
         }
-        if checked:
+        if checked or not saved:
             options["subscribe"] = ",".join(self.topics)
         else:
             options["assign"] = json.dumps({topic: list(ids) for topic, ids in starts.items()})
         if intake_cap is not None:
             # The connector caps a trigger as a whole; the count job then cuts it per partition.
-            options["maxOffsetsPerTrigger"] = str(intake_cap * sum(map(len, starts.values())))
+            partitions = max(sum(map(len, starts.values())), 1)
+            options["maxOffsetsPerTrigger"] = str(intake_cap * partitions)
         return {**options, **self.options}
 
     def records(self, spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
@@ -78,6 +75,17 @@ class Broker:
         )
         return reader.options(**options).load()
 
+    def _starts(self, topic: str, saved: SavedOffsets, checked: bool) -> dict[int, int]:
+        own = {partition: offset for (name, partition), offset in saved.items() if name == topic}
+        partitions = max(self.topics[topic] or 0, max(own, default=-1) + 1)
+        if saved and not partitions:
+            raise ValueError(f"{topic} has no saved offsets yet, so give its number of partitions.")
+        starts = dict.fromkeys(range(partitions), _EARLIEST) if checked or not own else {}
+        for partition, offset in own.items():
+            if offset is not None:
+                starts[partition] = offset if offset >= 0 else _EARLIEST
+        return starts
+
 
 def messages_from_records(records: DataFrame) -> DataFrame:
     """Give Kafka records the columns of the message table."""

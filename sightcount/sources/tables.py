@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +14,6 @@ from sightcount.workspace import Folder
 PARTITION = ["topic", "partition_id"]
 POSITION = [*PARTITION, "msg_offset"]
 
-# Spark cuts no file split smaller than this.
-_SMALLEST_SPLIT = 4 * 2**20
-
 # By default a stream skips a file that is moved in with a time stamp more than a week old.
 _ANY_FILE_AGE = "36500d"
 
@@ -43,10 +42,14 @@ class Table:
         reader = spark.readStream.schema(self.schema)
         return reader.options(maxFileAge=_ANY_FILE_AGE, **options).parquet(path)
 
-    def leaves_cores_idle(self, spark: SparkSession, data_dir: str) -> bool:
-        """Whether the table is too small to give each core a file split."""
-        enough = spark.sparkContext.defaultParallelism * _SMALLEST_SPLIT
-        return Folder(spark, self.path(data_dir)).is_smaller_than(enough)
+    def read_files(self, spark: SparkSession, data_dir: str, uris: Sequence[str]) -> DataFrame:
+        """Some of the table's files, named as in the ``_metadata`` column."""
+        if not uris:
+            return self.read(spark, data_dir).limit(0)
+        reader, table = spark.read.schema(self.schema), Folder(spark, self.path(data_dir))
+        if not table.is_file():
+            reader = reader.option("basePath", table.path)
+        return reader.parquet(*(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in uris))
 
 
 MESSAGES = Table(

@@ -26,6 +26,8 @@ def count_audit(
 ) -> DataFrame:
     """Recount the messages below a stopped job's saved offsets, and compare with what it wrote.
 
+    The written sightings are the sum of the stored counts themselves.
+
     A partition's ``verdict`` is ``ok``, ``short`` if the job skipped messages or lost output, or
     ``surplus`` if it counted some twice. ``out_dir`` is the job's folder; without one, a trial run
     of the job is audited.
@@ -39,14 +41,17 @@ def count_audit(
     claimed = claimed.where(F.col("msg_offset") < F.col("saved_offset"))
     decoded = decode(claimed, settings.key.with_orgs, settings.fields)
     recounted = decoded.groupBy(*PARTITION).agg(*volume(settings.key))
-    written = job.read("ranges").selectExpr(
-        *PARTITION, "messages AS written_messages", "sightings AS written_sightings"
-    )
+    ranges = job.read("ranges").selectExpr(*PARTITION, "messages AS written_messages")
+    counts = job.read("counts").selectExpr(*PARTITION, "num AS written_sightings")
 
-    held, found = F.array(*_VOLUMES[:2]), F.array(*_VOLUMES[2:])
-    verdict = F.when(found < held, "short").when(found > held, "surplus").otherwise("ok")
+    verdict = (
+        F.when(F.expr("written_messages < messages OR written_sightings < sightings"), "short")
+        .when(F.expr("written_messages > messages OR written_sightings > sightings"), "surplus")
+        .otherwise("ok")
+    )
     return (
-        recounted.unionByName(written, allowMissingColumns=True)
+        recounted.unionByName(ranges, allowMissingColumns=True)
+        .unionByName(counts, allowMissingColumns=True)
         .fillna(0, _VOLUMES)
         .groupBy(*PARTITION)
         .agg(*sums(*_VOLUMES))

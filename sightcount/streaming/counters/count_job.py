@@ -1,10 +1,9 @@
-"""The counting stream: count each batch alone, write it, then save the offsets."""
+"""The counting stream: take a batch, count it alone, write it, then save the offsets."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from contextlib import nullcontext
+from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
 
@@ -16,23 +15,20 @@ from pyspark.sql.streaming import StreamingQuery
 from sightcount.functions.faces import face_count
 from sightcount.operators import counting, offsets
 from sightcount.operators.decode import decode
-from sightcount.operators.unnest import defective_faces
+from sightcount.operators.message_log import message_log
+from sightcount.operators.unnest import quoted_defective_faces
 from sightcount.settings import CountSettings
-from sightcount.sinks.files import empty_table, replace_batch_lines, replace_table
+from sightcount.sinks.files import empty_table, replace_lines, replace_table
 from sightcount.sinks.offset_store import OffsetStore
 from sightcount.sources.feed import BACKLOG, Feed
-from sightcount.sources.kafka import Broker, messages_from_records
 from sightcount.sources.tables import MESSAGES, PARTITION, POSITION
+from sightcount.streaming.counters.intake import Batch, BrokerIntake, Intake, Run, TableIntake
 from sightcount.streaming.counters.progress import BatchProgress
 from sightcount.streaming.runner import start_batches, wait_for
-from sightcount.workspace import Folder, cached, run_together
+from sightcount.workspace import Folder, cached, fixed, run_together
 
 log = logging.getLogger(__name__)
 
-SaveOffsets = Callable[[str, DataFrame], None]
-
-_PER_BATCH = ["batch_no"]
-
 
 class BatchLimitReached(Exception):
     """Ends a stream in the middle of a trigger, which Spark must not record as done."""
@@ -43,7 +39,7 @@ class CountJob:
 
     A *run* is one Spark checkpoint. Starting a run again resumes it exactly; a run with a new
     name starts from the group's saved offsets alone. Every output table has a folder
-    ``run=<run>/first_batch=<n>`` per pass, which a repeated pass replaces, and a ``batch_no``.
+    ``run=<run>/batch_no=<n>`` per batch. A failure repeats at most one, which replaces its own.
     """
 
     def __init__(
@@ -60,28 +56,24 @@ class CountJob:
         self.store = store or OffsetStore(spark, settings.offset_store or f"{out}/offsets")
         self.run_name = run_name
         self.reached_limit = False
-        self._checkpoint = Folder(spark, f"{out}/checkpoint/{run_name}")
+        self._run = Run(settings, self.store, out, run_name)
 
     def start(self, data_dir: str, feed: Feed = BACKLOG) -> StreamingQuery:
         """Start the stream and return at once."""
+        checkpoint = Folder(self.spark, f"{self.out}/checkpoint/{self.run_name}")
         if feed.broker is not None:
-            messages, starts, save = self._broker_messages(feed.broker), None, self.store.save
+            intake = BrokerIntake(self._run, feed.broker)
         else:
-            messages = feed.messages(self.spark, data_dir)
-            starts = self._start_positions(feed.message_table.read(self.spark, data_dir))
-            # Files need not come in offset order, so a later trigger may end at a lower offset.
-            save = self.store.advance
+            intake = TableIntake(self._run, feed, data_dir, is_new=not checkpoint.exists())
         progress = BatchProgress(self.spark, f"{self.out}/progress/{self.run_name}")
 
         def count(trigger: DataFrame, trigger_id: int) -> None:
-            unread = trigger if starts is None else offsets.from_starts(trigger, starts)
-            # Scanning files twice is cheaper than caching them; fetching from a broker isn't.
-            with cached(unread) if feed.broker else nullcontext():
-                self._count_trigger(unread, trigger_id, progress, save)
+            with intake.waiting(trigger) as waiting:
+                self._work_off(waiting, trigger_id, intake, progress)
 
         self.reached_limit = False
-        paced = replace(feed, interval=self.settings.trigger_interval)
-        return start_batches(messages, count, self._checkpoint.path, paced)
+        paced = replace(feed, interval=self.settings.batch_interval)
+        return start_batches(intake.stream(), count, checkpoint.path, paced)
 
     def run(self, data_dir: str, feed: Feed = BACKLOG) -> None:
         """Start the stream and wait until the feed ends or ``max_batches`` is reached."""
@@ -96,63 +88,36 @@ class CountJob:
         path = f"{self.out}/{table}"
         if Folder(self.spark, path).exists():
             return self.spark.read.parquet(path)
-        nothing = empty_table(self.spark, f"{MESSAGES.schema}, batch_no bigint")
-        return self._outputs(self._decode(nothing))[table].withColumn("run", F.lit(self.run_name))
+        nothing = self._outputs(self._decode(empty_table(self.spark, MESSAGES.schema)))[table]
+        return nothing.withColumns({"run": F.lit(self.run_name), "batch_no": F.lit(0)})
 
     def totals(self) -> DataFrame:
         """The written counts of all batches, added up by key text."""
         return counting.totals_by_key_text(self.read("counts"), self.settings.key)
 
-    def _broker_messages(self, broker: Broker) -> DataFrame:
-        settings = self.settings
-        entries = self.store.entries(settings.group_id).where(F.col("topic").isin(*broker.topics))
-        # The connector takes its start as one option, with a number per partition.
-        saved = {(row.topic, row.partition_id): row.saved_offset for row in entries.collect()}
-        options = broker.source_options(saved, settings.trigger_cap, settings.check_offsets)
-        return messages_from_records(broker.records(self.spark, options))
-
-    def _start_positions(self, messages: DataFrame) -> DataFrame | None:
-        """Where the run began, as fixed at its first start; ``None`` if that was the beginning."""
-        starts = Folder(self.spark, f"{self.out}/start_positions/run={self.run_name}")
-        if not self._checkpoint.exists() and not self.store.is_empty():
-            self._write_start_positions(offsets.held_ranges(messages), starts.path)
-        return self.spark.read.parquet(starts.path) if starts.exists() else None
-
-    def _write_start_positions(self, held: DataFrame, path: str) -> None:
-        group_id, checked = self.settings.group_id, self.settings.check_offsets
-        wanted = held.withColumn("group_id", F.lit(group_id))
-        planned = offsets.plan_starts(wanted, self.store.entries(group_id), checked)
-        starts = replace_table(planned, path)
-
-        by_status = dict(starts.groupBy("status").count().collect())
-        for status in by_status.keys() - {offsets.FIRST_RUN, offsets.RESUME}:
-            log.warning("%s: %d partition(s) %s, see %s", group_id, by_status[status], status, path)
-        if checked and offsets.AHEAD in by_status:
-            ahead = starts.where(F.col("status") == offsets.AHEAD)
-            self.store.save(group_id, ahead.withColumn("saved_offset", F.col("start_offset")))
-
-    def _count_trigger(
-        self, messages: DataFrame, trigger_id: int, progress: BatchProgress, save: SaveOffsets
+    def _work_off(
+        self, waiting: DataFrame, trigger_id: int, intake: Intake, progress: BatchProgress
     ) -> None:
-        """Cut a trigger's messages into capped batches, and count those not yet saved."""
-        settings = self.settings
-        with cached(offsets.held_ranges(messages)) as held:
-            widest = offsets.widest_range(held)
-            if widest == 0:
-                return
-            _, unsaved, first, cap = progress.begin(trigger_id, settings.intake_cap or widest)
-            end = first + (widest + cap - 1) // cap
-            end = min(end, settings.max_batches or end)
-            step = settings.batches_per_pass or max(end - unsaved, 1)
-            batched = offsets.with_batch_no(messages, held, cap, first)
-
-            for low in range(unsaved, end, step):
-                high = min(low + step, end)
-                self._write_pass(batched.where(F.col("batch_no").between(low, high - 1)), low)
-                done = high - first - (1 if settings.save_batch_start else 0)
+        """Cut what a trigger brings into batches, and count those that aren't saved yet."""
+        settings, held = self.settings, fixed(offsets.held_ranges(waiting))
+        if (widest := offsets.widest_range(held)) == 0:
+            return
+        _, unsaved, first, cap = progress.begin(trigger_id, settings.intake_cap or widest)
+        if unsaved == first:
+            intake.report(held, first)
+        end = first + (widest + cap - 1) // cap
+        end = min(end, settings.max_batches or end)
+
+        numbered = partial(offsets.with_batch_no, held=held, cap=cap, first=first)
+        whereabouts = [F.collect_set("file"), F.min("msg_offset"), F.max("msg_offset")]
+        with cached(numbered(waiting).groupBy("batch_no").agg(*whereabouts)) as plan:
+            for batch in _in_order(plan, unsaved, end):
+                messages = numbered(intake.fetch(waiting, batch))
+                self._write(messages.where(F.col("batch_no") == batch.batch_no), batch.batch_no)
+                done = batch.batch_no - first + (0 if settings.save_batch_start else 1)
                 position = offsets.offset_after_batches(F.lit(done), cap)
-                save(settings.group_id, held.withColumn("saved_offset", position))
-                progress.advance(high)
+                intake.save(held.withColumn("saved_offset", position))
+                progress.advance(batch.batch_no + 1)
 
         if end == settings.max_batches:
             self.reached_limit = True
@@ -160,31 +125,32 @@ class CountJob:
 
     def _decode(self, messages: DataFrame) -> DataFrame:
         key = self.settings.key
-        decoded = decode(messages, key.with_orgs, self.settings.fields)
-        return counting.essentials(decoded, key, _PER_BATCH)
+        return counting.essentials(decode(messages, key.with_orgs, self.settings.fields), key)
 
     def _outputs(self, decoded: DataFrame) -> dict[str, DataFrame]:
-        key = self.settings.key
+        settings, key = self.settings, self.settings.key
         tables = {
-            "ranges": decoded.groupBy(*_PER_BATCH, *PARTITION).agg(
+            "ranges": decoded.groupBy(*PARTITION).agg(
                 F.min("msg_offset").alias("from_offset"),
                 (F.max("msg_offset") + 1).alias("until_offset"),
                 *counting.volume(key),
             ),
-            "counts": counting.count_sightings(decoded, key, _PER_BATCH, self.settings.time_zone),
-            "quarantine": counting.rejected(decoded, key, _PER_BATCH),
+            "counts": counting.count_sightings(decoded, key, PARTITION, settings.time_zone),
+            "quarantine": counting.rejected(decoded, key),
         }
-        if self.settings.report_faces:
+        if settings.report_faces:
             counted = decoded.where(counting.is_countable(key) & F.col("faces").isNotNull())
-            by_size = counted.groupBy(*_PER_BATCH, face_count().alias("faces"))
+            by_size = counted.groupBy(face_count().alias("faces"))
             tables["face_counts"] = by_size.agg(F.count("*").alias("messages"))
-            tables["faces_without_ids"] = defective_faces(counted).select(
-                *_PER_BATCH, *POSITION, "face_no", "defect"
+            tables["faces_without_ids"] = quoted_defective_faces(counted, settings.fields).select(
+                *POSITION, "face_no", "defect", "face"
             )
+        if settings.write_log:
+            tables["log"] = message_log(decoded, key, settings.fields)
         return tables
 
-    def _write_pass(self, messages: DataFrame, first_batch: int) -> None:
-        settings, place = self.settings, f"run={self.run_name}/first_batch={first_batch}"
+    def _write(self, messages: DataFrame, batch_no: int) -> None:
+        settings, place = self.settings, f"run={self.run_name}/batch_no={batch_no}"
         with cached(self._decode(messages)) as decoded:
             # The tally fills the cache, so that the writes below don't each parse the payloads.
             tally = decoded.agg(F.count("*"), F.count(counting.reject_reason(settings.key))).first()
@@ -197,6 +163,19 @@ class CountJob:
                 for name, rows in tables.items()
             ]
             written = dict(zip(tables, run_together(self.spark, writes), strict=True))
-        if settings.write_lines:
-            lines = counting.result_lines(written["counts"], settings.key, _PER_BATCH)
-            replace_batch_lines(lines, f"{self.out}/lines/run={self.run_name}")
+        if settings.write_lines or settings.lines_dir:
+            lines_dir = settings.lines_dir or f"{self.out}/lines"
+            lines = counting.result_lines(written["counts"], settings.key)
+            replace_lines(lines, f"{lines_dir}/{place}")
+
+
+def _in_order(plan: DataFrame, low: int, end: int) -> Iterator[Batch]:
+    """The planned batches from ``low`` to before ``end``, fetched one at a time.
+
+    A batch that falls into a hole in every partition is passed over, unless it is the last.
+    """
+    while low < end:
+        found = plan.where(F.col("batch_no").between(low, end - 1)).orderBy("batch_no").first()
+        batch = Batch(*found) if found else Batch(end - 1, files=[])
+        yield batch
+        low = batch.batch_no + 1

@@ -7,11 +7,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightcount.functions.keys import DAY_KEY
+from sightcount.functions.keys import DAY_KEY, LINE_PREFIX
 from sightcount.functions.numbers import floor_to
 from sightcount.functions.times import arrival_seconds
 from sightcount.operators.counting import keyed_sightings
-from sightcount.settings import COUNTERS, DAY_COUNTER, RAW_COUNTER, CountSettings
+from sightcount.settings import DAY_COUNTER, RAW_COUNTER, CountSettings
 from sightcount.sinks.files import read_table, replace_table
 from sightcount.sources.feed import BACKLOG, LIVE, WIRE_BACKLOG, Feed
 from sightcount.sources.tables import COMMITS
@@ -20,6 +20,7 @@ from sightcount.streaming.runner import run_batches, wait_for
 from sightcount.workspace import output_folder
 
 UNCHECKED_RAW_COUNTER = replace(RAW_COUNTER, check_offsets=False)
+SERVER_DAY_COUNTER = replace(DAY_COUNTER, write_lines=True, time_zone="Asia/Shanghai")
 
 
 def raw_key_count_job(
@@ -99,22 +100,51 @@ def live_count_job(
     data_dir: str,
     out_dir: str | None = None,
     feed: Feed = LIVE,
-    counter: str = DAY_COUNTER.group_id,
-    offset_store: str | None = None,
+    settings: CountSettings = DAY_COUNTER,
 ) -> DataFrame:
-    """Run ``raw_counter`` or ``day_counter`` without end against a broker, at its own pace.
+    """Run either counting job without end against a broker.
 
-    The offsets are kept in ``offset_store``, so the job can be set up anew in another folder and
-    still go on where it was. If ``data_dir`` has a log of commits from an earlier system, the
-    store takes over the group's entries on the first start.
+    With an ``offset_store`` outside its folder, the job can be set up anew elsewhere and still go
+    on where it was, in every saved partition. If ``data_dir`` has a log of commits from an earlier
+    system, the store takes over the group's entries on the first start.
     """
     if feed.broker is None:
         raise ValueError("A live count needs a feed with a broker.")
-    settings = replace(COUNTERS[counter], offset_store=offset_store)
     commits = COMMITS.read(spark, data_dir) if COMMITS.exists(spark, data_dir) else None
     return _count(spark, data_dir, out_dir, feed, settings, commits)
 
 
+def server_day_lines_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    feed: Feed = BACKLOG,
+    settings: CountSettings = SERVER_DAY_COUNTER,
+) -> DataFrame:
+    """Write each batch's day-key counts as lines of text, by the calendar of the server's zone.
+
+    Returns each ``label``, a line without its colon and count, with the sum ``num`` of its counts.
+    """
+    totals = _count(spark, data_dir, out_dir, feed, settings)
+    return totals.select(F.concat(F.lit(LINE_PREFIX), "k").alias("label"), "num")
+
+
+def message_log_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    feed: Feed = BACKLOG,
+    settings: CountSettings = RAW_COUNTER,
+) -> DataFrame:
+    """Run the raw-key job with its log of broken payloads, face counts and faces without ids.
+
+    Returns the stored log, which quotes payloads and faces in full and so outlasts the topic.
+    """
+    job = CountJob(spark, replace(settings, write_log=True), output_folder(spark, out_dir, "log"))
+    job.run(data_dir, feed)
+    return job.read("log").drop("run", "batch_no")
+
+
 def _count(
     spark: SparkSession,
     data_dir: str,

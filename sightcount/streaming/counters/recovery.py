@@ -8,18 +8,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightcount.functions.numbers import LONG_MAX, sums
+from sightcount.functions.numbers import sums
 from sightcount.operators.offsets import held_ranges, widest_range
-from sightcount.settings import DAY_COUNTER, RAW_COUNTER
+from sightcount.settings import DAY_COUNTER, PACED_RAW_COUNTER, RAW_COUNTER
 from sightcount.sinks.offset_store import OffsetStore
 from sightcount.sources.feed import BACKLOG, Feed
 from sightcount.sources.tables import MESSAGES, PARTITION
 from sightcount.streaming.counters.count_job import CountJob
 from sightcount.workspace import output_folder
 
-# Batches line up with a partition's lowest offset only if one trigger sees all of the files.
-_ALL_AT_ONCE = Feed(max_bytes=LONG_MAX)
-
 
 def restart_with_replay(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -33,9 +30,9 @@ def restart_with_replay(
     out = output_folder(spark, out_dir, "replay")
     settings = replace(RAW_COUNTER, save_batch_start=True, report_faces=False)
 
-    two_batches = replace(settings, batches_per_pass=1, max_batches=2)
+    two_batches = replace(settings, intake_cap=PACED_RAW_COUNTER.intake_cap, max_batches=2)
     stopped = CountJob(spark, two_batches, out, run_name="before_stop")
-    stopped.run(data_dir, _ALL_AT_ONCE)
+    stopped.run(data_dir)
     if not stopped.reached_limit:
         # The first batch took everything. The second is empty and starts at the partitions' ends.
         held = held_ranges(MESSAGES.read(spark, data_dir))
@@ -78,11 +75,11 @@ class _StoreWithOutage(OffsetStore):
     def has_failed(self) -> bool:
         return self._saves_until_outage <= 0
 
-    def advance(self, group_id: str, offsets: DataFrame) -> None:
+    def advance(self, group_id: str, held: DataFrame) -> None:
         self._saves_until_outage -= 1
         if self._saves_until_outage == 0:
             raise ConnectionError("restart drill: the batch is written, but its offsets aren't")
-        super().advance(group_id, offsets)
+        super().advance(group_id, held)
 
 
 def restart_exactly_once(
@@ -101,7 +98,7 @@ def restart_exactly_once(
     """
     out = output_folder(spark, out_dir, "exactly-once")
     widest = widest_range(held_ranges(MESSAGES.read(spark, data_dir)))
-    settings = replace(DAY_COUNTER, intake_cap=widest // batches + 1, batches_per_pass=1)
+    settings = replace(DAY_COUNTER, intake_cap=widest // batches + 1)
     store = _StoreWithOutage(spark, f"{out}/offsets", failing_save=stop_in_batch)
 
     try:

@@ -37,8 +37,9 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def create(self) -> None:
-        self._fs.mkdirs(self._path)
+    def create(self, entry: str | None = None) -> None:
+        """Make the folder, or one below it, unless it exists."""
+        self._fs.mkdirs(self._path.suffix(f"/{entry}") if entry else self._path)
 
     def qualified(self) -> str:
         """The absolute path with its file system, which means the same on every machine."""
@@ -57,17 +58,15 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def last_written(self) -> int:
+        """When the newest of the folder's entries was written, in epoch milliseconds."""
+        entries = self._fs.listStatus(self._path)
+        return max((entry.getModificationTime() for entry in entries), default=0)
+
     def size(self) -> int:
         """The bytes in all files below this path."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def is_smaller_than(self, size: int) -> bool:
-        """Like ``size() < size``, but lists no more files than it takes to tell."""
-        files = self._fs.listFiles(self._path, True)
-        while size > 0 and files.hasNext():
-            size -= files.next().getLen()
-        return size > 0
-
 
 class OwnFolder(Folder):
     """A folder that this process has just made: the only kind that the library ever removes."""
@@ -162,6 +161,13 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def fixed(rows: DataFrame) -> DataFrame:
+    """Fetch a result that is known to be small, to use it again and again as fixed values."""
+    values, schema = rows._jdf.collectAsList(), rows._jdf.schema()
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(values, schema), spark)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions of one block. Lost blocks are recomputed from lineage."""

@@ -43,6 +43,15 @@ def test_options_of_a_live_count():
     }
 
 
+def test_a_live_count_takes_a_preset_and_topics_without_a_partition_count():
+    line = "live_count_job --preset paced_raw_counter --time-zone Asia/Tokyo --lines-dir lines"
+    given = options(f"{line} --brokers kafka.invalid:9092 --topic main")
+    assert given["feed"].broker.topics == {"main": None}
+    assert given["settings"] == replace(
+        RAW_COUNTER, intake_cap=500, time_zone="Asia/Tokyo", lines_dir="lines"
+    )
+
+
 def test_options_that_are_not_given_keep_the_jobs_defaults():
     line = "archive_backfill --first-date 2024-10-01"
     assert options(line) == {"first_date": date(2024, 10, 1)}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 from dataclasses import replace
 from datetime import timedelta
 
@@ -10,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sightcount.functions.keys import ORG_DAY_KEY
-from sightcount.settings import DAY_COUNTER, RAW_COUNTER
+from sightcount.settings import DAY_COUNTER, PACED_DAY_COUNTER, RAW_COUNTER
 from sightcount.sinks.offset_store import OffsetStore
 from sightcount.sources.feed import Feed
 from sightcount.streaming.counters import jobs, recovery
@@ -29,14 +30,68 @@ def saved(store, group_id="day_counter"):
     return dict(rows_of(store.entries(group_id).select("partition_id", "saved_offset")))
 
 
-@pytest.mark.parametrize("batches_per_pass", [None, 1, 2])
-def test_each_capped_batch_is_counted_alone(spark, tmp_path, batches_per_pass):
+def per_batch(job):
+    return rows_of(job.read("counts").groupBy("batch_no").sum("num"))
+
+
+@pytest.fixture
+def saves(monkeypatch):
+    """The offsets of each save from now on."""
+    made, advance = [], OffsetStore.advance
+
+    def recorded(store, group_id, held):
+        advance(store, group_id, held)
+        made.append(saved(store, group_id))
+
+    monkeypatch.setattr(OffsetStore, "advance", recorded)
+    return made
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.raw_key_count_job, jobs.day_key_count_job, jobs.raw_key_job_resume]
+)
+def test_by_default_each_batch_is_saved_before_the_next(spark, tmp_path, out, saves, job):
+    cap = DAY_COUNTER.intake_cap
+    rows = sightings_at([0, cap - 1, cap, 9 * cap])
+    job(spark, write_tables(tmp_path, capture_messages=rows, offset_commits=[]), out)
+    assert per_batch(CountJob(spark, DAY_COUNTER, out)) == [(0, 2), (1, 1), (9, 1)]
+    assert saves == [{0: cap}, {0: 2 * cap}, {0: 9 * cap + 1}]
+
+
+@pytest.mark.parametrize("feed", [Feed(), Feed(max_files=1)])
+def test_batches_do_not_depend_on_files_or_trigger_size(spark, tmp_path, out, feed):
+    for offsets in (range(7), range(7, 14)):
+        data_dir = write_tables(tmp_path / "odd name %20", capture_messages=sightings_at(offsets))
+    job = CountJob(spark, PACED_DAY_COUNTER, out)
+    job.run(data_dir, feed)
+    assert per_batch(job) == [(0, 5), (1, 5), (2, 4)]
+
+
+def test_a_stop_between_unordered_files_loses_nothing(spark, tmp_path, out):
+    for offsets in (range(10, 20), range(10)):
+        data_dir = write_tables(tmp_path, capture_messages=sightings_at(offsets))
+    stopped = CountJob(spark, replace(DAY_COUNTER, intake_cap=10, max_batches=1), out)
+    stopped.run(data_dir, Feed(max_files=1))
+    assert saved(stopped.store) == {0: 10}
+    job = CountJob(spark, DAY_COUNTER, out, run_name="from_the_store")
+    job.run(data_dir)
+    assert rows_of(job.totals()) == [("v\tcam\t1223", 20)]
+
+
+def test_messages_that_turn_up_below_a_saved_offset_are_counted_and_reported(spark, tmp_path, out):
+    for run_name, offsets in [("first", range(10, 20)), ("second", range(10)), ("third", [20])]:
+        job = CountJob(spark, DAY_COUNTER, out, run_name=run_name)
+        job.run(write_tables(tmp_path, capture_messages=sightings_at(offsets)))
+    assert rows_of(job.totals()) == [("v\tcam\t1223", 21)]
+    assert rows_of(job.read("stragglers")) == [("main", 0, 0, 20, "second", 0)]
+
+
+def test_each_capped_batch_is_counted_alone(spark, tmp_path):
     rows = sightings_at([10, 11, 11, 12, 17]) + sightings_at([0, 1, 2, 3], partition=1)
-    settings = replace(DAY_COUNTER, intake_cap=3, batches_per_pass=batches_per_pass)
-    job = CountJob(spark, settings, f"{tmp_path}/out")
+    job = CountJob(spark, replace(DAY_COUNTER, intake_cap=3), f"{tmp_path}/out")
     job.run(write_tables(tmp_path, capture_messages=rows))
 
-    assert rows_of(job.read("counts").select("batch_no", "num")) == [(0, 7), (1, 1), (2, 1)]
+    assert per_batch(job) == [(0, 7), (1, 1), (2, 1)]
     ranges = job.read("ranges").select("partition_id", "batch_no", "from_offset", "until_offset")
     assert rows_of(ranges) == [(0, 0, 10, 13), (0, 2, 17, 18), (1, 0, 0, 3), (1, 1, 3, 4)]
     assert rows_of(job.totals()) == [("v\tcam\t1223", 9)]
@@ -60,21 +115,21 @@ def test_side_outputs(spark, tmp_path):
     assert quarantine(raw) == [(1, "malformed", texts[1]), (3, "null_header", texts[3])]
     assert quarantine(day) == [(1, "malformed", texts[1]), (4, "bad_time", texts[4])]
     assert rows_of(raw.read("face_counts").select("faces", "messages")) == [(1, 1), (2, 1)]
-    defects = raw.read("faces_without_ids").select("msg_offset", "face_no", "defect")
-    assert rows_of(defects) == [(0, 1, "no_vids")]
+    defects = raw.read("faces_without_ids").select("msg_offset", "face_no", "defect", "face")
+    assert rows_of(defects) == [(0, 1, "no_vids", '{"vids":null}')]
     lines = spark.read.text(f"{tmp_path}/raw/lines").select("batch_no", "value")
     assert rows_of(lines) == [(0, f"--------------didv\tcam\to\t{START}:1")]
 
 
 def test_a_restart_reads_only_new_messages_and_numbers_on(spark, tmp_path, out):
     data_dir = write_tables(tmp_path, capture_messages=sightings_at(range(7)))
-    CountJob(spark, DAY_COUNTER, out).run(data_dir)
+    CountJob(spark, PACED_DAY_COUNTER, out).run(data_dir)
     write_tables(tmp_path, capture_messages=sightings_at([7]) + sightings_at([3], partition=5))
-    job = CountJob(spark, DAY_COUNTER, out)
+    job = CountJob(spark, PACED_DAY_COUNTER, out)
     job.run(data_dir)
     job.run(data_dir)
 
-    assert rows_of(job.read("counts").select("batch_no", "num")) == [(0, 5), (1, 2), (2, 2)]
+    assert per_batch(job) == [(0, 5), (1, 2), (2, 2)]
     assert saved(job.store) == {0: 8, 5: 4}
 
 
@@ -88,7 +143,7 @@ def test_a_file_with_an_old_time_stamp_is_counted(spark, tmp_path, out):
 
 @pytest.mark.parametrize(("save_batch_start", "second_run"), [(False, 2), (True, 4)])
 def test_a_new_run_starts_from_saved_offsets(spark, tmp_path, out, save_batch_start, second_run):
-    settings = replace(DAY_COUNTER, save_batch_start=save_batch_start)
+    settings = replace(PACED_DAY_COUNTER, save_batch_start=save_batch_start)
     data_dir = write_tables(tmp_path, capture_messages=sightings_at(range(7)))
     CountJob(spark, settings, out, run_name="first").run(data_dir)
     write_tables(tmp_path, capture_messages=sightings_at([7, 8]))
@@ -100,19 +155,19 @@ def test_a_new_run_starts_from_saved_offsets(spark, tmp_path, out, save_batch_st
 
 def test_a_job_stopped_at_its_limit_goes_on_without_one(spark, tmp_path, out):
     data_dir = write_tables(tmp_path, capture_messages=sightings_at(range(18)))
-    limited = CountJob(spark, replace(DAY_COUNTER, max_batches=2), out)
+    limited = CountJob(spark, replace(PACED_DAY_COUNTER, max_batches=2), out)
     limited.run(data_dir)
     assert saved(limited.store) == {0: 10}
 
     job = CountJob(spark, DAY_COUNTER, out)
     job.run(data_dir)
-    assert rows_of(job.read("counts").select("batch_no", "num")) == [(0, 5), (1, 5), (2, 5), (3, 3)]
+    assert per_batch(job) == [(0, 5), (1, 5), (2, 5), (3, 3)]
 
 
 @pytest.mark.parametrize("new_cap", [2, 50, None])
 def test_the_cap_may_change_between_starts(spark, tmp_path, out, new_cap):
     data_dir = write_tables(tmp_path, capture_messages=sightings_at(range(18)))
-    CountJob(spark, replace(DAY_COUNTER, max_batches=2), out).run(data_dir)
+    CountJob(spark, replace(PACED_DAY_COUNTER, max_batches=2), out).run(data_dir)
     job = CountJob(spark, replace(DAY_COUNTER, intake_cap=new_cap), out)
     job.run(data_dir)
     assert rows_of(job.totals()) == [("v\tcam\t1223", 18)]
@@ -137,7 +192,7 @@ def test_following_picks_up_files_as_they_come(spark, tmp_path):
 
 def test_a_strict_job_names_the_poison_message_and_saves_nothing_past_it(spark, tmp_path):
     rows = [*sightings_at(range(6)), message(6, "{cut"), message(7, payload("not a list"))]
-    job = CountJob(spark, replace(DAY_COUNTER, strict=True, batches_per_pass=1), f"{tmp_path}/out")
+    job = CountJob(spark, replace(PACED_DAY_COUNTER, strict=True), f"{tmp_path}/out")
     complaint = "not_array in topic main, partition 0, offset 7"
     with pytest.raises(StreamingQueryException, match=complaint):
         job.run(write_tables(tmp_path, capture_messages=rows))
@@ -198,7 +253,7 @@ def test_a_repeated_batch_stands_once_in_every_output(spark, tmp_path, out, stop
 
     job = CountJob(spark, DAY_COUNTER, out)
     assert rows_of(result) == [("main", 0, 0, 11, 11, 9)]
-    assert rows_of(job.read("counts").select("batch_no", "num")) == [(0, 3), (1, 4), (2, 2)]
+    assert per_batch(job) == [(0, 3), (1, 4), (2, 2)]
     assert rows_of(job.read("quarantine").select("msg_offset")) == [(0,), (10,)]
     assert saved(job.store) == {0: 11}
 
@@ -207,7 +262,7 @@ def test_the_audit_finds_doubled_and_skipped_messages(spark, tmp_path, out):
     rows = sightings_at(range(7)) + sightings_at([0], 1) + sightings_at([0, 1], 2)
     commits = [(1, "day_counter", "main", 2, "1", at(START))]
     data_dir = write_tables(tmp_path, capture_messages=rows, offset_commits=commits)
-    replaying = replace(DAY_COUNTER, save_batch_start=True)
+    replaying = replace(PACED_DAY_COUNTER, save_batch_start=True)
     jobs.day_key_job_checked_resume(spark, data_dir, out, settings=replaying)
     CountJob(spark, DAY_COUNTER, out, run_name="second").run(data_dir)
     write_tables(tmp_path, capture_messages=sightings_at([1], partition=1))
@@ -216,6 +271,46 @@ def test_the_audit_finds_doubled_and_skipped_messages(spark, tmp_path, out):
     assert rows_of(verdicts) == [(1, 1, "ok"), (2, 1, "short"), (7, 9, "surplus")]
 
 
+@pytest.mark.parametrize(("copies", "verdict"), [(0, "short"), (1, "ok"), (2, "surplus")])
+def test_the_audit_reads_the_counts_themselves(spark, tmp_path, out, copies, verdict):
+    data_dir = write_tables(tmp_path, capture_messages=sightings_at(range(7)))
+    jobs.day_key_count_job(spark, data_dir, out, settings=PACED_DAY_COUNTER)
+    for file in list((tmp_path / "out/counts/run=main/batch_no=1").glob("*.parquet")):
+        for copy in range(copies):
+            shutil.copy(file, file.with_name(f"copy-{copy}-{file.name}"))
+        file.unlink()
+    audit = count_audit(spark, data_dir, out).select("written_sightings", "verdict")
+    assert rows_of(audit) == [(5 + 2 * copies, verdict)]
+
+
+def test_the_log_quotes_payloads_and_faces(spark, tmp_path):
+    # The broken payloads are made up for the test.
+    faces = '[null, {"q": null, "vids": null, "n": "😀"}, {"vids": 3}, {}]'
+    texts = ["{cut", f'{{"captureFaces": {faces}}}', "{'captureFaces': {'b': 1, 'a': [2]}}"]
+    texts += ['{"captureFaces": "[]"}', '{"captureFaces": [{}], "orgIds": null}', "{}", ""]
+    rows = [message(offset, text) for offset, text in enumerate(texts)]
+    log = jobs.message_log_job(spark, write_tables(tmp_path, capture_messages=[*rows, rows[0]]))
+    assert rows_of(log.drop("topic", "partition_id")) == [
+        *[(0, None, "ERROR", "json error format! json : {cut")] * 2,
+        (1, 1, "INFO", '无vids{"q":null,"vids":null,"n":"😀"}'),
+        (1, 3, "INFO", "无vids{}"),
+        (1, None, "INFO", "face count : 4"),
+        (2, 0, "INFO", '无vids{"b":1,"a":[2]}'),
+        (2, None, "INFO", "face count : 1"),
+        (3, None, "INFO", "face count : 0"),
+    ]
+
+
+def test_the_servers_day_begins_at_its_own_midnight(spark, tmp_path, out):
+    midnight = START + 16 * 3_600
+    rows = [message(no, payload(["v"], time=midnight + no - 1)) for no in range(3)]
+    totals = jobs.server_day_lines_job(spark, write_tables(tmp_path, capture_messages=rows), out)
+    expected = [("--------------didv\tcam\t1223", 1), ("--------------didv\tcam\t1224", 2)]
+    assert rows_of(totals) == expected
+    lines = spark.read.text(f"{out}/lines").select("value")
+    assert rows_of(lines) == [(f"{label}:{num}",) for label, num in expected]
+
+
 def test_settings_reject_a_cap_of_zero():
     with pytest.raises(ValueError, match="intake_cap"):
         replace(RAW_COUNTER, intake_cap=0)

@@ -37,6 +37,12 @@ def test_size_counts_the_length_of_texts(spark, monkeypatch):
     assert not joins.fits_broadcast(spark.range(5).select(F.lit("x" * 200).alias("text")))
 
 
+def test_a_lookup_whose_files_are_too_large_is_not_read(spark, tmp_path):
+    spark.range(1_000).write.parquet(f"{tmp_path}/with space")
+    stored = spark.read.parquet(f"{tmp_path}/with space")
+    assert not joins.fits_broadcast(stored.select(F.raise_error(F.lit("read"))), limit=100)
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_result(rows, lookup, how):

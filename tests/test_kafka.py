@@ -8,7 +8,7 @@ from functools import partial
 
 import pytest
 
-from sightcount.settings import COUNTERS
+from sightcount.settings import PACED_COUNTERS, PACED_DAY_COUNTER, PACED_RAW_COUNTER
 from sightcount.sources.feed import Feed
 from sightcount.sources.kafka import Broker
 from sightcount.sources.tables import WIRE_MESSAGES
@@ -42,37 +42,57 @@ def test_an_unchecked_start_leaves_them_out():
     assert (options["failOnDataLoss"], options["maxOffsetsPerTrigger"]) == ("true", "10")
 
 
+@pytest.mark.parametrize("partitions", [None, 1])
+def test_every_saved_partition_is_read_whatever_count_is_given(partitions):
+    broker, saved = Broker(BROKER.servers, {"main": partitions}), {("main", 0): 4, ("main", 2): 9}
+    assert json.loads(broker.source_options(saved, checked=False)["assign"]) == {"main": [0, 2]}
+    starts = json.loads(broker.source_options(saved)["startingOffsets"])
+    assert starts == {"main": {"0": 4, "1": -2, "2": 9}}
+
+
+def test_a_topic_that_is_added_later_needs_its_count():
+    with pytest.raises(ValueError, match="annex"):
+        Broker(BROKER.servers, {"main": None, "annex": None}).source_options(SAVED)
+
+
 def test_a_live_job_counts_records_and_hands_its_offsets_to_the_next_start(spark, tmp_path):
-    wire = [("main", 2, offset, b"\xff", payload(["é"]).encode(), at(START)) for offset in (4, 5)]
-    commits = [(1, "raw_counter", "main", 1, "30", at(START))]
+    text = payload(["é"]).encode()
+    wire = [("main", no, offset, b"\xff", text, at(START)) for no in range(4) for offset in (4, 5)]
+    commits = [(no, "raw_counter", "main", no, saved, at(START)) for no, saved in enumerate("194")]
     data_dir = write_tables(tmp_path, wire_messages=wire, offset_commits=commits)
     requests = []
 
-    class FilesAsBroker(Broker):
+    class RecordedBroker(Broker):
         def records(self, spark, options):
             requests.append((options["startingOffsets"], options["maxOffsetsPerTrigger"]))
             return WIRE_MESSAGES.stream(spark, data_dir).toDF(
                 "topic", "partition", "offset", "key", "value", "timestamp"
             )
 
-    feed = Feed(broker=FilesAsBroker(BROKER.servers, {"main": 3}))
-    run = partial(live_count_job, spark, data_dir, offset_store=f"{tmp_path}/store")
-    totals = run(feed=replace(feed, follow=True, until_idle=True))
-    run(feed=feed)
-    run(feed=feed, counter="raw_counter")
+    feed = Feed(broker=RecordedBroker(BROKER.servers, {"main": None}))
+    run = partial(live_count_job, spark, data_dir)
+    day = replace(PACED_DAY_COUNTER, offset_store=f"{tmp_path}/store", time_zone="America/Lima")
+    following = replace(feed, follow=True, until_idle=True)
+    run(None, following, replace(day, lines_dir=f"{tmp_path}/lines"))
+    run(None, feed, day)
+    run(f"{tmp_path}/raw", feed, PACED_RAW_COUNTER)
 
-    assert rows_of(totals) == [("é\tcam\t1223", 2)]
+    lines = spark.read.text(f"{tmp_path}/lines").select("value")
+    assert rows_of(lines) == [("--------------didé\tcam\t1222:8",)]
     assert requests == [
-        ("earliest", "7500"),
-        ('{"main": {"0": -2, "1": -2, "2": 6}}', "7500"),
-        ('{"main": {"0": -2, "1": 30, "2": -2}}', "1500"),
+        ("earliest", "5"),
+        ('{"main": {"0": 6, "1": 6, "2": 6, "3": 6}}', "20"),
+        ('{"main": {"0": 1, "1": 9, "2": 4}}', "1500"),
     ]
+    starts = spark.read.parquet(f"{tmp_path}/raw/start_positions").where("start_offset = 4")
+    statuses = ["expired", "ahead", "resume", "new_partition"]
+    assert rows_of(starts.select("partition_id", "status")) == list(enumerate(statuses))
 
 
 @pytest.mark.parametrize(("counter", "per_second"), [("raw_counter", 50), ("day_counter", 500)])
-def test_a_trigger_keeps_the_counters_rate_per_partition(counter, per_second):
-    settings = COUNTERS[counter]
-    assert settings.trigger_cap / settings.trigger_interval.total_seconds() == per_second
+def test_the_paced_counters_rate_per_partition(counter, per_second):
+    settings = PACED_COUNTERS[counter]
+    assert settings.intake_cap / settings.batch_interval.total_seconds() == per_second
 
 
 def test_a_live_job_needs_a_broker(spark, tmp_path):

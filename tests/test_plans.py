@@ -5,14 +5,12 @@ from __future__ import annotations
 import pytest
 
 from sightcount.catalog import JOBS
-from sightcount.sources import tables
 from tests.support import physical_plan, session_conf
 
 
 @pytest.fixture(autouse=True)
-def as_if_large(spark, monkeypatch):
-    """Plan as for tables that fill every core and are too large to broadcast unmeasured."""
-    monkeypatch.setattr(tables.Table, "leaves_cores_idle", lambda *_: False)
+def as_if_large(spark):
+    """Plan as for tables that are too large to broadcast unmeasured."""
     conf = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.maxMetadataStringLength": "1000",

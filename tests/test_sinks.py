@@ -93,7 +93,7 @@ def test_groups_share_a_store_without_touching_each_other(spark, tmp_path):
 
     store.save("a/b", offsets(3, 9))
     store.save("a/b", offsets(3, 9))
-    store.advance("a/b", offsets(5, 8))
+    store.advance("a/b", offsets(5, 8).selectExpr("*", "0L log_start", "9L log_end"))
     OffsetStore(spark, store.path).save("third", offsets(1))
     expected = {"a/b": [(0, 5), (1, 9)], "other": [(0, None)], "third": [(0, 1)]}
     for group_id, saved in expected.items():
@@ -105,6 +105,14 @@ def test_scratch_space_lies_under_the_shared_root(spark):
     assert all(workspace.shared_root(spark).removeprefix("file:") in f for f in stored.inputFiles())
 
 
+def test_scratch_tables_last_as_long_as_their_block(spark):
+    with workspace.scratch_tables(spark, "steps") as store:
+        step = store(spark.range(3).repartition(1))
+        result, [file] = workspace.materialize(step, "result"), step.inputFiles()
+    assert rows_of(result) == [(0,), (1,), (2,)]
+    assert not workspace.Folder(spark, file).exists()
+
+
 def session_without_shared_root(master):
     folders = [None]
     context = SimpleNamespace(
