@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +14,7 @@ from sightcount.operators.counting import DAILY_KEY, daily_counts
 from sightcount.sinks.files import laid_out_by, read_table, replace_partitions, replace_table
 from sightcount.sources.captures import read_dated_archive
 from sightcount.sources.tables import ARCHIVE
-from sightcount.workspace import Folder, OwnFolder, output_folder
-
-log = logging.getLogger(__name__)
+from sightcount.workspace import Folder, OwnFolder, cached, output_folder
 
 _DETAIL = "device_id string, entity_id string, num bigint, capture_date date"
 _SUMMARY = "device_id string, entities bigint, num bigint, capture_date date"
@@ -25,6 +23,10 @@ _DATE_PREFIX = "capture_date="
 _EPOCH = date(1970, 1, 1)
 
 
+class ExpiredDetailError(RuntimeError):
+    """Expired dates are summarised, but their detail is still stored."""
+
+
 class DailyCountTables:
     """``detail`` counts per date, device and entity; ``summary`` keeps expired days' totals."""
 
@@ -51,36 +53,58 @@ class DailyCountTables:
         self._own_dates = set(self.detail_dates())
 
     def rebuild(self, captures: DataFrame, first: date | None, last: date | None) -> None:
-        """Count the dated ``captures`` from ``first`` to ``last``, replacing just their dates."""
+        """Make the counts of the dated ``captures`` the content of each date from first to last."""
         # Bounds on the time itself reach the Parquet scan, which can then skip row groups.
         if first is not None:
             captures = captures.where(F.col("capture_time") >= (first - _EPOCH).days * DAY)
         if last is not None:
             captures = captures.where(F.col("capture_time") < ((last - _EPOCH).days + 1) * DAY)
-        replace_partitions(daily_counts(captures), self.detail_path, "capture_date")
-
-    def expire(self, cutoff: date) -> list[str]:
+        with cached(daily_counts(captures)) as counts:
+            replace_partitions(counts, self.detail_path, "capture_date")
+            filled = counts.agg(F.collect_set("capture_date")).first()[0]
+        for day in set(self.detail_dates()).difference(filled):
+            if (first or day) <= day <= (last or day):
+                replace_table(counts.drop("capture_date").limit(0), _of(self.detail_path, day))
+
+    def expire(self, cutoff: date, remove: Callable[[str], object] | None = None) -> None:
         """Move the totals of the dates before ``cutoff`` to the summary, and drop their detail.
 
-        A date is summarised once and before any of it is dropped, so a rerun after a stop at any
-        point gives the same totals. Only dates that this run has loaded are dropped. The folders
-        of any others are returned, for the table's owner to remove.
+        A date is summarised before any of it is dropped, and again only if its detail has been
+        written anew since. So a rerun after a stop at any point neither loses nor doubles a total.
+
+        The library itself drops only the dates that this run has loaded. The folder of any other is
+        handed to ``remove``, and without that an ``ExpiredDetailError`` names them.
         """
         expired = {day for day in self.detail_dates() if day < cutoff}
-        if pending := expired.difference(self._dates(self.summary_path)):
+        known = expired.intersection(self._dates(self.summary_path)) - self._own_dates
+        if pending := expired.difference(filter(self._is_summary_current, known)):
             rows = self.detail().where(F.col("capture_date").isin(pending))
             replace_partitions(_device_totals(rows), self.summary_path, "capture_date")
 
         for day in sorted(expired & self._own_dates):
             self._own_detail.remove(f"{_DATE_PREFIX}{day}")
-        others = sorted(expired - self._own_dates)
-        return [f"{self.detail_path}/{_DATE_PREFIX}{day}" for day in others]
+        others = [_of(self.detail_path, day) for day in sorted(expired - self._own_dates)]
+        if others and remove is None:
+            raise ExpiredDetailError(f"Summarised, and now to be removed: {' '.join(others)}")
+        for folder in others:
+            remove(folder)
+
+    def _is_summary_current(self, day: date) -> bool:
+        detail, summary = (
+            Folder(self.spark, _of(table, day)).last_written()
+            for table in (self.detail_path, self.summary_path)
+        )
+        return detail <= summary
 
     def _dates(self, path: str) -> list[date]:
         names = [name for name in Folder(self.spark, path).names() if name.startswith(_DATE_PREFIX)]
         return [date.fromisoformat(name.removeprefix(_DATE_PREFIX)) for name in names]
 
 
+def _of(table: str, day: date) -> str:
+    return f"{table}/{_DATE_PREFIX}{day}"
+
+
 def _device_totals(detail: DataFrame) -> DataFrame:
     return detail.groupBy(*_DEVICE_DAY).agg(F.count("*").alias("entities"), *sums("num"))
 
@@ -118,28 +142,23 @@ def count_table_expiry(
     out_dir: str | None = None,
     cutoff: date = date(2024, 11, 23),
     load: bool = True,
+    remove: Callable[[str], object] | None = None,
 ) -> DataFrame:
     """Keep only each device's totals for the days before ``cutoff``, without any entity id.
 
     The detail table is first loaded from the archive. Without ``load`` the one in ``out_dir`` is
-    used, and its expired folders are logged for its owner to remove. Returns every device and date
-    with the ``tier`` that holds its totals.
+    used. Its expired folders are then an earlier run's, which the library doesn't delete: it calls
+    the table owner's ``remove`` with each, or else fails and names them. Returns every device and
+    date with the ``tier`` that holds its totals.
     """
     tables = DailyCountTables(spark, output_folder(spark, out_dir, "expiry"))
     if load:
         tables.load(read_dated_archive(spark, data_dir))
-    if left := tables.expire(cutoff):
-        log.warning("Summarised, and left for the table's owner to remove: %s", " ".join(left))
-
-    in_detail = _device_totals(tables.detail()).withColumn("detail_rows", F.col("entities"))
-    in_summary = tables.summary().withColumn("detail_rows", F.lit(0))
-    # Where expired detail is still there, the summary's row is the one that counts.
-    return (
-        in_detail.withColumn("tier", F.lit("detail"))
-        .unionByName(in_summary.withColumn("tier", F.lit("summary")))
-        .groupBy(*_DEVICE_DAY)
-        .agg(
-            *(F.min_by(name, "detail_rows").alias(name) for name in ("tier", "entities", "num")),
-            F.max("detail_rows").alias("detail_rows"),
-        )
-    )
+    tables.expire(cutoff, remove)
+
+    def tier(totals: DataFrame, name: str, detail_rows: str) -> DataFrame:
+        columns = f"'{name}' AS tier", "entities", "num", f"{detail_rows} AS detail_rows"
+        return totals.selectExpr(*_DEVICE_DAY, *columns)
+
+    in_detail = tier(_device_totals(tables.detail()), "detail", "entities")
+    return in_detail.union(tier(tables.summary(), "summary", "0L"))

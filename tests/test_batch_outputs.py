@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date
 
 import pytest
 
 from sightcount.functions.keys import DAY_KEY, RAW_KEY
 from sightcount.operators.counting import PoisonMessageError
-from sightcount.plans.counts.history import DailyCountTables, archive_backfill, count_table_expiry
+from sightcount.plans.counts.history import (
+    DailyCountTables,
+    ExpiredDetailError,
+    archive_backfill,
+    count_table_expiry,
+)
 from sightcount.plans.counts.recount import org_day_key_count_job
 from sightcount.plans.counts.result_log import result_lines_export, total_result_log
 from sightcount.plans.payloads.quarantine import quarantine_repair
@@ -62,19 +68,47 @@ def test_expiry_stopped_halfway_keeps_every_total(spark, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(OwnFolder, "remove", stop_after_the_files)
         tables.expire(DAYS[2])
-    count_table_expiry(spark, data_dir, f"{tmp_path}/out", DAYS[2], load=False)
-    count_table_expiry(spark, data_dir, f"{tmp_path}/out", DAYS[2])
+    count_table_expiry(spark, data_dir, f"{tmp_path}/out", DAYS[2], False, shutil.rmtree)
     assert tables.detail_dates() == DAYS[2:]
-    assert tables.expire(DAYS[2]) == []
     assert rows_of(tables.summary()) == [("cam", 2, 3, day) for day in DAYS[:2]]
 
 
-def test_expiry_names_but_spares_the_folders_of_another_run(spark, tmp_path, out):
+def test_expiry_of_an_existing_table_leaves_no_id_or_fails(spark, tmp_path, out):
     data_dir = write_tables(tmp_path / "data", capture_archive=captures("a"))
     archive_backfill(spark, data_dir, out)
-    assert DailyCountTables(spark, out).expire(DAYS[1]) == [f"{out}/detail/capture_date={DAYS[0]}"]
-    first_day = rows_of(count_table_expiry(spark, data_dir, out, DAYS[1], load=False))[0]
-    assert first_day == (DAYS[0], "cam", "summary", 1, 1, 1)
+    with pytest.raises(ExpiredDetailError, match=f"detail/capture_date={DAYS[0]}$"):
+        count_table_expiry(spark, data_dir, out, DAYS[1], load=False)
+
+    result = count_table_expiry(spark, data_dir, out, DAYS[1], load=False, remove=shutil.rmtree)
+    assert rows_of(result)[0] == (DAYS[0], "cam", "summary", 1, 1, 0)
+    assert DailyCountTables(spark, out).detail_dates() == DAYS[1:]
+
+
+@pytest.mark.parametrize("load", [True, False])
+def test_a_late_capture_of_an_expired_date_reaches_the_summary(spark, tmp_path, out, load):
+    data_dir = write_tables(tmp_path / "data", capture_archive=captures("a"))
+    count_table_expiry(spark, data_dir, out, DAYS[1])
+    write_tables(tmp_path / "data", capture_archive=captures("b", "b", "c")[:1])
+    archive_backfill(spark, data_dir, out, DAYS[0], DAYS[0])
+    result = count_table_expiry(spark, data_dir, out, DAYS[1], load, shutil.rmtree)
+    assert rows_of(result)[0] == (DAYS[0], "cam", "summary", 3, 4, 0)
+
+
+def test_a_rebuilt_date_without_sightings_keeps_no_old_rows(spark, tmp_path, out):
+    archive_backfill(spark, write_tables(tmp_path / "a", capture_archive=captures("old")), out)
+    corrected = write_tables(tmp_path / "b", capture_archive=captures())
+    table = archive_backfill(spark, corrected, out, DAYS[1], DAYS[1])
+    assert rows_of(table.select("capture_date", "num")) == [(DAYS[0], 1), (DAYS[2], 1)]
+
+
+def test_an_exported_batch_without_sightings_keeps_no_old_lines(spark, tmp_path, out):
+    for folder, ids in [("a", ["v"]), ("b", [])]:
+        texts = {0: payload(["v"]), 500: payload(ids), 500_000: payload(["v"])}
+        rows = [message(offset, text) for offset, text in texts.items()]
+        data_dir = write_tables(tmp_path / folder, capture_messages=rows)
+        result_lines_export(spark, data_dir, out, keep_rows=False)
+    written = spark.read.text(f"{out}/lines").select("batches_from", "batch_no")
+    assert rows_of(written) == [(0, 0), (1_000, 1_000)]
 
 
 def test_a_recount_replaces_its_tables_and_can_be_strict(spark, tmp_path, out):
