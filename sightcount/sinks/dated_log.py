@@ -1,16 +1,53 @@
-"""A table that a stream appends to, laid out by date."""
+"""A table that a stream appends to, laid out by date, and an index of its batches by time."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightcount.sinks.files import read_dates, read_table, replace_partitions
+from sightcount.functions.numbers import floor_div
+from sightcount.functions.times import HOUR, MICROS_PER_SECOND
+from sightcount.sinks.files import empty_table, read_table, replace_partitions
 from sightcount.workspace import Folder
 
+_HOUR_MICROS = HOUR * MICROS_PER_SECOND
+_EPOCH = date(1970, 1, 1)
+
+# For a longer span, listing the index's hours is cheaper than asking for each.
+_MOST_HOURS_PROBED = 100
+
+
+class Span(NamedTuple):
+    """A stretch of time in epoch microseconds, both ends included."""
+
+    first: int
+    last: int
+
+    @classmethod
+    def of_hours(cls, hour: int, count: int = 1) -> Span:
+        return cls(hour * _HOUR_MICROS, (hour + count) * _HOUR_MICROS - 1)
+
+    @property
+    def hours(self) -> range:
+        return range(self.first // _HOUR_MICROS, self.last // _HOUR_MICROS + 1)
+
+
+class Part(NamedTuple):
+    """What one batch has of one date."""
+
+    day: date
+    batch_id: int
+
+
+def hourly_spans(rows: DataFrame, micros: Column) -> list[Span]:
+    """For each hour in which ``rows`` have a time, the span from the first to the last."""
+    hours = rows.groupBy(floor_div(micros, _HOUR_MICROS)).agg(F.min(micros), F.max(micros))
+    return [Span(first, last) for _, first, last in hours.collect()]
+
 
 class DatedLog:
     """Rows under ``<date_column>=.../batch_id=...``. A replayed batch replaces its own rows."""
@@ -25,11 +62,43 @@ class DatedLog:
         stamped = rows.withColumn("batch_id", F.lit(batch_id))
         replace_partitions(stamped, self.path, self.date_column, "batch_id")
 
-    def is_empty(self) -> bool:
-        return not Folder(self.spark, self.path).names()
-
     def read(self) -> DataFrame:
         return read_table(self.spark, self.path, self.schema)
 
-    def read_dates(self, dates: Iterable[date]) -> DataFrame:
-        return read_dates(self.spark, self.path, self.schema, self.date_column, dates)
+    def read_parts(self, parts: Iterable[Part]) -> DataFrame:
+        """Those of these parts that exist, without listing any other."""
+        paths = (f"{self.path}/{self.date_column}={day}/batch_id={no}" for day, no in sorted(parts))
+        if not (found := [path for path in paths if Folder(self.spark, path).exists()]):
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*found)
+
+
+class BatchIndex:
+    """Which batches have rows at which times, so that a lookup doesn't grow with the log.
+
+    Each hour has a folder, in which an entry's name gives a batch and its span in that hour.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def record(self, spans: Iterable[Span], batch_id: int) -> None:
+        """Enter a batch's ``hourly_spans``. Doing so again changes nothing."""
+        root = Folder(self.spark, self.path)
+        for span in spans:
+            root.create(f"{span.hours[0]}/{batch_id}_{span.first}_{span.last}")
+
+    def overlapping(self, spans: Iterable[Span]) -> set[Part]:
+        """The batches that may have rows in any of these spans, each with the UTC date of those."""
+        root, parts = Folder(self.spark, self.path), set()
+        for span in spans if root.exists() else ():
+            hours = span.hours
+            if len(hours) > _MOST_HOURS_PROBED:
+                hours = [hour for hour in map(int, root.names()) if hour in span.hours]
+            for hour in hours:
+                for name in Folder(self.spark, f"{self.path}/{hour}").names():
+                    batch_id, first, last = map(int, name.split("_"))
+                    if first <= span.last and span.first <= last:
+                        parts.add(Part(_EPOCH + timedelta(hours=hour), batch_id))
+        return parts

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,14 +11,13 @@ from sightcount.functions.times import HOUR, date_of
 from sightcount.operators.confirmation import (
     ARRIVAL_HOUR,
     DELAYS_SCHEMA,
-    HOUR_MICROS,
     confirmation_delays,
     with_arrival_hour,
     with_confirmable_hours,
 )
 from sightcount.operators.joins import join_lookup
 from sightcount.operators.offsets import ENTRY, valid_commits
-from sightcount.sinks.dated_log import DatedLog
+from sightcount.sinks.dated_log import BatchIndex, DatedLog, Span, hourly_spans
 from sightcount.sinks.keyed_table import KeyedTable
 from sightcount.sources.feed import BACKLOG, Feed
 from sightcount.sources.tables import COMMITS, PARTITION
@@ -37,28 +35,37 @@ def stream_commit_delay(
     """Tell how many messages each group confirms within an hour, and how fast, per arrival date.
 
     Either stream may run ahead of the other by any amount, so both are logged, without payloads.
-    Each batch works out again only the partitions and hours that its rows can affect.
+    Each batch works out again only the partitions and hours that its rows can affect, and reads
+    only the batches of the log that have rows in those hours.
     """
     out = output_folder(spark, out_dir, "commit-delay")
-    arrivals = DatedLog(spark, f"{out}/arrivals", _EVENTS, "day")
-    commits = DatedLog(spark, f"{out}/commits", _EVENTS, "day")
     delays = KeyedTable(spark, f"{out}/delays", DELAYS_SCHEMA, ["group_id", *ARRIVAL_HOUR])
-    arrival_date, hour_start = date_of(F.col("hour") * HOUR), F.col("hour") * HOUR_MICROS
+    arrival_date = date_of(F.col("hour") * HOUR)
+
+    def logged(name: str, new: DataFrame, batch_id: int, wanted: list[Span]) -> DataFrame:
+        """Add ``new`` to a log, and read what the log then has in the ``wanted`` spans."""
+        log = DatedLog(spark, f"{out}/{name}", _EVENTS, "day")
+        index = BatchIndex(spark, f"{out}/{name}_index")
+        log.append(new, batch_id)
+        index.record(hourly_spans(new, F.col("micros")), batch_id)
+        within = F.col("micros").between(min(wanted).first, max(wanted).last)
+        return log.read_parts(index.overlapping(wanted)).where(within)
 
     def match(batch: DataFrame, batch_id: int) -> None:
         new_arrivals = batch.where(F.col("group_id").isNull())
         new_commits = batch.where(F.col("group_id").isNotNull())
         touched = with_arrival_hour(new_arrivals).unionByName(with_confirmable_hours(new_commits))
-        with cached(batch), cached(touched.select(*ARRIVAL_HOUR).distinct()) as hours:
-            days, first, last = hours.agg(
-                F.collect_set(arrival_date), F.min(hour_start), F.max(hour_start) + HOUR_MICROS
-            ).first()
-            appends = [(arrivals, new_arrivals), (commits, new_commits)]
-            run_together(spark, [partial(log.append, rows, batch_id) for log, rows in appends])
-            # The bounds on the time reach the scan, which then skips most of a day's files.
-            recent = arrivals.read_dates(days).where(F.col("micros").between(first, last))
-            waiting = join_lookup(with_arrival_hour(recent), hours, ARRIVAL_HOUR, "left_semi")
-            nearby = commits.read_dates([*days, *(day + timedelta(days=1) for day in days)])
+        with cached(batch), cached(touched.select(*ARRIVAL_HOUR).distinct()) as cells:
+            if not (hours := cells.agg(F.collect_set("hour")).first()[0]):
+                return
+            own, with_next = ([Span.of_hours(hour, count) for hour in hours] for count in (1, 2))
+            logs = [("arrivals", new_arrivals, batch_id, own)]
+            logs.append(("commits", new_commits, batch_id, with_next))
+            recent, nearby = run_together(spark, [partial(logged, *log) for log in logs])
+
+            confirming = cells.withColumn("hour", F.explode(F.array("hour", F.col("hour") + 1)))
+            waiting = join_lookup(with_arrival_hour(recent), cells, ARRIVAL_HOUR, "left_semi")
+            nearby = join_lookup(with_arrival_hour(nearby), confirming, ARRIVAL_HOUR, "left_semi")
             delays.upsert(confirmation_delays(waiting, nearby), batch_id)
 
     message_stream = feed.messages(spark, data_dir).withColumnRenamed("msg_offset", "offset")

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightcount.functions.numbers import floor_div, floor_to, sums
-from sightcount.functions.times import HOUR, MICROS_PER_SECOND, arrival_seconds
+from sightcount.functions.times import HOUR, MICROS_PER_SECOND, arrival_seconds, date_of
 from sightcount.operators.decode import BAD_ARRAY, MALFORMED, NULL_HEADER, is_readable
 from sightcount.operators.joins import join_lookup
+from sightcount.sinks.dated_log import BatchIndex, DatedLog, Span, hourly_spans
 from sightcount.sinks.keyed_table import DELETED, KeyedTable
 from sightcount.sources.feed import BACKLOG, Feed
 from sightcount.sources.tables import PARTITION, POSITION
@@ -21,7 +22,7 @@ _BOARD = (
     f"msg_key string, last struct<place: {_PLACE}, status: string>,"
     f" last_good struct<place: {_PLACE}, event_time: string>, messages bigint, bad_since bigint"
 )
-_STREAKS = f"msg_key string, place {_PLACE}, batch_id bigint, messages bigint"
+_STREAKS = f"msg_key string, place {_PLACE}, messages bigint, day date"
 
 
 def stream_device_status(
@@ -30,25 +31,34 @@ def stream_device_status(
     """Keep a board of each sender's latest message, and its bad ones since the last good one.
 
     A good message that is read late can fall in the middle of a streak of bad ones. So the places
-    of the current streaks are kept in a second table, one row each, however long a streak gets.
+    of unanswered bad messages are logged. Only such a late message has the log read, and only the
+    batches of it that follow in time; a stream that comes in order never reads it.
     """
     out = output_folder(spark, out_dir, "device-status")
     board = KeyedTable(spark, f"{out}/board", _BOARD, ["msg_key"])
-    streaks = KeyedTable(spark, f"{out}/streaks", _STREAKS, ["msg_key", "place", "batch_id"])
+    streaks = DatedLog(spark, f"{out}/streaks", _STREAKS, "day")
+    index = BatchIndex(spark, f"{out}/streaks_index")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        with (
-            cached(batch),
-            cached(_latest_messages(board, batch)) as senders,
-            cached(_streak_changes(streaks.read(), batch, batch_id, senders)) as changes,
-        ):
-            signed = F.when(F.col(DELETED), -F.col("messages")).otherwise(F.col("messages"))
-            growth = changes.groupBy("msg_key").agg(F.sum(signed).alias("growth"))
-            bad_since = F.zeroifnull("bad_since") + F.zeroifnull("growth")
-            rows = senders.join(growth, "msg_key", "left").withColumn("bad_since", bad_since)
-            # The board goes first: it can't be worked out again from the new streaks.
-            board.upsert(rows, batch_id)
-            streaks.upsert(changes, batch_id)
+        if batch_id <= board.version:
+            return
+        with cached(batch), cached(_latest_messages(board, batch)) as senders:
+            split = senders.where("recovered AND last_good.place < last_before")
+            span = split.agg(F.min("last_good.place.arrived"), F.max("last_before.arrived")).first()
+            parts = index.overlapping([] if span[0] is None else [Span(*span)])
+            logged = streaks.read_parts(part for part in parts if part.batch_id < batch_id)
+
+            bad = batch.where(~is_readable()).groupBy("msg_key", "place")
+            with cached(_after_last_good(bad.agg(F.count("*").alias("messages")), senders)) as new:
+                arrived = F.col("place.arrived")
+                day = date_of(floor_div(arrived, MICROS_PER_SECOND))
+                streaks.append(new.withColumn("day", day), batch_id)
+                index.record(hourly_spans(new, arrived), batch_id)
+
+                counted = new.unionByName(_after_last_good(logged, split)).groupBy("msg_key")
+                rows = senders.join(counted.agg(F.sum("messages").alias("bad")), "msg_key", "left")
+                carried = F.when(F.col("recovered"), 0).otherwise(F.zeroifnull("bad_since"))
+                board.upsert(rows.withColumn("bad_since", carried + F.zeroifnull("bad")), batch_id)
 
     place = F.struct(F.unix_micros("arrived_at").alias("arrived"), *POSITION)
     messages = feed.decoded(spark, data_dir).where(F.col("msg_key").isNotNull())
@@ -67,35 +77,32 @@ def stream_device_status(
 
 
 def _latest_messages(board: KeyedTable, batch: DataFrame) -> DataFrame:
-    """For each sender in the batch: its last message, its last good one and its counts so far."""
+    """For each sender in the batch: its last message, its last good one and its counts so far.
+
+    It has ``recovered`` if the last good one is new. ``last_before`` is its last place until now.
+    """
     new = batch.select(
         "msg_key",
         F.struct("place", "status").alias("last"),
         F.when(is_readable(), F.struct("place", "event_time")).alias("last_good"),
         F.lit(1).alias("messages"),
     )
-    latest = [F.max(name).alias(name) for name in ("last", "last_good")]
+    latest = [F.max(name).alias(name) for name in ("last", "last_good", "last_before")]
+    recovered = ~F.max("last_good.place").eqNullSafe(F.max("good_before"))
     return (
         board.matching(batch.select("msg_key").distinct())
+        .withColumns({"last_before": F.col("last.place"), "good_before": F.col("last_good.place")})
         .unionByName(new, allowMissingColumns=True)
         .groupBy("msg_key")
-        .agg(*latest, *sums("messages", "bad_since"))
+        .agg(*latest, recovered.alias("recovered"), *sums("messages", "bad_since"))
     )
 
 
-def _streak_changes(
-    streaks: DataFrame, batch: DataFrame, batch_id: int, senders: DataFrame
-) -> DataFrame:
-    """The batch's bad messages that no good one follows, and deletions where now one does."""
-    bad = batch.where(~is_readable()).groupBy("msg_key", "place")
-    new = bad.agg(F.count("*").alias("messages"), F.lit(batch_id).alias("batch_id"))
+def _after_last_good(bad: DataFrame, senders: DataFrame) -> DataFrame:
+    """The bad messages of these senders that no good one follows."""
     cuts = senders.select("msg_key", F.col("last_good.place").alias("cut"))
-    ended, is_new = F.col(DELETED), F.col("batch_id") == batch_id
-    return (
-        join_lookup(streaks.unionByName(new), cuts, ["msg_key"])
-        .withColumn(DELETED, F.coalesce(F.col("place") < F.col("cut"), F.lit(False)))
-        .where((is_new & ~ended) | (ended & ~is_new))
-    )
+    unanswered = join_lookup(bad, cuts, ["msg_key"]).where("cut IS NULL OR place > cut")
+    return unanswered.select("msg_key", "place", "messages")
 
 
 def stream_reject_rate_alerts(

@@ -9,7 +9,7 @@ from sightcount.functions.faces import entity_id, face_count, listed_ids
 from sightcount.functions.times import arrival_date
 from sightcount.operators.counting import undated_reason
 from sightcount.operators.decode import with_capture_date
-from sightcount.sinks.dated_log import DatedLog
+from sightcount.sinks.dated_log import BatchIndex, DatedLog, Part, hourly_spans
 from sightcount.sources.feed import BACKLOG, Feed
 from sightcount.sources.tables import POSITION
 from sightcount.streaming.runner import run_batches
@@ -34,6 +34,7 @@ def land_captures(
     out = output_folder(spark, out_dir, "landing")
     captures = DatedLog(spark, f"{out}/captures", _CAPTURES, "capture_date")
     quarantine = DatedLog(spark, f"{out}/quarantine", _QUARANTINE, "arrival_date")
+    arrivals = BatchIndex(spark, f"{out}/arrivals")
     envelope = [*POSITION, "arrived_micros"]
     rejection = ["reason", "payload", "arrival_date"]
 
@@ -50,27 +51,26 @@ def land_captures(
 
     def land(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
+            spans = hourly_spans(batch, F.col("arrived_micros"))
+            earlier = {part.batch_id for part in arrivals.overlapping(spans)} - {batch_id}
             good = batch.where(F.col("capture_time").isNotNull()).select(*envelope, *_CAPTURE)
-            captures.append(_new_positions(good, captures, batch_id), batch_id)
+            captures.append(_new_positions(good, captures, earlier), batch_id)
             bad = batch.where(F.col("reason").isNotNull()).select(*envelope, *rejection)
-            quarantine.append(_new_positions(bad, quarantine, batch_id), batch_id)
+            quarantine.append(_new_positions(bad, quarantine, earlier), batch_id)
+            arrivals.record(spans, batch_id)
 
     run_batches(typed.select(*envelope, *_CAPTURE, *rejection), land, out, feed)
     return captures.read().select(*POSITION, *_CAPTURE)
 
 
-def _new_positions(rows: DataFrame, table: DatedLog, batch_id: int) -> DataFrame:
+def _new_positions(rows: DataFrame, table: DatedLog, earlier: set[int]) -> DataFrame:
     """One row for each position that no earlier batch has written.
 
-    A redelivered row has the date and arrival time of its first copy, so only a narrow part of
-    the table is searched, and no state grows with the stream.
+    A redelivered row has the date and arrival time of its first copy. So only the ``earlier``
+    batches whose arrivals overlap this one's are searched, and no state grows with the stream.
     """
-    if table.is_empty():
+    if not earlier:
         return rows.distinct()
-    dates, earliest, latest = rows.agg(
-        F.collect_set(table.date_column), F.min("arrived_micros"), F.max("arrived_micros")
-    ).first()
-    landed = table.read_dates(dates).where(
-        (F.col("batch_id") < batch_id) & F.col("arrived_micros").between(earliest, latest)
-    )
+    dates = rows.agg(F.collect_set(table.date_column)).first()[0]
+    landed = table.read_parts(Part(day, batch_id) for day in dates for batch_id in earlier)
     return rows.distinct().join(landed.select(*POSITION), POSITION, "left_anti")
