@@ -32,7 +32,7 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     can't miss one. They are then counted just for the pairs that may still reach the threshold.
     """
     members = _with_statistics(materialize(members, "members"))
-    rare = members.where(F.col("frequency").isNull())
+    rare = members.where(F.col("frequency").isNull()).withColumn("tail", F.col("size"))
     common = materialize(members.where(F.col("frequency").isNotNull()), "frequent-members")
 
     def reaches(shared: Column) -> Column:
@@ -48,8 +48,7 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
         "candidate-pairs",
     )
 
-    in_a, in_b = (_side(common, side, ["element"], ["set"]) for side in "ab")
-    also_shared = candidates.join(in_a, "set_a").join(in_b, ["set_b", "element"], "left_semi")
+    also_shared = frequent_matches(candidates, common)
     return (
         candidates.select(*_PAIR, "shared")
         .unionByName(also_shared.select(*_PAIR, F.lit(1).alias("shared")))
@@ -59,6 +58,30 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def frequent_matches(candidates: DataFrame, common: DataFrame) -> DataFrame:
+    """Each candidate pair once for each frequent element that both of its sets have.
+
+    The pairs of a set that is in many are shared among lanes, each with a copy of its elements.
+    """
+    in_a, in_b = (_side(common, side, ["element"], ["set"]) for side in "ab")
+    lanes = candidates.groupBy("set_a").agg(_lanes(F.count("*")).alias("lanes"))
+    lanes = materialize(lanes, "lanes")
+    own_lane, every_lane = _lane_choices(F.col("lanes"), "set_b")
+    dealt = join_lookup(candidates, lanes, ["set_a"]).withColumn("lane", own_lane)
+    copied = join_lookup(in_a, lanes, ["set_a"]).withColumn("lane", every_lane).drop("lanes")
+    matched = dealt.join(copied.hint("merge"), ["set_a", "lane"])
+    return matched.join(in_b, ["set_b", "element"], "left_semi")
+
+
+def _lanes(sets: Column) -> Column:
+    return F.least(F.ceil(sets / SETS_PER_LANE), F.lit(_MOST_LANES))
+
+
+def _lane_choices(lanes: Column, dealt_by: str) -> tuple[Column, Column]:
+    """One of the lanes for a row of one side, and a generator of all of them for the other."""
+    return F.pmod(F.xxhash64(dealt_by), lanes) + 1, F.explode(F.sequence(F.lit(1), lanes))
+
+
 def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
     """Whether ``part`` makes up ``share`` of ``whole``, without rounding."""
     return part * share.denominator >= whole * share.numerator
@@ -85,17 +108,18 @@ def _side(rows: DataFrame, side: str, keys: list[str], columns: list[str]) -> Da
 def _matches(
     smaller: DataFrame, larger: DataFrame, keys: list[str], threshold: Fraction
 ) -> DataFrame:
-    """A row per shared element of two sets of comparable size.
+    """A row per shared element of two sets that would be similar if they shared a whole ``tail``.
 
     ``room`` is how many frequent elements the two can share at most.
     """
-    about_set = ["set", "size", "frequent"]
+    about_set = ["set", "size", "frequent", "tail"]
     size_a, size_b = F.col("size_a"), F.col("size_b")
     in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b")))
+    at_most = F.least("tail_a", "tail_b")
     return (
         _side(smaller, "a", keys, about_set)
         .join(_side(larger, "b", keys, about_set).hint("merge"), keys)
-        .where(in_order & _at_least(size_a, threshold, size_b))
+        .where(in_order & _at_least(at_most, threshold, size_a + size_b - at_most))
         .select(*_PAIR, F.least("frequent_a", "frequent_b").alias("room"))
     )
 
@@ -118,8 +142,7 @@ def _prefix_matches(common: DataFrame, threshold: Fraction) -> DataFrame:
         return ranked.where(_at_least(F.col("tail"), share, F.col("size")))
 
     # Tiny sets are similar by one frequent element alone, so that element's pairs can be many.
-    lanes = F.least(F.ceil(F.col("frequency") / SETS_PER_LANE), F.lit(_MOST_LANES))
-    own_lane, every_lane = F.pmod(F.xxhash64("set"), lanes) + 1, F.sequence(F.lit(1), lanes)
+    own_lane, every_lane = _lane_choices(_lanes(F.col("frequency")), "set")
     smaller = prefix(2 * threshold / (1 + threshold)).withColumn("lane", own_lane)
-    larger = prefix(threshold).withColumn("lane", F.explode(every_lane))
+    larger = prefix(threshold).withColumn("lane", every_lane)
     return _matches(smaller, larger, ["element", "lane"], threshold)

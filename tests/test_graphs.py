@@ -18,7 +18,15 @@ from sightcount.plans.identity.clusters import (
     merged_entity_day_counts,
 )
 from sightcount.sinks.keyed_table import KeyedTable
-from tests.support import assert_same_rows, message, payload, query, rows_of, write_tables
+from tests.support import (
+    assert_same_rows,
+    message,
+    payload,
+    query,
+    rows_of,
+    session_conf,
+    write_tables,
+)
 
 
 def clusters_of(faces):
@@ -149,6 +157,15 @@ def test_similar_sets_are_found_whatever_counts_as_frequent(
     assert_same_rows(similarity.similar_sets(frame, threshold), expected)
 
 
+def test_the_pairs_of_one_busy_set_are_shared_among_tasks(spark):
+    candidates = spark.range(1, 5_000).selectExpr("0L AS set_a", "id AS set_b")
+    common = spark.range(10_000).selectExpr("id div 2 AS set", "id % 2 AS element")
+    with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        matches = similarity.frequent_matches(candidates, common)
+        loads = [rows for _, rows in matches.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 2 * 4_999 and max(loads) < sum(loads) / 3
+
+
 def test_an_element_in_every_set_pairs_none_of_them(spark):
     """Pairing these 100,000 sets would take five billion comparisons."""
     element = F.when(F.col("id") % 6 == 0, -1).otherwise(F.col("id"))
