@@ -137,7 +137,8 @@ def _tiled(pairs: DataFrame, min_match: int) -> DataFrame:
 
 def _verdicts(tiled: DataFrame, threshold: float) -> DataFrame:
     covered = F.aggregate("tiles.words", F.lit(0), lambda total, words: total + words)
-    best = F.min_by(F.struct("item_id", "coverage", "tiles"), F.struct(-F.col("coverage"), "item_id"))
+    rank = F.struct(-F.col("coverage"), "item_id")
+    best = F.min_by(F.struct("item_id", "coverage", "tiles"), rank)
     return (
         tiled.withColumn("coverage", covered / F.col("item_size"))
         .where(F.col("coverage") >= threshold)

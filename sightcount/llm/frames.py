@@ -30,6 +30,12 @@ def uniform(seed: int, *columns: str | Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(2**53)
 
 
+def excerpt(chars: Column) -> Column:
+    """So many characters of a sampled ``text``, from a place that is drawn anywhere in it."""
+    start = uniform(1, "text") * F.greatest(F.char_length("text") - chars, F.lit(0))
+    return F.substr("text", start.cast("int") + 1, chars.cast("int"))
+
+
 def shuffle_width(rows: DataFrame) -> int:
     """The session's number of shuffle partitions, before any are coalesced."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -52,13 +58,13 @@ def look_up(
     return join_salted(rows, lookup, [key], how, spread_by)
 
 
-def attach(docs: DataFrame, key: Column, results: DataFrame, id_column: str = "doc_id") -> DataFrame:
+def attach(docs: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     """Pair each of ``docs``, as the struct ``doc``, with the stored result that has its ``key``.
 
     Inside the struct, no column of the caller's can clash with one of the operator's.
     """
     rows = docs.select(key.alias("key"), F.struct("*").alias("doc"))
-    return look_up(rows, results, "key", "left", spread_by=[f"doc.{id_column}"])
+    return look_up(rows, results, "key", "left", spread_by=["doc.doc_id"])
 
 
 def unwrap(rows: DataFrame, **added: Column) -> DataFrame:

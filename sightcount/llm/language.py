@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sightcount.llm.frames import class_sizes, sample_per_class, uniform, unwrap, valid_text
+from sightcount.llm.frames import class_sizes, excerpt, sample_per_class, unwrap, valid_text
 from sightcount.llm.kernels.arrays import flat_bytes, text_blocks
 from sightcount.llm.kernels.suffix_automaton import SuffixAutomaton
 from sightcount.llm.kernels.words import folded
@@ -74,10 +74,8 @@ def train_language_model(
 
     # Twice an even share from each document, since some are shorter than theirs.
     share = F.ceil(2 * reference_bytes / F.count("*").over(Window.partitionBy("lang")))
-    start = uniform(1, "text") * F.greatest(F.char_length("text") - share, F.lit(0))
-    excerpt = F.substr("text", start.cast("int") + 1, share.cast("int"))
     sample = sample_per_class(usable, "lang", sizes, sample_docs, by=["doc_id", "text"])
-    sample = sample.withColumn("text", excerpt)
+    sample = sample.withColumn("text", excerpt(share))
 
     def build(excerpts: pa.Table) -> pa.Table:
         reference, _ = _letters(pa.array([" ".join(excerpts.sort_by("place")["text"].to_pylist())]))

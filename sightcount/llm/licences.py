@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightcount.llm.frames import class_sizes, sample_per_class, uniform, unwrap, valid_text
+from sightcount.llm.frames import class_sizes, excerpt, sample_per_class, unwrap, valid_text
 from sightcount.llm.kernels.arrays import flat_bytes, text_blocks
 from sightcount.llm.kernels.sparse_regression import Classifier, Features, Vocabulary
 from sightcount.llm.licence_notices import GRANTS, LICENCES, LOOK_ALIKES, MENTIONS, Licence
@@ -77,7 +77,8 @@ class LicenceModel:
         labels = probabilities.argmax(axis=1)
         findings = [[] for _ in range(len(texts))]
         for row in np.flatnonzero(labels):
-            similarities = np.where(self.labels == labels[row], self._similarities(features, row), -1)
+            in_family = self.labels == labels[row]
+            similarities = np.where(in_family, self._similarities(features, row), -1)
             best = similarities.argmax()
             confirmed = bool(similarities[best] >= self.min_similarity)
             guess = self.families[labels[row]], float(probabilities[row].max())
@@ -86,7 +87,7 @@ class LicenceModel:
         return pa.array(findings, pa.list_(_FINDING))
 
     def _similarities(self, features: Features, row: int) -> np.ndarray:
-        """The share of a template's n-grams in a paragraph: of the name's or the rest's, if less."""
+        """For each template, the lesser share of its name's and its other n-grams in a row."""
         absent = np.ones(len(self.classifier.weights))
         absent[features.columns[slice(*np.searchsorted(features.rows, [row, row + 1]))]] = 0
         return 1 - np.maximum(*(part.row_means(absent) for part in self._parts))
@@ -134,8 +135,7 @@ def train_licence_model(
     texts = docs.select("doc_id", valid_text().alias("text"), F.lit("prose").alias("kind"))
     sizes = class_sizes(texts, "kind", most_classes=1)
     sample = sample_per_class(texts, "kind", sizes, sample_docs, by=["doc_id", "text"])
-    start = uniform(1, "text") * F.greatest(F.char_length("text") - _EXCERPT_CHARS, F.lit(0))
-    excerpts = sample.select("place", F.substr("text", start.cast("int") + 1, F.lit(_EXCERPT_CHARS)))
+    excerpts = sample.select("place", excerpt(F.lit(_EXCERPT_CHARS)))
     model = LicenceModel(licences, min_similarity)
     model.train([text for _, text in sorted(excerpts.collect())])
     return model

@@ -65,8 +65,8 @@ def with_tokens_and_topic(
     """
 
     def profile(words: Column) -> Column:
-        known = sorted({word for listed in topic_words.values() for word in listed})
-        topic = let(F.array_intersect(words, F.lit(known)), lambda found: _topic(found, topic_words))
+        known = F.lit(sorted({word for listed in topic_words.values() for word in listed}))
+        topic = let(F.array_intersect(words, known), lambda found: _topic(found, topic_words))
         return F.struct(F.size(words).cast("bigint").alias("n_tokens"), topic.alias("topic"))
 
     words = F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

@@ -64,7 +64,7 @@ def score_quality(docs: DataFrame, model: ByteNetwork, threshold: float = 0.7) -
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.probabilities(*flat_bytes(texts)))
 
-    rows = docs.select(F.struct("*").alias("doc"), score(docs["text"].cast("binary")).alias("score"))
+    rows = docs.select(F.struct("*").alias("doc"), score(docs.text.cast("binary")).alias("score"))
     return unwrap(rows, score=rows.score, predicted=(rows.score >= threshold).cast("int"))
 
 

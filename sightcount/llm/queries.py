@@ -109,3 +109,17 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches among all vectors for each vector whose id is divisible by 50."""
     vectors = read_table(spark, data_dir, "embeddings")
     return top_k_by_inner_product(vectors.where(F.col("vec_id") % 50 == 0), vectors)
+
+
+QUERIES = (
+    document_languages,
+    document_quality,
+    repeated_lines,
+    repeated_substrings,
+    near_duplicate_groups,
+    benchmark_contamination,
+    balanced_mixture,
+    archived_pages,
+    document_licences,
+    nearest_vectors,
+)

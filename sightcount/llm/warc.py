@@ -47,7 +47,10 @@ from sightcount.workspace import Folder, materialize, scratch_tables
 DAMAGED = "damaged"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
+_UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7F]")
 _READ_AHEAD = 2**18
 
 _RECORDS = pa.schema(
@@ -201,7 +204,7 @@ def _page_record(page: dict, date: str) -> tuple[dict[str, object], bytes]:
     payload_digest = sha1_base32(payload)
 
     def uri(row: dict) -> str:
-        return re.sub(r"[\x00-\x20\x7F]", lambda found: quote(found[0]), row["url"] or "about:blank")
+        return _UNSAFE_IN_URI.sub(lambda found: quote(found[0]), row["url"] or "about:blank")
 
     def record_id(row: dict) -> str:
         name = f"{uri(row)} {date} {row['page_id']} {payload_digest}"

@@ -50,7 +50,7 @@ def test_sample_documents(spark, sample_dir):
         GROUP BY doc_id
     """
     connection = database(sample_dir)
-    connection.sql(r"CREATE MACRO plain(text) AS trim(regexp_replace(lower(text), '\PL+', ' ', 'g'))")
+    connection.sql(r"CREATE MACRO plain(t) AS trim(regexp_replace(lower(t), '\PL+', ' ', 'g'))")
     result = benchmark_contamination(spark, sample_dir).select("doc_id", "contaminated")
     assert_same_rows(result, connection.sql(quoting).fetchall())
 

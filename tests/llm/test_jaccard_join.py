@@ -67,7 +67,9 @@ def test_sample_documents(spark, sample_dir):
 
 
 @pytest.mark.concurrent
-@pytest.mark.parametrize("similarity", [Similarity(sets_per_part=4), Similarity(2, Fraction(9, 10))])
+@pytest.mark.parametrize(
+    "similarity", [Similarity(sets_per_part=4), Similarity(2, Fraction(9, 10))]
+)
 def test_no_link_or_component_is_lost(spark, texts, similarity):
     sets = [shingles(text, similarity.shingle_words) for text in texts]
     links, docs = all_links(sets, similarity.threshold), table(spark, enumerate(texts))

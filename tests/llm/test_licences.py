@@ -67,7 +67,8 @@ def test_a_family_without_a_close_template_stays_unconfirmed(model):
 
 
 def test_odd_rows_and_a_notice_at_the_end_of_a_long_text(spark, model):
-    before, notice = f"{prose(random.Random(2), 40)} é.\r\n" * 10_000, "Released under the MIT License."
+    before = f"{prose(random.Random(2), 40)} é.\r\n" * 10_000
+    notice = "Released under the MIT License."
     rows = [(1, None), (2, ""), (3, "\n\n"), (None, before + notice), (None, before + notice)]
     result = scan_licences(with_clashes(table(spark, rows), "family", "findings"), model)
     start = len(before.encode())

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from sightcount.llm.line_dedup import drop_repeated_lines
 from sightcount.llm.queries import repeated_lines
 from tests.llm.corpus import NO_BROADCASTS, assert_matches_sql, table, with_clashes
@@ -46,7 +44,7 @@ def test_odd_rows(spark):
 
 
 def test_a_line_in_every_document_and_a_very_long_text(spark):
-    docs = spark.range(20_000).select("id", F.concat(F.lit(f"{LINE}\n"), "id")).toDF("doc_id", "text")
+    docs = spark.range(20_000).selectExpr("id AS doc_id", f"'{LINE}\n' || id AS text")
     result = drop_repeated_lines(docs.union(table(spark, [(-1, f"{LINE}\nown\n" * 100_000)])))
     assert "Python" not in physical_plan(result)
     unusual = result.where("kept_text != string(doc_id)").select("doc_id", "kept_text")

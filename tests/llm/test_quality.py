@@ -38,7 +38,8 @@ def test_held_out_accuracy_in_both_classes(spark, sample_dir):
     result = document_quality(spark, sample_dir)
     assert "Exchange" not in physical_plan(result)
     judged = result.where("held_out").join(read_table(spark, sample_dir, "labels"), "doc_id")
-    accuracy = dict(judged.groupBy("quality").agg(F.avg(F.expr("int(quality = predicted)"))).collect())
+    is_right = F.expr("int(quality = predicted)")
+    accuracy = dict(judged.groupBy("quality").agg(F.avg(is_right)).collect())
     assert accuracy[0] >= 0.9 and accuracy[1] >= 0.98
 
 

@@ -24,7 +24,9 @@ def by_sorting(vectors, query_ids, k):
 
 
 @settings(deadline=None)
-@given(st.integers(1, 150), st.integers(1, 6), st.sampled_from([0, 1, 200, 10**9]), st.integers(1, 7))
+@given(
+    st.integers(1, 150), st.integers(1, 6), st.sampled_from([0, 1, 200, 10**9]), st.integers(1, 7)
+)
 def test_bitmap_arithmetic_is_exact(rows, dimensions, largest, k):
     vectors = np.random.default_rng(rows).integers(-largest, largest + 1, (rows, dimensions))
     ids = np.arange(rows)

@@ -1,4 +1,4 @@
-"""WARC round trips. The pages, and the records that some of them hold, are made up for the tests."""
+"""WARC round trips. The pages, and the records inside some of them, are made up for the tests."""
 
 from __future__ import annotations
 
@@ -73,7 +73,8 @@ def test_revisits_and_odd_rows(spark, out, min_revisit_bytes):
 
     expected = []
     for (page_id, url, html), original in zip(rows, originals, strict=True):
-        payload, url = (html or "").encode(), (url or "about:blank").replace("\r\nb: ", "%0D%0Ab:%20")
+        payload = (html or "").encode()
+        url = (url or "about:blank").replace("\r\nb: ", "%0D%0Ab:%20")
         digest = b32encode(hashlib.sha1(payload).digest()).decode()
         kind = "revisit" if original else "response"
         expected.append((kind, url, page_id, original, len(payload), digest))
