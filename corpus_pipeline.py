@@ -7,6 +7,8 @@ an empty table pass through each as its operator describes.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from sightcount.llm.line_dedup import drop_repeated_lines
 from sightcount.llm.mixing import mix_to_targets, with_tokens_and_topic
 from sightcount.llm.quality import score_quality, train_quality_model
 from sightcount.llm.tables import is_held_out, read_table
+from sightcount.session import build_session
 from sightcount.workspace import materialize, scratch_tables
 
 
@@ -79,6 +82,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(last(spark, docs, sf_dir), name)
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder of the corpus tables")
+    parser.add_argument("result", help="a new folder for the mixture")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data).write.parquet(args.result)
+
+
 def _packed(docs: DataFrame) -> DataFrame:
     """What the operators read, and beside it the whole ``row``, safe from the columns they add."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()
