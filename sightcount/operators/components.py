@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def relabel(rows: DataFrame, columns: Sequence[str], labels: DataFrame) -> DataFrame:
-    """Replace each value in ``columns`` that is a ``node`` in stored ``labels`` by its ``label``."""
+    """In ``columns``, replace each ``node`` of the stored ``labels`` by its ``label``."""
     moved = labels.where(F.col("node") != F.col("label")).select("node", "label")
     is_small = fits_broadcast(moved)
     for column in columns:
