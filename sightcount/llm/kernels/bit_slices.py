@@ -32,20 +32,18 @@ class BitSlicedIndex(NamedTuple):
         self, query_ids: np.ndarray, queries: np.ndarray, k: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The query id, row id and score of each query's ``k`` best rows but those with its id."""
-        largest = np.abs(self.lows.astype(float)) + 2.0 ** len(self.slices)
-        if (np.abs(queries.astype(float)) @ largest).max() >= 2.0**65:
-            raise OverflowError("these inner products may not fit 64 bits; use a smaller scale")
         together = max(_WORDS_AT_ONCE // self.slices.shape[2], 1)
         for low in range(0, len(queries), together):
             own_ids, weights = query_ids[low : low + together], queries[low : low + together]
             sums = self._weighted_sums(weights)
             query, row = _highest(sums, _pack(self.ids != own_ids[:, None]), k)
 
-            bits = sums[:, query, row >> 6].view(np.int64) >> (row & 63) & 1
-            scores = (bits << np.arange(len(sums))[:, None]).sum(axis=0)
-            ceiling = np.uint64(2 ** len(self.slices) - 1).view(np.int64)
-            base = weights @ self.lows + np.minimum(weights, 0).sum(axis=1) * ceiling
-            yield own_ids[query], self.ids[row], scores + base[query]
+            # Python's integers are exact at any size, and refuse to become 64 bits if they can't.
+            bits = (sums[:, query, row >> 6].view(np.int64) >> (row & 63) & 1).astype(object)
+            weights, ceiling = weights.astype(object), 2 ** len(self.slices) - 1
+            base = weights @ self.lows.astype(object) + np.minimum(weights, 0).sum(axis=1) * ceiling
+            scores = sum((bit << place for place, bit in enumerate(bits)), base[query])
+            yield own_ids[query], self.ids[row], scores.astype(np.int64)
 
     def _weighted_sums(self, weights: np.ndarray) -> np.ndarray:
         """The scores, less a constant for each query, as slices x queries x words.

@@ -34,7 +34,7 @@ def top_k_by_inner_product(
     two arguments bound the components in a block and a batch, and don't change the result.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the integer ``score``; nothing if either
-    table is empty.
+    table is empty. The search fails if a score doesn't fit 64 bits.
     """
     if k < 1:
         raise ValueError("k must be positive")
