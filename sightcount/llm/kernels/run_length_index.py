@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -19,6 +20,33 @@ _SYMBOLS_SORTED_FIRST = 4
 _POSITIONS_AT_ONCE = 2**16
 
 
+class Matches(NamedTuple):
+    """Consecutive positions, each with the bytes ``left`` in its string from its ``offset`` on.
+
+    So many of them match the suffixes just ``above`` and ``below`` in sorted order. No other suffix
+    matches further than the better of these two.
+    """
+
+    string: np.ndarray
+    offset: np.ndarray
+    left: np.ndarray
+    above: np.ndarray
+    below: np.ndarray
+
+    def repeated(self, length: int) -> np.ndarray:
+        """Rows of string, start and end around the substrings of that length that occur twice."""
+        return self._spans(np.maximum(self.above, self.below) >= length, length)
+
+    def distinct(self, length: int) -> np.ndarray:
+        """The same around exactly one occurrence of every substring of that length."""
+        return self._spans((self.left >= length) & (self.above < length), length)
+
+    def _spans(self, marked: np.ndarray, length: int) -> np.ndarray:
+        edges = np.flatnonzero(np.diff(marked, prepend=False, append=False))
+        first, last = edges[::2], edges[1::2] - 1
+        return np.column_stack([self.string[first], self.offset[first], self.offset[last] + length])
+
+
 class RunLengthIndex:
     """A Burrows-Wheeler transform kept as runs, with the suffix array sampled at their ends.
 
@@ -46,31 +74,24 @@ class RunLengthIndex:
         self.last = suffixes[heads + self.lengths - 1]
         self.borders = _common_prefixes(grams, self.last[:-1], self.first[1:])
 
-    def matching_statistics(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Stream each position's string, offset and longest match at any other position.
+    def matching_statistics(self) -> Iterator[Matches]:
+        """Stream, in text order, how far each position's suffix matches at any other position.
 
-        The longest match is with the suffix just above or below in sorted order. Within a run,
-        neighbours stay neighbours when both step back by one symbol, so the match with the one
-        above is that of the nearest earlier sample of a run's start, less the distance to it.
-        The samples of the runs' ends give the match with the one below in the same way.
+        Within a run, neighbours in sorted order stay neighbours when both step back by one symbol.
+        So the match with the one above is that of the nearest earlier sample of a run's start, less
+        the distance to it. The samples of the runs' ends give the match with the one below.
         """
         above = _reach(self.first, np.concatenate([[0], self.borders]))
         below = _reach(self.last, np.concatenate([self.borders, [0]]))
         for low in range(0, self.starts[-1], _POSITIONS_AT_ONCE):
             positions = np.arange(low, min(low + _POSITIONS_AT_ONCE, self.starts[-1]))
-            reach = np.maximum(*(ends[_latest(at, positions)] for at, ends in (above, below)))
             string = _latest(self.starts, positions)
-            length = np.minimum(reach, self.starts[string + 1] - 1) - positions
-            yield string, positions - self.starts[string], length
-
-    def long_matches(self, min_length: int) -> np.ndarray:
-        """Rows of string, start and end that cover just the matches of at least that length."""
-        spans = [np.zeros((0, 3), np.int64)]
-        for string, offset, length in self.matching_statistics():
-            edges = np.flatnonzero(np.diff(length >= min_length, prepend=False, append=False))
-            first, last = edges[::2], edges[1::2] - 1
-            spans.append(np.column_stack([string[first], offset[first], offset[last] + min_length]))
-        return np.concatenate(spans)
+            left = self.starts[string + 1] - 1 - positions
+            lengths = (
+                np.minimum(ends[_latest(samples, positions)] - positions, left)
+                for samples, ends in (above, below)
+            )
+            yield Matches(string, positions - self.starts[string], left, *lengths)
 
 
 def _reach(samples: np.ndarray, matches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -6,8 +6,9 @@ that follows from its content, so equal windows can be brought together without
 1. Windows whose anchor occurs only once in the corpus can't repeat, and stay where they are.
 2. The others are routed by their anchor. Neighbours on one route travel as a *segment* of text.
 3. Each shard of routes is indexed, and its matching statistics mark the windows that repeat.
-4. The segments of a route too large for one index are the same problem again. They are routed by
-   longer anchors, in the end by the whole window, which leaves one segment to a route.
+4. A route too large for one index is indexed in parts. That settles what is frequent on it, and
+   leaves one occurrence of each window per part to be compared across the parts: the same problem
+   again, but smaller. It is solved with longer anchors, in the end with whole windows.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sightcount.llm.frames import attach, digest, look_up, unwrap, whole_text
+from sightcount.llm.frames import attach, digest, look_up, shuffle_width, unwrap, whole_text
 from sightcount.llm.kernels.anchors import TILE, anchor_runs
 from sightcount.llm.kernels.arrays import batch_blocks, blocks, flat_bytes, offsets_of, run_heads
 from sightcount.llm.kernels.run_length_index import MOST_SYMBOLS, RunLengthIndex
@@ -30,33 +31,32 @@ from sightcount.workspace import Store, materialize, scratch_tables
 # The anchors in so many bytes of a text share a route, so that near copies travel in one piece.
 _ROUTE_STRETCH = 4096
 # Small routes share a shard, and are indexed together up to a size that suits a processor's cache.
-_SHARD_BYTES = 2**19
-_INDEX_BYTES = 2**16
+_SHARD_BYTES = 2**16
 
 _SPANS = "array<struct<start: int, end: int>>"
-_ARROW_SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
+_ENDS = ("start", "end")
+_ARROW_SPANS = pa.list_(pa.struct(dict.fromkeys(_ENDS, pa.int32())))
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, min_bytes: int = 400, route_bytes: int = 2**20
+    docs: DataFrame, min_bytes: int = 400, route_bytes: int = 2**18
 ) -> DataFrame:
     """Remove each byte within ``min_bytes`` bytes of ``text`` that also start anywhere else.
 
     Texts are UTF-8 bytes, and null is empty. A match never crosses from one document into another,
     but may lie in the same one and overlap itself. All occurrences go, the first too. Each row is
-    a document whatever its ``doc_id``, so repeated rows repeat each other. ``route_bytes`` bounds
+    a document whatever its ``doc_id``, so repeated rows repeat each other. ``route_bytes`` sets
     the text in one index, and so a task's memory; it doesn't change the result.
 
     Returns every row of ``docs`` with ``removed_spans``, the maximal runs of removed bytes as
     ``start`` and exclusive ``end``, and ``kept_bytes``, which may be cut inside a character. They
     replace any columns so named. An empty table gives an empty result.
     """
-    if not 1 <= min_bytes <= TILE or route_bytes >= MOST_SYMBOLS:
-        raise ValueError(f"min_bytes must be 1 to {TILE}, and route_bytes under {MOST_SYMBOLS}")
+    if not (1 <= min_bytes <= TILE and 1 <= route_bytes <= MOST_SYMBOLS // 8):
+        raise ValueError(f"min_bytes must be 1 to {TILE}, and route_bytes 1 to {MOST_SYMBOLS // 8}")
     data = whole_text().cast("binary")
-    pieces = docs.where(F.octet_length(data) >= min_bytes).select(
-        digest(data).alias("key"), data.alias("data"), F.lit(False).alias("copied")
-    )
+    pieces = docs.select(digest(data).alias("key"), data.alias("data"))
+    pieces = pieces.where(F.octet_length("data") >= min_bytes)
     with scratch_tables(docs.sparkSession, "substrings") as store:
         search = _Search(store, min_bytes, route_bytes)
         anchor_lengths = sorted({-(-min_bytes // 3), -(-min_bytes * 7 // 8), min_bytes})
@@ -77,47 +77,36 @@ class _Search:
     window: int
     route_bytes: int
 
-    def repeats(
-        self, pieces: DataFrame, anchor_lengths: list[int], bundled: bool = True
-    ) -> DataFrame:
-        """The ``key`` and ``spans`` of each piece with a repeat.
-
-        ``pieces`` has the bytes ``data``, their digest ``key``, and ``copied`` if the row stands
-        for several. Rows may also be repeated.
-        """
-        anchor_length, *longer = anchor_lengths
+    def repeats(self, pieces: DataFrame, anchor_lengths: list[int]) -> DataFrame:
+        """The ``key`` and ``spans`` of each piece of ``data`` with a repeat. Copies share a key."""
         runs = pieces.mapInArrow(
-            partial(_runs, window=self.window, anchor=anchor_length),
-            "key binary, low int, high int, anchor long, recurs boolean",
+            partial(_runs, window=self.window, anchor=anchor_lengths[0]),
+            "key binary, low int, high int, anchor long, periodic boolean",
         )
-        cuts = self.store(self._cut(pieces, self.store(runs), bundled and bool(longer)))
+        cuts = self.store(self._cut(pieces, self.store(runs), bundled=len(anchor_lengths) > 1))
         segments = self.store(_distinct(cuts.drop("piece", "low")))
-        routes = self.store(
-            segments.groupBy("route").agg(
-                F.sum(F.octet_length("data") + 1).alias("size"),
-                F.bool_and("copied").alias("settled"),
-            )
-        )
+        indexed = self.store(self._indexed(segments))
 
         # A copied segment is repeated as a whole. It is indexed only for the others on its route.
         whole = F.struct(F.lit(0).alias("start"), F.octet_length("data").alias("end"))
         found = segments.where("copied").select("key", F.array(whole).alias("spans"))
-        fits = (F.col("size") <= self.route_bytes) | F.lit(not longer)
-        small, large = (routes.where(~F.col("settled") & side) for side in (fits, ~fits))
-        found = found.unionByName(self._indexed_matches(segments, small))
-        if not large.isEmpty():
-            crowded = look_up(segments, large.select("route"), "route", spread_by=["key"])
-            found = found.unionByName(self.repeats(self.store(crowded), longer, bundled=False))
+        marked = indexed.where(F.isnull("data"))
+        found = found.union(marked.select("key", F.array(F.struct("start", "end"))))
 
-        in_pieces = look_up(cuts.select("key", "piece", "low"), self.store(found), "key")
-        return self._merged(in_pieces.select("piece", "low", F.inline("spans")))
+        unsettled = indexed.dropna(subset="data").selectExpr("key AS piece", "start AS low", "data")
+        unsettled = unsettled.withColumn("key", digest(F.col("data")))
+        if not unsettled.isEmpty():
+            longer = anchor_lengths[1:] or anchor_lengths
+            across_parts = self.repeats(unsettled.select("key", "data"), longer)
+            found = found.union(self._in_pieces(across_parts, unsettled))
+        return self._in_pieces(found, cuts)
 
     def _cut(self, pieces: DataFrame, runs: DataFrame, bundled: bool) -> DataFrame:
         """The segments of each ``piece``: from byte ``low`` on, with their own key and route."""
         stretch = F.xxhash64("key", F.floor(F.col("low") / _ROUTE_STRETCH))
         routes = runs.groupBy("anchor").agg(
             F.min(stretch if bundled else F.col("anchor")).alias("route"),
-            ((F.count("*") > 1) | F.bool_or("recurs")).alias("recurs"),
+            ((F.count("*") > 1) | F.bool_or("periodic")).alias("recurs"),
         )
         routes = self.store(routes.where("recurs").drop("recurs"))
         routed = (
@@ -126,7 +115,7 @@ class _Search:
             .agg(F.sort_array(F.collect_set(F.struct("low", "high", "route"))).alias("runs"))
         )
         return (
-            _distinct(pieces.select("key", "data", "copied"))
+            _distinct(pieces.withColumn("copied", F.lit(False)))
             .join(routed, "key")
             .mapInArrow(
                 partial(_segments, window=self.window),
@@ -135,26 +124,39 @@ class _Search:
             .withColumn("key", digest(F.col("data")))
         )
 
-    def _indexed_matches(self, segments: DataFrame, routes: DataFrame) -> DataFrame:
+    def _indexed(self, segments: DataFrame) -> DataFrame:
+        """Index the routes on which any segment is still in doubt. See ``_search_shard``."""
         window = self.window
 
         def search(shard: pa.Table) -> pa.Table:
-            return _long_matches(shard, window)
+            return _search_shard(shard, window)
 
+        size = F.sum(F.octet_length("data") + 1)
+        routes = segments.groupBy("route").agg(
+            size.alias("size"),
+            F.least(F.ceil(size / self.route_bytes), F.count("*")).alias("parts"),
+            F.bool_and("copied").alias("settled"),
+        )
+        routes = self.store(routes.where("NOT settled"))
         shards = (routes.agg(F.sum("size")).first()[0] or 0) // _SHARD_BYTES + 1
         return (
-            look_up(segments, routes.select("route"), "route", spread_by=["key"])
-            .withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(shards)))
+            look_up(segments, routes.select("route", "parts"), "route", spread_by=["key"])
+            .withColumn("route", F.xxhash64("route", F.pmod(F.xxhash64("key"), "parts")))
+            .withColumn("shard", F.pmod("route", F.lit(shards)))
+            .repartition(min(shards, shuffle_width(segments)), "shard")
             .groupBy("shard")
-            .applyInArrow(search, f"key binary, spans {_SPANS}")
+            .applyInArrow(search, "key binary, start int, end int, data binary")
         )
 
-    @staticmethod
-    def _merged(spans: DataFrame) -> DataFrame:
-        """Move the spans of segments to their places in the pieces, and unite those that touch."""
-        span = F.struct(*((F.col("low") + F.col(end)).alias(end) for end in ("start", "end")))
-        by_piece = spans.groupBy(F.col("piece").alias("key")).agg(F.collect_set(span).alias("spans"))
-        return by_piece.withColumn("spans", F.arrow_udf(_unite, _SPANS)(F.sort_array("spans")))
+    def _in_pieces(self, found: DataFrame, cuts: DataFrame) -> DataFrame:
+        """Move the spans found in what was cut out to their places, and unite those that touch."""
+        placed = look_up(cuts.select("key", "piece", "low"), self.store(found), "key")
+        moved = F.transform(
+            "spans", lambda span: F.struct(*((span[end] + placed.low).alias(end) for end in _ENDS))
+        )
+        spans = F.sort_array(F.flatten(F.collect_list(moved))).alias("spans")
+        by_piece = placed.groupBy(F.col("piece").alias("key")).agg(spans)
+        return by_piece.withColumn("spans", F.arrow_udf(_unite, _SPANS)("spans"))
 
 
 def _distinct(pieces: DataFrame) -> DataFrame:
@@ -174,11 +176,9 @@ def _without(data: Column, spans: Column) -> Column:
 
 def _runs(batches: Iterable[pa.RecordBatch], window: int, anchor: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        copied = batch["copied"].to_numpy(zero_copy_only=False)
         for runs in anchor_runs(*flat_bytes(batch["data"]), window, anchor):
-            piece = runs.pop("text")
-            runs["recurs"] = runs.pop("periodic") | copied[piece]
-            yield pa.record_batch({"key": batch["key"].take(piece), **runs})
+            keys = batch["key"].take(runs.pop("text"))
+            yield pa.record_batch({"key": keys, **runs})
 
 
 def _segments(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -203,20 +203,31 @@ def _segments(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Rec
             )
 
 
-def _long_matches(shard: pa.Table, window: int) -> pa.Table:
-    """Index a shard, a few whole routes at a time, and list each long match of a lone segment."""
+def _search_shard(shard: pa.Table, window: int) -> pa.Table:
+    """Index a shard, a few whole routes at a time.
+
+    Returns the spans of the repeated windows in segments that aren't copied. For a route in several
+    parts, it also returns spans with their ``data`` that hold each of this part's windows once.
+    """
     shard = shard.sort_by("route")
     data, offsets = flat_bytes(shard["data"].combine_chunks())
     firsts = np.append(np.flatnonzero(run_heads(shard["route"].to_numpy())), len(shard))
-    found = []
-    for routes in blocks(offsets[firsts], _INDEX_BYTES):
-        bounds = offsets[firsts[routes.start] : firsts[routes.stop] + 1]
+    copied, divided = shard["copied"].to_numpy(), shard["parts"].to_numpy() > 1
+    repeated, distinct = [], []
+    for routes in blocks(offsets[firsts], _SHARD_BYTES):
+        first = firsts[routes.start]
+        bounds = offsets[first : firsts[routes.stop] + 1]
         index = RunLengthIndex(data[bounds[0] : bounds[-1]], bounds - bounds[0])
-        found.append(index.long_matches(window) + [firsts[routes.start], 0, 0])
-    found = np.concatenate(found)
-    found = found[~shard["copied"].to_numpy()[found[:, 0]]]
-    spans = pa.array([[tuple(span)] for span in found[:, 1:].tolist()], _ARROW_SPANS)
-    return pa.table({"key": shard["key"].take(found[:, 0]), "spans": spans})
+        for matches in index.matching_statistics():
+            repeated.append(matches.repeated(window) + [first, 0, 0])
+            distinct.append(matches.distinct(window) + [first, 0, 0])
+
+    repeated, distinct = np.concatenate(repeated), np.concatenate(distinct)
+    repeated, distinct = repeated[~copied[repeated[:, 0]]], distinct[divided[distinct[:, 0]]]
+    texts = [data[offsets[row] :][start:end].tobytes() for row, start, end in distinct]
+    rows, starts, ends = np.concatenate([repeated, distinct]).T.astype(np.int32, order="C")
+    texts = pa.array([None] * len(repeated) + texts, pa.binary())
+    return pa.table({"key": shard["key"].take(rows), "start": starts, "end": ends, "data": texts})
 
 
 def _unite(sorted_spans: pa.Array) -> pa.Array:
