@@ -11,7 +11,8 @@ loses a link:
    it, which puts near copies into one block and not into one for each shingle.
 3. A block is searched by DivideSkip in *parts* of bounded size, each with the block's most
    typical set as a *pivot*. A large group of near copies is thereby joined in linear time.
-4. Only the sets that aren't connected to the pivot then visit the block's other parts.
+4. Only the *strays* that are still outside the block's largest component then visit its other
+   sets, and of these only the ones that are small enough to link with them.
 """
 
 from __future__ import annotations
@@ -24,25 +25,23 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sightcount.llm.frames import digest, look_up, whole_text
+from sightcount.llm.frames import digest, look_up, shuffle_width, whole_text
 from sightcount.llm.kernels.arrays import batch_blocks, expand, lists, offsets_of, run_heads
 from sightcount.llm.kernels.divide_skip import NEVER, InvertedLists
 from sightcount.llm.kernels.words import spaced_words
-from sightcount.operators.components import connected_components
+from sightcount.operators.components import connected_components, relabel
 from sightcount.workspace import Store, materialize, scratch_tables
 
 Size = TypeVar("Size", Column, np.ndarray)
 
 _SHINGLES_PER_PART = 2**19
-_PLACE = ["block", "parts", "part", "pivot", "set_id", "reach"]
-_LINK = pa.struct({"b": pa.int64(), "shared": pa.int64(), "united": pa.int64()})
-_SEARCHED = (
-    ", ".join(f"{name} long" for name in [*_PLACE, "root", "size", "a"])
-    + ", links array<struct<b: long, shared: long, united: long>>"
-)
+_MEMBER = ["block", "parts", "set_id", "reach"]
+_SEARCHER = [*_MEMBER, "size", "doc_id"]
+_LINKS = "array<struct<b: long, shared: long, united: long>>"
+_ARROW_LINKS = pa.list_(pa.struct(dict.fromkeys(("b", "shared", "united"), pa.int64())))
 
 
 @dataclass(frozen=True)
@@ -77,9 +76,15 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = NEAR_COPIES) ->
     """
     with scratch_tables(docs.sparkSession, "jaccard") as store:
         join = _Join(store, similarity, every_link=False)
-        members, links = join.run(docs)
+        members, ranked = join.prepare(docs)
+        searched = join.search_parts(ranked)
         copies = members.selectExpr("doc_id AS a", "representative AS b").where("a != b")
-        labels = connected_components(links.select("a", "b").unionByName(copies))
+        labels = connected_components(_links(searched).select("a", "b").union(copies))
+
+        rooted = relabel(searched.withColumn("root", F.col("doc_id")), ["root"], labels)
+        bridges = _links(join.search_across_parts(rooted, ranked)).select("a", "b")
+        if not bridges.isEmpty():
+            labels = connected_components(bridges.union(labels.select("node", "label")))
     return members.join(labels, members.doc_id == labels.node, "left").select(
         "doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id")
     )
@@ -96,7 +101,11 @@ def jaccard_links(
     to use if groups are large, since their links grow with the square of their size.
     """
     with scratch_tables(docs.sparkSession, "jaccard") as store:
-        members, links = _Join(store, similarity, every_link=True).run(docs)
+        join = _Join(store, similarity, every_link=True)
+        members, ranked = join.prepare(docs)
+        searched = join.search_parts(ranked)
+        across = join.search_across_parts(searched.withColumn("root", F.col("set_id")), ranked)
+        links = _links(searched).union(_links(across))
         ordered = links.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
         return members, materialize(ordered.where("a != b").distinct(), "links")
 
@@ -118,7 +127,8 @@ class _Join:
     similarity: Similarity
     every_link: bool
 
-    def run(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def prepare(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The members of the classes of copies, and the ``_ranked`` sets that may have a link."""
         text = whole_text().cast("binary")
         texts = docs.select(
             F.col("doc_id").cast("bigint"), digest(text).alias("key"), text.alias("text")
@@ -137,12 +147,24 @@ class _Join:
         hopeful = distinct.join(self.store(self._hopeful(linkable, classes)), "key")
         sets = self._shingled(hopeful.select("doc_id", "key", "text"), lowest_only=False)
         sets = self.store(sets.withColumn("set_id", F.monotonically_increasing_id()))
-        ranked = self.store(self._ranked(sets))
-        searched = self.store(self._search(self._parts(ranked), ranked))
-        strays = searched.where((F.col("parts") > 1) & (F.col("root") != F.col("pivot")))
-        if not strays.isEmpty():
-            searched = searched.union(self._search(self._visits(searched, strays), ranked))
-        return materialize(members, "members"), searched.select("a", F.inline("links"))
+        return materialize(members, "members"), self.store(self._ranked(sets))
+
+    def search_parts(self, ranked: DataFrame) -> DataFrame:
+        """Each member of each block, with the links that it has found in its own part."""
+        return self._search(self._parts(ranked), ranked)
+
+    def search_across_parts(self, searched: DataFrame, ranked: DataFrame) -> DataFrame:
+        """The strays, with their links. Members with the same ``root`` are connected already."""
+        divided = searched.where("parts > 1")
+        if divided.isEmpty():
+            return divided
+        members = self.store(divided.select("block", "set_id", "reach", "size", "root").distinct())
+        components = members.groupBy("block", "root").count()
+        largest = components.groupBy("block").agg(F.max_by("root", "count").alias("main"))
+        strays = self.store(look_up(members, self.store(largest), "block").where("root != main"))
+        if strays.isEmpty():
+            return divided.limit(0)
+        return self._search(self.store(self._visits(members, strays)), ranked)
 
     def _shingled(self, texts: DataFrame, lowest_only: bool) -> DataFrame:
         return texts.mapInArrow(
@@ -205,38 +227,55 @@ class _Join:
         )
         blocks = entries.groupBy("block").agg(
             F.count("*").alias("sets"),
-            self._portions().alias("parts"),
+            self._portions(F.lit(1)).alias("parts"),
             F.min("size").alias("smallest"),
-            F.max_by("set_id", "typicality").alias("pivot"),
+            F.max(F.struct("typicality", "set_id"))["set_id"].alias("pivot"),
         )
         is_pivot = F.col("set_id") == F.col("pivot")
-        can_link = F.col("reach") >= self.similarity.needed_overlap(F.expr("size + smallest"))
-        own_part = F.array(F.pmod(F.xxhash64("set_id"), "parts"))
+        own_parts = F.when(is_pivot, _all_of("parts")).otherwise(F.array(_one_of("parts")))
         return (
             look_up(entries, self.store(blocks.where("sets > 1")), "block")
-            .where(is_pivot | can_link)
-            .withColumn("part", F.explode(F.when(is_pivot, _below("parts")).otherwise(own_part)))
-            .selectExpr(*_PLACE, "set_id AS root", "0L AS wave", "true AS asks", "true AS answers")
+            .where(is_pivot | self._reaches_smallest())
+            .withColumn("part", F.explode(own_parts))
+            .selectExpr(*_MEMBER, "part AS task", "set_id AS root", "true asks", "true answers")
         )
 
-    def _visits(self, searched: DataFrame, strays: DataFrame) -> DataFrame:
-        """Send a block's strays, in waves of bounded size, to each part but their own."""
-        waves = self.store(strays.groupBy("block").agg(self._portions().alias("waves")))
-        hosts = look_up(searched.select(*_PLACE, "root"), waves, "block")
-        hosts = hosts.withColumn("wave", F.explode(_below("waves")))
-        visitors = (
-            look_up(strays.select(*_PLACE, "root"), waves, "block")
-            .withColumn("wave", F.pmod(F.xxhash64("set_id", "block"), "waves"))
-            .withColumn("part", F.explode(F.array_remove(_below("parts"), F.col("part"))))
-        )
-        return hosts.selectExpr("*", "false AS asks", "true AS answers").unionByName(
-            visitors.selectExpr("*", "true AS asks", "false AS answers")
+    def _visits(self, members: DataFrame, strays: DataFrame) -> DataFrame:
+        """Bring the strays together with the members of their block, both in bounded portions.
+
+        A stray that is too far from the pivot can link only with a set that is smaller. So the
+        members are put in *tiers* by size, each about twice as full as the one before.
+        """
+        smaller_first = Window.partitionBy("block").orderBy("size")
+        so_far = F.sum("count").over(smaller_first) / self.similarity.sets_per_part
+        tier_no = F.greatest(F.ceil(F.log2(so_far)), F.lit(0)).alias("tier_no")
+        by_size = members.groupBy("block", "size").count().select("*", tier_no)
+        tiers = by_size.groupBy("block", F.xxhash64("block", "tier_no").alias("tier")).agg(
+            F.min("size").alias("smallest"),
+            F.max("size").alias("largest"),
+            self._portions(F.col("count")).alias("parts"),
         )
+        tiers = self.store(tiers)
+        hosts = look_up(members, tiers, "block").where("size BETWEEN smallest AND largest")
+        visitors = look_up(strays, tiers, "block").where(self._reaches_smallest())
+        waves = self.store(visitors.groupBy("tier").agg(self._portions(F.lit(1)).alias("waves")))
+
+        def sent(rows: DataFrame, own: str, every: str, asks: bool) -> DataFrame:
+            rows = look_up(rows, waves, "tier").withColumn(own, _one_of(f"{own}s"))
+            rows = rows.withColumn(every, F.explode(_all_of(f"{every}s")))
+            task = F.struct("tier", "part", "wave").alias("task")
+            roles = F.lit(asks).alias("asks"), F.lit(not asks).alias("answers")
+            return rows.select(*_MEMBER, task, "root", *roles)
+
+        return sent(hosts, "part", "wave", asks=False).union(sent(visitors, "wave", "part", True))
 
-    def _portions(self) -> Column:
-        """Into how many portions a group of sets must be cut, by their number and their size."""
-        by_size = F.least(F.sum("size") / _SHINGLES_PER_PART, F.count("*"))
-        return F.ceil(F.greatest(F.count("*") / self.similarity.sets_per_part, by_size))
+    def _reaches_smallest(self) -> Column:
+        return F.col("reach") >= self.similarity.needed_overlap(F.expr("size + smallest"))
+
+    def _portions(self, sets: Column) -> Column:
+        """Into how many portions to cut a group whose rows each stand for so many ``sets``."""
+        by_size = F.least(F.sum(sets * F.col("size")) / _SHINGLES_PER_PART, F.sum(sets))
+        return F.ceil(F.greatest(F.sum(sets) / self.similarity.sets_per_part, by_size))
 
     def _search(self, places: DataFrame, ranked: DataFrame) -> DataFrame:
         similarity, every_link = self.similarity, self.every_link
@@ -245,7 +284,14 @@ class _Join:
             return _search_part(part, similarity, every_link)
 
         sets = look_up(places, ranked.drop("blocks"), "set_id")
-        return sets.groupBy("block", "part", "wave").applyInArrow(search, _SEARCHED)
+        schema = ", ".join([*(f"{name} long" for name in _SEARCHER), f"links {_LINKS}"])
+        # The work is far more than the bytes suggest, so the tasks are not to be coalesced.
+        tasks = sets.repartition(shuffle_width(sets), "block", "task").groupBy("block", "task")
+        return self.store(tasks.applyInArrow(search, schema))
+
+
+def _links(searched: DataFrame) -> DataFrame:
+    return searched.select(F.col("doc_id").alias("a"), F.inline("links"))
 
 
 def _times_rounded_up(size: Size, factor: Fraction) -> Size:
@@ -255,7 +301,11 @@ def _times_rounded_up(size: Size, factor: Fraction) -> Size:
     return F.call_function("div", scaled, F.lit(factor.denominator))
 
 
-def _below(count: str) -> Column:
+def _one_of(count: str) -> Column:
+    return F.pmod(F.xxhash64("set_id"), count)
+
+
+def _all_of(count: str) -> Column:
     return F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1)
 
 
@@ -286,18 +336,13 @@ def _shingle_sets(
 def _search_part(part: pa.Table, similarity: Similarity, every_link: bool) -> pa.Table:
     """Let each set that ``asks`` search those before it that ``answer``, the most typical first.
 
-    Returns the askers with their links, and as ``root`` the first set that each is connected to.
+    Returns the askers with their links. Sets with the same ``root`` aren't compared.
     """
-    is_pivot = part["set_id"].to_numpy() == part["pivot"].to_numpy()
-    order = np.lexsort([part["typicality"].to_numpy(), is_pivot, part["answers"].to_numpy()])
-    part = part.take(order[::-1].copy())
-    ids, doc_ids, sizes, reach, asks, answers, roots = (
-        part[name].to_numpy()
-        for name in ("set_id", "doc_id", "size", "reach", "asks", "answers", "root")
+    part = part.sort_by([(name, "descending") for name in ("answers", "typicality", "set_id")])
+    doc_ids, sizes, reach, asks, answers, roots = (
+        part[name].to_numpy().copy()
+        for name in ("doc_id", "size", "reach", "asks", "answers", "root")
     )
-    _, first, group = np.unique(roots, return_index=True, return_inverse=True)
-    roots = first[group]
-
     shingles = part["shingles"].combine_chunks()
     index = InvertedLists(shingles.flatten().to_numpy(), shingles.value_lengths().to_numpy())
     found = []
@@ -311,10 +356,6 @@ def _search_part(part: pa.Table, similarity: Similarity, every_link: bool) -> pa
         for other, shared in index.search(query, needed):
             links.append((doc_ids[other], shared, sizes[query] + sizes[other] - shared))
             if not every_link:
-                low, high = sorted(roots[[query, other]])
-                roots[roots == high] = low
-                needed[roots == low] = NEVER
-
-    columns = {"root": ids[roots], "size": sizes, "a": doc_ids}
-    askers = pa.table({**{name: part[name] for name in _PLACE}, **columns}).filter(asks)
-    return askers.append_column("links", pa.array(found, pa.list_(_LINK)))
+                roots[roots == roots[query]] = roots[other]
+                needed[roots == roots[query]] = NEVER
+    return part.select(_SEARCHER).filter(asks).append_column("links", pa.array(found, _ARROW_LINKS))
