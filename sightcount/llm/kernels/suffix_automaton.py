@@ -12,14 +12,14 @@ _LANES = 8192
 
 
 class SuffixAutomaton:
-    """Accepts exactly the substrings of ``reference``, in at most 110 bytes for each of its own.
+    """Accepts exactly the substrings of ``exemplar``, in at most 110 bytes for each of its own.
 
     A state's transitions are a bitmap over the 256 bytes. The rank of a set bit, counted over all
     states, is the place of its target.
     """
 
-    def __init__(self, reference: bytes):
-        edges = _transitions(reference)
+    def __init__(self, exemplar: bytes):
+        edges = _transitions(exemplar)
         keys = [state << 8 | byte for state, out in enumerate(edges) for byte in sorted(out)]
         self._targets = np.array([0, *(edges[key >> 8][key & 255] for key in keys)], np.int32)
         self._from_root = np.array([edges[0].get(byte, 0) for byte in range(256)], np.int32)
@@ -28,13 +28,13 @@ class SuffixAutomaton:
         self._bitmaps = np.zeros(4 * len(edges), np.uint64)
         np.bitwise_or.at(self._bitmaps, keys >> 6, 1 << (keys & 63))
         self._ranks = offsets_of(np.bitwise_count(self._bitmaps)).astype(np.int32)
-        # A phrase is named by its place in the reference, or else it is a single byte.
-        self.bits_per_phrase = float(np.log2(len(reference) + 256))
+        # A phrase is named by its place in the exemplar, or else it is a single byte.
+        self.bits_per_phrase = float(np.log2(len(exemplar) + 256))
 
     def count_phrases(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Cut each text into longest matches with the reference, and count them.
+        """Cut each text into longest matches with the exemplar, and count them.
 
-        A byte that the reference lacks is a phrase by itself.
+        A byte that the exemplar lacks is a phrase by itself.
         """
         text, place = expand(-(-np.diff(offsets) // STRETCH))
         starts = offsets[text] + place * STRETCH

@@ -1,6 +1,6 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
-A text is cut into the longest phrases that also occur in a language's reference text. The number
+A text is cut into the longest phrases that also occur in a language's *exemplar*. The number
 of phrases, times the bits that it takes to name one, estimates the text's cross entropy with that
 language, and the lowest estimate wins.
 """
@@ -59,27 +59,29 @@ class LanguageModel:
 def train_language_model(
     labelled: DataFrame,
     sample_docs: int = 256,
-    reference_bytes: int = 2**16,
-    most_languages: int = 200,
+    exemplar_bytes: int = 2**16,
+    all_exemplar_bytes: int = 2**21,
 ) -> LanguageModel:
     """Build each language's automaton, in a task of its own, from ``text`` and ``lang``.
 
-    A language's reference is at most ``reference_bytes`` long, and made of excerpts from a sample
-    of ``sample_docs`` of its documents. That and ``most_languages``, beyond which training fails,
-    bound the model. Rows without a language or without a letter teach nothing.
+    A language's exemplar is made of excerpts from a sample of ``sample_docs`` of its documents. It
+    is at most ``exemplar_bytes`` long, or an even share of ``all_exemplar_bytes``, which bounds the
+    model; training fails if that leaves under a kilobyte each. Rows without a language or without
+    a letter teach nothing.
     """
-    usable = labelled.select("doc_id", valid_text().alias("text"), "lang")
-    usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = class_sizes(usable, "lang", most_languages)
+    usable = labelled.select("doc_id", valid_text().alias("text"), "lang").dropna(subset="lang")
+    sizes = class_sizes(usable, "lang", most_classes=all_exemplar_bytes // 2**10)
+    exemplar_bytes = min(exemplar_bytes, all_exemplar_bytes // max(len(sizes), 1))
+    usable = usable.where(F.col("text").rlike(r"\p{L}"))
 
     # Twice an even share from each document, since some are shorter than theirs.
-    share = F.ceil(2 * reference_bytes / F.count("*").over(Window.partitionBy("lang")))
+    share = F.ceil(2 * exemplar_bytes / F.count("*").over(Window.partitionBy("lang")))
     sample = sample_per_class(usable, "lang", sizes, sample_docs, by=["doc_id", "text"])
     sample = sample.withColumn("text", excerpt(share))
 
     def build(excerpts: pa.Table) -> pa.Table:
-        reference, _ = _letters(pa.array([" ".join(excerpts.sort_by("place")["text"].to_pylist())]))
-        automaton = SuffixAutomaton(reference[:reference_bytes].tobytes())
+        exemplar, _ = _letters(pa.array([" ".join(excerpts.sort_by("place")["text"].to_pylist())]))
+        automaton = SuffixAutomaton(exemplar[:exemplar_bytes].tobytes())
         return pa.table({"lang": excerpts["lang"][:1], "automaton": [cloudpickle.dumps(automaton)]})
 
     built = sample.groupBy("lang").applyInArrow(build, "lang string, automaton binary")

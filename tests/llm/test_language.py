@@ -22,12 +22,12 @@ LABELLED = f"{DOCS}, lang string"
 SYLLABLES = {"north": "brr sk tho gry ul", "south": "la mé ño ci ва"}
 
 
-def phrases_by_search(reference, text):
+def phrases_by_search(exemplar, text):
     count = 0
     for rest in (text[low : low + STRETCH] for low in range(0, len(text), STRETCH)):
         while rest:
             length = 1
-            while length < len(rest) and rest[: length + 1] in reference:
+            while length < len(rest) and rest[: length + 1] in exemplar:
                 length += 1
             count, rest = count + 1, rest[length:]
     return count
@@ -35,10 +35,10 @@ def phrases_by_search(reference, text):
 
 @settings(deadline=None)
 @given(st.text("ab é", max_size=60), st.lists(st.text("abc é", max_size=50), max_size=4))
-def test_the_automaton_finds_the_longest_matches(reference, texts):
+def test_the_automaton_finds_the_longest_matches(exemplar, texts):
     texts = [*texts, "".join(texts) * 30]
-    counts = SuffixAutomaton(reference.encode()).count_phrases(*flat_bytes(pa.array(texts)))
-    assert counts.tolist() == [phrases_by_search(reference.encode(), t.encode()) for t in texts]
+    counts = SuffixAutomaton(exemplar.encode()).count_phrases(*flat_bytes(pa.array(texts)))
+    assert counts.tolist() == [phrases_by_search(exemplar.encode(), t.encode()) for t in texts]
 
 
 @pytest.fixture(scope="module")
@@ -81,7 +81,7 @@ def test_odd_rows(spark, model):
 def test_a_tie_goes_to_the_language_with_more_documents(spark):
     rows = [(1, "same", "rare"), (2, "same", "usual"), (3, "same", "usual")]
     docs = table(spark, rows, LABELLED)
-    result = identify_language(docs, train_language_model(docs, reference_bytes=5))
+    result = identify_language(docs, train_language_model(docs, exemplar_bytes=5))
     assert rows_of(result.select("lang_pred", "score").distinct()) == [("usual", 0.5)]
 
 
@@ -95,4 +95,4 @@ def test_empty_tables(spark, model):
 def test_too_many_languages_are_refused(spark):
     docs = table(spark, [(no, "text", str(no)) for no in range(3)], LABELLED)
     with pytest.raises(ValueError, match="more than 2"):
-        train_language_model(docs, most_languages=2)
+        train_language_model(docs, all_exemplar_bytes=2_048)
