@@ -49,9 +49,11 @@ def flag_contamination(
     key = digest(whole_text())
     with scratch_tables(docs.sparkSession, "contamination") as store:
         items = benchmark.select(F.col("item_id").cast("bigint"), valid_text().alias("text"))
-        items = items.distinct().mapInArrow(
+        by_text = items.distinct().groupBy("text")
+        items = by_text.agg(F.min("item_id").alias("item_id"), F.count("*").alias("copies"))
+        items = items.mapInArrow(
             partial(_item_words, min_match=min_match),
-            "item_id long, item_words array<long>, seeds array<long>",
+            "item_id long, copies long, item_words array<long>, seeds array<long>",
         )
         items = store(items.withColumn("item", F.monotonically_increasing_id()))
 
@@ -132,7 +134,7 @@ def _tiled(pairs: DataFrame, min_match: int) -> DataFrame:
         return pa.array(tiles, _ARROW_TILES)
 
     tiles = tile("item_words", "words", "places").alias("tiles")
-    return pairs.select("key", "item_id", F.size("item_words").alias("item_size"), tiles)
+    return pairs.select("key", "item_id", "copies", F.size("item_words").alias("item_size"), tiles)
 
 
 def _verdicts(tiled: DataFrame, threshold: float) -> DataFrame:
@@ -143,7 +145,7 @@ def _verdicts(tiled: DataFrame, threshold: float) -> DataFrame:
         tiled.withColumn("coverage", covered / F.col("item_size"))
         .where(F.col("coverage") >= threshold)
         .groupBy("key")
-        .agg(F.count("*").alias("n_items"), best.alias("best"))
+        .agg(F.sum("copies").alias("n_items"), best.alias("best"))
         .select("key", "n_items", "best.*")
     )
 
@@ -155,6 +157,7 @@ def _item_words(batches: Iterable[pa.RecordBatch], min_match: int) -> Iterator[p
         yield pa.record_batch(
             {
                 "item_id": batch["item_id"],
+                "copies": batch["copies"],
                 "item_words": lists(words.hashes.view(np.int64), words.offsets),
                 "seeds": _by_row(seeds.view(np.int64), row, len(batch)),
             }
