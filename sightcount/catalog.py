@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from sightcount.plans.counts import history, recount, result_log
+from sightcount.plans.counts import compaction, history, recount, result_log, rollback
 from sightcount.plans.devices import faults, forecast, health, profiles
-from sightcount.plans.identity import clusters, unseen
+from sightcount.plans.identity import clusters, erasure, unseen
 from sightcount.plans.offsets import batches, capacity, commits, lag, positions, topic_health
 from sightcount.plans.payloads import audits, decoding, quarantine
 from sightcount.plans.traffic import between_devices, daily, organisations, reach
@@ -59,6 +59,9 @@ BATCH_JOBS: tuple[Job, ...] = (
     result_log.total_result_log,
     history.archive_backfill,
     history.count_table_expiry,
+    rollback.daily_counts_rollback,
+    compaction.compact_batch_output,
+    erasure.entity_erasure,
     decoding.decode_message_bytes,
     decoding.decode_headers,
     decoding.unnest_sightings,

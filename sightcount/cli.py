@@ -7,7 +7,7 @@ import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from fractions import Fraction
 from functools import partial
 from typing import Any
@@ -48,6 +48,7 @@ _PARSERS: dict[str, Callable[[str], Any]] = {
     "int": int,
     "str": str,
     "date": date.fromisoformat,
+    "datetime": datetime.fromisoformat,
     "timedelta": seconds,
     "Fraction": Fraction,
     "CountKey": count_key,

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sightcount.workspace import Folder
+from sightcount.workspace import Folder, OwnFolder
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -50,6 +50,26 @@ def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     writer.option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
+def rewrite_in_place(
+    pending: Folder,
+    schema: str,
+    date_column: str,
+    rewritten: Callable[[], DataFrame],
+    put: Callable[[DataFrame], None],
+) -> None:
+    """Have ``put`` replace some dates of a table by rows that are ``rewritten`` from these.
+
+    The rows wait in the folder ``pending`` until they are in place. If a stopped run has left some
+    there, they are put in place first, so a date is never lost between its old and its new files.
+    """
+    if pending.is_complete():
+        put(read_table(pending.spark, pending.path, schema))
+    staged = OwnFolder(pending.spark, pending.path, laid_out_by(rewritten(), date_column))
+    put(read_table(pending.spark, pending.path, schema))
+    staged.remove("_SUCCESS")
+    staged.remove()
+
+
 def replace_lines(lines: DataFrame, path: str, *partition_by: str) -> None:
     """Write each ``line`` as UTF-8 text, in place of all lines at ``path``."""
     lines = lines.select(*partition_by, "line")

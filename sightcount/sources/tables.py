@@ -84,3 +84,7 @@ INSPECTIONS = Table(
     "device_inspections",
     "inspection_id bigint, device_id string, inspected_on date, faulty boolean",
 )
+ERASURE_REQUESTS = Table(
+    "erasure_requests",
+    "request_id bigint, entity_id string, requested_at timestamp",
+)

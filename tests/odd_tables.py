@@ -35,6 +35,7 @@ def odd_tables() -> dict[str, list[tuple]]:
     tables = {
         "capture_messages": messages,
         "offset_commits": _commits(rng, messages),
+        "erasure_requests": [(no, name, at(START)) for no, name in enumerate(["a", "", None, "?"])],
         "capture_archive": _archive(rng),
         "device_registry": [
             ("cam-1", "leaf", "m", "America/New_York"),

@@ -53,6 +53,7 @@ SCHEMAS = {
         "inspected_on": pa.date32(),
         "faulty": pa.bool_(),
     },
+    "erasure_requests": {"request_id": _LONG, "entity_id": _TEXT, "requested_at": _TIME},
 }
 
 

@@ -7,7 +7,7 @@ import pytest
 from sightcount.catalog import JOBS
 from tests.support import SCHEMAS, physical_plan, rows_of, write_tables
 
-WITH_OTHER_INPUT = {"live_count_job", "total_result_log"}
+WITH_OTHER_INPUT = {"live_count_job", "total_result_log", "compact_batch_output"}
 
 
 @pytest.fixture(scope="module")
