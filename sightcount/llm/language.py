@@ -80,7 +80,8 @@ def train_language_model(
     sample = sample.withColumn("text", excerpt(share))
 
     def build(excerpts: pa.Table) -> pa.Table:
-        exemplar, _ = _letters(pa.array([" ".join(excerpts.sort_by("place")["text"].to_pylist())]))
+        distinct = dict.fromkeys(excerpts.sort_by("place")["text"].to_pylist())
+        exemplar, _ = _letters(pa.array([" ".join(distinct)]))
         automaton = SuffixAutomaton(exemplar[:exemplar_bytes].tobytes())
         return pa.table({"lang": excerpts["lang"][:1], "automaton": [cloudpickle.dumps(automaton)]})
 
