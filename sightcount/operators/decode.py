@@ -32,6 +32,7 @@ DEFAULT_ORGS = ""
 
 _MISFIT = "_misfit"
 _JSON_OPTIONS = {"allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _MISFIT}
+_SURROGATE = "\\uD"
 _SURROGATE_PAIR = r"\\uD[89AB][0-9A-F]{2}\\uD[C-F][0-9A-F]{2}"
 _BLANK_TEXT = r"\A[ \t\r\n]*+(null[ \t\r\n]*+)?\z"
 
@@ -116,7 +117,7 @@ def face_texts(fields: PayloadFields = CAPTURE_FIELDS) -> Column:
         as_list = F.when(faces.rlike(r"\A\s*\{"), F.concat(F.lit("["), faces, F.lit("]")))
         return F.from_json(F.coalesce(as_list, faces), "array<string>", _JSON_OPTIONS)
 
-    texts = let(_last_value(field_texts(F.col("payload")), fields.faces), listed)
+    texts = let(_last_value(F.map_entries(field_texts(F.col("payload"))), fields.faces), listed)
     return F.transform(texts, _with_plain_characters)
 
 
@@ -154,6 +155,7 @@ def _capture(fields: PayloadFields, with_orgs: bool) -> Column:
 
     Most payloads fit a typed schema and are parsed once. That parse can't tell an absent field
     from a null one or say what didn't fit, so the other payloads are parsed again, field by field.
+    So are the few in whose texts characters must be restored.
     """
     header = [
         _HeaderField("device_id", fields.device, DEFAULT_DEVICE),
@@ -165,29 +167,21 @@ def _capture(fields: PayloadFields, with_orgs: bool) -> Column:
     schema.add(fields.faces, _faces_type(fields, ArrayType(StringType())))
     schema.add(_MISFIT, StringType())
 
+    def plain_entry(entry: Column) -> Column:
+        return entry.withField("value", _with_plain_characters(entry["value"]))
+
     def read(typed: Column) -> Column:
-        fits = typed[_MISFIT].isNull()
+        ids = F.flatten(F.array_compact(typed[fields.faces][fields.ids]))
+        texts = F.concat_ws("", *(typed[field.name] for field in header), ids)
+        fits = typed[_MISFIT].isNull() & ~texts.contains(_SURROGATE)
         for field in header:
             fits &= typed[field.name].isNotNull()
+        plain = F.transform(F.map_entries(field_texts(F.col("payload"))), plain_entry)
         return F.when(fits, _read_typed(typed, header, fields)).otherwise(
-            let(field_texts(F.col("payload")), lambda texts: _read_texts(texts, header, fields))
+            let(plain, lambda entries: _read_texts(entries, header, fields))
         )
 
-    def restore(capture: Column) -> Column:
-        plain = capture
-        for field in header:
-            plain = plain.withField(field.column, _with_plain_characters(capture[field.column]))
-        faces = F.transform(capture["faces"], lambda ids: F.transform(ids, _with_plain_characters))
-        return F.when(_may_hold_surrogates(), plain.withField("faces", faces)).otherwise(capture)
-
-    return let(let(F.from_json("payload", schema, _JSON_OPTIONS), read), restore)
-
-
-def _may_hold_surrogates() -> Column:
-    """A cheap test that no payload with a character beyond U+FFFF fails, escaped or not."""
-    payload = F.col("payload")
-    is_wide = F.octet_length(payload) - F.char_length(payload) >= 3
-    return is_wide | payload.contains("\\u")
+    return let(F.from_json("payload", schema, _JSON_OPTIONS), read)
 
 
 def _with_plain_characters(text: Column) -> Column:
@@ -202,7 +196,7 @@ def _with_plain_characters(text: Column) -> Column:
         return F.when(token.rlike(_SURROGATE_PAIR) & ~is_content, character).otherwise(token)
 
     tokens = F.regexp_extract_all(text, F.lit(rf"(?s){_SURROGATE_PAIR}|\\.?|[^\\]++"), 0)
-    is_affected = text.contains("\\uD") & (text.startswith("[") | text.startswith("{"))
+    is_affected = text.contains(_SURROGATE) & (text.startswith("[") | text.startswith("{"))
     return F.when(is_affected, F.array_join(F.transform(tokens, plain), "")).otherwise(text)
 
 
@@ -223,14 +217,14 @@ def _read_typed(typed: Column, header: list[_HeaderField], fields: PayloadFields
 
 
 def _read_texts(texts: Column, header: list[_HeaderField], fields: PayloadFields) -> Column:
-    """The same struct for any other payload, from the texts of its fields."""
+    """The same struct for any other payload, from the entries of its ``field_texts``."""
     faces_text = _last_value(texts, fields.faces)
 
     def gather(faces: Column) -> Column:
         return F.struct(
             *(_last_value(texts, name, default).alias(column) for column, name, default in header),
             texts.isNotNull().alias("is_object"),
-            F.map_contains_key(texts, fields.time).alias("has_time"),
+            F.array_contains(texts["key"], fields.time).alias("has_time"),
             (faces.isNotNull() | faces_text.isNull()).alias("faces_ok"),
             faces["ids"].alias("faces"),
             faces["defect"].alias("face_defects"),
@@ -260,7 +254,8 @@ def _checked_faces(faces_text: Column, fields: PayloadFields) -> Column:
             .when(text.isNull(), NO_IDS)
             .when(ids.isNull(), IDS_NOT_ARRAY)
         )
-        return F.struct(ids.alias("ids"), defect.alias("defect"))
+        plain_ids = F.transform(ids, _with_plain_characters)
+        return F.struct(plain_ids.alias("ids"), defect.alias("defect"))
 
     types = {"list": ArrayType(StringType()), "text": StringType(), "variant": VariantType()}
     forms = (
@@ -277,7 +272,7 @@ def _faces_type(fields: PayloadFields, ids_type: DataType) -> ArrayType:
 
 def _last_value(texts: Column, field: str, default: str | None = None) -> Column:
     """The last value of a field. A map lookup would find the first of a repeated name."""
-    values = F.filter(F.map_entries(texts), lambda entry: entry["key"] == field)["value"]
+    values = F.filter(texts, lambda entry: entry["key"] == field)["value"]
     return F.element_at(F.concat(F.array(F.lit(default)), values), -1)
 
 

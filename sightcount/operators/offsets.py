@@ -92,13 +92,14 @@ def from_starts(messages: DataFrame, starts: DataFrame) -> DataFrame:
     return join_lookup(messages, limits, PARTITION, "left").where(wanted).select(*messages.columns)
 
 
-def with_batch_no(messages: DataFrame, held: DataFrame, cap: int, first: int = 0) -> DataFrame:
-    """Add the held range and ``batch_no``, for batches of ``cap`` offsets per partition.
+def batch_no(cap: int) -> Column:
+    """A message's batch in its held range, at ``cap`` offsets to a batch. Holes use up offsets."""
+    return floor_div(F.col("msg_offset") - F.col("log_start"), cap)
 
-    Batches are numbered from ``first``, and holes use up offsets.
-    """
-    batch_no = floor_div(F.col("msg_offset") - F.col("log_start"), cap) + first
-    return join_lookup(messages, held, PARTITION).withColumn("batch_no", batch_no)
+
+def with_batch_no(messages: DataFrame, held: DataFrame, cap: int) -> DataFrame:
+    """Add the held range and ``batch_no``."""
+    return join_lookup(messages, held, PARTITION).withColumn("batch_no", batch_no(cap))
 
 
 def offset_after_batches(batches: Column, cap: int) -> Column:

@@ -108,7 +108,11 @@ class CountJob:
         end = first + (widest + cap - 1) // cap
         end = min(end, settings.max_batches or end)
 
-        numbered = partial(offsets.with_batch_no, held=held, cap=cap, first=first)
+        def numbered(rows: DataFrame) -> DataFrame:
+            # The ranges are one row for each partition of the topics.
+            placed = rows.join(F.broadcast(held), PARTITION)
+            return placed.withColumn("batch_no", offsets.batch_no(cap) + first)
+
         whereabouts = [F.collect_set("file"), F.min("msg_offset"), F.max("msg_offset")]
         with cached(numbered(waiting).groupBy("batch_no").agg(*whereabouts)) as plan:
             for batch in _in_order(plan, unsaved, end):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from contextlib import AbstractContextManager, nullcontext
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ from sightcount.sinks.offset_store import OffsetStore
 from sightcount.sources.feed import Feed
 from sightcount.sources.kafka import Broker, messages_from_records
 from sightcount.sources.tables import PARTITION
-from sightcount.workspace import Folder, cached
+from sightcount.workspace import Folder, cached, fixed
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +42,7 @@ class Run(NamedTuple):
 
     def warn_of_fallbacks(self, starts: DataFrame) -> None:
         unusual = starts.where(~F.col("status").isin(offsets.FIRST_RUN, offsets.RESUME))
-        for status, count in unusual.groupBy("status").count().collect():
+        for status, count in Counter(row.status for row in unusual.collect()).items():
             log.warning("%d partition(s) %s, see %s", count, status, self.path("start_positions"))
 
 
@@ -67,8 +68,9 @@ class TableIntake:
         self._spark = run.store.spark
         starts = Folder(self._spark, run.path("start_positions"))
         if is_new and not run.store.is_empty():
-            self._write_start_positions(starts.path)
-        self._starts = self._spark.read.parquet(starts.path) if starts.exists() else None
+            self._starts = self._write_start_positions(starts.path)
+        else:
+            self._starts = self._spark.read.parquet(starts.path) if starts.exists() else None
 
     def stream(self) -> DataFrame:
         return self._feed.positions(self._spark, self._data_dir)
@@ -98,17 +100,19 @@ class TableIntake:
     def _unread(self, rows: DataFrame) -> DataFrame:
         return rows if self._starts is None else offsets.from_starts(rows, self._starts)
 
-    def _write_start_positions(self, path: str) -> None:
+    def _write_start_positions(self, path: str) -> DataFrame:
         """Fix where the run begins. A saved offset past the end is taken back."""
         run = self._run
         held = offsets.held_ranges(self._feed.message_table.read(self._spark, self._data_dir))
         read_from = run.entries().select(*PARTITION, "read_from")
-        starts = replace_table(run.plan_starts(held).join(read_from, PARTITION, "left"), path)
+        starts = fixed(run.plan_starts(held).join(read_from, PARTITION, "left"))
+        replace_table(starts.coalesce(1), path)
         run.warn_of_fallbacks(starts)
         ahead = starts.where(F.col("status") == offsets.AHEAD)
         if run.settings.check_offsets and not ahead.isEmpty():
             reset = ahead.withColumn("saved_offset", F.col("start_offset"))
             run.store.save(run.settings.group_id, reset)
+        return starts
 
 
 class BrokerIntake:
@@ -141,10 +145,10 @@ class BrokerIntake:
         path, first = self._run.path("start_positions"), F.col("log_start")
         starts = self._run.plan_starts(held.withColumn("log_end", first))
         known = read_table(held.sparkSession, path, starts.schema)
-        with cached(starts.join(known, PARTITION, "left_anti")) as new:
-            if not new.isEmpty():
-                self._run.warn_of_fallbacks(new)
-                new.withColumn("start_offset", first).write.mode("append").parquet(path)
+        new = fixed(starts.join(known, PARTITION, "left_anti").withColumn("start_offset", first))
+        if not new.isEmpty():
+            self._run.warn_of_fallbacks(new)
+            new.coalesce(1).write.mode("append").parquet(path)
 
     def save(self, positions: DataFrame) -> None:
         self._run.store.save(self._run.settings.group_id, positions)
