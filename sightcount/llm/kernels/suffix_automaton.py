@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
-from sightcount.llm.kernels.arrays import expand, offsets_of
+from sightcount.llm.kernels.arrays import offsets_of
 
-# Texts are parsed in stretches of this many bytes, side by side. A phrase ends with its stretch.
-STRETCH = 512
+# So many texts are parsed side by side, a byte of each at every step.
 _LANES = 8192
 
 
@@ -36,14 +35,11 @@ class SuffixAutomaton:
 
         A byte that the exemplar lacks is a phrase by itself.
         """
-        text, place = expand(-(-np.diff(offsets) // STRETCH))
-        starts = offsets[text] + place * STRETCH
-        lengths = np.minimum(offsets[text + 1] - starts, STRETCH)
-        longest_first = np.argsort(-lengths, kind="stable")
-        phrases = np.zeros(len(offsets) - 1, np.int64)
-        for low in range(0, len(starts), _LANES):
+        lengths = np.diff(offsets)
+        longest_first, phrases = np.argsort(-lengths, kind="stable"), np.zeros_like(lengths)
+        for low in range(0, len(lengths), _LANES):
             lanes = longest_first[low : low + _LANES]
-            np.add.at(phrases, text[lanes], self._parse(data, starts[lanes], lengths[lanes]))
+            phrases[lanes] = self._parse(data, offsets[lanes], lengths[lanes])
         return phrases
 
     def _parse(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightcount.llm.frames import class_sizes, excerpt, sample_per_class, unwrap, valid_text
-from sightcount.llm.kernels.arrays import flat_bytes, text_blocks
+from sightcount.llm.kernels.arrays import expand, flat_bytes, offsets_of, text_blocks
 from sightcount.llm.kernels.suffix_automaton import SuffixAutomaton
 from sightcount.llm.kernels.words import folded
 
@@ -28,6 +28,8 @@ _SPACE = ord(" ")
 _LETTER_OR_SPACE = np.array(
     [byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256)], np.uint8
 )
+# A text is parsed in stretches of this many bytes. A phrase ends with its stretch.
+_STRETCH = 256
 _BLOCK_BYTES = 2**22
 _PREDICTION = "lang_pred string, score double, bits_per_byte double"
 
@@ -42,16 +44,23 @@ class LanguageModel:
         known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         known = known & bool(self.automata)
         data, offsets = _letters(texts)
-        bits = np.zeros((max(len(self.automata), 1), len(texts)))
+        counts = -(-np.diff(offsets) // _STRETCH)
+        text, place = expand(counts)
+        stretches = np.append(offsets[text] + place * _STRETCH, len(data))
+        bits = np.zeros((max(len(self.automata), 1), len(text)))
         for row, automaton in enumerate(self.automata.values()):
-            bits[row] = automaton.count_phrases(data, offsets) * automaton.bits_per_phrase
+            bits[row] = automaton.count_phrases(data, stretches) * automaton.bits_per_phrase
 
-        fewest = bits.min(axis=0)
-        names = pa.array([UNDETERMINED, *self.automata])
+        def per_byte(values: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(values, offsets_of(counts)[:-1], axis=-1) / np.diff(offsets)
+
+        entropies, odds = per_byte(bits), np.exp2(bits.min(axis=0) - bits)
+        winner = entropies.argmin(axis=0)
+        support = odds[winner[text], np.arange(len(text))] / odds.sum(axis=0)
         columns = {
-            "lang_pred": names.take(np.where(known, bits.argmin(axis=0) + 1, 0)),
-            "score": pa.array(known / np.exp2(fewest - bits).sum(axis=0)),
-            "bits_per_byte": pa.array(fewest / np.maximum(np.diff(offsets), 1), mask=~known),
+            "lang_pred": pa.array([UNDETERMINED, *self.automata]).take(known * (winner + 1)),
+            "score": pa.array(known * per_byte(support * np.diff(stretches))),
+            "bits_per_byte": pa.array(entropies.min(axis=0), mask=~known),
         }
         return pa.record_batch(columns).to_struct_array()
 
@@ -94,9 +103,10 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Predict the language of each whole ``text``, without a shuffle.
 
     Returns every row of ``docs``, repeated ones too, with these columns in place of any so named:
-    ``lang_pred``; ``score``, the winner's share of the likelihood; and ``bits_per_byte``, its cross
-    entropy. A tie goes to the language with the most training documents. A text that is null or
-    has no letter gets ``und``, 0 and null, and so does any text if the model knows no language.
+    ``lang_pred``; ``score``, the share of the text that is expected to be in that language, which
+    is low if it is short or mixed; and ``bits_per_byte``, the cross entropy. A tie goes to the
+    language with the most training documents. A text that is null or has no letter gets ``und``, 0
+    and null, and so does any text if the model knows no language.
     """
 
     @F.arrow_udf(_PREDICTION)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sightcount.llm.kernels.arrays import flat_bytes
-from sightcount.llm.kernels.suffix_automaton import STRETCH, SuffixAutomaton
+from sightcount.llm.kernels.suffix_automaton import SuffixAutomaton
 from sightcount.llm.language import identify_language, train_language_model
 from sightcount.llm.queries import document_languages
 from sightcount.llm.tables import is_held_out, read_table
@@ -24,12 +24,11 @@ SYLLABLES = {"north": "brr sk tho gry ul", "south": "la mé ño ci ва"}
 
 def phrases_by_search(exemplar, text):
     count = 0
-    for rest in (text[low : low + STRETCH] for low in range(0, len(text), STRETCH)):
-        while rest:
-            length = 1
-            while length < len(rest) and rest[: length + 1] in exemplar:
-                length += 1
-            count, rest = count + 1, rest[length:]
+    while text:
+        length = 1
+        while length < len(text) and text[: length + 1] in exemplar:
+            length += 1
+        count, text = count + 1, text[length:]
     return count
 
 
@@ -68,16 +67,24 @@ def test_odd_rows(spark, model):
     rng = random.Random(2)
     north, south = (prose(rng, 30, SYLLABLES[lang]) for lang in SYLLABLES)
     cases = [(None, "und"), ("", "und"), ("12 — !?", "und"), (north, "north"), (north, "north")]
-    cases += [(south.upper(), "south"), (north * 500 + south * 5_000, "south")]
+    cases += [(south.upper(), "south")]
     docs = with_clashes(table(spark, [(None, *case) for case in cases], LABELLED))
     result = identify_language(docs, model)
 
     assert list(model.automata) == ["north", "south", "tiny"]
     assert set(result.columns) >= set(CLASHING)
-    rows = result.select("lang", "lang_pred", F.round("score", 3)).collect()
+    rows = result.select("lang", "lang_pred", F.round("score", 1)).collect()
     assert list(map(tuple, rows)) == [(lang, lang, float(lang != "und")) for _, lang in cases]
 
 
+def test_a_long_mixed_text_goes_to_its_larger_part_with_that_share(spark, model):
+    north, south = (prose(random.Random(3), 400, SYLLABLES[lang]) for lang in SYLLABLES)
+    text = north * 300 + south * 700
+    _, _, lang, score, _ = identify_language(table(spark, [(1, text)]), model).first()
+    assert lang == "south"
+    assert score == pytest.approx(700 * len(south.encode()) / len(text.encode()), abs=0.03)
+
+
 def test_a_tie_goes_to_the_language_with_more_documents(spark):
     rows = [(1, "same", "rare"), (2, "same", "usual"), (3, "same", "usual")]
     docs = table(spark, rows, LABELLED)
