@@ -7,8 +7,8 @@ loses a link:
 
 1. A set is dropped if too many of its lowest hashes are among no other set's lowest.
 2. The shingles of the rest are counted. Linked sets share one of the rarest shingles of each, so
-   a set joins the *blocks* of just those. A shingle's block is named after the first set to hold
-   it, which puts near copies into one block and not into one for each shingle.
+   a set joins the *blocks* of just those. A shingle's block is named after one of its smallest
+   holders, which puts near copies into one block and not into one for each shingle.
 3. A block is searched by DivideSkip in *parts* of bounded size, each with the block's most
    typical set as a *pivot*. A large group of near copies is thereby joined in linear time.
 4. Only the *strays* that are still outside the block's largest component then visit its other
@@ -190,10 +190,14 @@ class _Join:
 
     def _ranked(self, sets: DataFrame) -> DataFrame:
         """Each set's shared ``shingles``, the rarest first, and the ``blocks`` of the rarest."""
-        postings = sets.select("set_id", F.explode("shingles").alias("shingle"))
-        shared = postings.groupBy("shingle").agg(
-            F.count("*").alias("holders"), F.min("set_id").alias("block")
+        # By order of size first, or one long text that quotes many would unite all their blocks.
+        magnitude = F.shiftleft(F.floor(F.log2("size")), 56)
+        name = magnitude.bitwiseOR(F.shiftrightunsigned(F.xxhash64("set_id"), 8)).alias("name")
+        named = sets.select("set_id", name, "shingles").withColumn("shingle", F.explode("shingles"))
+        shared = named.groupBy("shingle").agg(
+            F.count("*").alias("holders"), F.min("name").alias("block")
         )
+        postings = named.select("set_id", "shingle")
         ranked = (
             look_up(postings, self.store(shared.where("holders > 1")), "shingle")
             .groupBy("set_id")
