@@ -32,6 +32,11 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def translated(data: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Each byte's one-byte entry in a table, without the wide indices that ``take`` would make."""
+    return np.frombuffer(data.tobytes().translate(table.tobytes()), table.dtype)
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """The offsets of consecutive groups with these sizes."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

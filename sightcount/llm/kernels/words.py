@@ -8,13 +8,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from sightcount.llm.kernels.arrays import BASE, expand, flat_bytes, mix, offsets_of
+from sightcount.llm.kernels.arrays import BASE, expand, flat_bytes, mix, offsets_of, translated
 
 _ALL_BYTES = bytes(range(256))
 _ASCII_LOWER = np.frombuffer(_ALL_BYTES.lower(), np.uint8)
 _NOT_SPACE = np.array([not bytes([byte]).isspace() for byte in _ALL_BYTES])
 _ALPHANUMERIC = np.array([byte > 127 or bytes([byte]).isalnum() for byte in _ALL_BYTES])
 
+_WORDS_AT_ONCE = 2**15
+
 _NON_ASCII_SEPARATOR = r"[^\x00-\x7F\pL\pM\pN]"
 
 
@@ -50,13 +52,13 @@ def folded(texts: pa.Array) -> pa.Array:
 def spaced_words(texts: pa.Array) -> Words:
     """What stands between ASCII white space, with A-Z in lower case."""
     data, offsets = flat_bytes(texts)
-    return _words(_ASCII_LOWER.take(data), offsets, _NOT_SPACE.take(data))
+    return _words(translated(data, _ASCII_LOWER), offsets, translated(data, _NOT_SPACE))
 
 
 def plain_words(texts: pa.Array) -> Words:
     """The runs of letters and digits of any script, in lower case."""
     data, offsets = flat_bytes(folded(texts))
-    return _words(data, offsets, _ALPHANUMERIC.take(data))
+    return _words(data, offsets, translated(data, _ALPHANUMERIC))
 
 
 def _words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> Words:
@@ -65,13 +67,18 @@ def _words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> Words:
     joined[offsets] = False
     starts = np.flatnonzero(in_word & ~joined[:-1])
     lengths = np.flatnonzero(in_word & ~joined[1:]) + 1 - starts
-    return Words(_hash_strings(data, starts, lengths), np.searchsorted(starts, offsets))
-
 
-def _hash_strings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Add up a hash for each eight bytes of a string, salted with the bytes left from there."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight_bytes = np.ndarray(len(data), "<u8", padded, strides=(1,))
+    hashes = np.empty(len(starts), np.uint64)
+    for low in range(0, len(starts), _WORDS_AT_ONCE):
+        some = slice(low, low + _WORDS_AT_ONCE)
+        hashes[some] = _hash_strings(eight_bytes, starts[some], lengths[some])
+    return Words(hashes, np.searchsorted(starts, offsets))
+
+
+def _hash_strings(eight_bytes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Add up a hash for each eight bytes of a string, salted with the bytes left from there."""
     cells = (lengths + 7) // 8
     string, place = expand(cells)
     left = (lengths[string] - 8 * place).view(np.uint64)

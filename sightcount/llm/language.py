@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightcount.llm.frames import class_sizes, excerpt, sample_per_class, unwrap, valid_text
-from sightcount.llm.kernels.arrays import expand, flat_bytes, offsets_of, text_blocks
+from sightcount.llm.kernels.arrays import expand, flat_bytes, offsets_of, text_blocks, translated
 from sightcount.llm.kernels.suffix_automaton import SuffixAutomaton
 from sightcount.llm.kernels.words import folded
 
@@ -123,7 +123,7 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     space = pa.scalar(" ", texts.type)
     padded = pc.binary_join_element_wise(space, folded(texts), space, pa.scalar("", texts.type))
     data, offsets = flat_bytes(padded)
-    data = _LETTER_OR_SPACE.take(data)
+    data = translated(data, _LETTER_OR_SPACE)
     surplus = (data == _SPACE) & (np.roll(data, 1) == _SPACE)
     surplus[offsets[:-1]] = False
     return data[~surplus], offsets - np.searchsorted(np.flatnonzero(surplus), offsets)
