@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightcount.functions.binding import let
-from sightcount.llm.frames import attach, uniform, unwrap, whole_text
+from sightcount.llm.frames import look_up, uniform, unwrap, whole_text
 from sightcount.workspace import materialize, scratch_tables
 
 log = logging.getLogger(__name__)
@@ -99,12 +99,16 @@ def mix_to_targets(
         tokens = F.sum(F.greatest("n_tokens", F.lit(0))).alias("tokens")
         cells = docs.groupBy(cell.alias("key")).agg(tokens).where("tokens > 0")
         cells = store(cells.withColumn("weight", F.lit(float(token_share))))
-        goals = [store(_goals(cells, *numbered, token_share)) for numbered in enumerate(targets)]
+        with_goals = cells
+        for dimension, target in enumerate(targets):
+            goals = _goals(cells, dimension, target, token_share)
+            with_goals = _by_value(with_goals, dimension, goals)
+        cells = store(with_goals)
 
         for _ in range(most_sweeps):
             raked = cells.withColumn("before", _probability())
-            for dimension, goal in enumerate(goals):
-                raked = _rake(raked, dimension, goal)
+            for dimension in range(len(targets)):
+                raked = _rake(raked, dimension)
             cells = store(raked)
             if cells.where(F.abs(_probability() - F.col("before")) > tolerance).isEmpty():
                 break
@@ -114,7 +118,9 @@ def mix_to_targets(
 
     probability = F.when(F.col("doc.n_tokens") > 0, F.col("rate")).otherwise(0.0)
     selected = uniform(seed, "doc.doc_id") < probability
-    return unwrap(attach(docs, cell, rates), probability=probability, selected=selected)
+    rows = docs.select(cell.alias("key"), F.struct("*").alias("doc"))
+    rows = look_up(rows, rates, "key", "left", spread_by=["doc.doc_id"])
+    return unwrap(rows, probability=probability, selected=selected)
 
 
 def _topic(found: Column, topic_words: Mapping[str, Sequence[str]]) -> Column:
@@ -138,7 +144,7 @@ def _value(dimension: int) -> Column:
 
 
 def _goals(cells: DataFrame, dimension: int, target: Target, token_share: float) -> DataFrame:
-    """The tokens to draw for each ``value`` of a dimension, as ``goal``."""
+    """The tokens to draw for each ``value`` of a dimension."""
     held = cells.groupBy(_value(dimension)).agg(F.sum("tokens").alias("tokens"))
     names, shares = F.lit(list(target.shares)), F.lit(list(target.shares.values()))
     named = F.map_from_arrays(names.cast("array<string>"), shares.cast("array<double>"))
@@ -149,13 +155,16 @@ def _goals(cells: DataFrame, dimension: int, target: Target, token_share: float)
     all_tokens, all_named, all_claims = held.agg(*sums).first()
     rest = max(1 - sum(target.shares.values()), 0.0) if all_claims else 0.0
     share = F.coalesce(named, claim * (rest / (all_claims or 1))) / (all_named + rest or 1)
-    return held.select("value", (share * token_share * all_tokens).alias("goal"))
+    return held.select("value", (share * token_share * all_tokens).alias(f"goal_{dimension}"))
 
 
-def _rake(cells: DataFrame, dimension: int, goals: DataFrame) -> DataFrame:
+def _rake(cells: DataFrame, dimension: int) -> DataFrame:
     """Scale the weights so that each value of one dimension is expected to yield its goal."""
-    drawn = F.sum(F.col("tokens") * _probability()).alias("drawn")
-    factors = cells.groupBy(_value(dimension)).agg(drawn).join(goals, "value")
-    weight = F.col("weight") * F.zeroifnull(F.try_divide("goal", "drawn"))
-    scaled = cells.select("*", _value(dimension)).join(factors, "value")
-    return scaled.withColumn("weight", weight).select(*cells.columns)
+    factor = F.try_divide(F.max(f"goal_{dimension}"), F.sum(F.col("tokens") * _probability()))
+    factors = cells.groupBy(_value(dimension)).agg(F.zeroifnull(factor).alias("factor"))
+    scaled = _by_value(cells, dimension, factors).withColumn("weight", F.expr("weight * factor"))
+    return scaled.drop("factor")
+
+
+def _by_value(cells: DataFrame, dimension: int, figures: DataFrame) -> DataFrame:
+    return cells.select("*", _value(dimension)).join(figures, "value").drop("value")
