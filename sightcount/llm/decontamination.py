@@ -46,7 +46,7 @@ def flag_contamination(
     """
     if min_match < 1 or not 0 < threshold <= 1:
         raise ValueError("min_match must be positive, and threshold above 0 and at most 1")
-    key = digest(whole_text())
+    key = digest(whole_text()).alias("key")
     with scratch_tables(docs.sparkSession, "contamination") as store:
         items = benchmark.select(F.col("item_id").cast("bigint"), valid_text().alias("text"))
         by_text = items.distinct().groupBy("text")
@@ -57,15 +57,20 @@ def flag_contamination(
         )
         items = store(items.withColumn("item", F.monotonically_increasing_id()))
 
-        excerpts = docs.select(key.alias("key"), valid_text().alias("text")).mapInArrow(
-            partial(_excerpts, cells=_seed_filter(items), min_match=min_match),
-            "key binary, words array<long>, places array<int>, seeds array<long>",
+        scanned = docs.select(F.col("doc_id").cast("bigint"), key, valid_text().alias("text"))
+        scanned = store(
+            scanned.mapInArrow(
+                partial(_excerpts, cells=_seed_filter(items), min_match=min_match),
+                "doc_id long, key binary, words array<long>, places array<int>, seeds array<long>",
+            )
         )
-        excerpts = store(excerpts.dropDuplicates(["key"]))
+        excerpts = store(scanned.drop("doc_id").dropDuplicates(["key"]))
 
         pairs = store(_promising_pairs(store, excerpts, items, min_match, threshold))
         pairs = look_up(pairs, items.drop("seeds"), "item").join(excerpts.drop("seeds"), "key")
-        verdicts = materialize(_verdicts(store(_tiled(pairs, min_match)), threshold), "leaks")
+        verdicts = store(_verdicts(store(_tiled(pairs, min_match)), threshold))
+        verdicts = look_up(scanned.select("doc_id", "key").distinct(), verdicts, "key")
+        verdicts = materialize(verdicts, "leaks")
 
     return unwrap(
         attach(docs, key, verdicts),
@@ -183,6 +188,7 @@ def _excerpts(
         kept = np.insert(kept, gaps, kept[gaps])
         owner = np.searchsorted(words.offsets, kept, "right") - 1
         columns = {
+            "doc_id": batch["doc_id"],
             "key": batch["key"],
             "words": _by_row(hashes, owner, len(batch)),
             "places": _by_row((kept - words.offsets[owner]).astype(np.int32), owner, len(batch)),

@@ -41,6 +41,12 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_small(stored: DataFrame) -> bool:
+    """Whether a stored table measures within the session's threshold for broadcasts."""
+    settings = stored.sparkSession._jsparkSession.sessionState().conf()
+    return fits_broadcast(stored, settings.autoBroadcastJoinThreshold())
+
+
 def look_up(
     rows: DataFrame,
     lookup: DataFrame,
@@ -48,23 +54,23 @@ def look_up(
     how: str = "inner",
     spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to a stored ``lookup``.
-
-    The lookup is broadcast only if it measures within the session's threshold for broadcasts.
-    """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if fits_broadcast(lookup, limit):
+    """Join ``rows``, in which a key may be hot, to a stored ``lookup`` of any size."""
+    if is_small(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     return join_salted(rows, lookup, [key], how, spread_by)
 
 
 def attach(docs: DataFrame, key: Column, results: DataFrame) -> DataFrame:
-    """Pair each of ``docs``, as the struct ``doc``, with the stored result that has its ``key``.
+    """Pair each of ``docs``, as the struct ``doc``, with the result for its ``doc_id`` and ``key``.
 
-    Inside the struct, no column of the caller's can clash with one of the operator's.
+    Inside the struct, no column of the caller's can clash with one of the operator's. The ids
+    spread the copies of a text over all tasks, and a row that is itself repeated a great many times
+    is split by Spark's handling of skewed joins.
     """
-    rows = docs.select(key.alias("key"), F.struct("*").alias("doc"))
-    return look_up(rows, results, "key", "left", spread_by=["doc.doc_id"])
+    row = F.struct("doc_id", key.alias("key"))
+    rows = docs.select(row.alias("row"), F.struct("*").alias("doc"))
+    results = results.withColumn("row", F.struct("doc_id", "key")).drop("doc_id", "key")
+    return rows.join(F.broadcast(results) if is_small(results) else results, "row", "left")
 
 
 def unwrap(rows: DataFrame, **added: Column) -> DataFrame:

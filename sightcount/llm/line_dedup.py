@@ -28,28 +28,25 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
     """
     with scratch_tables(docs.sparkSession, "lines") as store:
         dropped = _surplus_lines(store(_hashed_lines(docs, min_chars)), min_docs)
-        by_row = dropped.groupBy("key").agg(F.collect_set("place").alias("dropped"))
+        by_row = dropped.groupBy("doc_id", "key").agg(F.collect_set("place").alias("dropped"))
         by_row = materialize(by_row, "dropped-lines")
 
     text, dropped = whole_text("doc.text"), F.col("dropped")
     kept = let(F.split(text, "\n"), lambda lines: _reassemble(lines, dropped))
     return unwrap(
-        attach(docs, _row_key(), by_row),
+        attach(docs, F.xxhash64("text"), by_row),
         n_lines=F.size(F.split(text, "\n")).cast("bigint"),
         n_dropped=F.coalesce(F.array_size(dropped), F.lit(0)).cast("bigint"),
         kept_text=F.when(dropped.isNull(), text).otherwise(kept),
     )
 
 
-def _row_key() -> Column:
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-
-
 def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """The row, place and 128-bit key hash of each long line. No text goes any further."""
     lines = F.posexplode_outer(F.split("text", "\n")).alias("place", "line")
     stripped = F.btrim("line", F.lit(string.whitespace))
-    lines = docs.select(_row_key().alias("key"), "text").select("key", lines)
+    rows = docs.select("doc_id", F.xxhash64("text").alias("key"), "text")
+    lines = rows.select("doc_id", "key", lines)
     lines = lines.withColumn("line", stripped).where(F.char_length("line") >= min_chars)
 
     # On ASCII, lower() does the same as translate(), and much faster.
@@ -57,7 +54,7 @@ def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
         F.translate("line", string.ascii_uppercase, string.ascii_lowercase)
     )
     halves = (F.xxhash64(F.lit(name), "line").alias(name) for name in _LINE_HASH)
-    return lines.withColumn("line", folded).select("key", "place", *halves)
+    return lines.withColumn("line", folded).select("doc_id", "key", "place", *halves)
 
 
 def _surplus_lines(lines: DataFrame, min_docs: int) -> DataFrame:
@@ -67,10 +64,10 @@ def _surplus_lines(lines: DataFrame, min_docs: int) -> DataFrame:
     a line that is in every document is counted and joined by all tasks, not by one.
     """
     lanes = 4 * shuffle_width(lines)
-    doc_id = F.col("key.doc_id")
+    doc_id = F.col("doc_id")
     lines = lines.withColumn("lane", F.pmod(F.xxhash64(doc_id), F.lit(lanes)).cast("int"))
     repeated = (
-        lines.select(*_LINE_HASH, "lane", doc_id.alias("doc_id"))
+        lines.select(*_LINE_HASH, "lane", doc_id)
         .distinct()
         .groupBy(*_LINE_HASH)
         .agg(

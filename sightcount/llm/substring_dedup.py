@@ -14,7 +14,7 @@ that follows from its content, so equal windows can be brought together without
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sightcount.functions.binding import let
 from sightcount.llm.frames import attach, digest, look_up, shuffle_width, unwrap, whole_text
 from sightcount.llm.kernels.anchors import TILE, anchor_runs
 from sightcount.llm.kernels.arrays import batch_blocks, blocks, flat_bytes, offsets_of, run_heads
@@ -55,20 +56,19 @@ def remove_repeated_substrings(
     if not (1 <= min_bytes <= TILE and 1 <= route_bytes <= MOST_SYMBOLS // 8):
         raise ValueError(f"min_bytes must be 1 to {TILE}, and route_bytes 1 to {MOST_SYMBOLS // 8}")
     data = whole_text().cast("binary")
-    pieces = docs.select(digest(data).alias("key"), data.alias("data"))
-    pieces = pieces.where(F.octet_length("data") >= min_bytes)
+    pieces = docs.select(F.col("doc_id").cast("bigint"), digest(data), data)
+    pieces = pieces.toDF("doc_id", "key", "data").where(F.octet_length("data") >= min_bytes)
     with scratch_tables(docs.sparkSession, "substrings") as store:
-        search = _Search(store, min_bytes, route_bytes)
         anchor_lengths = sorted({-(-min_bytes // 3), -(-min_bytes * 7 // 8), min_bytes})
-        spans = materialize(search.repeats(pieces, anchor_lengths), "repeated-spans")
+        search = _Search(store, min_bytes, route_bytes, anchor_lengths)
+        runs = search.runs(pieces)
+        rows = runs.where("low = 0").select("doc_id", "key").distinct()
+        repeats = materialize(look_up(rows, store(search.repeats(pieces, runs)), "key"), "repeats")
 
-    rows = attach(docs, digest(data), spans).withColumns(
-        {
-            "data": whole_text("doc.text").cast("binary"),
-            "spans": F.coalesce("spans", F.array().cast(_SPANS)),
-        }
-    )
-    return unwrap(rows, removed_spans=rows.spans, kept_bytes=_without(rows.data, rows.spans))
+    rows = attach(docs, digest(data), repeats)
+    spans = F.coalesce("spans", F.array().cast(_SPANS))
+    kept = let(whole_text("doc.text").cast("binary"), lambda whole: _without(whole, spans))
+    return unwrap(rows, removed_spans=spans, kept_bytes=kept)
 
 
 @dataclass(frozen=True)
@@ -76,14 +76,17 @@ class _Search:
     store: Store
     window: int
     route_bytes: int
+    anchor_lengths: list[int]
 
-    def repeats(self, pieces: DataFrame, anchor_lengths: list[int]) -> DataFrame:
-        """The ``key`` and ``spans`` of each piece of ``data`` with a repeat. Copies share a key."""
-        runs = pieces.mapInArrow(
-            partial(_runs, window=self.window, anchor=anchor_lengths[0]),
-            "key binary, low int, high int, anchor long, periodic boolean",
-        )
-        cuts = self.store(self._cut(pieces, self.store(runs), bundled=len(anchor_lengths) > 1))
+    def runs(self, pieces: DataFrame) -> DataFrame:
+        """The runs of windows with one anchor in each piece of ``data``. Copies share a ``key``."""
+        cut = partial(_runs, window=self.window, anchor=self.anchor_lengths[0])
+        schema = "doc_id long, key binary, low int, high int, anchor long, periodic boolean"
+        return self.store(pieces.mapInArrow(cut, schema))
+
+    def repeats(self, pieces: DataFrame, runs: DataFrame) -> DataFrame:
+        """The ``key`` and ``spans`` of each piece with a repeat."""
+        cuts = self.store(self._cut(pieces.drop("doc_id"), runs.drop("doc_id")))
         segments = self.store(_distinct(cuts.drop("piece", "low")))
         indexed = self.store(self._indexed(segments))
 
@@ -96,16 +99,17 @@ class _Search:
         unsettled = indexed.dropna(subset="data").selectExpr("key AS piece", "start AS low", "data")
         unsettled = unsettled.withColumn("key", digest(F.col("data")))
         if not unsettled.isEmpty():
-            longer = anchor_lengths[1:] or anchor_lengths
-            across_parts = self.repeats(unsettled.select("key", "data"), longer)
+            finer = replace(self, anchor_lengths=self.anchor_lengths[1:] or [self.window])
+            rest = unsettled.selectExpr("bigint(NULL) AS doc_id", "key", "data")
+            across_parts = finer.repeats(rest, finer.runs(rest))
             found = found.union(self._in_pieces(across_parts, unsettled))
         return self._in_pieces(found, cuts)
 
-    def _cut(self, pieces: DataFrame, runs: DataFrame, bundled: bool) -> DataFrame:
+    def _cut(self, pieces: DataFrame, runs: DataFrame) -> DataFrame:
         """The segments of each ``piece``: from byte ``low`` on, with their own key and route."""
         stretch = F.xxhash64("key", F.floor(F.col("low") / _ROUTE_STRETCH))
         routes = runs.groupBy("anchor").agg(
-            F.min(stretch if bundled else F.col("anchor")).alias("route"),
+            F.min(stretch if len(self.anchor_lengths) > 1 else F.col("anchor")).alias("route"),
             ((F.count("*") > 1) | F.bool_or("periodic")).alias("recurs"),
         )
         routes = self.store(routes.where("recurs").drop("recurs"))
@@ -177,8 +181,8 @@ def _without(data: Column, spans: Column) -> Column:
 def _runs(batches: Iterable[pa.RecordBatch], window: int, anchor: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for runs in anchor_runs(*flat_bytes(batch["data"]), window, anchor):
-            keys = batch["key"].take(runs.pop("text"))
-            yield pa.record_batch({"key": keys, **runs})
+            pieces = batch.select(["doc_id", "key"]).take(runs.pop("text"))
+            yield pa.record_batch({"doc_id": pieces["doc_id"], "key": pieces["key"], **runs})
 
 
 def _segments(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
