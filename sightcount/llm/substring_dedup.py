@@ -40,7 +40,7 @@ _ARROW_SPANS = pa.list_(pa.struct(dict.fromkeys(_ENDS, pa.int32())))
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, min_bytes: int = 400, route_bytes: int = 2**18
+    docs: DataFrame, min_bytes: int = 400, route_bytes: int = _SHARD_BYTES
 ) -> DataFrame:
     """Remove each byte within ``min_bytes`` bytes of ``text`` that also start anywhere else.
 
