@@ -14,6 +14,9 @@ from sightcount.workspace import Folder, fixed
 BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_VALUE = 16
 
+# What a Parquet file may take without any rows. Many small files needn't make a large table.
+_FOOTER_BYTES = 4_096
+
 # Hot keys are found in a sample. The sample only steers the salting; every row is joined.
 _SAMPLE_FRACTION = 0.01
 
@@ -25,7 +28,7 @@ def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
     """
     limit = BROADCAST_BYTES if limit is None else limit
     sizes = (Folder(rows.sparkSession, unquote(uri)).size() for uri in rows.inputFiles())
-    if any(stored > limit for stored in accumulate(sizes)):
+    if any(stored > limit for stored in accumulate(size - _FOOTER_BYTES for size in sizes)):
         return False
     text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
     size = rows.agg(F.sum(F.octet_length(text) + _BYTES_PER_VALUE * len(rows.columns))).first()[0]

@@ -38,7 +38,7 @@ def test_size_counts_the_length_of_texts(spark, monkeypatch):
 
 
 def test_a_lookup_whose_files_are_too_large_is_not_read(spark, tmp_path):
-    spark.range(1_000).write.parquet(f"{tmp_path}/with space")
+    spark.range(100_000).write.parquet(f"{tmp_path}/with space")
     stored = spark.read.parquet(f"{tmp_path}/with space")
     assert not joins.fits_broadcast(stored.select(F.raise_error(F.lit("read"))), limit=100)
 
