@@ -115,7 +115,7 @@ def _promising_pairs(
         lambda docs: F.transform(docs, lambda _, at: F.array_max(F.slice(docs, at + 1, min_match))),
     )
     needed = F.greatest(F.floor(threshold * F.size("spread")), F.lit(1)).cast("int")
-    by_item = store(by_item.withColumn("spread", F.sort_array(word_spread, asc=False)))
+    by_item = by_item.withColumn("spread", F.sort_array(word_spread, asc=False))
     cutoff = F.element_at("spread", needed)
     probes = by_item.select(
         "item",
