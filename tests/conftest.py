@@ -17,20 +17,36 @@ _OUTCOME = pytest.StashKey[Future]()
 
 
 def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
-    """Run all cases of a ``concurrent`` test with its first, as a small job leaves cores idle."""
-    if pyfuncitem.get_closest_marker("concurrent") is None:
+    """Run a module's ``concurrent`` tests with its first, as a small job leaves cores idle."""
+    if not _is_concurrent(pyfuncitem):
         return None
-    test = pyfuncitem.function
     if _OUTCOME not in pyfuncitem.stash:
+        cases = [item for item in pyfuncitem.session.items if item.module is pyfuncitem.module]
         with ThreadPoolExecutor(max_workers=5) as pool:
-            for case in (item for item in pyfuncitem.session.items if item.function is test):
-                known = {**pyfuncitem.funcargs, **case.callspec.params}
-                arguments = [known[name] for name in signature(test).parameters]
-                case.stash[_OUTCOME] = pool.submit(test, *arguments)
+            for case in filter(_is_concurrent, cases):
+                case.stash[_OUTCOME] = pool.submit(case.function, *_arguments(case, pyfuncitem))
     pyfuncitem.stash[_OUTCOME].result()
     return True
 
 
+def _is_concurrent(case: pytest.Function) -> bool:
+    """A module's mark covers its tests that use Spark and patch nothing."""
+    if any(mark.name == "concurrent" for mark in case.own_markers):
+        return True
+    is_plain = "spark" in case.fixturenames and "monkeypatch" not in case.fixturenames
+    return is_plain and case.get_closest_marker("concurrent") is not None
+
+
+def _arguments(case: pytest.Function, first: pytest.Function) -> list:
+    """A case has its own parameters and folder, and shares the first one's other fixtures."""
+    fixture = first._request.getfixturevalue
+    folder = fixture("tmp_path_factory").mktemp("case")
+    own = {"tmp_path": folder, "out": str(folder / "out")}
+    own |= case.callspec.params if hasattr(case, "callspec") else {}
+    names = signature(case.function).parameters
+    return [own[name] if name in own else fixture(name) for name in names]
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A session that tries a failed task once more, as a cluster would.

@@ -22,6 +22,8 @@ from sightcount.sources.captures import read_dated_archive
 from sightcount.workspace import OwnFolder
 from tests.support import START, assert_same_rows, message, payload, rows_of, write_tables
 
+pytestmark = pytest.mark.concurrent
+
 DAYS = [date(2024, 12, 23), date(2024, 12, 24), date(2024, 12, 25)]
 
 

@@ -9,6 +9,8 @@ import pytest
 from sightcount.catalog import JOBS
 from tests.support import START, at, message, payload, rows_of, write_tables
 
+pytestmark = pytest.mark.concurrent
+
 DAY = 86_400
 
 
@@ -29,10 +31,13 @@ def commits(*texts, apart=False):
     return [(no, "g", "main", no * apart, text, at(START)) for no, text in enumerate(texts)]
 
 
-@pytest.fixture
-def run(spark, tmp_path):
+@pytest.fixture(scope="module")
+def run(spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("boundaries")
+
     def run_job(name, columns="*", **tables):
-        return rows_of(JOBS[name](spark, write_tables(tmp_path, **tables)).select(columns.split()))
+        data_dir = write_tables(root / name, **tables)
+        return rows_of(JOBS[name](spark, data_dir).select(columns.split()))
 
     return run_job
 

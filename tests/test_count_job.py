@@ -19,6 +19,8 @@ from sightcount.streaming.counters.audit import count_audit
 from sightcount.streaming.counters.count_job import CountJob
 from tests.support import START, at, message, payload, rows_of, write_tables
 
+pytestmark = pytest.mark.concurrent
+
 ONE_SIGHTING = payload(["v"])
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
+
 from sightcount.streaming.monitors.commit_delay import stream_commit_delay
 from sightcount.streaming.monitors.rejects import stream_device_status, stream_reject_rate_alerts
 from sightcount.streaming.tables.daily_totals import stream_deduplicated_counts
@@ -12,6 +14,8 @@ from sightcount.streaming.tables.relations import stream_visits
 from sightcount.streaming.tables.windows import stream_on_time_hourly_counts
 from tests.support import START, at, message, payload, rows_of, write_tables
 
+pytestmark = pytest.mark.concurrent
+
 # A broken payload, made up for the tests.
 CUT_OFF = '{"cameraId":'
 

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 
+import pytest
+
 from sightcount.plans.payloads.decoding import decode_message_bytes
 from sightcount.plans.payloads.quarantine import encoding_repair
 from sightcount.streaming.counters.jobs import wire_topic_count_job
 from tests.support import START, assert_matches_sql, assert_same_rows, at, rows_of, write_tables
 
+pytestmark = pytest.mark.concurrent
+
 
 def wire_rows(data_dir):
     table = pq.read_table(f"{data_dir}/wire_messages.parquet")
