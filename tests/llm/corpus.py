@@ -18,9 +18,6 @@ from tests.support import assert_same_rows
 
 DOCS = "doc_id long, text string"
 
-# With this setting no lookup is broadcast, as on a large corpus.
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-
 # Names that the operators use for columns of their own.
 CLASHING = ["key", "doc", "row", "place", "size", "data", "spans", "score", "rate", "_salt", "a.b"]
 

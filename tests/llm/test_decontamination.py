@@ -8,6 +8,7 @@ import re
 from os.path import commonprefix
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -15,8 +16,10 @@ from sightcount.llm.decontamination import flag_contamination
 from sightcount.llm.kernels.arrays import mix
 from sightcount.llm.kernels.tiling import greedy_tiles
 from sightcount.llm.queries import benchmark_contamination
-from tests.llm.corpus import NO_BROADCASTS, database, edited, prose, table, with_clashes
-from tests.support import assert_same_rows, rows_of, session_conf
+from tests.llm.corpus import database, edited, prose, table, with_clashes
+from tests.support import assert_same_rows, rows_of
+
+pytestmark = pytest.mark.concurrent
 
 ITEMS = "item_id long, text string"
 
@@ -75,17 +78,16 @@ def test_no_pair_is_lost_on_the_way_to_the_tiling(spark):
     assert_same_rows(result.select("doc_id", "n_items", "item_id", "coverage"), expected)
 
 
-def test_reordered_passages_and_odd_rows(spark):
+def test_reordered_passages_and_odd_rows(at_scale):
     item = "Which river runs north? It passes three old towns. Name the largest one."
     first, second, third = re.split(r"(?<=[?.]) ", item)
     filler = prose(random.Random(2), 200_000)
     rows = [(1, f"{third} “{first.upper()}” Well, {second}"), (2, first), (3, None), (4, "")]
     rows += [(None, f"{filler} {item}")] * 2
     items = [(8, item), (7, item), (7, item), (None, None), (9, "Which river runs")]
-    with session_conf(spark, NO_BROADCASTS):
-        docs = with_clashes(table(spark, rows), "item_id", "coverage")
-        result = flag_contamination(docs, with_clashes(table(spark, items, ITEMS), "doc_id"))
-        found = rows_of(result.select("doc_id", "n_items", "item_id", "coverage", "tiles.doc_word"))
+    docs = with_clashes(table(at_scale, rows), "item_id", "coverage")
+    result = flag_contamination(docs, with_clashes(table(at_scale, items, ITEMS), "doc_id"))
+    found = rows_of(result.select("doc_id", "n_items", "item_id", "coverage", "tiles.doc_word"))
     clean = [(no, 0, None, 0.0, None) for no in (2, 3, 4)]
     assert found == [(1, 2, 7, 1.0, [4, 9, 0]), *clean, *[(None, 2, 7, 1.0, [200_000])] * 2]
 

@@ -19,10 +19,12 @@ from sightcount.llm.jaccard_join import (
 )
 from sightcount.llm.kernels.divide_skip import NEVER, InvertedLists
 from sightcount.llm.queries import near_duplicate_groups
-from tests.llm.corpus import NO_BROADCASTS, assert_matches_sql, edited, prose, table, with_clashes
-from tests.support import assert_same_rows, rows_of, session_conf
+from tests.llm.corpus import assert_matches_sql, edited, prose, table, with_clashes
+from tests.support import assert_same_rows, rows_of
 from tests.test_graphs import clusters_of
 
+pytestmark = pytest.mark.concurrent
+
 
 def shingles(text, n):
     words = (text or "").encode().lower().split()
@@ -79,7 +81,7 @@ def test_no_link_or_component_is_lost(spark, texts, similarity):
     assert_same_rows(jaccard_components(docs, similarity), expected)
 
 
-def test_odd_rows_and_the_threshold_itself(spark):
+def test_odd_rows_and_the_threshold_itself(at_scale):
     def words(letter, count):
         return " ".join(f"{letter}{no}" for no in range(count))
 
@@ -89,9 +91,8 @@ def test_odd_rows_and_the_threshold_itself(spark):
     cases += [(10, words("a", 84), 80, 10), (11, words("a", 104), 100, 10)]
     cases += [(12, words("b", 83), 79, 12), (13, words("b", 104), 100, 13)]
     cases += [(14, words("c", 200_004), 200_000, 14), (15, words("c", 190_004), 190_000, 14)]
-    docs = with_clashes(table(spark, [case[:2] for case in cases]), "component_id")
-    with session_conf(spark, NO_BROADCASTS):
-        assert_same_rows(jaccard_components(docs), [(no, *rest) for no, _, *rest in cases])
+    docs = with_clashes(table(at_scale, [case[:2] for case in cases]), "component_id")
+    assert_same_rows(jaccard_components(docs), [(no, *rest) for no, _, *rest in cases])
 
 
 def test_a_large_group_of_near_copies_is_not_compared_in_pairs(spark):

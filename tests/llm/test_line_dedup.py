@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
+
 from sightcount.llm.line_dedup import drop_repeated_lines
 from sightcount.llm.queries import repeated_lines
-from tests.llm.corpus import NO_BROADCASTS, assert_matches_sql, table, with_clashes
-from tests.support import in_order, physical_plan, rows_of, session_conf
+from tests.llm.corpus import assert_matches_sql, table, with_clashes
+from tests.support import in_order, physical_plan, rows_of
+
+pytestmark = pytest.mark.concurrent
 
 LINE = "é" + "x" * 39
 
@@ -33,14 +37,13 @@ def test_keys_ignore_only_ascii_case_and_ascii_space(spark):
     assert [kept for *_, kept in result] == ["", "", "", "", *others]
 
 
-def test_odd_rows(spark):
+def test_odd_rows(at_scale):
     in_four = "z" * 50
     rows = [(1, f"{LINE}\n{in_four}")] * 3 + [(1, f"a\n{LINE}\n"), (None, f"{in_four}\n{LINE}")]
     rows += [(no, f"{LINE}\n{in_four}") for no in (2, 3, 4)] + [(5, LINE), (6, None), (7, "")]
     expected = [(no, 2, 1, in_four) for no in (1, 1, 1, None, 2, 3, 4)]
     expected += [(1, 3, 1, "a\n"), (5, 1, 0, LINE), (6, 1, 0, ""), (7, 1, 0, "")]
-    with session_conf(spark, NO_BROADCASTS):
-        assert outcome(with_clashes(table(spark, rows), "n_lines", "dropped")) == in_order(expected)
+    assert outcome(with_clashes(table(at_scale, rows), "n_lines", "dropped")) == in_order(expected)
 
 
 def test_a_line_in_every_document_and_a_very_long_text(spark):

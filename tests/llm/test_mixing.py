@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from sightcount.llm.mixing import BALANCED, Target, mix_to_targets, with_tokens_and_topic
 from sightcount.llm.queries import balanced_mixture
-from tests.llm.corpus import NO_BROADCASTS, table, with_clashes
-from tests.support import assert_same_rows, physical_plan, rows_of, session_conf
+from tests.llm.corpus import table, with_clashes
+from tests.support import assert_same_rows, physical_plan, rows_of
+
+pytestmark = pytest.mark.concurrent
 
 SOURCED = "doc_id long, source string, n_tokens long"
 
@@ -48,14 +50,13 @@ def test_the_fit_and_the_draw_follow_plain_raking(spark):
     assert selected == pytest.approx({0: 4_800, 1: 3_600, 2: 3_600}, rel=0.05)
 
 
-def test_odd_rows_and_targets_out_of_reach(spark):
+def test_odd_rows_and_targets_out_of_reach(at_scale):
     rows = [(1, None, 40), (1, None, 40), (None, "rare", 5), (3, "banned", 15), (4, "mute", None)]
     rows += [(5, "rare", 0)]
-    docs = with_clashes(table(spark, rows, SOURCED), "probability", "weight", "tokens")
-    with session_conf(spark, NO_BROADCASTS):
-        result = mix_to_targets(docs, [Target("source", {"rare": 0.6, "banned": 0})])
-        expected = [(1, 0.25), (1, 0.25), (None, 1.0), (3, 0.0), (4, 0.0), (5, 0.0)]
-        assert_same_rows(result.select("doc_id", "probability"), expected)
+    docs = with_clashes(table(at_scale, rows, SOURCED), "probability", "weight", "tokens")
+    result = mix_to_targets(docs, [Target("source", {"rare": 0.6, "banned": 0})])
+    expected = [(1, 0.25), (1, 0.25), (None, 1.0), (3, 0.0), (4, 0.0), (5, 0.0)]
+    assert_same_rows(result.select("doc_id", "probability"), expected)
 
 
 def test_tokens_and_topics(spark):

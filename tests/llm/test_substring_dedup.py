@@ -18,8 +18,10 @@ from sightcount.llm.kernels.arrays import flat_bytes
 from sightcount.llm.kernels.run_length_index import RunLengthIndex
 from sightcount.llm.queries import repeated_substrings
 from sightcount.llm.substring_dedup import remove_repeated_substrings
-from tests.llm.corpus import NO_BROADCASTS, database, edited, prose, table, with_clashes
-from tests.support import assert_same_rows, session_conf
+from tests.llm.corpus import database, edited, prose, table, with_clashes
+from tests.support import assert_same_rows
+
+pytestmark = pytest.mark.concurrent
 
 
 def by_counting(texts, window):
@@ -87,14 +89,13 @@ def test_odd_rows_and_the_bounds_of_a_match(spark):
     assert_as_by_counting(with_clashes(table(spark, rows), "kept_bytes"), 400)
 
 
-@pytest.mark.parametrize(("route_bytes", "conf"), [(2**18, NO_BROADCASTS), (600, {})])
-def test_crowded_routes_lose_no_match(spark, route_bytes, conf):
+@pytest.mark.parametrize("route_bytes", [2**18, 600])
+def test_crowded_routes_lose_no_match(at_scale, route_bytes):
     rng = random.Random(3)
     original, passage = prose(rng, 60), prose(rng, 20)[:37]
     texts = [edited(rng, original, 4) for _ in range(150)] + ["=" * size for size in range(30, 90)]
     texts += [f"{prose(rng, 3)} {passage} {prose(rng, 3)}" for _ in range(400)]
-    with session_conf(spark, conf):
-        assert_as_by_counting(table(spark, enumerate(texts)), 44, route_bytes=route_bytes)
+    assert_as_by_counting(table(at_scale, enumerate(texts)), 44, route_bytes=route_bytes)
 
 
 def test_an_empty_table(spark):

@@ -14,8 +14,10 @@ from pyspark import TaskContext
 from sightcount.llm.kernels.warc_records import encode_record
 from sightcount.llm.queries import archived_pages
 from sightcount.llm.warc import read_warc, write_warc
-from tests.llm.corpus import NO_BROADCASTS, assert_matches_sql, prose, table, with_clashes
-from tests.support import assert_same_rows, rows_of, session_conf
+from tests.llm.corpus import assert_matches_sql, prose, table, with_clashes
+from tests.support import assert_same_rows, rows_of
+
+pytestmark = pytest.mark.concurrent
 
 PAGES = "page_id long, url string, html string"
 
@@ -62,14 +64,13 @@ def test_a_broken_chain_is_reported(spark, tmp_path):
 
 
 @pytest.mark.parametrize("min_revisit_bytes", [0, 1])
-def test_revisits_and_odd_rows(spark, out, min_revisit_bytes):
+def test_revisits_and_odd_rows(at_scale, out, min_revisit_bytes):
     long_text = prose(random.Random(2), 300_000)
     rows = [(5, "a\r\nb: c", "é"), (5, "a\r\nb: c", "é"), (7, None, "é"), (None, "u", "é")]
     rows += [(1, "u", None), (2, "u", ""), (None, "u", "alone"), (-(2**63), "u" * 10**6, long_text)]
     originals = [None, None, 5, 5, None, None if min_revisit_bytes else 1, None, None]
-    with session_conf(spark, NO_BROADCASTS):
-        pages = with_clashes(table(spark, rows, PAGES), "payload", "original")
-        write_warc(pages, out, min_revisit_bytes=min_revisit_bytes)
+    pages = with_clashes(table(at_scale, rows, PAGES), "payload", "original")
+    write_warc(pages, out, min_revisit_bytes=min_revisit_bytes)
 
     expected = []
     for (page_id, url, html), original in zip(rows, originals, strict=True):
@@ -78,7 +79,8 @@ def test_revisits_and_odd_rows(spark, out, min_revisit_bytes):
         digest = b32encode(hashlib.sha1(payload).digest()).decode()
         kind = "revisit" if original else "response"
         expected.append((kind, url, page_id, original, len(payload), digest))
-    assert_same_rows(read_warc(spark, out).drop("path", "offset", "record_id", "payload"), expected)
+    records = read_warc(at_scale, out)
+    assert_same_rows(records.drop("path", "offset", "record_id", "payload"), expected)
 
 
 def test_the_bytes_of_a_response_and_its_revisit(spark, tmp_path):
