@@ -55,6 +55,11 @@ class OffsetStore:
         """The entries that a group has written itself."""
         return self._group(group_id).read()
 
+    def last_saved(self, group_id: str) -> int | None:
+        """When the group last saved here, in epoch milliseconds."""
+        folder = Folder(self.spark, self._group(group_id).path)
+        return folder.last_written() if folder.exists() else None
+
     def save(self, group_id: str, offsets: DataFrame) -> None:
         """Set the group's ``saved_offset`` for the partitions in ``offsets``, even backwards."""
         self._put(group_id, _from_the_beginning(offsets))

@@ -16,7 +16,7 @@ from sightcount.sinks.files import read_table, replace_table
 from sightcount.sinks.offset_store import OffsetStore
 from sightcount.sources.feed import Feed
 from sightcount.sources.kafka import Broker, messages_from_records
-from sightcount.sources.tables import PARTITION
+from sightcount.sources.tables import PARTITION, POSITION
 from sightcount.workspace import Folder, cached, fixed
 
 log = logging.getLogger(__name__)
@@ -102,18 +102,32 @@ class TableIntake:
 
     def _write_start_positions(self, path: str) -> DataFrame:
         """Fix where the run begins. A saved offset past the end is taken back."""
-        run = self._run
-        held = offsets.held_ranges(self._feed.message_table.read(self._spark, self._data_dir))
+        run, messages = self._run, self._feed.message_table.read(self._spark, self._data_dir)
+        planned = run.plan_starts(offsets.held_ranges(messages))
         read_from = run.entries().select(*PARTITION, "read_from")
-        starts = fixed(run.plan_starts(held).join(read_from, PARTITION, "left"))
+        starts = fixed(planned.join(read_from, PARTITION, "left"))
         replace_table(starts.coalesce(1), path)
         run.warn_of_fallbacks(starts)
+        self._report_passed_over(messages, starts)
         ahead = starts.where(F.col("status") == offsets.AHEAD)
         if run.settings.check_offsets and not ahead.isEmpty():
             reset = ahead.withColumn("saved_offset", F.col("start_offset"))
             run.store.save(run.settings.group_id, reset)
         return starts
 
+    def _report_passed_over(self, messages: DataFrame, starts: DataFrame) -> None:
+        """List in ``passed_over`` what the run skips although its file is newer than the last save.
+
+        The offsets alone can't tell if that fills a hole or has only been written anew.
+        """
+        last_saved = self._run.store.last_saved(self._run.settings.group_id)
+        is_newer = F.col("_metadata.file_modification_time") > F.timestamp_millis(F.lit(last_saved))
+        newer = messages.where(is_newer).join(F.broadcast(starts), PARTITION)
+        skipped = newer.where("msg_offset < start_offset AND (msg_offset < read_from) IS NOT TRUE")
+        if not skipped.isEmpty():
+            replace_table(skipped.select(*POSITION), path := self._run.path("passed_over"))
+            log.warning("Not counting newer messages below the saved offsets, see %s", path)
+
 
 class BrokerIntake:
     """Batches from Kafka, which delivers each partition in order."""

@@ -88,6 +88,14 @@ def test_messages_that_turn_up_below_a_saved_offset_are_counted_and_reported(spa
     assert rows_of(job.read("stragglers")) == [("main", 0, 0, 20, "second", 0)]
 
 
+def test_a_start_from_the_store_reports_a_late_file_that_fills_a_hole(spark, tmp_path, out):
+    for run_name, offsets in [("first", [3, 6]), ("second", [2, 4, 5, 7])]:
+        job = CountJob(spark, DAY_COUNTER, out, run_name=run_name)
+        job.run(write_tables(tmp_path, capture_messages=sightings_at(offsets)))
+    assert rows_of(job.totals()) == [("v\tcam\t1223", 4)]
+    assert rows_of(job.read("passed_over").select("msg_offset")) == [(4,), (5,)]
+
+
 def test_each_capped_batch_is_counted_alone(spark, tmp_path):
     rows = sightings_at([10, 11, 11, 12, 17]) + sightings_at([0, 1, 2, 3], partition=1)
     job = CountJob(spark, replace(DAY_COUNTER, intake_cap=3), f"{tmp_path}/out")
