@@ -70,7 +70,8 @@ def attach(docs: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     row = F.struct("doc_id", key.alias("key"))
     rows = docs.select(row.alias("row"), F.struct("*").alias("doc"))
     results = results.withColumn("row", F.struct("doc_id", "key")).drop("doc_id", "key")
-    return rows.join(F.broadcast(results) if is_small(results) else results, "row", "left")
+    # Left to itself, Spark would go by the compressed size and broadcast many times the threshold.
+    return rows.join(results.hint("broadcast" if is_small(results) else "merge"), "row", "left")
 
 
 def unwrap(rows: DataFrame, **added: Column) -> DataFrame:
