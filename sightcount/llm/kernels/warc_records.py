@@ -8,6 +8,7 @@ import io
 import re
 import zlib
 from base64 import b32encode
+from collections.abc import Iterator
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
@@ -19,6 +20,7 @@ MAGIC_BYTES = 10
 _END = b"\r\n\r\n"
 _MOST_HEADER_LINES = 256
 _INFLATE_BYTES = 2**13
+_PIECE_BYTES = 2**20
 
 
 class Record(NamedTuple):
@@ -43,21 +45,17 @@ def encode_record(fields: dict[str, object], block: bytes, compressed: bool) ->
 def read_record(
     file: BinaryIO, offset: int, size: int, compressed: bool, with_block: bool = True
 ) -> Record | None:
-    """The record at ``offset`` in a file of ``size`` bytes, if a well-formed one starts there."""
+    """The record at ``offset`` in a file of ``size`` bytes, if a well-formed one starts there.
+
+    A block that isn't wanted is never held in memory, however large it is or inflates to be.
+    """
     file.seek(offset)
     if not compressed:
         return _read_plain(file, size, with_block)
-    inflater, parts = zlib.decompressobj(zlib.MAX_WBITS | 16), []
     try:
-        while not inflater.eof and (data := file.read(_INFLATE_BYTES)):
-            parts.append(inflater.decompress(data))
+        return _read_member(file, with_block)
     except zlib.error:
         return None
-    member = b"".join(parts)
-    record = _read_plain(io.BytesIO(member), len(member), with_block)
-    if not inflater.eof or record is None or record.successor != len(member):
-        return None
-    return record._replace(successor=file.tell() - len(inflater.unused_data))
 
 
 def split_http(block: bytes) -> tuple[dict[str, str], bytes]:
@@ -98,16 +96,65 @@ def _pointers(offsets: np.ndarray, successors: np.ndarray) -> np.ndarray:
     return np.where(offsets[found] == successors, found, np.arange(len(offsets)))
 
 
+class _Member(io.RawIOBase):
+    """The content of the gzip member at a file's position, inflated only as far as it is read."""
+
+    def __init__(self, file: BinaryIO):
+        self._file = file
+        self._inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not self._inflater.eof:
+            data = self._inflater.unconsumed_tail or self._file.read(_INFLATE_BYTES)
+            if content := self._inflater.decompress(data, len(buffer)):
+                buffer[: len(content)] = content
+                return len(content)
+            if not data:
+                raise zlib.error("the member is cut off")
+        return 0
+
+    def successor(self) -> int:
+        """The offset that follows the member, once all of it has been read."""
+        return self._file.tell() - len(self._inflater.unused_data)
+
+
+def _read_member(file: BinaryIO, with_block: bool) -> Record | None:
+    content = io.BufferedReader(member := _Member(file))
+    if (header := _read_header(content)) is None:
+        return None
+    fields, length = header
+    block = b"".join(piece for piece in _pieces(content, length) if with_block)
+    ends_here = content.read(len(_END) + 1) == _END
+    return Record(fields, block, member.successor()) if ends_here else None
+
+
+def _pieces(content: BinaryIO, length: int) -> Iterator[bytes]:
+    while piece := content.read(min(length, _PIECE_BYTES)):
+        length -= len(piece)
+        yield piece
+
+
 def _read_plain(file: BinaryIO, size: int, with_block: bool) -> Record | None:
-    fields = _read_fields(file) if PLAIN_MAGIC.fullmatch(file.read(MAGIC_BYTES)) else None
-    length = fields and whole_number(fields.get("content-length"))
-    if not isinstance(length, int) or not 0 <= length <= size - file.tell() - len(_END):
+    if (header := _read_header(file)) is None:
+        return None
+    fields, length = header
+    if length > size - file.tell() - len(_END):
         return None
     block = file.read(length) if with_block else b""
     file.seek(length - len(block), io.SEEK_CUR)
     return Record(fields, block, file.tell()) if file.read(len(_END)) == _END else None
 
 
+def _read_header(file: BinaryIO) -> tuple[dict[str, str], int] | None:
+    """A record's fields and the length of its block."""
+    fields = _read_fields(file) if PLAIN_MAGIC.fullmatch(file.read(MAGIC_BYTES)) else None
+    length = whole_number(fields.get("content-length")) if fields else None
+    return None if length is None or length < 0 else (fields, length)
+
+
 def _read_fields(file: BinaryIO) -> dict[str, str] | None:
     """The header lines up to a blank one. A line that starts with white space goes on the last."""
     fields, name = {}, None

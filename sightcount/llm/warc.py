@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from sightcount.llm.frames import digest, look_up, valid_text, whole_text
+from sightcount.llm.frames import digest, look_up, shuffle_width, valid_text, whole_text
 from sightcount.llm.kernels.arrays import batch_blocks
 from sightcount.llm.kernels.warc_records import (
     GZIP_MAGIC,
@@ -52,6 +52,10 @@ _HTTP_HEAD = (
 )
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7F]")
 _READ_AHEAD = 2**18
+# A split may inflate a thousandfold, so its records are passed on in batches of about this size.
+_BATCH_BYTES = 2**22
+# On a large archive, a task takes about as many bytes as one of Spark's own file scans does.
+_TASK_BYTES = 2**27
 
 _RECORDS = pa.schema(
     {
@@ -121,12 +125,14 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 2**23) -> DataF
     files = spark.read.format("binaryFile").load(path).selectExpr("path", "length AS size")
     files = files.where("size > 0")
     splits = F.ceil(F.col("size") / split_bytes)
-    all_splits, most_splits = (n or 1 for n in files.agg(F.sum(splits), F.max(splits)).first())
+    totals = files.agg(F.sum("size"), F.sum(splits), F.max(splits)).first()
+    all_bytes, all_splits, most_splits = (total or 1 for total in totals)
+    tasks = min(all_splits, max(shuffle_width(files), all_bytes // _TASK_BYTES))
 
     starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(split_bytes)))
     candidates = (
         files.withColumn("start", starts)
-        .repartition(all_splits)
+        .repartition(tasks)
         .mapInArrow(
             partial(_list_candidates, split_bytes=split_bytes),
             "path string, size long, offset long, successor long, exit long",
@@ -135,14 +141,14 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 2**23) -> DataF
     candidates = materialize(candidates, "candidates")
     entries = _verified_entries(files, candidates, (most_splits - 1).bit_length())
 
-    def read(split: pa.Table) -> pa.Table:
-        return _read_split(split, split_bytes)
+    def read(split: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _in_batches(_read_split(pa.Table.from_batches(split), split_bytes))
 
     return (
         candidates.drop("exit")
         .unionByName(entries, allowMissingColumns=True)
         .withColumn("split", F.floor(F.col("offset") / split_bytes))
-        .repartition(all_splits, "path", "split")
+        .repartition(tasks, "path", "split")
         .groupBy("path", "split")
         .applyInArrow(read, from_arrow_schema(_RECORDS))
     )
@@ -260,24 +266,33 @@ def _list_candidates(
             )
 
 
-def _read_split(split: pa.Table, split_bytes: int) -> pa.Table:
+def _read_split(split: pa.Table, split_bytes: int) -> Iterator[dict]:
     """Read the candidates that follow from the split's entry, the row without a successor."""
     entries = split.filter(split["successor"].is_null()).to_pylist()
     if not entries:
-        return _RECORDS.empty_table()
+        return
     path, size, end = (entries[0][name] for name in ("path", "size", "offset"))
     candidates = split.drop_null().sort_by("offset")
     offsets, successors = candidates["offset"].to_numpy(), candidates["successor"].to_numpy()
 
-    rows = []
     with _open(path, split_bytes + _READ_AHEAD) as file:
         for offset in offsets[reachable(offsets, successors, end)].tolist():
             record = read_record(file, offset, size, path.endswith(".gz"))
-            rows.append({"path": path, "offset": offset, **_describe(record)})
+            yield {"path": path, "offset": offset, **_describe(record)}
             end = record.successor
     if end < min(size, (entries[0]["split"] + 1) * split_bytes):
-        rows.append({"path": path, "offset": end, "record_type": DAMAGED})
-    return pa.Table.from_pylist(rows, _RECORDS)
+        yield {"path": path, "offset": end, "record_type": DAMAGED}
+
+
+def _in_batches(records: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    rows, held = [], 0
+    for record in records:
+        rows.append(record)
+        if (held := held + len(record.get("payload", b""))) >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(rows, _RECORDS)
+            rows, held = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
 
 def _describe(record: Record) -> dict[str, object]:

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 import random
+import tracemalloc
 from base64 import b32encode
 from datetime import UTC, datetime
 
 import pytest
 from pyspark import TaskContext
 
-from sightcount.llm.kernels.warc_records import encode_record
+from sightcount.llm.kernels.warc_records import encode_record, read_record
 from sightcount.llm.queries import archived_pages
 from sightcount.llm.warc import read_warc, write_warc
 from tests.llm.corpus import assert_matches_sql, prose, table, with_clashes
@@ -50,6 +52,37 @@ def test_an_archive_stored_in_a_compressed_archive_is_one_record(spark, tmp_path
     assert rows_of(read.select("page_id", "payload")) == [(1, inner), (2, b"decoy")]
 
 
+@pytest.mark.parametrize("records", [1, 2])
+def test_a_candidate_is_verified_without_holding_its_block(records):
+    member = gzip.compress(record(1, bytes(2**26)) * records, compresslevel=1)
+    tracemalloc.start()
+    try:
+        found = read_record(io.BytesIO(member), 0, len(member), compressed=True, with_block=False)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2**23
+    assert (found and found.successor) == (len(member) if records == 1 else None)
+
+
+@pytest.mark.parametrize("compressed", [False, True])
+@pytest.mark.parametrize("length", [0, 5, 8_100, 2**13, 2**20 + 1])
+def test_a_record_ends_exactly_and_is_refused_if_cut_off(compressed, length):
+    block = random.Random(length).randbytes(length)
+    data = record(1, block, compressed)
+    found = read_record(io.BytesIO(data * 2), 0, 2 * len(data), compressed)
+    assert (found.block, found.successor) == (block, len(data))
+    for size in (*range(60), *range(len(data) - 60, len(data))):
+        assert read_record(io.BytesIO(data[:size]), 0, size, compressed) is None
+
+
+def test_a_split_that_inflates_to_many_batches(spark, tmp_path):
+    records = (record(no, bytes(2**20 + no), compressed=True) for no in range(30))
+    (tmp_path / "zeros.warc.gz").write_bytes(b"".join(records))
+    read = read_warc(spark, str(tmp_path)).selectExpr("page_id", "length(payload)")
+    assert rows_of(read) == [(no, 2**20 + no) for no in range(30)]
+
+
 def test_a_broken_chain_is_reported(spark, tmp_path):
     size = len(record(1))
     (tmp_path / "cut.warc").write_bytes(record(1) + record(2)[:-1])
