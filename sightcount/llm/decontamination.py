@@ -32,12 +32,18 @@ _ARROW_TILES = pa.list_(pa.struct(dict.fromkeys(("item_word", "doc_word", "words
 
 
 def flag_contamination(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, threshold: float = 0.5
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_match: int = 4,
+    threshold: float = 0.5,
+    min_covered: int = 8,
 ) -> DataFrame:
     """Flag each document whose tiles cover at least ``threshold`` of the words of some item.
 
     Words are runs of letters and digits in lower case, and a tile has ``min_match`` words or more.
-    So a shorter item or text, or a null one, matches nothing. Repeated items count once.
+    So a shorter item or text, or a null one, matches nothing. One stock phrase can be half of a
+    short item, so the tiles must also cover ``min_covered`` words, or all of an item with fewer.
+    Repeated items count once.
 
     Returns every row of ``docs``, repeated ones too, with these columns in place of any so named:
     ``contaminated``, the number ``n_items`` of items that it holds, and for the best covered of
@@ -68,7 +74,7 @@ def flag_contamination(
 
         pairs = store(_promising_pairs(store, excerpts, items, min_match, threshold))
         pairs = look_up(pairs, items.drop("seeds"), "item").join(excerpts.drop("seeds"), "key")
-        verdicts = store(_verdicts(store(_tiled(pairs, min_match)), threshold))
+        verdicts = store(_verdicts(store(_tiled(pairs, min_match)), threshold, min_covered))
         verdicts = look_up(scanned.select("doc_id", "key").distinct(), verdicts, "key")
         verdicts = materialize(verdicts, "leaks")
 
@@ -142,13 +148,14 @@ def _tiled(pairs: DataFrame, min_match: int) -> DataFrame:
     return pairs.select("key", "item_id", "copies", F.size("item_words").alias("item_size"), tiles)
 
 
-def _verdicts(tiled: DataFrame, threshold: float) -> DataFrame:
+def _verdicts(tiled: DataFrame, threshold: float, min_covered: int) -> DataFrame:
     covered = F.aggregate("tiles.words", F.lit(0), lambda total, words: total + words)
     rank = F.struct(-F.col("coverage"), "item_id")
     best = F.min_by(F.struct("item_id", "coverage", "tiles"), rank)
     return (
         tiled.withColumn("coverage", covered / F.col("item_size"))
         .where(F.col("coverage") >= threshold)
+        .where(covered >= F.least("item_size", F.lit(min_covered)))
         .groupBy("key")
         .agg(F.sum("copies").alias("n_items"), best.alias("best"))
         .select("key", "n_items", "best.*")

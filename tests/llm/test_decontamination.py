@@ -65,11 +65,12 @@ def test_no_pair_is_lost_on_the_way_to_the_tiling(spark):
     texts = [edited(rng, " ".join(rng.sample(items, 2)), rng.randrange(12)) for _ in range(120)]
     expected = []
     for no, text in enumerate(texts):
-        covered = [
-            (sum(tile[2] for tile in tiles_by_search(words, text.split(), 4)) / len(words), -item)
-            for item, words in enumerate(map(str.split, items))
-        ]
-        if held := [pair for pair in covered if pair[0] >= 0.5]:
+        held = []
+        for item, words in enumerate(map(str.split, items)):
+            covered = sum(tile[2] for tile in tiles_by_search(words, text.split(), 4))
+            if covered >= max(len(words) / 2, 8):
+                held.append((covered / len(words), -item))
+        if held:
             expected.append((no, len(held), -max(held)[1], max(held)[0]))
 
     docs, benchmark = table(spark, enumerate(texts)), table(spark, enumerate(items), ITEMS)
@@ -92,6 +93,16 @@ def test_reordered_passages_and_odd_rows(at_scale):
     assert found == [(1, 2, 7, 1.0, [4, 9, 0]), *clean, *[(None, 2, 7, 1.0, [200_000])] * 2]
 
 
+@pytest.mark.parametrize(("min_covered", "expected"), [(8, [2, 4]), (0, [1, 2, 3, 4])])
+def test_a_stock_phrase_is_too_little_of_a_short_item(spark, min_covered, expected):
+    items = ["What is the capital of Freedonia?", "At the end of the day which bell rings twice?"]
+    texts = ["What is the capital gains tax?", "Quiz: what is the capital of Freedonia"]
+    texts += ["At the end of the day, which is now, we rest.", "At the end of the day which bell"]
+    docs, benchmark = table(spark, enumerate(texts, 1)), table(spark, enumerate(items), ITEMS)
+    result = flag_contamination(docs, benchmark, min_covered=min_covered).where("contaminated")
+    assert [no for (no,) in rows_of(result.select("doc_id"))] == expected
+
+
 def test_a_phrase_in_every_item_and_document_pairs_none_of_them(spark):
     """Pairing these 3,000 items and 30,000 documents would take 90 million tilings."""
     phrase = "'choose the best answer below '"
