@@ -8,6 +8,7 @@ an empty table pass through each as its operator describes.
 from __future__ import annotations
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +22,20 @@ from sightcount.llm.tables import is_held_out, read_table
 from sightcount.session import build_session
 from sightcount.workspace import materialize, scratch_tables
 
+log = logging.getLogger(__name__)
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. A null text is judged as empty."""
-    model = train_quality_model(docs, read_table(spark, sf_dir, "labels").where(~is_held_out()))
+    """Drop the documents that the quality classifier rejects. A null text is judged as empty.
+
+    It learns from the corpus tables, so ``docs`` needn't hold any labelled document. Without
+    examples of both labels there, it has no ground to reject any, and all stay.
+    """
+    corpus, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    model = train_quality_model(corpus, labels.where(~is_held_out()))
+    if not model.is_fitted:
+        log.warning("the labels lack good or bad examples, so no document is dropped for quality")
+        return docs
     return score_quality(_packed(docs), model).where("predicted = 1").select("row.*")
 
 

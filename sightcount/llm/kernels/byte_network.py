@@ -66,6 +66,11 @@ class ByteNetwork:
             "output": np.zeros(_HIDDEN, np.float32),
         }
 
+    @property
+    def is_fitted(self) -> bool:
+        """Whether a text's bytes have any say in its probability."""
+        return bool(self.weights["output"].any())
+
     def probabilities(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each text, from chunks that cover all of it."""
         text, starts = chunk_starts(np.diff(offsets))

@@ -7,6 +7,8 @@ import random
 import pytest
 
 import corpus_pipeline
+from sightcount.llm.queries import document_quality
+from sightcount.llm.tables import read_table
 from sightcount.workspace import materialize
 from tests.llm.corpus import prose, table, with_clashes
 from tests.support import rows_of
@@ -60,6 +62,21 @@ def test_a_stage_takes_rows_without_text(spark, small_dir, name):
     assert kept in {"quality_classifier": (0, 4), "source_mixing": (0,)}.get(name, (4,))
 
 
+def test_documents_without_labels_are_judged_like_the_labelled(spark, small_dir):
+    unlabelled = read_table(spark, small_dir, "documents").selectExpr("-1 - doc_id doc_id", "text")
+    kept = corpus_pipeline.keep_good_quality(spark, unlabelled, small_dir)
+    good = rows_of(document_quality(spark, small_dir).where("predicted = 1").select("doc_id"))
+    assert 0 < len(good) < unlabelled.count()
+    assert rows_of(kept.selectExpr("-1 - doc_id")) == good
+
+
+@pytest.mark.parametrize("quality", [0, 1, None])
+def test_labels_of_one_kind_reject_nothing(spark, tmp_path, quality):
+    docs = documents(spark, [(no, prose(random.Random(no), 30)) for no in range(5)])
+    data_dir = write_corpus(spark, tmp_path, docs, [(1, quality)])
+    assert corpus_pipeline.keep_good_quality(spark, docs, data_dir).count() == 5
+
+
 def test_sample_documents(spark, small_dir):
     ids = [no for (no,) in rows_of(corpus_pipeline.run(spark, small_dir).select("doc_id"))]
     assert 50 < len(ids) == len(set(ids)) < 120
