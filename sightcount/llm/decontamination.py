@@ -1,8 +1,8 @@
 """Finding benchmark items in documents by greedy string tiling, even if their parts are reordered.
 
 A *seed* is a run of as many words as the shortest tile. No text is shuffled: a scan keeps of each
-document only the words under seeds that the benchmark may hold. These are joined with the items
-on their seeds, and each pair that could reach the threshold is tiled.
+document only the seeds that the benchmark may hold, and their places. These are joined with the
+items' seeds, and each pair that could reach the threshold is tiled.
 """
 
 from __future__ import annotations
@@ -16,9 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightcount.functions.binding import let
-from sightcount.llm.frames import attach, digest, look_up, unwrap, valid_text, whole_text
+from sightcount.llm.frames import (
+    attach,
+    digest,
+    look_up,
+    shuffle_width,
+    unwrap,
+    valid_text,
+    whole_text,
+)
 from sightcount.llm.kernels.arrays import batch_blocks, lists, offsets_of
-from sightcount.llm.kernels.tiling import greedy_tiles
+from sightcount.llm.kernels.tiling import SeededText, Tile
 from sightcount.llm.kernels.words import plain_words
 from sightcount.workspace import Store, materialize, scratch_tables
 
@@ -27,6 +35,9 @@ from sightcount.workspace import Store, materialize, scratch_tables
 _MOST_CELLS = 2**22
 _BIT_SHIFTS = (32, 38, 44, 50)
 
+# The items are dealt into lanes of about so many seeds, and a text is tiled a lane at a time.
+_SEEDS_PER_LANE = 2**16
+
 _TILES = "array<struct<item_word: int, doc_word: int, words: int>>"
 _ARROW_TILES = pa.list_(pa.struct(dict.fromkeys(("item_word", "doc_word", "words"), pa.int32())))
 
@@ -62,19 +73,21 @@ def flag_contamination(
             "item_id long, copies long, item_words array<long>, seeds array<long>",
         )
         items = store(items.withColumn("item", F.monotonically_increasing_id()))
+        n_seeds = items.agg(F.zeroifnull(F.sum(F.size("seeds")))).first()[0]
 
         scanned = docs.select(F.col("doc_id").cast("bigint"), key, valid_text().alias("text"))
         scanned = store(
             scanned.mapInArrow(
-                partial(_excerpts, cells=_seed_filter(items), min_match=min_match),
-                "doc_id long, key binary, words array<long>, places array<int>, seeds array<long>",
+                partial(_excerpts, cells=_seed_filter(items, n_seeds), min_match=min_match),
+                "doc_id long, key binary, places array<int>, seeds array<long>",
             )
         )
         excerpts = store(scanned.drop("doc_id").dropDuplicates(["key"]))
 
         pairs = store(_promising_pairs(store, excerpts, items, min_match, threshold))
-        pairs = look_up(pairs, items.drop("seeds"), "item").join(excerpts.drop("seeds"), "key")
-        verdicts = store(_verdicts(store(_tiled(pairs, min_match)), threshold, min_covered))
+        lanes = n_seeds // _SEEDS_PER_LANE + 1
+        tiled = store(_tiled(look_up(pairs, items, "item"), excerpts, lanes, min_match))
+        verdicts = store(_verdicts(tiled, threshold, min_covered))
         verdicts = look_up(scanned.select("doc_id", "key").distinct(), verdicts, "key")
         verdicts = materialize(verdicts, "leaks")
 
@@ -88,10 +101,10 @@ def flag_contamination(
     )
 
 
-def _seed_filter(items: DataFrame) -> np.ndarray:
+def _seed_filter(items: DataFrame, n_seeds: int) -> np.ndarray:
     """The cells of a Bloom filter of the items' seeds."""
     seeds = items.select(F.explode("seeds").alias("seed"))
-    cells = np.zeros(min(1 << seeds.count().bit_length(), _MOST_CELLS), np.int64)
+    cells = np.zeros(min(1 << n_seeds.bit_length(), _MOST_CELLS), np.int64)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {by}) & 63))" for by in _BIT_SHIFTS)
     filled = seeds.groupBy(F.col("seed").bitwiseAND(len(cells) - 1)).agg(F.bit_or(F.expr(bits)))
     places, values = (column.to_numpy() for column in filled.toArrow().columns)
@@ -134,18 +147,34 @@ def _promising_pairs(
     return hits.where(F.col("count") * min_match >= F.col("lacking")).select("key", "item")
 
 
-def _tiled(pairs: DataFrame, min_match: int) -> DataFrame:
-    @F.arrow_udf(_TILES)
-    def tile(item_words: pa.Array, words: pa.Array, places: pa.Array) -> pa.Array:
-        tiles = []
-        for row in zip(item_words, words, places, strict=True):
-            item, excerpt, place = (cell.values.to_numpy() for cell in row)
-            laid = greedy_tiles(item.view(np.uint64), excerpt.view(np.uint64), min_match)
-            tiles.append([(start, place[at], length) for start, at, length in sorted(laid)])
-        return pa.array(tiles, _ARROW_TILES)
+def _tiled(pairs: DataFrame, excerpts: DataFrame, lanes: int, min_match: int) -> DataFrame:
+    """Each pair's ``tiles``. A text that quotes all items is sent once per lane, not per item."""
+
+    @F.arrow_udf(f"array<{_TILES}>")
+    def tile(items: pa.Array, seeds: pa.Array, places: pa.Array) -> pa.Array:
+        tiles = [list(_tile_row(*row, min_match)) for row in zip(items, seeds, places, strict=True)]
+        return pa.array(tiles, pa.list_(_ARROW_TILES))
+
+    lane = F.pmod(F.xxhash64("item"), F.lit(lanes)).alias("lane")
+    return (
+        pairs.groupBy("key", lane)
+        .agg(F.collect_list(F.struct("item_id", "copies", "item_words", "seeds")).alias("items"))
+        .join(excerpts, "key")
+        .repartition(shuffle_width(pairs), "key", "lane")
+        .select("key", "items", tile("items", "seeds", "places").alias("tiles"))
+        .select("key", F.inline(F.arrays_zip("items", "tiles")))
+        .select("key", "items.*", "tiles")
+        .select("key", "item_id", "copies", F.size("item_words").alias("item_size"), "tiles")
+    )
+
 
-    tiles = tile("item_words", "words", "places").alias("tiles")
-    return pairs.select("key", "item_id", "copies", F.size("item_words").alias("item_size"), tiles)
+def _tile_row(
+    items: pa.ListScalar, seeds: pa.ListScalar, places: pa.ListScalar, min_match: int
+) -> Iterator[list[Tile]]:
+    text = SeededText(seeds.values.to_numpy(), places.values.to_numpy(), min_match)
+    for item in items:
+        words, item_seeds = (item[name].values.to_numpy() for name in ("item_words", "seeds"))
+        yield sorted(text.tiles(words.view(np.uint64), item_seeds))
 
 
 def _verdicts(tiled: DataFrame, threshold: float, min_covered: int) -> DataFrame:
@@ -179,7 +208,7 @@ def _item_words(batches: Iterable[pa.RecordBatch], min_match: int) -> Iterator[p
 def _excerpts(
     batches: Iterable[pa.RecordBatch], cells: np.ndarray, min_match: int
 ) -> Iterator[pa.RecordBatch]:
-    """The seeds of each text that pass the filter, and the words under them with their places."""
+    """The seeds of each text that pass the filter, and the places of their first words."""
     for batch in batch_blocks(batches, "text"):
         words = plain_words(batch["text"])
         seeds, row, first = words.ngrams(min_match)
@@ -188,17 +217,10 @@ def _excerpts(
             hits = np.flatnonzero(cells[seeds & (len(cells) - 1)] >> (seeds >> by & 63) & 1)
             seeds, row, first = seeds[hits], row[hits], first[hits]
 
-        # A blank, which matches no word, goes wherever words are left out.
-        kept = np.unique(first[:, None] + np.arange(min_match))
-        gaps = np.flatnonzero(np.diff(kept) > 1) + 1
-        hashes = np.insert(words.hashes[kept].view(np.int64), gaps, 0)
-        kept = np.insert(kept, gaps, kept[gaps])
-        owner = np.searchsorted(words.offsets, kept, "right") - 1
         columns = {
             "doc_id": batch["doc_id"],
             "key": batch["key"],
-            "words": _by_row(hashes, owner, len(batch)),
-            "places": _by_row((kept - words.offsets[owner]).astype(np.int32), owner, len(batch)),
+            "places": _by_row((first - words.offsets[row]).astype(np.int32), row, len(batch)),
             "seeds": _by_row(seeds, row, len(batch)),
         }
         yield pa.record_batch(columns).take(np.unique(row))

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from sightcount.llm.kernels.arrays import KarpRabin, offsets_of
+from sightcount.llm.kernels.arrays import KarpRabin, expand, offsets_of
 
 
 class Tile(NamedTuple):
@@ -17,6 +17,32 @@ class Tile(NamedTuple):
     length: int
 
 
+class SeededText:
+    """A text that is known only by the hashes and places of some runs of ``min_match`` tokens."""
+
+    def __init__(self, seeds: np.ndarray, places: np.ndarray, min_match: int):
+        order = np.argsort(seeds)
+        self._seeds, self._places, self._min_match = seeds[order], places[order], min_match
+
+    def tiles(self, pattern: np.ndarray, pattern_seeds: np.ndarray) -> list[Tile]:
+        """The ``greedy_tiles`` of a pattern, at a cost that follows the seeds the two share.
+
+        A tile can lie only under shared seeds, where the text's tokens are the pattern's own.
+        """
+        seeds, starts = np.unique(pattern_seeds, return_index=True)
+        low, high = (np.searchsorted(self._seeds, seeds, side) for side in ("left", "right"))
+        seed, no = expand(high - low)
+        run = np.arange(self._min_match)
+        places, first = np.unique(self._places[low[seed] + no, None] + run, return_index=True)
+        tokens = pattern[(starts[seed, None] + run).ravel()[first]]
+
+        # A blank, which matches no token, goes wherever tokens are left out.
+        gaps = np.flatnonzero(np.diff(places) > 1) + 1
+        tokens, places = np.insert(tokens, gaps, 0), np.insert(places, gaps, 0)
+        laid = greedy_tiles(pattern, tokens, self._min_match)
+        return [tile._replace(text_start=int(places[tile.text_start])) for tile in laid]
+
+
 class _Tokens:
     def __init__(self, hashes: np.ndarray):
         self.hashes = hashes

@@ -14,7 +14,8 @@ from hypothesis import strategies as st
 
 from sightcount.llm.decontamination import flag_contamination
 from sightcount.llm.kernels.arrays import mix
-from sightcount.llm.kernels.tiling import greedy_tiles
+from sightcount.llm.kernels.tiling import SeededText, greedy_tiles
+from sightcount.llm.kernels.words import Words
 from sightcount.llm.queries import benchmark_contamination
 from tests.llm.corpus import database, edited, prose, table, with_clashes
 from tests.support import assert_same_rows, rows_of
@@ -47,6 +48,15 @@ def test_tiling_lays_the_longest_matches_first(pattern, text, min_match):
     assert greedy_tiles(*hashes, min_match) == tiles_by_search(pattern, text, min_match)
 
 
+@settings(deadline=None)
+@given(st.text("abc", max_size=25), st.text("abcd", max_size=60), st.integers(1, 4))
+def test_seeds_and_their_places_are_enough_to_tile_a_text(pattern, text, min_match):
+    hashes = [mix(np.array(list(side.encode()), np.uint64)) for side in (pattern, text)]
+    seeds = [Words(side, np.array([0, len(side)])).ngrams(min_match)[0] for side in hashes]
+    seeded = SeededText(seeds[1], np.arange(len(seeds[1])), min_match)
+    assert seeded.tiles(hashes[0], seeds[0]) == tiles_by_search(pattern, text, min_match)
+
+
 def test_sample_documents(spark, sample_dir):
     quoting = """
         SELECT doc_id, bool_or(contains(plain(d.text), plain(b.text))) FROM documents d, benchmark b
@@ -112,6 +122,15 @@ def test_a_phrase_in_every_item_and_document_pairs_none_of_them(spark):
     assert rows_of(result.where("contaminated").select("doc_id", "n_items")) == [(5, 1)]
 
 
+def test_a_page_that_quotes_a_whole_benchmark(spark):
+    """Tiling each of these 5,000 items on the whole page would go through a billion words."""
+    rng = random.Random(3)
+    items = [prose(rng, 40) for _ in range(5_000)]
+    page, benchmark = table(spark, [(1, "\n".join(items))]), table(spark, enumerate(items), ITEMS)
+    found = flag_contamination(page, benchmark).select("n_items", "item_id", "tiles").first()
+    assert found == (5_000, 0, [(0, 0, 40)])
+
+
 def test_empty_tables(spark):
     one = [(1, "one two three four five")]
     assert flag_contamination(table(spark, []), table(spark, one, ITEMS)).collect() == []
