@@ -67,19 +67,28 @@ def attach(docs: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     spread the copies of a text over all tasks, and a row that is itself repeated a great many times
     is split by Spark's handling of skewed joins.
     """
-    row = F.struct("doc_id", key.alias("key"))
-    rows = docs.select(row.alias("row"), F.struct("*").alias("doc"))
+    fields = _neutral_names(docs.columns)
+    rows = docs.select(F.struct("doc_id", key.alias("key")), "*").toDF("row", *fields)
     results = results.withColumn("row", F.struct("doc_id", "key")).drop("doc_id", "key")
     # Left to itself, Spark would go by the compressed size and broadcast many times the threshold.
-    return rows.join(results.hint("broadcast" if is_small(results) else "merge"), "row", "left")
+    rows = rows.join(results.hint("broadcast" if is_small(results) else "merge"), "row", "left")
+    # Made before the join, the struct would take columns that no one reads through the shuffle.
+    doc = F.struct(*(F.col(field).alias(name) for field, name in fields.items()))
+    return rows.withColumn("doc", doc).drop(*fields)
 
 
 def unwrap(rows: DataFrame, **added: Column) -> DataFrame:
     """The fields of the struct ``doc``, and the ``added`` columns in place of any so named."""
     names = [name for name in rows.schema["doc"].dataType.names if name.lower() not in added]
     results = F.struct(*(column.alias(name) for name, column in added.items())).alias("added")
-    fields = (F.col("doc")[name].alias(name) for name in names)
-    return rows.select("doc", results).select(*fields, "added.*")
+    # Taken apart at once, the struct lets Spark leave out the columns that no one reads.
+    fields = _neutral_names(names)
+    own = (F.col("doc")[name].alias(field) for field, name in fields.items())
+    return rows.select(*own, results).select(*fields, "added.*").toDF(*names, *added)
+
+
+def _neutral_names(names: Sequence[str]) -> dict[str, str]:
+    return {f"field_{no}": name for no, name in enumerate(names)}
 
 
 def class_sizes(rows: DataFrame, column: str, most_classes: int) -> dict:
