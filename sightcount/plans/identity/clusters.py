@@ -62,27 +62,35 @@ def merged_entity_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_ids(captures: DataFrame) -> DataFrame:
     """Each distinct ``entity_id`` in the captures, with its ``cluster_id`` and ``cluster_size``."""
-    components = connected_components(_links(_listed_ids(captures)))
+    components = connected_components(_face_links(captures))
     return components.toDF("entity_id", "cluster_id", "cluster_size")
 
 
 def cluster_changes(mapping: DataFrame, captures: DataFrame) -> DataFrame:
     """The ids that new captures add to a stored ``mapping``, or move to another cluster.
 
-    Each stored cluster enters the graph as a single node, so the old links aren't needed again.
+    Each stored cluster enters the graph as a star around its name, so the old links aren't needed
+    again. A stored id that is alone enters only if the captures list it.
     """
-    links = materialize(_links(_listed_ids(captures)).distinct(), "links")
-    stored = mapping.toDF("node", "label")
-    merged = connected_components(relabel(links, ["a", "b"], stored))
-    listed = links.select(F.col("b").alias("entity_id")).distinct()
-    new_ids = listed.join(mapping, "entity_id", "left_anti")
-    ids = mapping.unionByName(new_ids, allowMissingColumns=True).select(
-        "entity_id",
-        F.col("cluster_id").alias("old_cluster_id"),
-        F.coalesce("cluster_id", "entity_id").alias("new_cluster_id"),
+    stored = mapping.selectExpr("entity_id", "cluster_id AS old_cluster_id")
+    stars = mapping.selectExpr("cluster_id AS a", "entity_id AS b").where("a != b")
+    merged = connected_components(_face_links(captures).union(stars))
+    return (
+        merged.selectExpr("node AS entity_id", "label AS new_cluster_id")
+        .join(stored.hint("merge"), "entity_id", "left")
+        .where(~F.col("new_cluster_id").eqNullSafe(F.col("old_cluster_id")))
+        .select("entity_id", "old_cluster_id", "new_cluster_id")
+    )
+
+
+def _face_links(captures: DataFrame) -> DataFrame:
+    """An edge from each face's smallest id to each of its others, or to itself if there is none."""
+    return (
+        identified_faces(captures)
+        .withColumn("a", F.array_min("ids"))
+        .select("a", F.explode_outer(F.array_remove("ids", F.col("a"))).alias("b"))
+        .withColumn("b", F.coalesce("b", "a"))
     )
-    moved = relabel(ids, ["new_cluster_id"], merged)
-    return moved.where(~F.col("new_cluster_id").eqNullSafe(F.col("old_cluster_id")))
 
 
 def _listed_ids(captures: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from sightcount import workspace
 from sightcount.operators import components, joins, similarity
 from sightcount.operators.hierarchy import ancestors
 from sightcount.plans.identity.clusters import (
@@ -22,6 +23,7 @@ from tests.support import (
     assert_same_rows,
     message,
     payload,
+    physical_plan,
     query,
     rows_of,
     session_conf,
@@ -124,6 +126,47 @@ def test_contraction_of_chains_and_stars(spark, monkeypatch, links, broadcast_by
     assert_same_rows(result, [(node, name, sizes[name]) for node, name in names.items()])
 
 
+def test_lone_nodes_and_stars_are_not_stored_again_and_again(spark, monkeypatch):
+    written, write = [], workspace._written
+
+    def counting(rows, path):
+        stored = write(rows, path)
+        written.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(workspace, "_written", counting)
+    edges = spark.range(4_000).selectExpr("if(id < 400, id - id % 4, id) AS a", "id AS b")
+    expected = [(no, no - no % 4, 4) if no < 400 else (no, no, 1) for no in range(4_000)]
+    assert_same_rows(components.connected_components(edges), expected)
+    assert sum(written) < 2.1 * 4_000
+
+
+def test_sizes_of_large_and_small_components_are_joined_only_if_read(spark, monkeypatch):
+    monkeypatch.setattr(components, "LARGE_COMPONENT", 3)
+    rng = random.Random(4)
+    edges = [(rng.randrange(300), rng.randrange(300)) for _ in range(160)]
+    result = components.connected_components(spark.createDataFrame(edges, "a int, b int"))
+    names = clusters_of(edges)
+    sizes = Counter(names.values())
+    assert_same_rows(result, [(node, name, sizes[name]) for node, name in names.items()])
+    assert "Join" not in physical_plan(result.select("node", "label"))
+
+
+def test_relabelling_repeats_no_join_to_find_hot_nodes(spark, monkeypatch):
+    sampled, hot_keys = [], joins._hot_keys
+
+    def noting(rows, keys):
+        sampled.append(physical_plan(rows))
+        return hot_keys(rows, keys)
+
+    monkeypatch.setattr(joins, "_hot_keys", noting)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    edges = spark.range(3).selectExpr("id AS a", "id + 1 AS b")
+    labels = spark.range(3).selectExpr("id AS node", "0L AS label")
+    assert rows_of(components.relabel(edges, ["a", "b"], labels)) == [(0, 0), (0, 0), (0, 3)]
+    assert ["Join" in plan for plan in sampled] == [False, False]
+
+
 def test_ancestors_to_any_depth_and_around_cycles(spark):
     chain = [(no, no - 1) for no in range(40)]
     ring = [(100 + no, 100 + (no + 1) % 5) for no in range(5)]
