@@ -15,10 +15,14 @@ _WORDS = ["word_0", "word_1", "word_2", "word_3"]
 _VALUES_PER_BLOCK = 16
 
 
-def build_filter(rows: DataFrame, column: str) -> DataFrame:
-    """Summarise the values of ``column``. The filter is sized by a first pass over ``rows``."""
+def build_filter(rows: DataFrame, column: str, most_values: int | None = None) -> DataFrame:
+    """Summarise the values of ``column``. The filter is sized by a first pass over ``rows``.
+
+    It grows no further beyond ``most_values``. It still holds every value then, but lets more
+    others pass.
+    """
     values = rows.agg(F.approx_count_distinct(column)).first()[0]
-    blocks = values // _VALUES_PER_BLOCK + 1
+    blocks = min(values, most_values or values) // _VALUES_PER_BLOCK + 1
     return (
         rows.groupBy(_block(column, blocks).alias("block"))
         .agg(*(F.bit_or(mask).alias(word) for word, mask in _masks(column).items()))
@@ -28,15 +32,23 @@ def build_filter(rows: DataFrame, column: str) -> DataFrame:
 
 def surely_absent(rows: DataFrame, column: str, stored_filter: DataFrame) -> DataFrame:
     """Of one row per value, those whose value is certainly not in the filter; a few are missed."""
+    return screen(rows, column, stored_filter)[0]
+
+
+def screen(
+    rows: DataFrame, column: str, stored_filter: DataFrame, broadcast: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into those whose value is certainly not in the filter, and the rest."""
     shape = stored_filter.select("blocks").first()
     if shape is None:
-        return rows
+        return rows, rows.limit(0)
     present = F.lit(True)
     for word, mask in _masks(column).items():
         present &= F.col(word).bitwiseAND(mask).eqNullSafe(mask)
     probes = rows.withColumn("block", _block(column, shape.blocks))
-    tested = probes.join(stored_filter.drop("blocks"), "block", "left")
-    return tested.where(~present).select(*rows.columns)
+    words = stored_filter.drop("blocks")
+    tested = probes.join(F.broadcast(words) if broadcast else words, "block", "left")
+    return tested.where(~present).select(*rows.columns), tested.where(present).select(*rows.columns)
 
 
 def _block(column: str, blocks: int) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sightcount.functions.faces import is_real_id
 from sightcount.functions.numbers import sums
+from sightcount.operators.bloom import build_filter, screen
 from sightcount.operators.counting import DAILY_KEY, daily_counts
 from sightcount.operators.decode import dated, readable
 from sightcount.operators.joins import join_lookup
@@ -14,10 +15,13 @@ from sightcount.plans.identity.clusters import cluster_ids
 from sightcount.sinks.files import laid_out_by, read_table, replace_partitions, rewrite_in_place
 from sightcount.sources.captures import read_archive, read_dated_archive, read_decoded
 from sightcount.sources.tables import ERASURE_REQUESTS
-from sightcount.workspace import Folder, OwnFolder, cached, output_folder
+from sightcount.workspace import Folder, OwnFolder, Store, output_folder, scratch_tables
 
 _COUNTS = "device_id string, entity_id string, erased boolean, num bigint, capture_date date"
 
+# The broadcast filter is sized for so many ids at most: 32 MB of bits. It changes no result.
+FILTER_IDS = 2**24
+
 
 def entity_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Erase each requested id, and all ids linked to it, from the stored daily counts.
@@ -34,13 +38,15 @@ def entity_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         counts = counts.withColumn("erased", F.lit(False))
         OwnFolder(spark, path, laid_out_by(counts, "capture_date"))
 
-    with cached(_ids_to_erase(spark, data_dir)) as ids:
+    with scratch_tables(spark, "erasure-steps") as store:
+        ids = _ids_to_erase(spark, data_dir, store)
         rewrite_in_place(
             Folder(spark, f"{out}/pending"),
             _COUNTS,
             "capture_date",
-            lambda: _affected_dates(read_table(spark, path, _COUNTS), ids),
+            lambda: _affected_dates(read_table(spark, path, _COUNTS), ids, store),
             lambda rows: replace_partitions(rows, path, "capture_date"),
+            laid_out=True,
         )
     return read_table(spark, path, _COUNTS).select(*DAILY_KEY, "erased", "num")
 
@@ -49,24 +55,39 @@ def _both(sources: tuple[DataFrame, DataFrame], *columns: str) -> DataFrame:
     return DataFrame.union(*(captures.select(*columns) for captures in sources))
 
 
-def _ids_to_erase(spark: SparkSession, data_dir: str) -> DataFrame:
+def _ids_to_erase(spark: SparkSession, data_dir: str, store: Store) -> DataFrame:
     """The requested ids, even if no capture holds them any more, and the rest of their clusters."""
     requested = ERASURE_REQUESTS.read(spark, data_dir).select("entity_id")
-    requested = requested.where(is_real_id(F.col("entity_id"))).distinct()
+    requested = store(requested.where(is_real_id(F.col("entity_id"))).distinct())
     sources = read_archive(spark, data_dir), readable(read_decoded(spark, data_dir))
-    clusters = cluster_ids(_both(sources, "faces"))
-    named = clusters.join(requested, "entity_id").select("cluster_id").distinct()
-    linked = clusters.join(named, "cluster_id").select("entity_id")
-    return linked.union(requested).distinct()
-
-
-def _affected_dates(counts: DataFrame, ids: DataFrame) -> DataFrame:
-    """The new content of each date that holds one of these ids."""
-    found = join_lookup(counts, ids, ["entity_id"], "left_semi")
-    dates = found.agg(F.collect_set("capture_date")).first()[0]
-    affected = counts.where(F.col("capture_date").isin(dates))
-    marked = join_lookup(affected, ids.withColumn("hit", F.lit(True)), ["entity_id"], "left")
-    erased = F.col("erased") | F.col("hit").isNotNull()
+    # A face with a single id leads to no other.
+    linking = F.filter("faces", lambda ids: F.array_size(ids) > 1)
+    clusters = cluster_ids(_both(sources, "faces").withColumn("faces", linking))
+    clusters = clusters.select("entity_id", "cluster_id")
+    named = join_lookup(clusters, requested, ["entity_id"], "left_semi").select("cluster_id")
+    linked = join_lookup(clusters, store(named.distinct()), ["cluster_id"], "left_semi")
+    return store(linked.select("entity_id").union(requested).distinct())
+
+
+def _affected_dates(counts: DataFrame, ids: DataFrame, store: Store) -> DataFrame:
+    """The new content of each date that holds one of these ids, laid out by date.
+
+    Rows that a Bloom filter of the ids rules out stay in the task that reads them. Only the others
+    are compared with the ids and added up.
+    """
+    id_filter = store(build_filter(ids, "entity_id", FILTER_IDS))
+    spared, suspects = screen(counts.where("NOT erased"), "entity_id", id_filter, broadcast=True)
+    marked = join_lookup(suspects, ids.withColumn("hit", F.lit(True)), ["entity_id"], "left")
+    erased = F.col("hit").isNotNull()
     entity_id = F.when(erased, "").otherwise(F.col("entity_id"))
-    renamed = marked.withColumns({"erased": erased, "entity_id": entity_id})
-    return renamed.groupBy(*DAILY_KEY, "erased").agg(*sums("num"))
+    renamed = store(marked.withColumns({"erased": erased, "entity_id": entity_id}).drop("hit"))
+
+    dates = renamed.where("erased").agg(F.collect_set("capture_date")).first()[0]
+    is_affected = F.col("capture_date").isin(dates)
+    changed = (
+        renamed.unionByName(counts.where("erased"))
+        .where(is_affected)
+        .groupBy(*DAILY_KEY, "erased")
+        .agg(*sums("num"))
+    )
+    return spared.where(is_affected).unionByName(changed.hint("rebalance", "capture_date"))

@@ -56,15 +56,19 @@ def rewrite_in_place(
     date_column: str,
     rewritten: Callable[[], DataFrame],
     put: Callable[[DataFrame], None],
+    laid_out: bool = False,
 ) -> None:
     """Have ``put`` replace some dates of a table by rows that are ``rewritten`` from these.
 
     The rows wait in the folder ``pending`` until they are in place. If a stopped run has left some
     there, they are put in place first, so a date is never lost between its old and its new files.
+    Rows that are already ``laid_out``, with few dates in each task, get there without a shuffle.
     """
     if pending.is_complete():
         put(read_table(pending.spark, pending.path, schema))
-    staged = OwnFolder(pending.spark, pending.path, laid_out_by(rewritten(), date_column))
+    rows = rewritten()
+    writer = rows.write.partitionBy(date_column) if laid_out else laid_out_by(rows, date_column)
+    staged = OwnFolder(pending.spark, pending.path, writer)
     put(read_table(pending.spark, pending.path, schema))
     staged.remove("_SUCCESS")
     staged.remove()

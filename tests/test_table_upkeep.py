@@ -11,7 +11,7 @@ from sightcount.plans.counts import compaction
 from sightcount.plans.counts.rollback import daily_counts_rollback
 from sightcount.plans.identity import erasure
 from sightcount.sinks.offset_store import OffsetStore
-from tests.support import START, at, message, payload, rows_of, write_tables
+from tests.support import START, assert_matches_sql, at, message, payload, rows_of, write_tables
 
 DAY = 86_400
 
@@ -45,6 +45,36 @@ def test_erasure_follows_links_adds_up_and_survives_a_stop(spark, tmp_path, out,
     assert rows_of(stored) == [("",), ("e",), ("null",)]
 
 
+@pytest.fixture
+def crowd_dir(tmp_path):
+    """4,000 ids seen once each, of which 40 are requested and one more is linked to these."""
+    faces = [[f"v{no}"] for no in range(4_000)] + [["v0", "v999"]]
+    return write_tables(
+        tmp_path,
+        capture_archive=[(no, "cam", START, None, [{"vids": ids}]) for no, ids in enumerate(faces)],
+        capture_messages=[message(0, payload(["v1"], ["v50"]))],
+        erasure_requests=[(no, f"v{no}", at(START)) for no in range(40)],
+    )
+
+
+def test_erasure_joins_only_the_rows_that_may_be_erased(spark, crowd_dir, monkeypatch):
+    joined, join_lookup = [], erasure.join_lookup
+
+    def counting(rows, *others):
+        joined.append(rows.count())
+        return join_lookup(rows, *others)
+
+    monkeypatch.setattr(erasure, "join_lookup", counting)
+    assert_matches_sql(erasure.entity_erasure(spark, crowd_dir), crowd_dir, "entity_erasure")
+    assert 41 <= sum(joined) < 100
+
+
+def test_an_overfull_filter_erases_no_other_id(spark, crowd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(erasure, "FILTER_IDS", 1)
+    write_tables(tmp_path, erasure_requests=[(no, f"v{no}", at(START)) for no in range(60, 100)])
+    assert_matches_sql(erasure.entity_erasure(spark, crowd_dir), crowd_dir, "entity_erasure")
+
+
 def test_compaction_spares_the_open_date_and_survives_a_stop(spark, tmp_path, out, monkeypatch):
     batches = [(23, 0, 1), (23, 3_600, 2), (24, DAY + 7_200, 4), (25, 2 * DAY + 3_600, 8)]
     rows = [("v", "cam", "1223", num, date(2024, 12, day), START + by) for day, by, num in batches]
