@@ -14,10 +14,14 @@ from sightcount.operators.registry import with_owner
 from sightcount.operators.unnest import sightings
 from sightcount.sources.captures import read_archive, read_dated_archive, read_decoded
 from sightcount.sources.tables import ORG_UNITS, REGISTRY
+from sightcount.workspace import materialize
 
 # Stands for "all" in a column that a total doesn't tell apart.
 ANY = "*"
 
+# About the most pairs of a unit and an entity that one task has to tell apart.
+PAIRS_PER_TASK = 1_000_000
+
 
 def org_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per day for each single organisation that a message names, or under ``""`` if none."""
@@ -70,17 +74,22 @@ def org_tree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("captures"), *sums("sightings"))
         .withColumn("named", F.explode("org_ids"))
     )
-    volumes = (
+    volumes = materialize(
         join_lookup(by_named_units, covers, ["named"])
         .drop("named")
         .distinct()
         .groupBy("org_id")
-        .agg(*sums("captures", "sightings"))
+        .agg(*sums("captures", "sightings")),
+        "unit-volumes",
     )
 
+    # Entities are dealt to tasks before they climb, so their pairs with the units above are counted
+    # where they arise. A unit has no more entities than sightings, which bounds those pairs.
+    tasks = (volumes.agg(F.sum("sightings")).first()[0] or 0) // PAIRS_PER_TASK + 1
     seen = sightings(captures.withColumn("named", F.explode(F.array_distinct("org_ids"))))
+    seen = seen.select("named", "entity_id").distinct().repartition(tasks, "entity_id")
     entities = (
-        join_lookup(seen.select("named", "entity_id").distinct(), covers, ["named"])
+        join_lookup(seen, covers, ["named"])
         .groupBy("org_id")
         .agg(F.count_distinct("entity_id").alias("entities"))
     )

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from sightcount.catalog import JOBS
-from tests.support import physical_plan, session_conf
+from sightcount.plans.traffic import organisations
+from tests.support import assert_matches_sql, physical_plan, session_conf
 
 
 @pytest.fixture(autouse=True)
@@ -51,6 +54,18 @@ def test_bounds_on_the_capture_time_reach_the_scan(plan_of, name):
     assert "GreaterThanOrEqual(capture_time,946684800)" in plan_of(name)
 
 
+def test_entities_are_not_shuffled_once_for_each_unit_above_them(plan_of):
+    assert not re.search(r"hashpartitioning\(org_id#\d+, entity_id", plan_of("org_tree_totals"))
+
+
+def test_the_tasks_that_climb_the_tree_grow_with_the_sightings(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(organisations, "PAIRS_PER_TASK", 2_000)
+    result = organisations.org_tree_totals(spark, small_dir)
+    [tasks] = re.findall(r"hashpartitioning\(entity_id#\d+, (\d+)\)", physical_plan(result))
+    assert int(tasks) >= sum(row.entities for row in result.collect()) / 2_000 > 1
+    assert_matches_sql(result, small_dir, "org_tree_totals")
+
+
 def test_a_ranking_is_cut_before_its_shuffle(plan_of):
     assert ", 10, Partial" in plan_of("top_entities_per_device")
 
